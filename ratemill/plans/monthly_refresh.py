@@ -1,0 +1,79 @@
+"""Bringing the stored monthly summary in line after dates of the raw table were replaced."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ratemill.domain import PAIR
+from ratemill.models.enriched import ROW_ORDER
+from ratemill.models.facts import build_facts
+from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly_summary, read_monthly_summary
+from ratemill.models.staging import stage_rates
+from ratemill.operators.extremes import last_per_key
+from ratemill.plans.daily_load import LoadReport, run_daily_load
+from ratemill.session import together
+from ratemill.sources.inputs import read_source
+from ratemill.sources.tables import distinct_dates
+from ratemill.sources.warehouse import Warehouse, namespace, scratch_warehouse
+
+
+def summary_since(raw: DataFrame, first_month: date) -> DataFrame:
+    """The summary of the months from `first_month` on.
+
+    Of all earlier rates only each pair's last matters, for its first daily change. It is picked before the shuffle.
+    """
+    staged = stage_rates(raw).drop("rate_key")
+    is_recent = F.col("rate_date") >= first_month
+    rates = staged.where(is_recent).unionByName(last_per_key(staged.where(~is_recent), PAIR, ROW_ORDER))
+    return build_monthly_summary(build_facts(rates).where(is_recent))
+
+
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of `new` that are inserted or updated, and the keys of `old` that are deleted, with `change_type`."""
+    measures = F.struct(*SUMMARY_MEASURES)
+    before = old.select(*SUMMARY_KEY, measures.alias("before"))
+    change_type = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("trading_days").isNull(), "deleted")
+        .when(F.col("before") != measures, "updated")
+    )
+    compared = new.join(before, list(SUMMARY_KEY), "full").withColumn("change_type", change_type)
+    return compared.where(F.col("change_type").isNotNull()).drop("before")
+
+
+def refresh_monthly_summary(warehouse: Warehouse, target: str, replaced_dates: Collection[date]) -> DataFrame:
+    """Apply to the stored summary what the replaced dates changed, and return the changes.
+
+    Months before the first replaced date are not computed, and only months with a changed row are rewritten.
+    """
+    summary = warehouse.mart(namespace(target, "marts"), "kpi_monthly_summary")
+    if not summary.exists():
+        raise FileNotFoundError(f"build {summary.path} before refreshing it")
+    old = new = summary.read(dates=())
+    if replaced_dates:
+        first_month = min(replaced_dates).replace(day=1)
+        old = summary.read(summary.dates_from(first_month))
+        new = summary_since(warehouse.raw_rates().read(), first_month)
+    changes = warehouse.store("audit", "summary_changes", summary_changes(old, new))
+    months = distinct_dates(changes, "rate_month")
+    if months:
+        unchanged = summary.read(months).join(changes, list(SUMMARY_KEY), "left_anti")
+        summary.replace(unchanged.unionByName(changes.where("change_type <> 'deleted'").drop("change_type")), months)
+    return changes.select(*SUMMARY_KEY, "change_type", *SUMMARY_MEASURES)
+
+
+def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a data folder's monthly summary, load its daily runs, refresh the summary and return the changes."""
+    warehouse = scratch_warehouse(spark, data_dir)
+
+    def load() -> LoadReport:
+        warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
+        return run_daily_load(warehouse, data_dir)
+
+    summary = warehouse.mart("prod_marts", "kpi_monthly_summary")
+    _, report = together(spark, lambda: summary.replace(read_monthly_summary(spark, data_dir)), load)
+    return refresh_monthly_summary(warehouse, "prod", report.rows_per_date)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import LONG_FRAME, PAIR, RATE_KEY
 from ratemill.functions.dates import period_start
 from ratemill.ingest.feed import accepted_fetches, read_fetches
-from ratemill.models.enriched import ROW_ORDER, rolling_measures
+from ratemill.models.enriched import ROW_ORDER, with_rolling_measures
 from ratemill.operators.extremes import last_per_key
 from ratemill.operators.long_groups import BLOCK_ROWS, in_blocks
 from ratemill.sources.inputs import read_source
@@ -30,8 +30,8 @@ _PER_FETCH_NAMES = {
 def measures_per_fetch(fetches: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number each pair's distinct fetches and give them the fact table's rolling measures, across dates and gaps."""
     blocks, window = in_blocks(fetches, PAIR, ROW_ORDER, LONG_FRAME - 1, block_rows)
-    measures = {_PER_FETCH_NAMES[name]: measure for name, measure in rolling_measures(window).items()}
-    return blocks.withColumns(measures).where("NOT is_lookback").select(*PAIR, "seq_no", *ROW_ORDER, *measures)
+    measured = with_rolling_measures(blocks, window).where("NOT is_lookback")
+    return measured.select(*PAIR, "seq_no", *ROW_ORDER, *_PER_FETCH_NAMES).withColumnsRenamed(_PER_FETCH_NAMES)
 
 
 def revision_history(fetches: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

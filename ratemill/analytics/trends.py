@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import LONG_FRAME, PAIR
 from ratemill.functions.numeric import nearly_equal
 from ratemill.functions.rates import trend_label
-from ratemill.models.enriched import rolling_measures
+from ratemill.models.enriched import with_rolling_measures
 from ratemill.models.series import pair_days, read_series, with_previous
 
 
@@ -38,7 +38,7 @@ def find_crossovers(series: DataFrame) -> DataFrame:
     """Dates on which the 7-row mean moves to the other side of the full 30-row mean. Touching it is no crossing."""
     days, short, long = pair_days(), F.col("rolling_7d_avg"), F.col("rolling_30d_avg")
     return (
-        series.withColumns({**rolling_measures(days), "observation_no": F.row_number().over(days)})
+        with_rolling_measures(series.withColumn("observation_no", F.row_number().over(days)), days)
         .where((F.col("observation_no") >= LONG_FRAME) & ~nearly_equal(short, long))
         .withColumn("side", F.when(short > long, "above").otherwise("below"))
         .withColumn("previous_side", F.lag("side").over(days))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RELATIVE_NOISE = 1e-12
 
-# Holds all 17 significant digits of a rate of 0.00001, and sums below 1e16.
-_EXACT = "decimal(38,22)"
-_EXACT_BELOW = 1e15
+# An exact mean adds up whole billionths and, apart from them, the 13 decimals that follow. Both sums fit into bigints.
+_BILLION = 10**9
+_REST_DIGITS = 13
+_EXACT_BELOW = 1e9
 
 
 def is_finite(value: Column) -> Column:
@@ -42,13 +44,22 @@ def round_half_away(value: Column, digits: int) -> Column:
 
 
 def exact_rounded_mean(value: Column, digits: int) -> Column:
-    """Aggregate: the mean of the values' decimal spellings, rounded with halves away from zero.
+    """Aggregate: the mean of the values' decimal spellings, rounded to at most 8 digits with halves away from zero.
 
     Quoted rates have few digits, so their mean often is exactly a half. A sum of doubles would land on either side of
-    it, depending on the order of the rows. Groups with values too large for decimals fall back to doubles, whose
-    precision ends well before the rounded digit there.
+    it, depending on the order of the rows, and a sum of decimals is several times slower. So integers are summed, and
+    only the rare value with more than nine decimals is spelled out. Groups whose sum is too large for that fall back to
+    doubles, whose precision ends at about the rounded digit there.
     """
-    exact = F.round(F.try_divide(F.try_sum(value.try_cast(_EXACT)), F.count(value)), digits).cast("double")
+    scaled = F.rint(value * _BILLION)
+    is_short = (F.abs(value) < 1e6) & (scaled / _BILLION == value)
+    spelled = value.try_cast("decimal(31,22)") * _BILLION
+    billionths = F.when(is_short, scaled.cast("bigint")).otherwise(spelled.cast("bigint"))
+    rest = F.when(is_short, 0).otherwise((spelled % 1 * 10**_REST_DIGITS).cast("bigint"))
+    total = (F.try_sum(billionths) + F.try_sum(rest) * Decimal(1).scaleb(-_REST_DIGITS)).try_cast("bigint")
+    # Cutting off less than a billionth never carries a mean across a half, which is a whole number of billionths.
+    mean = F.call_function("div", total, F.nullifzero(F.count(value)))
+    exact = F.call_function("div", F.round(mean, digits - 9), F.lit(10 ** (9 - digits))) / 10**digits
     return F.coalesce(F.when(F.max(F.abs(value)) < _EXACT_BELOW, exact), round_half_away(F.avg(value), digits))
 
 

@@ -1,4 +1,4 @@
-"""The feed: fetched rows that are fit to be stored. Unlike the raw table it has no key, and one pair may dominate it."""
+"""The feed: fetched rows that are fit to be stored. It has no key, and one pair may hold much of it."""
 
 from __future__ import annotations
 
@@ -42,8 +42,9 @@ def accepted_fetches(incoming: DataFrame) -> DataFrame:
     base, target = (F.col(name) for name in PAIR)
     return (
         incoming.where(F.col("rate_date").isNotNull() & is_usable_rate(F.col("exchange_rate")))
+        .where((F.trim(base) != "") & (F.trim(target) != ""))
         .withColumns(cleaned_pair())
-        .where((base != "") & (target != "") & (base != target))
+        .where(base != target)
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from ratemill.functions.rates import rate_key
 from ratemill.models.staging import read_staged
 
 ROW_ORDER = ("rate_date", "loaded_at", "exchange_rate")
+ROLLING_MEASURES = ("prev_day_rate", "rolling_7d_avg", "rolling_30d_avg", "rolling_30d_max", "rolling_30d_min")
+
+# Divides the long frame and fits into the short one.
+_PIECE = 6
 
 
 def pair_rows() -> WindowSpec:
@@ -22,24 +29,45 @@ def pair_rows() -> WindowSpec:
     return Window.partitionBy(*PAIR).orderBy(*ROW_ORDER)
 
 
-def rolling_measures(window: WindowSpec) -> dict[str, Column]:
-    """The previous rate and the 7-row and 30-row measures. Spark computes all five in one pass over one sort."""
-    short = window.rowsBetween(1 - SHORT_FRAME, Window.currentRow)
-    long = window.rowsBetween(1 - LONG_FRAME, Window.currentRow)
-    return {
-        "prev_day_rate": F.lag("exchange_rate").over(window),
-        "rolling_7d_avg": F.avg("exchange_rate").over(short),
-        "rolling_30d_avg": F.avg("exchange_rate").over(long),
-        "rolling_30d_max": F.max("exchange_rate").over(long),
-        "rolling_30d_min": F.min("exchange_rate").over(long),
-    }
+def with_rolling_measures(rates: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the previous rate and the 7-row and 30-row measures of `exchange_rate`, which is never null.
+
+    A sliding frame would aggregate all 30 rates again for every row. Here each row sums up the piece of six rates that
+    ends with it, and its frame is five such pieces. Both passes share one shuffle and one sort.
+    """
+    earlier = {f"rate_{back}": F.lag("exchange_rate", back).over(window) for back in range(1, SHORT_FRAME)}
+    recent = [F.col(name) for name in ("exchange_rate", *earlier)]
+    folds = {"piece_sum": _sum, "piece_max": F.greatest, "piece_min": F.least}
+
+    def long_frame(piece: str) -> Column:
+        before = [F.lag(piece, back).over(window) for back in range(_PIECE, LONG_FRAME, _PIECE)]
+        return folds[piece](F.col(piece), *before)
+
+    measures = (
+        recent[1],
+        _sum(*recent) / F.least("rows_so_far", F.lit(SHORT_FRAME)),
+        long_frame("piece_sum") / F.least("rows_so_far", F.lit(LONG_FRAME)),
+        long_frame("piece_max"),
+        long_frame("piece_min"),
+    )
+    return (
+        rates.withColumns({**earlier, "rows_so_far": F.row_number().over(window)})
+        .withColumns({piece: fold(*recent[:_PIECE]) for piece, fold in folds.items()})
+        .withColumns(dict(zip(ROLLING_MEASURES, measures, strict=True)))
+        .drop(*earlier, "rows_so_far", *folds)
+    )
+
+
+def _sum(*values: Column) -> Column:
+    """Like `greatest` and `least`, skip the nulls from before the start of a series."""
+    return reduce(operator.add, map(F.zeroifnull, values))
 
 
 def enrich_rates(staged: DataFrame) -> DataFrame:
     """Add the rolling measures and calendar columns to staged rates. Frames count rows, whatever the gaps."""
     # The text key is left behind and built again after the window, which keeps it out of the shuffle.
     rates = staged.select("rate_date", *PAIR, "exchange_rate", "loaded_at")
-    return rates.withColumns(rolling_measures(pair_rows())).select(
+    return with_rolling_measures(rates, pair_rows()).select(
         rate_key().alias("rate_key"),
         "*",
         F.trunc("rate_date", "month").alias("rate_month"),

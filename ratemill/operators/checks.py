@@ -1,25 +1,38 @@
-"""Data tests on a column. All tests of a table share one scan and one shuffle, and none stops another."""
+"""Data tests on a column. None stops another.
+
+A test of uniqueness shuffles its one column. All other tests of a table share a scan that each task reduces to a few
+counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EVERY_ROW = -1
+_IS_REPEATED = "failing_value IS NOT NULL AND row_count > 1"
+
+
+class Counts(Enum):
+    """What a test takes for one failure among its suspect rows."""
+
+    ROWS = auto()
+    VALUES = auto()
+    REPEATED_VALUES = auto()
 
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A test that fails for each `suspect` row or, if `by_value`, for each value in over `tolerated` suspect rows."""
+    """A named test of a column. Any condition that no row should meet can be its `suspect`."""
 
     name: str
     column: str
     suspect: Column
-    by_value: bool = False
-    tolerated: int = 0
+    counts: Counts = Counts.ROWS
 
 
 def not_null(column: str) -> Check:
@@ -29,63 +42,87 @@ def not_null(column: str) -> Check:
 
 def unique(column: str) -> Check:
     """Fails once for each value that occurs repeatedly. Nulls pass."""
-    return Check("unique", column, F.isnotnull(column), by_value=True, tolerated=1)
+    return Check("unique", column, F.isnotnull(column), Counts.REPEATED_VALUES)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Fails once for each distinct value outside the list. Nulls pass."""
-    return Check("accepted_values", column, ~F.col(column).isin(*values), by_value=True)
+    return Check("accepted_values", column, ~F.col(column).isin(*values), Counts.VALUES)
 
 
 def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: `column_name`, `test_name`, `checked_rows`, `failures` and `passed`."""
-
-    def outcome(number: int, check: Check) -> Column:
-        weight = f"if(row_count > {check.tolerated}, 1, 0)" if check.by_value else "row_count"
-        return F.struct(*_labels(check), _total(weight, number).alias("failures"))
-
-    numbered = {_EVERY_ROW: Check("rows", "", F.lit(True)), **dict(enumerate(checks))}
-    outcomes = F.array(*[outcome(number, check) for number, check in enumerate(checks)]).alias("outcomes")
-    totals = _tally(rows, numbered).agg(_total("row_count", _EVERY_ROW).alias("checked_rows"), outcomes)
-    return totals.select("checked_rows", F.inline("outcomes")).selectExpr(
-        "column_name", "test_name", "checked_rows", "failures", "failures = 0 AS passed"
-    )
+    shared = [check for check in checks if check.counts is not Counts.REPEATED_VALUES]
+    parts = [_uniqueness_result(rows, check) for check in checks if check not in shared]
+    if shared:
+        parts.append(_shared_results(rows, shared))
+    results = reduce(DataFrame.unionByName, parts)
+    return results.selectExpr("column_name", "test_name", "checked_rows", "failures", "failures = 0 AS passed")
 
 
 def failing_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The `failing_value` behind each failure of the checks that count values, with its `row_count`."""
-    by_value = [check for check in checks if check.by_value]
-    described = F.array(*[F.struct(*_labels(check), F.lit(check.tolerated).alias("tolerated")) for check in by_value])
-    return (
-        _tally(rows, dict(enumerate(by_value)))
-        .withColumn("test", F.get(described, "number"))
-        .where("row_count > test.tolerated")
-        .select("test.column_name", "test.test_name", F.col("value").alias("failing_value"), "row_count")
-    )
-
-
-def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
-    """The whole rows that make one check fail. There are none if it passes."""
-    suspects = rows.where(check.suspect)
-    if not check.tolerated:
-        return suspects
-    repeated = suspects.groupBy(check.column).count().where(F.col("count") > check.tolerated)
-    return suspects.join(repeated, check.column, "left_semi").select(*rows.columns)
-
-
-def _tally(rows: DataFrame, checks: dict[int, Check]) -> DataFrame:
-    """Count the suspect rows of each check, per value where the check goes by value."""
-
-    def finding(number: int, check: Check) -> Column:
-        value = F.col(check.column) if check.by_value else F.lit(None)
-        return F.when(check.suspect, F.struct(F.lit(number).alias("number"), value.cast("string").alias("value")))
-
-    findings = rows.select(F.inline(F.array(*[finding(number, check) for number, check in checks.items()])))
-    return findings.where("number IS NOT NULL").groupBy("number", "value").agg(F.count("*").alias("row_count"))
-
-
-def _total(weight: str, number: int) -> Column:
-    return F.expr(f"coalesce(sum({weight}) FILTER (WHERE number = {number}), 0)")
+    """The `failing_value` behind each failure, with its `row_count`. At least one of the checks must count values."""
+    parts = [
+        _value_counts(rows, check).where(_IS_REPEATED).select(*_labels(check), "failing_value", "row_count")
+        for check in checks
+        if check.counts is Counts.REPEATED_VALUES
+    ]
+    listed = {f"value_{place}": check for place, check in enumerate(checks) if check.counts is Counts.VALUES}
+    if listed:
+        findings = [F.struct(*_labels(check), F.col(name).alias("failing_value")) for name, check in listed.items()]
+        found = _tally(rows, listed).select(F.inline(F.array(*findings)), "row_count").dropna()
+        per_value = found.groupBy("column_name", "test_name", "failing_value")
+        parts.append(per_value.agg(F.sum("row_count").alias("row_count")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The whole rows behind the failures, once for each check that they fail, after `column_name` and `test_name`."""
+    marked, findings = rows, []
+    for place, check in enumerate(checks):
+        fails = check.suspect
+        if check.counts is Counts.REPEATED_VALUES:
+            match = f"repeated_{place}"
+            repeated = _value_counts(rows, check).where(_IS_REPEATED).select(F.col("failing_value").alias(match))
+            marked = marked.join(repeated, F.col(check.column).cast("string") == F.col(match), "left")
+            fails = F.isnotnull(match)
+        findings.append(F.when(fails, F.struct(*_labels(check))))
+    return marked.select(F.inline(F.array(*findings)), *rows.columns).where("test_name IS NOT NULL")
+
+
+def _uniqueness_result(rows: DataFrame, check: Check) -> DataFrame:
+    failures = F.count_if(F.expr(_IS_REPEATED)).alias("failures")
+    return _value_counts(rows, check).agg(*_labels(check), _total("row_count").alias("checked_rows"), failures)
+
+
+def _shared_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    def outcome(name: str, check: Check) -> Column:
+        failures = _total(name) if check.counts is Counts.ROWS else F.count_distinct(name)
+        return F.struct(*_labels(check), failures.alias("failures"))
+
+    named = {f"check_{place}": check for place, check in enumerate(checks)}
+    outcomes = F.array(*[outcome(name, check) for name, check in named.items()])
+    totals = _tally(rows, named).agg(_total("row_count").alias("checked_rows"), outcomes.alias("outcomes"))
+    return totals.select("checked_rows", F.inline("outcomes"))
+
+
+def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
+    return rows.groupBy(F.col(check.column).cast("string").alias("failing_value")).agg(F.count("*").alias("row_count"))
+
+
+def _tally(rows: DataFrame, checks: dict[str, Check]) -> DataFrame:
+    """Group by the suspect values and count the suspect rows, each under its check's name. Sound rows form one group."""
+    values, counts = [], [F.count("*").alias("row_count")]
+    for name, check in checks.items():
+        if check.counts is Counts.ROWS:
+            counts.append(F.count_if(check.suspect).alias(name))
+        else:
+            values.append(F.when(check.suspect, F.col(check.column).cast("string")).alias(name))
+    return rows.groupBy(*values).agg(*counts)
+
+
+def _total(name: str) -> Column:
+    return F.zeroifnull(F.sum(name))
 
 
 def _labels(check: Check) -> tuple[Column, Column]:

@@ -38,18 +38,21 @@ def in_blocks(
 
     sizes = rows.groupBy(*key).count()
     long_keys, long_count = materialize_counted(sizes.where(F.col("count") > block_rows).select(*key))
-    placed = rows.withColumn("block", F.lit(None).cast("bigint"))
+    no_block = F.lit(None).cast("bigint")
     if long_count:
         numbered = _number(merged(rows.join(long_keys, list(key), "left_semi")), key, order)
         blocks = F.expr(f"sequence((seq_no - 1) div {block_rows}, (seq_no - 1 + {lookback}) div {block_rows})")
         split = numbered.select(*rows.columns, F.explode(blocks).alias("block"))
-        placed = placed.join(long_keys, list(key), "left_anti").unionByName(split)
-
-    window = Window.partitionBy(*key, "block").orderBy(*order)
-    block_start = F.coalesce(F.col("block") * block_rows, F.lit(0))
+        whole = rows.join(long_keys, list(key), "left_anti").withColumn("block", no_block)
+        blocked = merged(whole.unionByName(split).repartition(*key, "block"), "block")
+        window = Window.partitionBy(*key, "block").orderBy(*order)
+    else:
+        blocked = merged(rows.repartition(*key)).withColumn("block", no_block)
+        window = Window.partitionBy(*key).orderBy(*order)
+
+    block_start = F.zeroifnull("block") * block_rows
     seq_no = F.greatest(block_start - lookback, F.lit(0)) + F.row_number().over(window)
-    blocked = merged(placed.repartition(*key, "block"), "block").withColumn("seq_no", seq_no)
-    return blocked.withColumn("is_lookback", F.col("seq_no") <= block_start), window
+    return blocked.withColumn("seq_no", seq_no).withColumn("is_lookback", F.col("seq_no") <= block_start), window
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import build_facts
 from ratemill.models.monthly import build_monthly_summary
 from ratemill.models.staging import stage_rates
-from ratemill.operators.checks import Check, accepted_values, check_results, failing_values, not_null, unique
+from ratemill.operators.checks import Check, Counts, accepted_values, check_results, failing_values, not_null, unique
 from ratemill.sources.inputs import read_source
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -103,7 +103,7 @@ def run_suite(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> SuiteOut
 
 def store_failing_values(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Store and return the values that break the uniqueness and accepted-value tests, as a list for repairs."""
-    checks = {name: [check for check in checks_of(name) if check.by_value] for name in tables}
+    checks = {name: [check for check in checks_of(name) if check.counts is not Counts.ROWS] for name in tables}
     found = ((name, failing_values(rows, checks[name])) for name, rows in tables.items() if checks[name])
     return warehouse.store("audit", "failing_values", _stack("table_name", found))
 

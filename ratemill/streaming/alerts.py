@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.domain import PAIR, RATE_KEY
 from ratemill.ingest.feed import accepted_fetches
-from ratemill.models.enriched import rolling_measures
+from ratemill.models.enriched import with_rolling_measures
 from ratemill.models.series import pair_days, read_series
 from ratemill.sources import schemas
 from ratemill.sources.inputs import stream_source
@@ -46,10 +46,10 @@ def range_breakouts(warehouse: Warehouse, incoming: DataFrame, series: DataFrame
 
 def _trailing_ranges(series: DataFrame) -> DataFrame:
     """Each observation's 30-row range, which applies from the day after it through the pair's next observation."""
-    measures = rolling_measures(pair_days())
-    bounds = F.struct(measures["rolling_30d_min"].alias("range_low"), measures["rolling_30d_max"].alias("range_high"))
+    bounds = F.struct(F.col("rolling_30d_min").alias("range_low"), F.col("rolling_30d_max").alias("range_high"))
     applies_through = F.coalesce(F.lead("rate_date").over(pair_days()), F.lit(date.max))
-    return series.select(*RATE_KEY, bounds.alias("bounds"), applies_through.alias("applies_through"))
+    measured = with_rolling_measures(series, pair_days())
+    return measured.select(*RATE_KEY, bounds.alias("bounds"), applies_through.alias("applies_through"))
 
 
 def _with_range(days: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import LONG_FRAME, PAIR, RATE_KEY
 from ratemill.functions.numeric import percent_change
 from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches, daily_closes
-from ratemill.models.enriched import rolling_measures
+from ratemill.models.enriched import ROLLING_MEASURES, with_rolling_measures
 from ratemill.models.series import pair_days
 from ratemill.operators.extremes import last_per_key
 from ratemill.operators.lookback import tail_with_lookback
@@ -91,7 +91,6 @@ def daily_measures(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     """Keep the rolling measures of the closes. A new or corrected close restates itself and the 29 after it."""
     table = warehouse.table(LIVE, "rolling_measures", DAILY_MEASURES, dated_by="rate_date")
     days = pair_days()
-    measures = rolling_measures(days)
 
     def on_batch(batch: DataFrame) -> None:
         stored = table.read().join(batch.select(*PAIR).distinct(), list(PAIR), "left_semi").select(*batch.columns)
@@ -101,11 +100,11 @@ def daily_measures(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
         closes = closes.withColumn("changes_so_far", F.count_if(~F.col("is_stored")).over(so_far))
         needed = tail_with_lookback(closes, days, F.col("changes_so_far") > 0, LONG_FRAME - 1)
         sees_a_change = F.col("changes_so_far") > F.lag("changes_so_far", LONG_FRAME, 0).over(days)
-        restated = needed.withColumns({**measures, "sees_a_change": sees_a_change}).where("sees_a_change")
+        restated = with_rolling_measures(needed.withColumn("sees_a_change", sees_a_change), days).where("sees_a_change")
         table.upsert(materialize(restated.select(*table.schema.names)), RATE_KEY)
 
     def result() -> DataFrame:
-        return table.read().select(*PAIR, "rate_date", "exchange_rate", *measures)
+        return table.read().select(*PAIR, "rate_date", "exchange_rate", *ROLLING_MEASURES)
 
     return StreamJob(warehouse, "rolling_measures", accepted_fetches(incoming), on_batch, result)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import LONG_FRAME, PAIR, RATE_KEY
+from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME, PAIR, RATE_KEY
 from ratemill.functions.dates import period_start
 from ratemill.ingest.feed import accepted_fetches, read_fetches
 from ratemill.models.enriched import ROW_ORDER, with_rolling_measures
@@ -29,7 +29,7 @@ _PER_FETCH_NAMES = {
 
 def measures_per_fetch(fetches: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number each pair's distinct fetches and give them the fact table's rolling measures, across dates and gaps."""
-    blocks, window = in_blocks(fetches, PAIR, ROW_ORDER, LONG_FRAME - 1, block_rows)
+    blocks, window = in_blocks(fetches, BY_PAIR, ROW_ORDER, LONG_FRAME - 1, block_rows)
     measured = with_rolling_measures(blocks, window).where("NOT is_lookback")
     return measured.select(*PAIR, "seq_no", *ROW_ORDER, *_PER_FETCH_NAMES).withColumnsRenamed(_PER_FETCH_NAMES)
 
@@ -39,7 +39,7 @@ def revision_history(fetches: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
 
     Of several rates at one instant the highest counts. Returning to an earlier rate starts a new version.
     """
-    blocks, window = in_blocks(fetches, RATE_KEY, ["loaded_at"], 1, block_rows)
+    blocks, window = in_blocks(fetches, BY_RATE, ["loaded_at"], 1, block_rows)
     changes = ~F.lag("exchange_rate").over(window).eqNullSafe(F.col("exchange_rate"))
     block_end = F.max("seq_no").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     start = F.when(changes, F.struct("seq_no", "loaded_at"))
@@ -84,9 +84,9 @@ def known_at_month_ends(rates: DataFrame) -> DataFrame:
     The rows shrink to one per pair and month of loading first, so the window that follows is short.
     """
     cutoff = F.add_months(period_start("loaded_at", "month"), 1)
-    monthly = last_per_key(rates.withColumn("cutoff", cutoff), [*PAIR, "cutoff"], ROW_ORDER)
+    monthly = last_per_key(rates.withColumn("cutoff", cutoff), [*BY_PAIR, "cutoff"], ROW_ORDER)
     all_cutoffs = rates.select(F.collect_set(cutoff)).scalar()
-    months = Window.partitionBy(*PAIR).orderBy("cutoff")
+    months = Window.partitionBy(*BY_PAIR).orderBy("cutoff")
     carried = monthly.withColumns(
         {"known": F.max(F.struct(*ROW_ORDER)).over(months), "next_cutoff": F.lead("cutoff").over(months)}
     )

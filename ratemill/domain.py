@@ -3,6 +3,11 @@
 PAIR = ("base_currency", "target_currency")
 RATE_KEY = ("rate_date", *PAIR)
 
+# The same keys in the order in which to group, join and sort by them. Spark settles a comparison on the first column
+# alone where it can, so the target leads: most rows share one of three bases.
+BY_PAIR = ("target_currency", "base_currency")
+BY_RATE = (*BY_PAIR, "rate_date")
+
 # The bases that a complete daily load holds, in order of preference.
 ACCEPTED_BASES = ("EUR", "USD", "INR")
 RETIRED_BASE = "GBP"

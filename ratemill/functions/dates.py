@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ def each_period(name: str, grains: Sequence[str]) -> Column:
     return F.inline(F.array(*periods))
 
 
+def is_among(name: str, dates: Collection[date]) -> Column:
+    """Like `isin`, but handed to Spark as one expression, which matters with hundreds of dates."""
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{name} IN ({literals})") if dates else F.lit(False)
+
+
+def weekdays_between(start: Column, end: Column) -> Column:
+    """The number of days from Monday to Friday after `start`, up to and including `end`."""
+
+    def so_far_that_week(day: Column) -> Column:
+        return F.least(F.weekday(day), F.lit(4))
+
+    weeks = F.datediff(F.trunc(end, "week"), F.trunc(start, "week")) / 7
+    return weeks.cast("int") * 5 + so_far_that_week(end) - so_far_that_week(start)
+
+
 def year_number(name: str) -> Column:
     """The year of a date, as the marts store it."""
     return F.year(name).cast("bigint")

@@ -38,13 +38,12 @@ def object_members(text: Column, schema: str) -> Column:
 
 def object_entries(text: Column) -> Column:
     """A member that is an object, as an array of `key` and `value`. A repeated key keeps its last value."""
-    entries = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
-    numbered = F.transform(entries, lambda entry, place: F.struct(entry.key.alias("key"), place, entry.value.alias("value")))
 
-    def last_of_each_key(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, place: ~entry.key.eqNullSafe(F.get(ordered, place + 1).key))
+    def entries(members: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+        return F.when(has_repeats, _last_of_each_key(F.map_entries(members))).otherwise(F.map_entries(members))
 
-    return F.when(text.startswith("{"), _bind(F.sort_array(numbered), last_of_each_key))
+    return F.when(text.startswith("{"), _bind(F.from_json(text, "map<string,string>", _STRICT), entries))
 
 
 def to_number(text: Column) -> Column:
@@ -57,6 +56,16 @@ def to_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def last_ones(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, place: ~item.key.eqNullSafe(F.get(ordered, place + 1).key)).entry
+
+    return _bind(F.sort_array(F.transform(entries, numbered)), last_ones)
+
+
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]

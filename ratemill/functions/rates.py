@@ -18,6 +18,12 @@ def cleaned_pair() -> dict[str, Column]:
     return {name: clean_code(name) for name in PAIR}
 
 
+def is_misspelled() -> Column:
+    """True if cleaning changes either code of the pair."""
+    base, target = (clean_code(name) != F.col(name) for name in PAIR)
+    return base | target
+
+
 def rate_key() -> Column:
     """Date, base and target as one text, such as 2025-01-02_EUR_USD. Null if any of them is null."""
     underscore = F.lit("_")

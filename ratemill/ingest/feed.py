@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR, RATE_KEY
+from ratemill.domain import BY_RATE, PAIR
 from ratemill.functions.numeric import is_finite, is_usable_rate
 from ratemill.functions.rates import clean_code, cleaned_pair
 from ratemill.operators.extremes import last_per_key
 from ratemill.sources.inputs import read_source
 
 FETCH_ORDER = ("loaded_at", "exchange_rate")
+FETCH_KEY = (*FETCH_ORDER, *BY_RATE)
 
 
 def rejection_reason() -> Column:
@@ -50,7 +51,7 @@ def accepted_fetches(incoming: DataFrame) -> DataFrame:
 
 def daily_closes(fetches: DataFrame) -> DataFrame:
     """Each pair's closing row for each date: the one loaded last, and of those the highest."""
-    return last_per_key(fetches, RATE_KEY, FETCH_ORDER)
+    return last_per_key(fetches, BY_RATE, FETCH_ORDER)
 
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

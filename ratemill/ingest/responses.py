@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import RATE_KEY
 from ratemill.functions.json_text import object_entries, object_members, to_iso_date, to_number
 from ratemill.functions.numeric import is_finite
-from ratemill.sources.inputs import read_source, spread
+from ratemill.sources.inputs import read_source, read_spread
 
 # The members of the two kinds of body. `rates` maps codes to numbers in a daily body, and dates to such maps otherwise.
 RANGE_BODY = "rates string"
@@ -94,12 +94,12 @@ def _flatten(parsed: DataFrame) -> DataFrame:
 
 def read_range_responses(spark: SparkSession, landing: str) -> DataFrame:
     """The parsed history responses of a landing folder."""
-    return parse_range_responses(spread(read_source(spark, landing, "range_payloads"), "response_id"))
+    return parse_range_responses(read_spread(spark, landing, "range_payloads", "response_id"))
 
 
 def read_daily_responses(spark: SparkSession, landing: str, runs: DataFrame | None = None) -> DataFrame:
     """The parsed daily responses of a landing folder; only those of `runs` if it is given."""
-    responses = spread(read_source(spark, landing, "daily_payloads"), "response_id")
+    responses = read_spread(spark, landing, "daily_payloads", "response_id")
     return parse_daily_responses(responses if runs is None else responses.join(runs, "run_id", "left_semi"))
 
 

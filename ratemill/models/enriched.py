@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratemill.domain import LONG_FRAME, PAIR, SHORT_FRAME
+from ratemill.domain import BY_PAIR, LONG_FRAME, SHORT_FRAME
 from ratemill.functions.dates import month_number, year_number
 from ratemill.functions.rates import rate_key
 from ratemill.models.staging import read_staged
@@ -26,7 +26,7 @@ def pair_rows() -> WindowSpec:
     The raw table's key allows a pair one row per date and spelling. The calendar therefore bounds this window, and a
     base that holds a third of all rows is spread over as many partitions as it has targets.
     """
-    return Window.partitionBy(*PAIR).orderBy(*ROW_ORDER)
+    return Window.partitionBy(*BY_PAIR).orderBy(*ROW_ORDER)
 
 
 def with_rolling_measures(rates: DataFrame, window: WindowSpec) -> DataFrame:
@@ -66,8 +66,7 @@ def _sum(*values: Column) -> Column:
 def enrich_rates(staged: DataFrame) -> DataFrame:
     """Add the rolling measures and calendar columns to staged rates. Frames count rows, whatever the gaps."""
     # The text key is left behind and built again after the window, which keeps it out of the shuffle.
-    rates = staged.select("rate_date", *PAIR, "exchange_rate", "loaded_at")
-    return with_rolling_measures(rates, pair_rows()).select(
+    return with_rolling_measures(staged.drop("rate_key"), pair_rows()).select(
         rate_key().alias("rate_key"),
         "*",
         F.trunc("rate_date", "month").alias("rate_month"),

@@ -16,6 +16,11 @@ from ratemill.sources.warehouse import scratch_warehouse
 
 def build_facts(staged: DataFrame) -> DataFrame:
     """Build the fact rows of staged rates, with one shuffle by pair."""
+    return with_fact_columns(staged).selectExpr(*StructType.fromDDL(schemas.FACTS).names)
+
+
+def with_fact_columns(staged: DataFrame) -> DataFrame:
+    """Add the columns of the fact table to staged rates, and keep any others."""
     rate, previous = F.col("exchange_rate"), F.col("prev_day_rate")
     derived = {
         "currency_pair": pair_label(),
@@ -25,7 +30,7 @@ def build_facts(staged: DataFrame) -> DataFrame:
         "vs_30d_avg_label": _average_label(rate, F.col("rolling_30d_avg")),
         "daily_trend": trend_label(rate, previous),
     }
-    return enrich_rates(staged).withColumns(derived).selectExpr(*StructType.fromDDL(schemas.FACTS).names)
+    return enrich_rates(staged).withColumns(derived)
 
 
 def _average_label(rate: Column, average: Column) -> Column:

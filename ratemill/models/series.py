@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR
+from ratemill.domain import BY_PAIR
 from ratemill.functions.numeric import is_usable_rate, log_ratio
 from ratemill.functions.rates import cleaned_pair
 from ratemill.models.enriched import pair_rows
@@ -18,7 +18,7 @@ from ratemill.sources.inputs import read_source
 
 def pair_days() -> WindowSpec:
     """A pair's observations in order of date."""
-    return Window.partitionBy(*PAIR).orderBy("rate_date")
+    return Window.partitionBy(*BY_PAIR).orderBy("rate_date")
 
 
 def usable_rates(raw: DataFrame) -> DataFrame:
@@ -26,13 +26,18 @@ def usable_rates(raw: DataFrame) -> DataFrame:
     return raw.where(is_usable_rate(F.col("exchange_rate"))).withColumns(cleaned_pair())
 
 
-def daily_series(raw: DataFrame) -> DataFrame:
-    """Keep for each pair and date the usable rate that was loaded last, and of those the highest.
+def one_per_day(rates: DataFrame) -> DataFrame:
+    """Keep for each pair and date the rate that was loaded last, and of those the highest.
 
     The result is partitioned by pair and sorted by date, so `pair_days` windows need no further shuffle or sort.
     """
     is_last = ~F.lead("rate_date").over(pair_rows()).eqNullSafe(F.col("rate_date"))
-    return usable_rates(raw).withColumn("is_last", is_last).where("is_last").drop("is_last")
+    return rates.withColumn("is_last", is_last).where("is_last").drop("is_last")
+
+
+def daily_series(raw: DataFrame) -> DataFrame:
+    """One usable rate per pair and date of the raw table."""
+    return one_per_day(usable_rates(raw))
 
 
 def with_previous(series: DataFrame) -> DataFrame:

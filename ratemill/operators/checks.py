@@ -1,12 +1,12 @@
 """Data tests on a column. None stops another.
 
 A test of uniqueness shuffles its one column. All other tests of a table share a scan that each task reduces to a few
-counts.
+counts, and the counts of all tables are summed up together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import reduce
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IS_REPEATED = "failing_value IS NOT NULL AND row_count > 1"
+_TEST = ("table_name", "column_name", "test_name")
 
 
 class Counts(Enum):
@@ -35,6 +35,10 @@ class Check:
     counts: Counts = Counts.ROWS
 
 
+# Tables by name, each with its checks.
+CheckedTables = Mapping[str, tuple[DataFrame, Sequence[Check]]]
+
+
 def not_null(column: str) -> Check:
     """Fails once for each row without a value."""
     return Check("not_null", column, F.isnull(column))
@@ -50,30 +54,23 @@ def accepted_values(column: str, values: Sequence[str]) -> Check:
     return Check("accepted_values", column, ~F.col(column).isin(*values), Counts.VALUES)
 
 
-def check_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `column_name`, `test_name`, `checked_rows`, `failures` and `passed`."""
-    shared = [check for check in checks if check.counts is not Counts.REPEATED_VALUES]
-    parts = [_uniqueness_result(rows, check) for check in checks if check not in shared]
-    if shared:
-        parts.append(_shared_results(rows, shared))
-    results = reduce(DataFrame.unionByName, parts)
-    return results.selectExpr("column_name", "test_name", "checked_rows", "failures", "failures = 0 AS passed")
-
-
-def failing_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The `failing_value` behind each failure, with its `row_count`. At least one of the checks must count values."""
-    parts = [
-        _value_counts(rows, check).where(_IS_REPEATED).select(*_labels(check), "failing_value", "row_count")
-        for check in checks
-        if check.counts is Counts.REPEATED_VALUES
-    ]
-    listed = {f"value_{place}": check for place, check in enumerate(checks) if check.counts is Counts.VALUES}
-    if listed:
-        findings = [F.struct(*_labels(check), F.col(name).alias("failing_value")) for name, check in listed.items()]
-        found = _tally(rows, listed).select(F.inline(F.array(*findings)), "row_count").dropna()
-        per_value = found.groupBy("column_name", "test_name", "failing_value")
-        parts.append(per_value.agg(F.sum("row_count").alias("row_count")))
-    return reduce(DataFrame.unionByName, parts)
+def check_results(tables: CheckedTables) -> DataFrame:
+    """One row per check: `table_name`, `column_name`, `test_name`, `checked_rows`, `failures` and `passed`."""
+    failures = F.count("failing_value") + F.sum("failing_rows")
+    per_check = _findings(tables).groupBy(*_TEST)
+    results = per_check.agg(F.sum("row_count").alias("checked_rows"), failures.alias("failures"))
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def failing_values(tables: CheckedTables) -> DataFrame:
+    """The `failing_value` behind each failure of the checks that count values, with its `row_count`."""
+    by_value = {
+        name: (rows, [check for check in checks if check.counts is not Counts.ROWS])
+        for name, (rows, checks) in tables.items()
+    }
+    # Checks that count rows find no values. They run only if there are no others, and the result is then empty.
+    found = _findings({name: table for name, table in by_value.items() if table[1]} or tables)
+    return found.where(F.col("failing_value").isNotNull()).drop("failing_rows")
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -83,46 +80,50 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         fails = check.suspect
         if check.counts is Counts.REPEATED_VALUES:
             match = f"repeated_{place}"
-            repeated = _value_counts(rows, check).where(_IS_REPEATED).select(F.col("failing_value").alias(match))
-            marked = marked.join(repeated, F.col(check.column).cast("string") == F.col(match), "left")
+            repeated = rows.groupBy(F.col(check.column).alias(match)).count().where("count > 1").select(match)
+            marked = marked.join(repeated, F.col(check.column) == F.col(match), "left")
             fails = F.isnotnull(match)
         findings.append(F.when(fails, F.struct(*_labels(check))))
     return marked.select(F.inline(F.array(*findings)), *rows.columns).where("test_name IS NOT NULL")
 
 
-def _uniqueness_result(rows: DataFrame, check: Check) -> DataFrame:
-    failures = F.count_if(F.expr(_IS_REPEATED)).alias("failures")
-    return _value_counts(rows, check).agg(*_labels(check), _total("row_count").alias("checked_rows"), failures)
-
-
-def _shared_results(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    def outcome(name: str, check: Check) -> Column:
-        failures = _total(name) if check.counts is Counts.ROWS else F.count_distinct(name)
-        return F.struct(*_labels(check), failures.alias("failures"))
-
-    named = {f"check_{place}": check for place, check in enumerate(checks)}
-    outcomes = F.array(*[outcome(name, check) for name, check in named.items()])
-    totals = _tally(rows, named).agg(_total("row_count").alias("checked_rows"), outcomes.alias("outcomes"))
-    return totals.select("checked_rows", F.inline("outcomes"))
-
-
-def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
-    return rows.groupBy(F.col(check.column).cast("string").alias("failing_value")).agg(F.count("*").alias("row_count"))
-
-
-def _tally(rows: DataFrame, checks: dict[str, Check]) -> DataFrame:
-    """Group by the suspect values and count the suspect rows, each under its check's name. Sound rows form one group."""
-    values, counts = [], [F.count("*").alias("row_count")]
-    for name, check in checks.items():
+def _findings(tables: CheckedTables) -> DataFrame:
+    """For each check, the `row_count` of each failing value, and under null that of all other rows.
+
+    A check that counts rows has only the null line, and says there how many of them are `failing_rows`.
+    """
+    parts = []
+    for table_name, (rows, checks) in tables.items():
+        shared = {place: check for place, check in enumerate(checks) if check.counts is not Counts.REPEATED_VALUES}
+        lines = [_repeats(rows, place, check) for place, check in enumerate(checks) if place not in shared]
+        if shared:
+            lines.append(_tallies(rows, shared))
+        # A line that counts nothing gives every check a result, even on a table without rows.
+        lines.append(rows.sparkSession.range(0, len(checks), 1, 1).selectExpr("int(id)", "NULL", "0L", "0L"))
+        counted = reduce(DataFrame.union, lines).toDF("place", "failing_value", "row_count", "failing_rows")
+        labels = F.array(*[F.struct(*_labels(check)) for check in checks])
+        parts.append(counted.withColumns({"table_name": F.lit(table_name), "test": labels[F.col("place")]}))
+    per_value = reduce(DataFrame.union, parts).select("*", "test.*").groupBy(*_TEST, "failing_value")
+    return per_value.agg(F.sum("row_count").alias("row_count"), F.sum("failing_rows").alias("failing_rows"))
+
+
+def _repeats(rows: DataFrame, place: int, check: Check) -> DataFrame:
+    counted = rows.groupBy(F.when(check.suspect, F.col(check.column)).alias("value")).count()
+    return counted.selectExpr(str(place), "if(count > 1, string(value), NULL)", "count", "0L")
+
+
+def _tallies(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """Group by the suspect values and count the suspect rows. All sound rows fall into one group."""
+    values, counts, lines = [], [F.count("*").alias("row_count")], []
+    for place, check in checks.items():
+        name = f"check_{place}"
         if check.counts is Counts.ROWS:
             counts.append(F.count_if(check.suspect).alias(name))
+            lines.append(f"{place}, string(NULL), row_count, {name}")
         else:
-            values.append(F.when(check.suspect, F.col(check.column).cast("string")).alias(name))
-    return rows.groupBy(*values).agg(*counts)
-
-
-def _total(name: str) -> Column:
-    return F.zeroifnull(F.sum(name))
+            values.append(F.when(check.suspect, F.col(check.column)).alias(name))
+            lines.append(f"{place}, string({name}), row_count, 0L")
+    return rows.groupBy(*values).agg(*counts).selectExpr(f"stack({len(lines)}, {', '.join(lines)})")
 
 
 def _labels(check: Check) -> tuple[Column, Column]:

@@ -1,10 +1,23 @@
-"""Recomputing the end of a series without working through all of it."""
+"""Recomputing parts of a daily series without working through its whole history."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Callable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.domain import BY_PAIR, BY_RATE
+from ratemill.sources.scratch import materialize_counted, materialize_measured
+from ratemill.sources.tables import Table, distinct_dates
+
+# Reads the rows whose `rate_date` is the given one or later.
+History = Callable[[date], DataFrame]
+
+# Days allowed for holidays and outages, beyond the weeks that a lookback takes up without them.
+_SPARE_DAYS = 21
+
 
 def tail_with_lookback(rows: DataFrame, window: WindowSpec, in_tail: Column, depth: int) -> DataFrame:
     """Keep each series' tail and the `depth` rows before it, which is all that trailing frames of the tail can see.
@@ -13,3 +26,68 @@ def tail_with_lookback(rows: DataFrame, window: WindowSpec, in_tail: Column, dep
     """
     needed = F.lead(in_tail, depth, True).over(window)
     return rows.withColumn("needed", needed).where("needed").drop("needed")
+
+
+def first_dates(rows: DataFrame) -> DataFrame:
+    """Each pair's earliest date, as `start`."""
+    return rows.groupBy(*BY_PAIR).agg(F.min("rate_date").alias("start"))
+
+
+def read_with_lookback(history: History, starts: DataFrame, depth: int) -> DataFrame:
+    """Read each pair of `starts` from its `start` on, and at least the `depth` rows before, as far as it has them.
+
+    Frames count rows, so no number of days is sure to hold those. A few weeks do for nearly every pair, though. Older
+    partitions are read only if some pair falls short there, and only that pair's rows are taken from them.
+    """
+    starts, earliest = materialize_measured(starts, F.min("start"))
+    if earliest is None:
+        return history(date.max).limit(0)
+    reach = timedelta(days=depth * 7 // 5 + _SPARE_DAYS)
+    is_near = F.col("rate_date") >= F.date_sub("start", reach.days)
+    rows = history(max(earliest, date.min + reach) - reach).join(starts, list(BY_PAIR)).where(is_near)
+    counted = rows.where(F.col("rate_date") < F.col("start")).groupBy(*BY_PAIR).count()
+    served = counted.where(F.col("count") >= depth)
+    short, short_count = materialize_counted(starts.join(served, list(BY_PAIR), "left_anti"))
+    if short_count:
+        rows = rows.unionByName(history(date.min).join(short, list(BY_PAIR)).where(~is_near))
+    return rows.drop("start")
+
+
+def mark_affected(rates: DataFrame, changes: DataFrame, depth: int) -> DataFrame:
+    """Add `is_affected`: whether a frame of `depth` earlier rows reaches a date on which the pair has changed.
+
+    `changes` names pairs and dates whose rates were added, corrected or deleted. All rows of a pair and date get the
+    same mark, so they can be replaced together.
+    """
+    days = Window.partitionBy(*BY_PAIR).orderBy("rate_date")
+    notes = changes.select(*BY_RATE, F.col("rate_date").alias("changed_on"))
+    reaches_change = F.col("last_change") >= F.coalesce(F.lag("rate_date", depth).over(days), "last_change")
+    return (
+        rates.unionByName(notes, allowMissingColumns=True)
+        .withColumn("last_change", F.max("changed_on").over(days))
+        .where(F.col("changed_on").isNull())
+        .withColumn("affected_on", F.when(reaches_change, F.col("rate_date")))
+        .select(*rates.columns, F.max("affected_on").over(days).eqNullSafe(F.col("rate_date")).alias("is_affected"))
+    )
+
+
+def restate(
+    table: Table,
+    rates: DataFrame,
+    changes: DataFrame,
+    depth: int,
+    measure: Callable[[DataFrame], DataFrame],
+    source_version: int = 0,
+) -> None:
+    """Replace the rows of a table that the changes affect, and rewrite no partition without such a row.
+
+    `rates` holds the changed pairs as they are now, with their lookback. `measure` adds the table's other columns.
+    """
+    marked, dates = materialize_measured(
+        mark_affected(rates, changes, depth), F.collect_set(F.when(F.col("is_affected"), F.col("rate_date")))
+    )
+    dates = {*dates, *distinct_dates(changes, "rate_date")}
+    outdated = marked.where("is_affected").select(*BY_RATE).union(changes.select(*BY_RATE))
+    kept = table.read(dates).join(outdated, list(BY_RATE), "left_anti")
+    restated = measure(marked).where("is_affected").select(*kept.columns)
+    table.replace(kept.union(restated), dates, source_version)

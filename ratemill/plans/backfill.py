@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import RATE_KEY
+from ratemill.domain import BY_RATE
 from ratemill.ingest.quarantine import set_responses_aside
 from ratemill.ingest.responses import range_rates, read_range_responses, unusable_responses
 from ratemill.operators.constraints import enforce_primary_key
@@ -29,6 +29,15 @@ class BackfillReport:
     total_rows: int
 
 
+def import_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+    """Take over a raw table from elsewhere, and return the rows that were not stored yet.
+
+    A repeated key or a null among them fails the job, and the stored table stays as it is.
+    """
+    raw = warehouse.raw_rates()
+    return raw.append(enforce_primary_key(raw.unknown(rates, BY_RATE), BY_RATE))
+
+
 def run_backfill(warehouse: Warehouse, landing: str) -> BackfillReport:
     """Load the landing folder's history responses into the raw table, which is created if it is absent.
 
@@ -37,10 +46,10 @@ def run_backfill(warehouse: Warehouse, landing: str) -> BackfillReport:
     """
     spark, raw = warehouse.spark, warehouse.raw_rates()
     parsed = materialize(read_range_responses(spark, landing))
-    new = first_per_key(raw.unknown(range_rates(parsed), RATE_KEY), RATE_KEY, ["loaded_at", "response_id"])
+    new = first_per_key(raw.unknown(range_rates(parsed), BY_RATE), BY_RATE, ["loaded_at", "response_id"])
     inserted, _ = together(
         spark,
-        lambda: raw.append(enforce_primary_key(new, RATE_KEY)),
+        lambda: raw.append(enforce_primary_key(new, BY_RATE)),
         lambda: set_responses_aside(warehouse, unusable_responses(parsed, "range")),
     )
     per_base = inserted.groupBy("base_currency").agg(F.count("*").alias("inserted_rows"))

@@ -33,15 +33,18 @@ class NodeResult(NamedTuple):
 
 def rebuild_marts(warehouse: Warehouse, target: str) -> None:
     """Replace the target's three marts from the stored raw table and currency list, without testing them."""
-    space = namespace(target, "marts")
-    staged = staging_view(warehouse.raw_rates().read(), namespace(target, "staging"))
+    space, raw = namespace(target, "marts"), warehouse.raw_rates().required()
+    raw_version, staged = raw.version().number, staging_view(raw.read(), namespace(target, "staging"))
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return warehouse.mart(space, name).replace(rows, source_version=raw_version)
 
     def facts_and_summary() -> None:
-        facts = warehouse.mart(space, "fct_exchange_rates").replace(build_facts(staged))
-        warehouse.mart(space, "kpi_monthly_summary").replace(build_monthly_summary(facts))
+        facts = publish("fct_exchange_rates", build_facts(staged))
+        publish("kpi_monthly_summary", build_monthly_summary(facts))
 
     def currencies() -> None:
-        warehouse.mart(space, "dim_currencies").replace(build_currencies(staged, warehouse.currency_list().read()))
+        publish("dim_currencies", build_currencies(staged, warehouse.currency_list().read()))
 
     together(warehouse.spark, facts_and_summary, currencies)
 
@@ -50,18 +53,18 @@ def published_tables(warehouse: Warehouse, target: str) -> dict[str, DataFrame]:
     """The raw table, its staging view and the target's published marts, by name."""
     tables = {"raw_fx_rates": warehouse.raw_rates()}
     tables.update({name: warehouse.mart(namespace(target, "marts"), name) for name in MARTS})
-    missing = [table.path for table in tables.values() if not table.exists()]
-    if missing:
-        raise FileNotFoundError(f"not built yet: {', '.join(missing)}")
-    rows = {name: table.read() for name, table in tables.items()}
+    rows = {name: table.required().read() for name, table in tables.items()}
     return {**rows, "stg_fx_rates": staging_view(rows["raw_fx_rates"], namespace(target, "staging"))}
 
 
-def build_gated(warehouse: Warehouse, target: str, raw: DataFrame, currency_list: DataFrame) -> list[NodeResult]:
+def build_gated(
+    warehouse: Warehouse, target: str, raw: DataFrame, currency_list: DataFrame, raw_version: int = 0
+) -> list[NodeResult]:
     """Build the models in order of dependency and publish only the marts that pass their tests.
 
     A mart is written as a draft, tested as written and only then published. If it fails or is skipped, its readers
     keep the last good version. The dimension does not depend on the fact, so either can fail without the other.
+    If `raw` is the warehouse's own table, its `raw_version` lets a later refresh skip what has not changed since.
     """
     results = {node: NodeResult(node, "skipped") for node in NODES}
     staging, marts = namespace(target, "staging"), namespace(target, "marts")
@@ -71,7 +74,7 @@ def build_gated(warehouse: Warehouse, target: str, raw: DataFrame, currency_list
         return results[node].status == "passed"
 
     def publish_if_sound(node: str, rows: DataFrame) -> DataFrame | None:
-        draft = warehouse.mart(marts, node).draft(rows)
+        draft = warehouse.mart(marts, node).draft(rows, source_version=raw_version)
         return draft.publish() if passes(node, draft.rows) else None
 
     def facts_and_summary() -> None:
@@ -90,7 +93,7 @@ def build_gated(warehouse: Warehouse, target: str, raw: DataFrame, currency_list
 
 
 def _test_node(node: str, rows: DataFrame) -> NodeResult:
-    tests = check_results(rows, checks_of(node)).collect()
+    tests = check_results({node: (rows, checks_of(node))}).collect()
     failed = [f"{test.column_name}.{test.test_name}" for test in tests if not test.passed]
     if failed:
         log.warning("%s failed %s", node, ", ".join(failed))

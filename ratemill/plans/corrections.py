@@ -1,23 +1,17 @@
-"""Merging fetched rates into the raw table, and bringing the stored fact table in line with the changes."""
+"""Merging fetched rates into the raw table: new keys are inserted, and later corrections are applied."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import LONG_FRAME, PAIR, RATE_KEY
+from ratemill.domain import BY_RATE, RATE_KEY
 from ratemill.ingest.feed import accepted_fetches, daily_closes
 from ratemill.ingest.quarantine import set_fetches_aside
-from ratemill.models.enriched import pair_rows
-from ratemill.models.facts import build_facts, read_facts
-from ratemill.models.staging import stage_rates
-from ratemill.operators.lookback import tail_with_lookback
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
-from ratemill.sources.tables import Table, distinct_dates
-from ratemill.sources.warehouse import Warehouse, namespace, scratch_warehouse, working_copy
-
-STALE_PAIRS = "base_currency string, target_currency string, stale_from date"
+from ratemill.sources.tables import distinct_dates
+from ratemill.sources.warehouse import Warehouse, working_copy
 
 
 def merge_rates(stored: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -30,7 +24,7 @@ def merge_rates(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     corrects = F.expr("fetched.loaded_at > held.loaded_at AND fetched.exchange_rate <> held.exchange_rate")
     action = F.when(F.col("held").isNull(), "inserted").when(corrects, "updated").otherwise("kept")
     return (
-        held.join(fetched, list(RATE_KEY), "full")
+        held.join(fetched, list(BY_RATE), "full")
         .withColumn("merge_action", action)
         .withColumn("winner", F.expr("if(merge_action = 'kept', held, fetched)"))
         .select(*RATE_KEY, "winner.*", "merge_action")
@@ -40,62 +34,19 @@ def merge_rates(stored: DataFrame, fetches: DataFrame) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Merge fetched rows into the raw table and return the whole table with each row's `merge_action`.
 
-    The changed pairs are noted as stale before the new rates are published. So however the job stops, `refresh_facts`
-    learns of every change, though a second merge would find nothing left to do.
-    """
-    raw, stale = warehouse.raw_rates(note="merge_action string"), _stale_pairs(warehouse)
-    fetches = accepted_fetches(incoming)
-    dates, _ = together(
-        warehouse.spark, lambda: distinct_dates(fetches, "rate_date"), lambda: set_fetches_aside(warehouse, incoming)
-    )
-    merged = raw.draft(merge_rates(raw.read(dates), fetches), dates)
-    changed = merged.rows.where("merge_action <> 'kept'").select(*PAIR, F.col("rate_date").alias("stale_from"))
-    stale.replace(stale.read().unionByName(changed).groupBy(*PAIR).agg(F.min("stale_from").alias("stale_from")))
-    return merged.publish().unionByName(raw.read_others(dates).withColumn("merge_action", F.lit("kept")))
-
-
-def refresh_facts(warehouse: Warehouse, target: str) -> DataFrame:
-    """Restate the stored fact rows of each stale pair from its first changed date on, and return those rows.
-
-    Only these rows are computed, with the 29 before them as lookback, and no earlier partition is rewritten. The note
-    of stale pairs is cleared last. It serves one target, so keep only one target current in this way.
+    Invalid rows are set aside. Only the partitions of fetched dates are rewritten, and all of them change in one step.
     """
-    facts, note = warehouse.mart(namespace(target, "marts"), "fct_exchange_rates"), _stale_pairs(warehouse)
-    if not facts.exists():
-        raise FileNotFoundError(f"build {facts.path} before refreshing it")
-    stale = note.read()
-    earliest = stale.agg(F.min("stale_from")).first()[0]
-    if earliest is None:
-        return facts.read(dates=())
+    raw, fetches = warehouse.raw_rates(note="merge_action string"), accepted_fetches(incoming)
 
-    is_stale = F.col("rate_date") >= F.col("stale_from")
-    rates = stage_rates(warehouse.raw_rates().read()).join(stale, list(PAIR))
-    needed = tail_with_lookback(rates, pair_rows(), is_stale, LONG_FRAME - 1)
-    restated = build_facts(needed).join(stale, list(PAIR)).where(is_stale)
-    dates = facts.dates_from(earliest)
-    unchanged = facts.read(dates).join(stale, list(PAIR), "left").where(~is_stale.eqNullSafe(True))
-    written = facts.replace(unchanged.unionByName(restated), dates)
-    note.clear()
-    return written.join(stale, list(PAIR)).where(is_stale).select(*written.columns)
+    def merge() -> DataFrame:
+        dates = distinct_dates(fetches, "rate_date")
+        untouched = raw.read_others(dates).withColumn("merge_action", F.lit("kept"))
+        return raw.replace(merge_rates(raw.read(dates), fetches), dates).unionByName(untouched)
 
-
-def _stale_pairs(warehouse: Warehouse) -> Table:
-    return warehouse.table("raw", "stale_pairs", STALE_PAIRS)
+    merged, _ = together(warehouse.spark, merge, lambda: set_fetches_aside(warehouse, incoming))
+    return merged
 
 
 def merge_rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a data folder's fetched rows into a copy of its raw table, and return the merged table."""
     return merge_corrections(working_copy(spark, data_dir), read_source(spark, data_dir, "incoming_rates"))
-
-
-def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a data folder's fact table, merge its fetched rows, refresh the fact and return the restated rows."""
-    warehouse = scratch_warehouse(spark, data_dir)
-
-    def merge() -> None:
-        warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
-        merge_corrections(warehouse, read_source(spark, data_dir, "incoming_rates"))
-
-    facts = warehouse.mart("prod_marts", "fct_exchange_rates")
-    together(spark, lambda: facts.replace(read_facts(spark, data_dir)), merge)
-    return refresh_facts(warehouse, "prod")

@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import RATE_KEY
+from ratemill.domain import BY_RATE
+from ratemill.functions.dates import is_among
 from ratemill.ingest.quarantine import set_responses_aside
 from ratemill.ingest.responses import daily_rates, read_daily_responses, unusable_responses
 from ratemill.operators.constraints import enforce_primary_key
@@ -29,10 +30,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows written for each replaced date, and the stored outcome of every run, refused or not."""
+    """The rows written for each replaced date, and how many runs had each outcome, refused or not."""
 
     rows_per_date: dict[date, int]
-    runs: DataFrame
+    runs_per_outcome: dict[str, int]
+
+    @property
+    def is_refused(self) -> bool:
+        """True if nothing could be loaded, and not just because the market was closed."""
+        return not self.rows_per_date and "no_data" not in self.runs_per_outcome
 
 
 def run_daily_load(warehouse: Warehouse, landing: str, requested_date: date | None = None) -> LoadReport:
@@ -41,21 +47,22 @@ def run_daily_load(warehouse: Warehouse, landing: str, requested_date: date | No
     runs = _runs_in_play(read_source(spark, landing, "load_runs"), requested_date)
     parsed = materialize(read_daily_responses(spark, landing, runs))
     days = run_days(parsed)
-    rows_per_date, audit, _ = together(
+    rows_per_date, runs_per_outcome, _ = together(
         spark,
         lambda: _load(warehouse.raw_rates(), daily_rates(parsed, runs), _winning_runs(runs, days)),
-        lambda: warehouse.store("audit", "load_runs", audit_runs(runs, days)),
+        lambda: _record(warehouse, audit_runs(runs.where("is_asked"), days)),
         lambda: set_responses_aside(warehouse, unusable_responses(parsed, "daily")),
     )
     for day, rows in rows_per_date.items():
         log.info("Loaded %d rows for %s", rows, day)
-    return LoadReport(rows_per_date, audit)
+    log.info("Runs by outcome: %s", runs_per_outcome)
+    return LoadReport(rows_per_date, runs_per_outcome)
 
 
 def replace_dates(raw: Table, rates: DataFrame, dates: list[date]) -> DataFrame:
     """Put the rates in place of everything stored for the dates, in one step. Returns the dates' rows as written."""
-    is_replaced = F.col("rate_date").isin(dates)
-    new = enforce_primary_key(rates.select(*raw.schema.names), RATE_KEY)
+    is_replaced = is_among("rate_date", dates)
+    new = enforce_primary_key(rates.select(*raw.schema.names), BY_RATE)
     return raw.replace(raw.read(dates).where(~is_replaced).unionByName(new), dates).where(is_replaced)
 
 
@@ -85,10 +92,17 @@ def _load(raw: Table, rates: DataFrame, winners: dict[date, int]) -> dict[date,
         log.warning("No run is sound and complete; the raw table stays as it is")
         return {}
     chosen = ", ".join(f"(DATE '{day}', {run_id}L)" for day, run_id in winners.items())
-    latest = last_per_key(rates.where(f"(rate_date, run_id) IN ({chosen})"), RATE_KEY, ["response_id"])
+    latest = last_per_key(rates.where(f"(rate_date, run_id) IN ({chosen})"), BY_RATE, ["response_id"])
     return dict(sorted(replace_dates(raw, latest, list(winners)).groupBy("rate_date").count().collect()))
 
 
+def _record(warehouse: Warehouse, audit: DataFrame) -> dict[str, int]:
+    """Keep each run's latest audit in `audit/load_runs`, and count the outcomes."""
+    audit = materialize(audit)
+    warehouse.table("audit", "load_runs", audit.schema).upsert(audit, ["run_id"])
+    return dict(sorted(audit.groupBy("outcome").count().collect()))
+
+
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed runs into a copy of a data folder's raw table, and return the table as written."""
     warehouse = working_copy(spark, data_dir)

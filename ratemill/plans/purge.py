@@ -19,7 +19,7 @@ def purge_base(warehouse: Warehouse, base: str) -> DataFrame:
 
     Only partitions that hold such rows are rewritten, so a second run writes nothing.
     """
-    raw = warehouse.raw_rates()
+    raw = warehouse.raw_rates().required()
     is_retired = F.col("base_currency").eqNullSafe(base)
     dates = distinct_dates(raw.read().where(is_retired), "rate_date")
     if dates:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import ACCEPTED_BASES, PAIR, RATE_KEY
-from ratemill.functions.rates import clean_code
+from ratemill.domain import ACCEPTED_BASES, BY_RATE, PAIR, RATE_KEY
+from ratemill.functions.rates import clean_code, is_misspelled
 from ratemill.ingest.responses import range_rates, read_daily_responses, read_range_responses
 from ratemill.models.staging import is_staged
 from ratemill.operators.extremes import last_per_key
@@ -51,13 +51,12 @@ def audit_runs(runs: DataFrame, days: DataFrame) -> DataFrame:
 
 def count_loaded_rows(raw: DataFrame) -> DataFrame:
     """Per date, account for every raw row on its way to staging: dropped or staged, and respelled or not."""
-    pair = F.struct(*[clean_code(name).alias(name) for name in PAIR])
     staged = is_staged()
     per_date = raw.groupBy("rate_date").agg(
         F.count("*").alias("raw_rows"),
         (F.count("*") - F.count_if(staged)).alias("dropped_rows"),
         F.count_if(staged).alias("staged_rows"),
-        F.count_if(staged & (pair != F.struct(*PAIR))).alias("respelled_rows"),
+        F.count_if(staged & is_misspelled()).alias("respelled_rows"),
         F.count_distinct(*[F.when(staged, clean_code(name)) for name in PAIR]).alias("distinct_pairs"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
@@ -69,12 +68,12 @@ def reconcile(fetched: DataFrame, raw: DataFrame) -> DataFrame:
 
     A backfill never changes a stored rate, so revisions at the source would otherwise go unnoticed.
     """
-    latest = last_per_key(fetched, RATE_KEY, ["loaded_at", "response_id"])
+    latest = last_per_key(fetched, BY_RATE, ["loaded_at", "response_id"])
     stored = raw.select(*RATE_KEY, F.col("exchange_rate").alias("stored_rate"))
     finding = F.when(F.col("stored_rate").isNull(), "missing").otherwise("differs")
     return (
         latest.withColumnRenamed("exchange_rate", "fetched_rate")
-        .join(stored, list(RATE_KEY), "left")
+        .join(stored, list(BY_RATE), "left")
         .where(~F.col("fetched_rate").eqNullSafe(F.col("stored_rate")))
         .select(*RATE_KEY, finding.alias("finding"), "fetched_rate", "stored_rate", "response_id")
     )

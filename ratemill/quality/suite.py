@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 from ratemill.domain import ACCEPTED_BASES, AVERAGE_LABELS, TREND_LABELS
 from ratemill.functions.numeric import nearly_equal, round_half_away
 from ratemill.models.currencies import build_currencies
-from ratemill.models.facts import build_facts
+from ratemill.models.facts import build_facts, read_facts
 from ratemill.models.monthly import build_monthly_summary
 from ratemill.models.staging import stage_rates
-from ratemill.operators.checks import Check, Counts, accepted_values, check_results, failing_values, not_null, unique
+from ratemill.operators.checks import (
+    Check,
+    CheckedTables,
+    accepted_values,
+    check_results,
+    failing_rows,
+    failing_values,
+    not_null,
+    unique,
+)
+from ratemill.session import together
 from ratemill.sources.inputs import read_source
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -83,15 +93,9 @@ def model_tables(raw: DataFrame, currency_list: DataFrame) -> dict[str, DataFram
     }
 
 
-def suite_results(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per test of the given tables."""
-    results = _stack("table_name", ((name, check_results(rows, checks_of(name))) for name, rows in tables.items()))
-    return results.drop("checked_rows")
-
-
 def run_suite(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> SuiteOutcome:
     """Run every test of the given tables, store the results and say whether all passed."""
-    results = warehouse.store("audit", "test_results", suite_results(tables))
+    results = warehouse.store("audit", "test_results", check_results(_with_checks(tables)).drop("checked_rows"))
     failures = results.where("NOT passed").select("table_name", "column_name", "test_name").collect()
     outcome = SuiteOutcome(results, sorted(".".join(failure) for failure in failures))
     if outcome.passed:
@@ -103,20 +107,29 @@ def run_suite(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> SuiteOut
 
 def store_failing_values(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Store and return the values that break the uniqueness and accepted-value tests, as a list for repairs."""
-    checks = {name: [check for check in checks_of(name) if check.counts is not Counts.ROWS] for name in tables}
-    found = ((name, failing_values(rows, checks[name])) for name, rows in tables.items() if checks[name])
-    return warehouse.store("audit", "failing_values", _stack("table_name", found))
+    return warehouse.store("audit", "failing_values", failing_values(_with_checks(tables)))
+
+
+def store_failing_rows(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store each table's failing rows, with the tests that they fail, as `failing_<table>`. Returns them by table."""
+
+    def store(name: str) -> DataFrame:
+        return warehouse.store("audit", f"failing_{name}", failing_rows(tables[name], checks_of(name)))
+
+    return dict(zip(tables, together(warehouse.spark, *[partial(store, name) for name in tables]), strict=True))
 
 
 def check_incoming(incoming: DataFrame) -> DataFrame:
     """Run the tests of the raw table and of staging on fetched rows, which no constraint has protected yet."""
-    source = check_results(incoming, checks_of("raw_fx_rates"))
-    staging = check_results(stage_rates(incoming), checks_of("stg_fx_rates"))
-    return _stack("layer", [("source", source), ("staging", staging)])
+    layers = {
+        "source": (incoming, checks_of("raw_fx_rates")),
+        "staging": (stage_rates(incoming), checks_of("stg_fx_rates")),
+    }
+    return check_results(layers).withColumnRenamed("table_name", "layer")
 
 
-def _stack(label: str, parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts))
+def _with_checks(tables: Mapping[str, DataFrame]) -> CheckedTables:
+    return {name: (rows, checks_of(name)) for name, rows in tables.items()}
 
 
 def _read_model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -133,6 +146,12 @@ def dq_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_failing_values(scratch_warehouse(spark, data_dir), _read_model_tables(spark, data_dir))
 
 
+def dq_failing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of a data folder that fail a test, once for each test that they fail."""
+    facts = {"fct_exchange_rates": read_facts(spark, data_dir)}
+    return store_failing_rows(scratch_warehouse(spark, data_dir), facts)["fct_exchange_rates"]
+
+
 def dq_incoming_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the source and staging tests on a data folder's fetched rows."""
     return check_incoming(read_source(spark, data_dir, "incoming_rates"))

@@ -26,8 +26,8 @@ def rate_sheet(rates: DataFrame, bases: Sequence[str] = ACCEPTED_BASES) -> DataF
         quote = F.when(F.col("base_currency") == base, F.struct("loaded_at", "exchange_rate"))
         return F.max(quote).exchange_rate.alias(_sheet_column(base))
 
-    lines = rates.where(F.col("base_currency").isin(*bases)).groupBy("rate_date", "target_currency")
-    return lines.agg(*[rate_from(base) for base in bases])
+    lines = rates.where(F.col("base_currency").isin(*bases)).groupBy("target_currency", "rate_date")
+    return lines.agg(*map(rate_from, bases)).select("rate_date", "target_currency", *map(_sheet_column, bases))
 
 
 def rebase(rates: DataFrame, new_base: str, via: Sequence[str] = ACCEPTED_BASES) -> DataFrame:

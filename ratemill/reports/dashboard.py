@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import LONG_FRAME, PAIR, TREND_LABELS
+from ratemill.domain import BY_PAIR, LONG_FRAME, PAIR, TREND_LABELS
 from ratemill.functions.numeric import is_finite
 from ratemill.functions.rates import is_pair, pair_label
 from ratemill.models.currencies import with_target_region
 from ratemill.models.enriched import pair_rows
 from ratemill.models.facts import build_facts, read_facts
 from ratemill.models.monthly import read_monthly_summary
-from ratemill.models.series import daily_series, pair_days, read_series, usable_rates, with_previous
+from ratemill.models.series import one_per_day, pair_days, read_series, usable_rates, with_previous
 from ratemill.models.staging import read_staged
 from ratemill.operators.long_groups import exact_median
 from ratemill.operators.lookback import tail_with_lookback
@@ -24,14 +24,19 @@ TREND_DAYS = 90
 
 
 def latest_per_pair(raw: DataFrame) -> DataFrame:
-    """Each pair's latest rate, the one before it, and how many days it lags the newest rate of any pair."""
-    days_behind = F.datediff(_last_date(usable_rates(raw)), "rate_date")
+    """Each pair's latest rate, the one before it, and how many days it lags the newest rate of any pair.
+
+    Every task sends on only the last two dates that it has of a pair.
+    """
+    rates = usable_rates(raw)
+    recency = F.dense_rank().over(Window.partitionBy(*BY_PAIR).orderBy(F.desc("rate_date")))
+    newest = rates.withColumn("recency", recency).where("recency <= 2")
     return (
-        with_previous(daily_series(raw))
+        with_previous(one_per_day(newest))
         .withColumn("next_date", F.lead("rate_date").over(pair_days()))
         .where(F.col("next_date").isNull())
         .select(*PAIR, pair_label().alias("currency_pair"), "rate_date", "exchange_rate", "loaded_at", "previous_rate")
-        .withColumn("days_behind", days_behind)
+        .withColumn("days_behind", F.datediff(_last_date(rates), "rate_date"))
     )
 
 
@@ -73,6 +78,12 @@ def trend_between(staged: DataFrame, start: date, end: date) -> DataFrame:
     return build_facts(needed).where(in_range).select(*shown)
 
 
+def recent_trend(staged: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """The chart's rows for so many calendar days, ending with the newest date."""
+    end = staged.agg(F.max("rate_date")).first()[0] or date.max
+    return trend_between(staged, end - timedelta(days=days - 1), end)
+
+
 def volatility_by_base(summary: DataFrame) -> DataFrame:
     """Per month and base, how wide its pairs' monthly ranges were, and which target had the widest."""
     spread = F.col("monthly_range")
@@ -118,7 +129,7 @@ def label_cube(facts: DataFrame, currency_list: DataFrame) -> DataFrame:
     labels = {label: F.col("daily_trend") == label for label in TREND_LABELS}
     labels.update({label: F.col("vs_30d_avg_label") == label for label in ("above_average", "below_average")})
     counts = [F.count("*").alias("rate_rows"), *[F.count_if(holds).alias(label) for label, holds in labels.items()]]
-    is_first_month = F.row_number().over(Window.partitionBy(*PAIR).orderBy("rate_month")) == 1
+    is_first_month = F.row_number().over(Window.partitionBy(*BY_PAIR).orderBy("rate_month")) == 1
     pair_months = facts.groupBy(*PAIR, "rate_month").agg(*counts).withColumn("is_first_month", is_first_month)
     # A pair has one row within a month and one first month overall, so counting distinct pairs is counting rows.
     pairs = F.when(F.grouping("rate_month") == 0, F.count("*")).otherwise(F.count_if("is_first_month"))
@@ -149,9 +160,7 @@ def daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart of all pairs for the last 90 calendar days of a data folder."""
-    staged = read_staged(spark, data_dir)
-    end = staged.agg(F.max("rate_date")).first()[0] or date.max
-    return trend_between(staged, end - timedelta(days=TREND_DAYS - 1), end)
+    return recent_trend(read_staged(spark, data_dir))
 
 
 def monthly_volatility_by_base(spark: SparkSession, data_dir: str) -> DataFrame:

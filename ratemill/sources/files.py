@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +37,35 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> Location | None:
+        """Of the paths under this folder that match a pattern, the one that sorts last."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return Location(self.spark, matches[len(matches) - 1].getPath().toString()) if matches else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def temporary_folder(self, purpose: str) -> Location:
-        """Make a folder with a new name inside this one. That new folder is removed when the application ends."""
+    def new_folder(self, purpose: str) -> Location:
+        """Make a folder with a name of its own inside this one."""
         folder = self / f"{purpose}-{uuid.uuid4().hex}"
         folder.make_folder()
+        return folder
+
+    def folder_until_exit(self, purpose: str) -> Location:
+        """Make a new folder inside this one. That new folder is removed when the application ends."""
+        folder = self.new_folder(purpose)
         self._system.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def folder_for_a_while(self, purpose: str) -> Iterator[Location]:
+        """Make a new folder inside this one. That new folder is removed when the block ends."""
+        folder = self.new_folder(purpose)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

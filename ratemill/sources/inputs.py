@@ -1,4 +1,8 @@
-"""Inputs by their source names. A data folder holds each as `<name>.parquet`, a file or a folder of files."""
+"""Inputs by their source names.
+
+A data folder holds each input as `<name>.parquet` or, with one object per line, as `<name>.json`. Either may be a file
+or a folder of files.
+"""
 
 from __future__ import annotations
 
@@ -9,29 +13,42 @@ from ratemill.sources.schemas import SOURCES
 
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
-
-def source_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+# The formats, in the order in which they are looked for, with their options. A line that is no record is an error.
+_FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(source_path(data_dir, name))
+    kind, location = _find(spark, data_dir, name)
+    return spark.read.load(location.path, kind, SOURCES[name], **_FORMATS[kind])
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, by: str) -> DataFrame:
+    """Read an input for costly work on each row. It is shuffled only if it has fewer splits than there are cores."""
+    rows, cores = read_source(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if source_bytes(spark, data_dir, name) < cores * _BYTES_PER_SPLIT else rows
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input as a stream of landing files. A backlog is worked off in micro-batches of bounded size."""
-    reader = spark.readStream.schema(SOURCES[name])
+    kind, location = _find(spark, data_dir, name)
+    bound = {"maxBytesPerTrigger": BYTES_PER_MICRO_BATCH}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    path = source_path(data_dir, name)
+        bound = {"maxFilesPerTrigger": files_per_batch}
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
-    return reader.parquet(path if Location(spark, path).is_folder() else source_path(data_dir, f"{{{name}}}"))
+    path = location.path if location.is_folder() else f"{data_dir}/{{{name}}}.{kind}"
+    return spark.readStream.load(path, kind, SOURCES[name], **_FORMATS[kind], **bound)
+
+
+def source_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input's files; 0 if the data folder does not hold it."""
+    return sum(Location(spark, f"{data_dir}/{name}.{kind}").size() for kind in _FORMATS)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a scan over all cores before costly work on each row. One that has enough splits is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
+def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Location]:
+    for kind in _FORMATS:
+        location = Location(spark, f"{data_dir}/{name}.{kind}")
+        if location.exists():
+            return kind, location
+    raise FileNotFoundError(f"{data_dir} holds none of {', '.join(f'{name}.{kind}' for kind in _FORMATS)}")

@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.sources.files import Location
 
+_enclosing_folder: ContextVar[Location | None] = ContextVar("enclosing_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).temporary_folder(f"ratemill-{purpose}").path
+    """Make a new folder under `spark.checkpoint.dir` that lasts as long as the application or the `scratch_scope`."""
+    enclosing = _enclosing_folder.get()
+    if enclosing:
+        return enclosing.new_folder(purpose).path
+    return _shared_folder(spark).folder_until_exit(f"ratemill-{purpose}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes as soon as it ends. A stream would otherwise pile them up."""
+    with _shared_folder(spark).folder_for_a_while("ratemill-scope") as folder:
+        token = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,19 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and take one small aggregate of the rows while they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, measure.alias("measure")))
+    return table, written.get["measure"]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows while they are written."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")))
-    return table, written.get["rows"]
+    return materialize_measured(rows, F.count(F.lit(1)))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
+        return Location(spark, folder)
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())

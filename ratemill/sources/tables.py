@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from calendar import monthrange
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from pyspark.sql.types import StructType
 from ratemill.functions.dates import period_start
 from ratemill.sources.files import Location
 
+GRAINS = ("day", "month")
+FIRST_VERSION = 1
+
 _PERIOD = "period"
-_WHOLE = "all"
 
 
 def distinct_dates(rows: DataFrame, name: str) -> list[date]:
@@ -32,18 +35,21 @@ def distinct_dates(rows: DataFrame, name: str) -> list[date]:
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, by the first day of their period.
+    """The folders that make up a table, by the first day of their period. Without a grain, all time is one period.
 
-    A table that sums up another one notes in `source_version` how far it has got.
+    A table that is derived from another one notes in `source_version` how far it has got.
     """
 
-    number: int
-    grain: str
+    number: int = 0
+    grain: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     source_version: int = 0
 
     def period_of(self, day: date) -> str:
-        return (day if self.grain == "day" else day.replace(day=1)).isoformat()
+        return {"day": day, "month": day.replace(day=1), None: date.min}[self.grain].isoformat()
+
+    def folders_of(self, periods: Iterable[str]) -> list[str]:
+        return [folder for period in sorted(periods) for folder in self.folders.get(period, [])]
 
 
 @dataclass(frozen=True)
@@ -52,16 +58,16 @@ class Draft:
 
     rows: DataFrame
     version: Version
-    versions: Location
+    listing: Location
 
     def publish(self) -> DataFrame:
         """Make the change visible. Fails if another one was published since this one began."""
-        (self.versions / f"{self.version.number:010d}.json").create_text(json.dumps(asdict(self.version)))
+        self.listing.create_text(json.dumps(asdict(self.version)))
         return self.rows
 
 
 class Table:
-    """A stored table, optionally partitioned by the day or month of its column `dated_by`, which is never null."""
+    """A stored table. With a `grain` it is partitioned by the day or month of `dated_by`, which is never null."""
 
     def __init__(
         self,
@@ -69,61 +75,86 @@ class Table:
         path: str,
         schema: str | StructType,
         dated_by: str | None = None,
-        grain: str = "day",
+        grain: str | None = None,
         ordered_by: Sequence[str] = (),
     ):
-        if grain not in ("day", "month"):
-            raise ValueError(f"a table is partitioned by day or by month, not by {grain}")
+        if grain is not None and (grain not in GRAINS or not dated_by):
+            raise ValueError(f"a table is partitioned by the day or month of a column, not the {grain} of {dated_by}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.dated_by = dated_by
-        self._grain_when_new = grain
+        self._dated_by = dated_by
+        self._grain = grain
         self._ordered_by = ordered_by
-        self._versions = Location(spark, f"{path}/_versions")
+        self._folder = Location(spark, path)
 
     def version(self) -> Version:
         """The latest published version; number 0 for a table that does not exist yet."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
-            return Version(0, self._grain_when_new)
-        return Version(**json.loads((self._versions / published[-1]).read_text()))
+        return _latest_version(self._folder)
 
     def exists(self) -> bool:
         return self.version().number > 0
 
+    def required(self) -> Table:
+        """The table, which must exist. A mistyped location must not pass for a table without rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} has not been loaded or built yet")
+        return self
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """Read the table, or only the partitions in which `dates` lie. A table that does not exist is empty."""
         version = self.version()
         periods = version.folders if dates is None else {version.period_of(day) for day in dates}
-        return self._scan([folder for period in sorted(periods) for folder in version.folders.get(period, [])])
+        return self._scan(version.folders_of(periods))
 
     def read_others(self, dates: Collection[date]) -> DataFrame:
         """Read the partitions that `read(dates)` leaves out."""
         version = self.version()
-        others = version.folders.keys() - {version.period_of(day) for day in dates}
-        return self.read([date.fromisoformat(period) for period in others])
+        return self._scan(version.folders_of(version.folders.keys() - {version.period_of(day) for day in dates}))
+
+    def read_from(self, start: date) -> DataFrame:
+        """Read the rows dated `start` or later."""
+        return self.read(self.dates_from(start)).where(f"{self._dated_by} >= DATE '{start}'")
 
     def read_added(self, after_version: int) -> DataFrame:
         """Read the rows that were written after a version."""
-        folders = [folder for period in self.version().folders.values() for folder in period]
-        return self._scan([folder for folder in folders if folder >= _folder_prefix(after_version + 1)])
+        version, first_new = self.version(), _folder_prefix(after_version + 1)
+        return self._scan([folder for folder in version.folders_of(version.folders) if folder >= first_new])
 
     def dates_from(self, start: date) -> list[date]:
         """One date for each stored partition that can hold rows dated `start` or later."""
         version = self.version()
         return [date.fromisoformat(period) for period in version.folders if period >= version.period_of(start)]
 
+    def changed_dates(self, after_version: int) -> list[date] | None:
+        """All days of the partitions that were written or emptied after a version. None if that cannot be told."""
+        now = self.version()
+        if not FIRST_VERSION <= after_version <= now.number:
+            return None
+        then = _read_version(_listing(self._folder, after_version))
+        if not now.grain or then.grain != now.grain:
+            return None
+        days = []
+        for period in sorted(then.folders.keys() | now.folders.keys()):
+            if then.folders.get(period) != now.folders.get(period):
+                start = date.fromisoformat(period)
+                length = 1 if now.grain == "day" else monthrange(start.year, start.month)[1]
+                days += [start + timedelta(days=offset) for offset in range(length)]
+        return days
+
     def draft(self, rows: DataFrame, replacing: Collection[date] | None = None, source_version: int = 0) -> Draft:
-        """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all."""
+        """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all.
+
+        The stored grain holds as long as any stored partition stays.
+        """
         current = self.version()
         dropped = current.folders if replacing is None else {current.period_of(day) for day in replacing}
         folders = {period: kept for period, kept in current.folders.items() if period not in dropped}
-        written = self._write(rows, current)
+        version = Version(current.number + 1, current.grain if folders else self._grain, folders, source_version)
+        written = self._write(rows, version)
         for period, folder in written.items():
             folders[period] = [*folders.get(period, []), folder]
-        version = Version(current.number + 1, current.grain, folders, source_version)
-        return Draft(self._scan(list(written.values())), version, self._versions)
+        return Draft(self._scan(list(written.values())), version, _listing(self._folder, version.number))
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None, source_version: int = 0) -> DataFrame:
         """Replace the whole table, or the partitions that `read(dates)` returns. Returns the rows as written."""
@@ -133,11 +164,6 @@ class Table:
         """Add rows without touching a stored file. Returns the added rows."""
         return self.draft(rows, replacing=()).publish()
 
-    def clear(self) -> None:
-        """Publish a version without rows."""
-        current = self.version()
-        Draft(self._scan([]), Version(current.number + 1, current.grain), self._versions).publish()
-
     def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. Only the partitions that the rows belong to are searched."""
         if not self.exists():
@@ -156,7 +182,7 @@ class Table:
         return self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def _dates_in(self, rows: DataFrame) -> list[date] | None:
-        return distinct_dates(rows, self.dated_by) if self.dated_by else None
+        return distinct_dates(rows, self._dated_by) if self._grain else None
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -164,20 +190,49 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).where("false")
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, current: Version) -> dict[str, str]:
-        folder = _folder_prefix(current.number + 1) + uuid.uuid4().hex[:8]
-        path = f"{self.path}/{folder}"
-        rows = rows.selectExpr(*self.schema.names)
-        if not self.dated_by:
-            (rows.orderBy(*self._ordered_by) if self._ordered_by else rows).write.parquet(path)
-            return {_WHOLE: folder}
-        rows = rows.withColumn(_PERIOD, period_start(self.dated_by, current.grain))
-        # Rebalancing gives each period few files, and still splits a large period over many tasks.
-        rows = rows.orderBy(_PERIOD, *self._ordered_by) if self._ordered_by else rows.hint("rebalance", _PERIOD)
-        rows.write.partitionBy(_PERIOD).parquet(path)
-        names = [name for name in Location(self.spark, path).names() if name.startswith(f"{_PERIOD}=")]
+    def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
+        folder = _folder_prefix(version.number) + uuid.uuid4().hex[:8]
+        location, rows = self._folder / folder, rows.selectExpr(*self.schema.names)
+        partitions = [_PERIOD] if version.grain else []
+        if partitions:
+            rows = rows.withColumn(_PERIOD, period_start(self._dated_by, version.grain))
+        if self._ordered_by:
+            # A sort reads its input twice, first to sample it. Behind a shuffle, the rows are computed only once.
+            rows = rows.hint("rebalance").orderBy(*partitions, *self._ordered_by)
+        elif partitions:
+            # Rebalancing gives each period few files, and still splits a large period over many tasks.
+            rows = rows.hint("rebalance", _PERIOD)
+        rows.write.parquet(location.path, partitionBy=partitions or None)
+        if not partitions:
+            return {version.period_of(date.min): folder}
+        names = [name for name in location.names() if name.startswith(f"{_PERIOD}=")]
         return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in names}
 
 
+def superseded_folders(table: Location) -> list[str]:
+    """The folders of a table that its latest version does not need. A write that may be under way is left out."""
+    version = _latest_version(table)
+    needed = set(version.folders_of(version.folders))
+    paths = []
+    for write in table.names():
+        if _folder_prefix(0) <= write < _folder_prefix(version.number + 1) and write not in needed:
+            parts = {f"{write}/{name}" for name in (table / write).names() if name.startswith(f"{_PERIOD}=")}
+            paths += sorted(parts - needed) if parts & needed else [write]
+    return [f"{table.path}/{path}" for path in paths]
+
+
+def _latest_version(table: Location) -> Version:
+    listing = table.last_match("_versions/*.json")
+    return _read_version(listing) if listing else Version()
+
+
+def _read_version(listing: Location) -> Version:
+    return Version(**json.loads(listing.read_text()))
+
+
+def _listing(table: Location, version_number: int) -> Location:
+    return table / f"_versions/{version_number:010d}.json"
+
+
 def _folder_prefix(version_number: int) -> str:
     return f"write-{version_number:010d}-"

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from ratemill.sources import schemas
 from ratemill.sources.files import Location
-from ratemill.sources.inputs import read_source, source_path
+from ratemill.sources.inputs import read_source, source_bytes
 from ratemill.sources.scratch import scratch_folder
-from ratemill.sources.tables import Table
+from ratemill.sources.tables import Table, superseded_folders
 
 TARGETS = ("dev", "prod")
 
@@ -35,30 +35,46 @@ class Warehouse:
     grain: str = "day"
 
     def table(self, space: str, name: str, schema: str | StructType, dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{space}/{name}", schema, dated_by, self.grain)
+        """Any table. It is partitioned if it is `dated_by` a column."""
+        return Table(self.spark, f"{self.root}/{space}/{name}", schema, dated_by, self.grain if dated_by else None)
 
     def raw_rates(self, note: str | None = None) -> Table:
         """The raw table. A job may declare a column of its own, `note`, which other readers do not see."""
         return self.table("raw", "raw_fx_rates", f"{schemas.RATES}, {note}" if note else schemas.RATES, "rate_date")
 
     def currency_list(self) -> Table:
+        """The currency list as last loaded."""
         return self.table("raw", "currency_meta", f"line_id bigint, {schemas.CURRENCY_LIST}")
 
-    def mart(self, space: str, name: str) -> Table:
-        """One of the three marts, in the layout in which it is published."""
+    def mart(self, space: str, name: str, partitioned: bool = False) -> Table:
+        """One of the three marts.
+
+        A mart that is replaced as a whole is written straight from its shuffle by pair. Partitions by date cost a
+        second shuffle of the wide rows, so only the jobs that restate parts of a mart ask for them. Either layout is
+        read alike.
+        """
         path, schema = f"{self.root}/{space}/{name}", schemas.MARTS[name]
+        if name == "fct_exchange_rates":
+            return Table(self.spark, path, schema, "rate_date", self.grain if partitioned else None)
         if name == "kpi_monthly_summary":
-            return Table(self.spark, path, schema, "rate_month", "month", ordered_by=("rate_month", "currency_pair"))
-        return Table(self.spark, path, schema, "rate_date" if name == "fct_exchange_rates" else None, self.grain)
+            order = ("rate_month", "currency_pair")
+            return Table(self.spark, path, schema, "rate_month", "month" if partitioned else None, order)
+        return Table(self.spark, path, schema)
 
     def store(self, space: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, such as a report, and return it as written."""
         return self.table(space, name, rows.schema).replace(rows)
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. The jobs never delete; this is the list for a retention policy."""
+        root = Location(self.spark, self.root)
+        tables = [root / space / name for space in root.names() for name in (root / space).names()]
+        return [path for table in tables for path in superseded_folders(table)]
+
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """An empty warehouse that lasts as long as the application, partitioned to suit the data folder's size."""
-    size = sum(Location(spark, source_path(data_dir, name)).size() for name in ("raw_fx_rates", "incoming_rates"))
+    size = sum(source_bytes(spark, data_dir, name) for name in ("raw_fx_rates", "incoming_rates"))
     grain = "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
     return Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
 

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR, RATE_KEY
-from ratemill.ingest.feed import accepted_fetches
+from ratemill.domain import BY_PAIR, BY_RATE
+from ratemill.ingest.feed import FETCH_KEY, accepted_fetches
 from ratemill.models.enriched import with_rolling_measures
 from ratemill.models.series import pair_days, read_series
 from ratemill.sources import schemas
 from ratemill.sources.inputs import stream_source
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 from ratemill.streaming.job import LIVE, StreamJob
 
@@ -32,14 +32,16 @@ def range_breakouts(warehouse: Warehouse, incoming: DataFrame, series: DataFrame
     rate = F.col("exchange_rate")
 
     def on_batch(batch: DataFrame) -> None:
-        days = materialize(batch.groupBy(*RATE_KEY).agg(F.min(rate).alias("lowest"), F.max(rate).alias("highest")))
-        broken = _with_range(days, ranges).where((F.col("lowest") < floor) | (F.col("highest") > ceiling))
+        extremes = batch.groupBy(*BY_RATE).agg(F.min(rate).alias("lowest"), F.max(rate).alias("highest"))
+        days, first_day = materialize_measured(extremes, F.min("rate_date"))
+        current = ranges.where(F.col("applies_through") >= F.lit(first_day)).drop("applies_through")
+        broken = _with_range(days, current).where((F.col("lowest") < floor) | (F.col("highest") > ceiling))
         found = (
-            batch.join(materialize(broken), list(RATE_KEY))
+            batch.join(materialize(broken), list(BY_RATE))
             .withColumn("side", F.when(rate > ceiling, "above").when(rate < floor, "below"))
             .where(F.col("side").isNotNull())
         )
-        alerts.append(alerts.unknown(found, batch.columns).distinct())
+        alerts.append(alerts.unknown(found, FETCH_KEY).distinct())
 
     return StreamJob(warehouse, "range_breakouts", accepted_fetches(incoming), on_batch, alerts.read)
 
@@ -49,17 +51,15 @@ def _trailing_ranges(series: DataFrame) -> DataFrame:
     bounds = F.struct(F.col("rolling_30d_min").alias("range_low"), F.col("rolling_30d_max").alias("range_high"))
     applies_through = F.coalesce(F.lead("rate_date").over(pair_days()), F.lit(date.max))
     measured = with_rolling_measures(series, pair_days())
-    return measured.select(*RATE_KEY, bounds.alias("bounds"), applies_through.alias("applies_through"))
+    return measured.select(*BY_RATE, bounds.alias("bounds"), applies_through.alias("applies_through"))
 
 
 def _with_range(days: DataFrame, ranges: DataFrame) -> DataFrame:
-    """An as-of join: days and ranges are sorted together, and each day takes the last range dated strictly before it."""
-    first_day = days.agg(F.min("rate_date")).first()[0]
-    current = ranges.where(F.col("applies_through") >= F.lit(first_day)).drop("applies_through")
+    """An as-of join: days and ranges are sorted together, and a day takes the last range dated strictly before it."""
     is_range = F.col("bounds").isNotNull()
-    timeline = Window.partitionBy(*PAIR).orderBy("rate_date", is_range).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = Window.partitionBy(*BY_PAIR).orderBy("rate_date", is_range).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        days.unionByName(current, allowMissingColumns=True)
+        days.unionByName(ranges, allowMissingColumns=True)
         .withColumn("latest", F.last("bounds", ignorenulls=True).over(timeline))
         .where(~is_range)
         .select(*days.columns, "latest.*")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import LONG_FRAME, PAIR, RATE_KEY
+from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME, PAIR
 from ratemill.functions.numeric import percent_change
 from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches, daily_closes
 from ratemill.models.enriched import ROLLING_MEASURES, with_rolling_measures
 from ratemill.models.series import pair_days
 from ratemill.operators.extremes import last_per_key
-from ratemill.operators.lookback import tail_with_lookback
+from ratemill.operators.lookback import first_dates, read_with_lookback, restate
 from ratemill.sources import schemas
 from ratemill.sources.inputs import stream_source
 from ratemill.sources.scratch import materialize
+from ratemill.sources.tables import distinct_dates
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 from ratemill.streaming.job import LIVE, StreamJob
 
@@ -42,12 +43,12 @@ def latest_board(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     board = warehouse.table(LIVE, "latest_rates", BOARD)
 
     def newest_two(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        recency = F.row_number().over(Window.partitionBy(*PAIR).orderBy(F.desc("rate_date")))
+        recency = F.row_number().over(Window.partitionBy(*BY_PAIR).orderBy(F.desc("rate_date")))
         return (
             _merged_closes(stored, batch)
             .withColumn("recency", recency)
             .where("recency <= 2")
-            .groupBy(*PAIR)
+            .groupBy(*BY_PAIR)
             .agg(F.sort_array(F.collect_list(F.struct(*_CLOSE)), asc=False).alias("closes"))
             .withColumns({name: F.col("closes")[0][name] for name in _CLOSE})
             .withColumn("prev_day_rate", F.get("closes", 1).exchange_rate)
@@ -68,7 +69,7 @@ def month_to_date(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     summary = warehouse.table(LIVE, "monthly_summary", MONTH_TO_DATE, dated_by="rate_month")
 
     def summarised(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        months = _merged_closes(stored, batch).groupBy(F.trunc("rate_date", "month").alias("rate_month"), *PAIR)
+        months = _merged_closes(stored, batch).groupBy(*BY_PAIR, F.trunc("rate_date", "month").alias("rate_month"))
         rates = F.col("closes.exchange_rate")
         figures = {
             "trading_days": F.size(rates).cast("bigint"),
@@ -90,18 +91,21 @@ def month_to_date(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
 def daily_measures(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     """Keep the rolling measures of the closes. A new or corrected close restates itself and the 29 after it."""
     table = warehouse.table(LIVE, "rolling_measures", DAILY_MEASURES, dated_by="rate_date")
-    days = pair_days()
+
+    def measured(closes: DataFrame) -> DataFrame:
+        return with_rolling_measures(closes, pair_days())
 
     def on_batch(batch: DataFrame) -> None:
-        stored = table.read().join(batch.select(*PAIR).distinct(), list(PAIR), "left_semi").select(*batch.columns)
-        rows = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-        closes = last_per_key(rows, RATE_KEY, [*FETCH_ORDER, "is_stored"])
-        so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        closes = closes.withColumn("changes_so_far", F.count_if(~F.col("is_stored")).over(so_far))
-        needed = tail_with_lookback(closes, days, F.col("changes_so_far") > 0, LONG_FRAME - 1)
-        sees_a_change = F.col("changes_so_far") > F.lag("changes_so_far", LONG_FRAME, 0).over(days)
-        restated = with_rolling_measures(needed.withColumn("sees_a_change", sees_a_change), days).where("sees_a_change")
-        table.upsert(materialize(restated.select(*table.schema.names)), RATE_KEY)
+        if not table.exists():
+            table.replace(measured(daily_closes(batch)))
+            return
+        stored = table.read(distinct_dates(batch, "rate_date")).select(*batch.columns, F.lit(True).alias("is_stored"))
+        rivals = stored.unionByName(batch.withColumn("is_stored", F.lit(False)))
+        winners = last_per_key(rivals, BY_RATE, [*FETCH_ORDER, "is_stored"])
+        changes = materialize(winners.where("NOT is_stored").drop("is_stored"))
+        around = read_with_lookback(table.read_from, first_dates(changes), LONG_FRAME - 1).select(*batch.columns)
+        closes = around.join(changes, list(BY_RATE), "left_anti").unionByName(changes)
+        restate(table, closes, changes, LONG_FRAME - 1, measured)
 
     def result() -> DataFrame:
         return table.read().select(*PAIR, "rate_date", "exchange_rate", *ROLLING_MEASURES)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR
+from ratemill.domain import BY_PAIR, PAIR
 from ratemill.functions.dates import hour_start
 from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches
 from ratemill.sources.inputs import stream_source
@@ -52,7 +52,7 @@ def hourly_bars(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
 def _combine_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (
         stored.unionByName(new)
-        .groupBy(*PAIR, "hour_start")
+        .groupBy(*BY_PAIR, "hour_start")
         .agg(
             F.min("opening").alias("opening"),
             F.max("high_rate").alias("high_rate"),
@@ -72,11 +72,11 @@ def hourly_cross_rates(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     table = warehouse.table(LIVE, "cross_rates", CROSS_RATES, dated_by="hour_start")
     base = F.col("base_currency")
     sides = [F.when(base == side.upper(), F.struct(*FETCH_ORDER)).alias(side) for side in ("eur", "inr")]
-    quotes = _same_day_fetches(incoming).where(base.isin("EUR", "INR"))
-    quotes = quotes.select(hour_start("loaded_at").alias("hour_start"), F.col("target_currency").alias("via_currency"), *sides)
+    hour, via = hour_start("loaded_at").alias("hour_start"), F.col("target_currency").alias("via_currency")
+    quotes = _same_day_fetches(incoming).where(base.isin("EUR", "INR")).select(hour, via, *sides)
 
     def latest_sides(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        hours = stored.drop("eur_inr_rate").unionByName(batch).groupBy("hour_start", "via_currency")
+        hours = stored.drop("eur_inr_rate").unionByName(batch).groupBy("via_currency", "hour_start")
         matched = hours.agg(F.max("eur").alias("eur"), F.max("inr").alias("inr"))
         return matched.withColumn("eur_inr_rate", F.col("eur.exchange_rate") / F.col("inr.exchange_rate"))
 
@@ -114,7 +114,7 @@ def fetch_sessions(warehouse: Warehouse, incoming: DataFrame, longest_pause: tim
 
 
 def _join_up(pieces: DataFrame, longest_pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy(*PAIR).orderBy("session_start")
+    in_order = Window.partitionBy(*BY_PAIR).orderBy("session_start")
     live_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("after_pause", F.col("session_start") > live_until + F.lit(longest_pause))

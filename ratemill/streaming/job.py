@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ratemill.ingest.feed import FETCH_KEY
 from ratemill.sources import schemas
+from ratemill.sources.scratch import scratch_scope
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
@@ -30,10 +32,10 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the job's checkpoint. With an `interval` such as "1 minute" it runs on; without, it catches up."""
+        """Resume from the checkpoint. With an `interval` such as "1 minute" it runs on; without, it catches up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.rows.writeStream.foreachBatch(lambda batch, _: self.on_batch(batch))
+            self.rows.writeStream.foreachBatch(self._run_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(**trigger)
@@ -45,6 +47,10 @@ class StreamJob:
         self.start().awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.on_batch(batch)
+
 
 def uncounted_fetches(warehouse: Warehouse, name: str, totals: Table, batch: DataFrame) -> tuple[DataFrame, int]:
     """Log a batch's distinct rows, and return the logged rows that `totals` does not include yet.
@@ -53,5 +59,5 @@ def uncounted_fetches(warehouse: Warehouse, name: str, totals: Table, batch: Dat
     counted exactly once, whether it is repeated in the feed, replayed, or logged just before a stop.
     """
     log = warehouse.table(LIVE, f"{name}_log", schemas.RATES, dated_by="loaded_at")
-    log.append(log.unknown(batch, batch.columns).distinct())
+    log.append(log.unknown(batch, FETCH_KEY).distinct())
     return log.read_added(totals.version().source_version), log.version().number

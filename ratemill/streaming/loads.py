@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import RATE_KEY
+from ratemill.domain import BY_RATE
+from ratemill.functions.dates import is_among
 from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches
 from ratemill.ingest.quarantine import set_responses_aside
 from ratemill.ingest.responses import NO_DATA, OK, daily_rates, parse_daily_responses, unusable_responses
 from ratemill.operators.extremes import first_per_key, last_per_key
 from ratemill.sources import schemas
-from ratemill.sources.inputs import read_source, spread, stream_source
+from ratemill.sources.inputs import read_source, stream_source
 from ratemill.sources.scratch import materialize
 from ratemill.sources.tables import distinct_dates
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse, working_copy
@@ -26,13 +27,14 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame, read_runs: Call
     The row loaded last wins. On a tie a streamed row beats a stored one and the greater response id wins, which is why
     the id is stored beside the rate. The runs are read again for each micro-batch, as new ones keep starting.
     """
-    raw = warehouse.raw_rates(note="response_id bigint")
+    raw, cores = warehouse.raw_rates(note="response_id bigint"), warehouse.spark.sparkContext.defaultParallelism
 
     def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(new), RATE_KEY, ["loaded_at", "response_id"])
+        return last_per_key(stored.unionByName(new), BY_RATE, ["loaded_at", "response_id"])
 
     def on_batch(batch: DataFrame) -> None:
-        parsed = materialize(parse_daily_responses(spread(batch, "response_id")))
+        # A micro-batch often is a single file, and parsing costs far more than dealing it out.
+        parsed = materialize(parse_daily_responses(batch.repartition(cores, "response_id")))
         set_responses_aside(warehouse, unusable_responses(parsed, "daily"))
         raw.merge(daily_rates(parsed, read_runs()).drop("run_id"), latest)
 
@@ -44,8 +46,8 @@ def insert_new_rates(warehouse: Warehouse, incoming: DataFrame, raw: DataFrame)
     table = warehouse.table(LIVE, "new_rates", schemas.RATES, dated_by="rate_date")
 
     def earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        known = raw.where(F.col("rate_date").isin(distinct_dates(batch, "rate_date")))
-        return first_per_key(stored.unionByName(batch), RATE_KEY, FETCH_ORDER).join(known, list(RATE_KEY), "left_anti")
+        known = raw.where(is_among("rate_date", distinct_dates(batch, "rate_date")))
+        return first_per_key(stored.unionByName(batch), BY_RATE, FETCH_ORDER).join(known, list(BY_RATE), "left_anti")
 
     def on_batch(batch: DataFrame) -> None:
         table.merge(batch, earliest)

@@ -7,8 +7,8 @@ import pytest
 from ratemill.analytics import fetch_history, network, periods, risk, trends
 from ratemill.ingest import currency_list, quarantine, responses
 from ratemill.models import currencies, enriched, facts, monthly, staging
-from ratemill.plans import backfill, corrections, daily_load, daily_refresh, export, monthly_refresh, purge
-from ratemill.quality import audits, plausibility, suite
+from ratemill.plans import backfill, corrections, daily_load, daily_refresh, export, incremental, purge, repair
+from ratemill.quality import audits, plausibility, suite, upkeep
 from ratemill.reports import conversion, dashboard
 from ratemill.specs import spec_sql
 from ratemill.streaming import alerts, closes, intraday, loads
@@ -28,6 +28,7 @@ QUERIES = [
     monthly.kpi_monthly_summary,
     suite.dq_summary,
     suite.dq_failing_values,
+    suite.dq_failing_facts,
     suite.dq_incoming_summary,
     audits.load_run_audit,
     audits.load_counts,
@@ -35,13 +36,17 @@ QUERIES = [
     plausibility.missing_trading_days,
     plausibility.rate_spikes,
     plausibility.triangular_consistency,
+    upkeep.source_freshness,
+    upkeep.refetch_requests,
+    upkeep.currency_list_coverage,
     backfill.backfill_history,
     daily_load.daily_load,
     daily_refresh.daily_refresh,
     purge.purge_retired_base,
+    repair.repair_raw_rates,
     corrections.merge_rate_corrections,
-    corrections.incremental_fact_refresh,
-    monthly_refresh.incremental_monthly_refresh,
+    incremental.incremental_fact_refresh,
+    incremental.incremental_monthly_refresh,
     export.star_extract_csv,
     dashboard.latest_rates,
     dashboard.headline_rates,

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR
+from ratemill.domain import HOME_BASE, PAIR
 from ratemill.models.series import read_series, with_previous
 from ratemill.operators.graphs import breadth_first, connected_components
 from ratemill.sources.scratch import materialize
@@ -15,11 +15,9 @@ from ratemill.sources.scratch import materialize
 
 def conversions(series: DataFrame) -> DataFrame:
     """Each quote as two edges: base to target multiplies by the rate, and the way back, less preferred, divides."""
-    both_ways = """
-        stack(2, base_currency, target_currency, exchange_rate, 1D, 0, target_currency, base_currency, 1D, exchange_rate, 1)
-        AS (src, dst, multiplier, divisor, preference)
-    """
-    return series.selectExpr("rate_date", both_ways)
+    there = "base_currency, target_currency, exchange_rate, 1D, 0"
+    back = "target_currency, base_currency, 1D, exchange_rate, 1"
+    return series.selectExpr("rate_date", f"stack(2, {there}, {back}) AS (src, dst, multiplier, divisor, preference)")
 
 
 def shortest_routes(series: DataFrame, origin: str) -> DataFrame:
@@ -67,12 +65,13 @@ def best_round_trips(series: DataFrame, origin: str) -> DataFrame:
         .join(three.selectExpr("rate_date", "src", "there AS there_in_three"), ["rate_date", "src"], "left")
         .selectExpr("rate_date", "back", "stack(3, 3, there_in_one, 4, there, 5, there_in_three) AS (legs, outward)")
     )
-    return halves.dropna(subset="outward").groupBy("rate_date", "legs").agg(F.expr("max(outward * back) AS best_factor"))
+    trips = halves.dropna(subset="outward").groupBy("rate_date", "legs")
+    return trips.agg(F.expr("max(outward * back) AS best_factor"))
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency of a data folder priced in EUR terms on every date, or marked as unreachable."""
-    return shortest_routes(read_series(spark, data_dir), "EUR")
+    return shortest_routes(read_series(spark, data_dir), HOME_BASE)
 
 
 def peg_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +81,4 @@ def peg_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arbitrage_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best gain from converting EUR around a loop on every date of a data folder. Consistent quotes give 1."""
-    return best_round_trips(read_series(spark, data_dir), "EUR")
+    return best_round_trips(read_series(spark, data_dir), HOME_BASE)

@@ -54,16 +54,17 @@ def distinct_coverage(fetches: DataFrame) -> DataFrame:
 def busiest_pairs(incoming: DataFrame, places: int = 20, tracked: int = TRACKED_PAIRS) -> DataFrame:
     """The pairs with the most fetched rows, valid or not, with their estimated counts and the exact total.
 
-    The sketch forgets pairs whose counts are within its error. If that leaves it with too few, they are counted exactly.
+    The sketch forgets pairs whose counts are within its error. If too few are left, the pairs are counted exactly.
     """
     pairs = incoming.where(F.col("target_currency").isNotNull()).withColumns(cleaned_pair())
     pairs = pairs.select(F.concat(F.length("base_currency"), F.lit(":"), *PAIR).alias("item"))
-    # Merging in two rounds keeps the sketches of a very large scan from all meeting in one task.
+    # Merging in two steps keeps the sketches of a very large scan from all meeting in one task.
     partial = pairs.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
     estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places}) AS leaders"
-    leaders = materialize(partial.selectExpr(estimate, "sum(rows) AS total_rows"))
+    # Combining no sketches at all is an error. With a constant key, an empty input has no group to combine.
+    leaders = materialize(partial.groupBy(F.lit("all")).agg(F.expr(estimate), F.sum("rows").alias("total_rows")))
     accounted = F.aggregate("leaders.count", F.lit(0).cast("bigint"), lambda total, count: total + count)
     if not leaders.where((F.size("leaders") < places) & (accounted < F.col("total_rows"))).isEmpty():
         counted = pairs.groupBy("item").count().orderBy(F.desc("count"), "item").limit(places)

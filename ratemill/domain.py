@@ -12,6 +12,9 @@ BY_RATE = (*BY_PAIR, "rate_date")
 ACCEPTED_BASES = ("EUR", "USD", "INR")
 RETIRED_BASE = "GBP"
 
+# The base against which all currencies are priced and compared.
+HOME_BASE = "EUR"
+
 # The labels of the fact table.
 TREND_LABELS = ("strengthening", "weakening", "unchanged", "no_data")
 AVERAGE_LABELS = ("above_average", "below_average", "at_average")

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.learning.returns import as_lists, by_date, calendar_of, in_chunks, long_moving_histories
+from ratemill.learning.returns import as_lists, by_date, calendar_of, histories_against, in_chunks
 from ratemill.models.series import read_series
 from ratemill.sources.scratch import materialize
-from ratemill.sources.warehouse import scratch_warehouse
+from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
 # The matrix of dates by dates takes 512 MB at this size, which is over 30 years of trading days.
 MAX_DATES = 8_000
@@ -58,6 +58,13 @@ def principal_factors(histories: DataFrame, count: int = 3) -> FactorModel:
     )
 
 
+def store_factors(warehouse: Warehouse, histories: DataFrame) -> DataFrame:
+    """Learn and store the three factor series, and return how much of each currency they explain."""
+    model = principal_factors(histories)
+    warehouse.store("learned", "return_factors", model.factors)
+    return model.explained
+
+
 def _gram_matrix(histories: DataFrame, calendar: np.ndarray) -> np.ndarray:
     size, schema = len(calendar), "row bigint, products array<double>"
 
@@ -86,6 +93,4 @@ def _added_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three factors behind a data folder's moves against EUR, and return how much of each they explain."""
-    model = principal_factors(long_moving_histories(read_series(spark, data_dir).where(F.col("base_currency") == "EUR")))
-    scratch_warehouse(spark, data_dir).store("learned", "return_factors", model.factors)
-    return model.explained
+    return store_factors(scratch_warehouse(spark, data_dir), histories_against(read_series(spark, data_dir)))

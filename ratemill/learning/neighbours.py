@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.learning.returns import as_lists, by_date, calendar_of, in_chunks, long_moving_histories
+from ratemill.learning.returns import as_lists, by_date, calendar_of, histories_against, in_chunks
 from ratemill.models.series import read_series
 from ratemill.sources.scratch import materialize, materialize_counted
 
@@ -181,4 +181,4 @@ def _highest(values: np.ndarray, count: int) -> np.ndarray:
 
 def approx_similar_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a data folder's currencies, the five that move most like it against EUR."""
-    return similar_currencies(long_moving_histories(read_series(spark, data_dir).where("base_currency = 'EUR'")))
+    return similar_currencies(histories_against(read_series(spark, data_dir)))

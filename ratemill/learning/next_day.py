@@ -23,7 +23,7 @@ from ratemill.functions.numeric import clip, log_ratio
 from ratemill.functions.rates import trend_label
 from ratemill.learning.returns import RETURN_LIMIT
 from ratemill.models.series import pair_days, read_series, with_previous
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_counted
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,13 @@ CUTOFF = date(2025, 7, 1)
 TRENDS = ("strengthening", "weakening", "unchanged")
 
 _SIGNALS = ("last_return", "own_momentum", "recent_mean", "drift")
+_RECENT_RETURNS = LONG_FRAME - 1
 _BAD_PRINT = 0.05
 _SMALLEST_SCALE = 1e-6
 
+# What the trend model looks at, and the steps in which it does so. All four have a bounded range.
+_TREND_STEPS = {"last_return": 0.25, "own_momentum": 0.05, "recent_mean": 0.1, "flat_share": 0.1}
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -51,22 +55,33 @@ def next_day_features(series: DataFrame) -> DataFrame:
     beyond 3% count as 0 in the other features. `own_momentum` is the last return times the pair's autocorrelation.
     """
     days, calm = pair_days(), F.col("calm_return")
-    recent, ever = days.rowsBetween(1 - LONG_FRAME, -1), days.rowsBetween(Window.unboundedPreceding, -1)
+    ever = days.rowsBetween(Window.unboundedPreceding, -1)
     usual = F.sort_array(F.array(*[F.lag("exchange_rate", back).over(days) for back in (1, 2, 3)]))[1]
     is_bad_print = F.abs(log_ratio(F.col("previous_rate"), F.col("usual"))) > _BAD_PRINT
-    autocorrelation = F.try_divide(F.sum(calm * F.col("last_return")).over(ever), F.sum(calm * calm).over(ever))
+    totals = {
+        "returns": F.sum(calm).over(ever),
+        "squares": F.sum(calm * calm).over(ever),
+        "flats": F.count_if(F.col("log_return") == 0.0).over(ever),
+    }
+
+    def recent_mean(total: str) -> Column:
+        """The difference of two running totals, which costs less than a sliding frame."""
+        return (F.col(total) - F.zeroifnull(F.lag(total, _RECENT_RETURNS).over(days))) / _RECENT_RETURNS
+
+    autocorrelation = F.try_divide(F.sum(calm * F.col("last_return")).over(ever), F.col("squares"))
     features = {
         "anchor": F.when(is_bad_print, F.col("usual")).otherwise(F.col("previous_rate")),
-        "own_momentum": F.col("last_return") * F.coalesce(autocorrelation, F.lit(0.0)),
-        "recent_mean": F.avg(calm).over(recent),
-        "drift": F.avg(calm).over(ever),
-        "scale": F.sqrt(F.avg(calm * calm).over(recent)) + _SMALLEST_SCALE,
-        "flat_share": F.avg((F.col("log_return") == 0.0).cast("double")).over(recent),
+        "own_momentum": F.col("last_return") * F.zeroifnull(autocorrelation),
+        "recent_mean": recent_mean("returns"),
+        "drift": F.try_divide("returns", F.col("number") - 2),
+        "scale": F.sqrt(recent_mean("squares")) + _SMALLEST_SCALE,
+        "flat_share": recent_mean("flats"),
     }
+    earlier = {"last_return": F.lag(calm).over(days), "usual": usual, "number": F.row_number().over(days), **totals}
     return (
         with_previous(series)
         .withColumn("calm_return", F.when(F.abs("log_return") > RETURN_LIMIT, 0.0).otherwise(F.col("log_return")))
-        .withColumns({"last_return": F.lag(calm).over(days), "usual": usual, "number": F.row_number().over(days)})
+        .withColumns(earlier)
         .withColumns(features)
         .where(F.col("number") > LONG_FRAME)
         .select(*PAIR, "rate_date", "exchange_rate", "previous_rate", "last_return", *features)
@@ -102,33 +117,37 @@ def forecast_rates(series: DataFrame, cutoff: date = CUTOFF, coverage: float = 0
 
 
 def score_forecasts(forecasts: DataFrame) -> DataFrame:
-    """One row with the mean squared log error, capped at that of a 3% miss, and the share of rates in their interval."""
+    """One row with the mean squared log error, capped at a 3% miss, and the share of rates in their interval."""
     actual = F.col("actual_rate")
     error = clip(log_ratio(F.col("forecast_rate"), actual), RETURN_LIMIT)
     is_covered = actual.between(F.col("lower_rate"), F.col("upper_rate"))
-    return forecasts.agg(
-        F.count("*").alias("rows"), F.avg(error * error).alias("loss"), F.avg(is_covered.cast("double")).alias("coverage")
-    )
+    coverage = F.avg(is_covered.cast("double"))
+    return forecasts.agg(F.count("*").alias("rows"), F.avg(error * error).alias("loss"), coverage.alias("coverage"))
 
 
 def predict_trends(series: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict the trend of every observation from `cutoff` on, by multinomial logistic regression."""
-    signals = [F.col(name) / F.col("scale") for name in ("last_return", "own_momentum", "recent_mean")]
-    examples = next_day_features(series).select(
-        *PAIR,
-        "rate_date",
-        trend_label(F.col("exchange_rate"), F.col("previous_rate")).alias("actual_trend"),
-        F.array(*signals, "flat_share").alias("features"),
+    """Predict the trend of every observation from `cutoff` on, by multinomial logistic regression.
+
+    The features are rounded to a grid, and equal examples are counted. The regression's many passes then run over
+    those counts, whose number does not grow with the table.
+    """
+    scaled = {name: F.col(name) / F.col("scale") for name in _TREND_STEPS if name in _SIGNALS}
+    on_grid = [F.rint(F.col(name) / step).cast("int").alias(name) for name, step in _TREND_STEPS.items()]
+    actual = trend_label(F.col("exchange_rate"), F.col("previous_rate")).alias("actual_trend")
+    examples = materialize(next_day_features(series).withColumns(scaled).select(*PAIR, "rate_date", actual, *on_grid))
+    counts, kinds = materialize_counted(
+        examples.where(F.col("rate_date") < cutoff).groupBy("actual_trend", *_TREND_STEPS).count()
     )
-    examples = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
-    training, later = examples.where(F.col("rate_date") < cutoff), examples.where(F.col("rate_date") >= cutoff)
+    vector = array_to_vector(F.array(*_TREND_STEPS).cast("array<double>"))
+    later = examples.where(F.col("rate_date") >= cutoff).withColumn("features", vector)
     trends = F.lit(list(TRENDS))
-    if training.isEmpty():
+    if not kinds:
         scored = later.withColumn("chances", F.lit([1 / len(TRENDS)] * len(TRENDS)))
     else:
         all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(TRENDS)}}
         label = (F.array_position(trends, F.col("actual_trend")) - 1.0).alias("label", metadata=all_classes)
-        model = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4).fit(training.select("features", label))
+        regression = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, tol=1e-4)
+        model = regression.fit(counts.select(vector.alias("features"), label, "count"))
         scored = model.transform(later).withColumn("chances", vector_to_array(F.col("probability")))
     likeliest = F.array_max("chances")
     predicted = F.element_at(trends, F.array_position("chances", likeliest).cast("int"))
@@ -146,8 +165,19 @@ def score_trends(predictions: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(warehouse: Warehouse, name: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]) -> Evaluation:
-    """Store predictions and their scores, and log the scores."""
+def evaluate_forecasts(warehouse: Warehouse, series: DataFrame, cutoff: date = CUTOFF) -> Evaluation:
+    """Store the rate forecasts from `cutoff` on with their scores."""
+    return _evaluate(warehouse, "rate_forecasts", forecast_rates(series, cutoff), score_forecasts)
+
+
+def evaluate_trends(warehouse: Warehouse, series: DataFrame, cutoff: date = CUTOFF) -> Evaluation:
+    """Store the trend predictions from `cutoff` on with their scores."""
+    return _evaluate(warehouse, "trend_predictions", predict_trends(series, cutoff), score_trends)
+
+
+def _evaluate(
+    warehouse: Warehouse, name: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]
+) -> Evaluation:
     stored = warehouse.store("learned", name, predictions)
     scores = warehouse.store("learned", f"{name}_scores", score(stored)).first().asDict()
     log.info("Held-out scores of %s: %s", name, scores)
@@ -163,11 +193,9 @@ def _least_squares(rows: DataFrame, signals: list[Column], outcome: Column) -> l
 
 def forecast_next_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts with 90% intervals for a data folder's rates from July 2025 on."""
-    forecasts = forecast_rates(read_series(spark, data_dir))
-    return evaluate(scratch_warehouse(spark, data_dir), "rate_forecasts", forecasts, score_forecasts).predictions
+    return evaluate_forecasts(scratch_warehouse(spark, data_dir), read_series(spark, data_dir)).predictions
 
 
 def predict_next_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted trends for a data folder's rates from July 2025 on."""
-    predictions = predict_trends(read_series(spark, data_dir))
-    return evaluate(scratch_warehouse(spark, data_dir), "trend_predictions", predictions, score_trends).predictions
+    return evaluate_trends(scratch_warehouse(spark, data_dir), read_series(spark, data_dir)).predictions

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR
+from ratemill.domain import BY_PAIR, HOME_BASE, PAIR
 from ratemill.functions.numeric import clip
 from ratemill.models.series import with_previous
 
@@ -26,7 +26,7 @@ def clipped_returns(series: DataFrame) -> DataFrame:
 def return_histories(series: DataFrame) -> DataFrame:
     """One row per pair, with the arrays `dates` and `returns` in order of date. The calendar bounds their length."""
     in_order = F.sort_array(F.collect_list(F.struct("rate_date", "log_return")))
-    histories = clipped_returns(series).groupBy(*PAIR).agg(in_order.alias("history"))
+    histories = clipped_returns(series).groupBy(*BY_PAIR).agg(in_order.alias("history"))
     return histories.selectExpr(*PAIR, "history.rate_date AS dates", "history.log_return AS returns")
 
 
@@ -36,6 +36,11 @@ def long_moving_histories(series: DataFrame, min_returns: int = MIN_RETURNS) ->
     return return_histories(series).where((F.size("returns") >= min_returns) & moves)
 
 
+def histories_against(series: DataFrame, base: str = HOME_BASE) -> DataFrame:
+    """The long, moving histories of one base: one for each of its targets."""
+    return long_moving_histories(series.where(F.col("base_currency") == base))
+
+
 def calendar_of(histories: DataFrame) -> np.ndarray:
     """The sorted dates on which any of the histories has a return."""
     days = histories.select(F.explode("dates")).distinct().collect()

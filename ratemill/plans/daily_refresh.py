@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.ingest.currency_list import load_currencies
+from ratemill.ingest.currency_list import load_currencies, read_csv_lines
 from ratemill.plans.build import published_tables, rebuild_marts
 from ratemill.plans.daily_load import LoadReport, run_daily_load
 from ratemill.quality.suite import SuiteOutcome, run_suite
@@ -43,12 +43,16 @@ def run_daily_refresh(
     landing: str,
     requested_date: date | None = None,
     target: str = "prod",
+    currency_file: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> RefreshReport:
     """Run the stages in order. One that breaks is tried twice more, and then the job stops.
 
     Every stage replaces its output in one step, so the job can simply be started again. Failing data tests are a
     result, not a breakage: they withhold the notice and undo nothing. `build_gated` keeps such marts unpublished.
+
+    A requested date whose runs are all refused does break the first stage, which gives a new run time to land. The
+    currency list comes from `currency_file`, or else from the landing folder.
     """
 
     def stage(name: str, work: Callable[[], Result]) -> Result:
@@ -60,9 +64,20 @@ def run_daily_refresh(
                 time.sleep(retry_delay)
         return work()
 
-    spark, space = warehouse.spark, namespace(target, "marts")
-    load = stage("load rates", lambda: run_daily_load(warehouse, landing, requested_date))
-    stage("load currencies", lambda: load_currencies(warehouse, read_source(spark, landing, "currency_csv_lines")))
+    def load_rates() -> LoadReport:
+        report = run_daily_load(warehouse, landing, requested_date)
+        if requested_date and report.is_refused:
+            raise RuntimeError(f"no run for {requested_date} can be loaded; outcomes: {report.runs_per_outcome}")
+        return report
+
+    def currency_lines() -> DataFrame:
+        if currency_file:
+            return read_csv_lines(warehouse.spark, currency_file)
+        return read_source(warehouse.spark, landing, "currency_csv_lines")
+
+    space = namespace(target, "marts")
+    load = stage("load rates", load_rates)
+    stage("load currencies", lambda: load_currencies(warehouse, currency_lines()))
     stage("rebuild marts", lambda: rebuild_marts(warehouse, target))
     tests = stage("test", lambda: run_suite(warehouse, published_tables(warehouse, target)))
     notice = stage("notify", lambda: _write_notice(warehouse, space, load)) if tests.passed else None

@@ -94,6 +94,11 @@ def convert_amounts(
     )
 
 
+def convert_events(events: DataFrame, series: DataFrame) -> DataFrame:
+    """Convert the `value` of events, which is in USD, into the reporting currencies."""
+    return convert_amounts(events.withColumnRenamed("value", "amount"), series)
+
+
 def _sheet_column(base: str) -> str:
     return f"per_{base.lower()}"
 
@@ -115,5 +120,4 @@ def calendar_filled_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_amounts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of a data folder's events, which are in USD, in EUR, INR and GBP."""
-    amounts = read_source(spark, data_dir, "events").withColumnRenamed("value", "amount")
-    return convert_amounts(amounts, read_series(spark, data_dir))
+    return convert_events(read_source(spark, data_dir, "events"), read_series(spark, data_dir))

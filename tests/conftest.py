@@ -1,20 +1,24 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ratemill.session import build_session
+from ratemill.sources.tables import Draft
 from ratemill.sources.warehouse import Warehouse
-from tests import awkward
-from tests.support import write_sources
+from tests import awkward, landing
+from tests.support import Stop, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -32,11 +36,6 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward.sources())
@@ -47,6 +46,44 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def landing_dir(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("landing"), **landing.sources())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_at_each_table(monkeypatch):
+    """Once this is called, a job is stopped just before it first publishes a change to any one table."""
+    publish, stopped = Draft.publish, set()
+
+    def stopping(draft):
+        table = os.path.dirname(draft.listing.path)
+        if table not in stopped:
+            stopped.add(table)
+            raise Stop(table)
+        return publish(draft)
+
+    return lambda: monkeypatch.setattr(Draft, "publish", stopping)
+
+
+@pytest.fixture(scope="module")
+def started_cases(request):
+    """Start the module's selected cases in a few threads. On small tables a job mostly waits for its next plan."""
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(test, check):
+            cases = [item for item in request.session.items if item.function is test]
+            return {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

@@ -26,6 +26,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(BaseException):
+    """Stands for a killed process, so no job catches it."""
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(","))]
     return pa.table([[row[place] for row in rows] for place in range(len(fields))], schema=pa.schema(fields))
@@ -35,6 +39,15 @@ def frame(spark, schema: str, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def rates(spark, rows):
+    return frame(spark, schemas.RATES, rows)
+
+
+def source_rows(data_dir: str, name: str) -> list[tuple]:
+    columns = arrow_table(schemas.SOURCES[name], []).column_names
+    return rows_of(pq.read_table(f"{data_dir}/{name}.parquet", columns=columns))
+
+
 def write_sources(folder: Path, **rows) -> str:
     """Write a data folder with the given rows. Sources that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)

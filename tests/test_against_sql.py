@@ -12,7 +12,7 @@ from ratemill.quality import audits, plausibility, suite, upkeep
 from ratemill.reports import conversion, dashboard
 from ratemill.specs import spec_sql
 from ratemill.streaming import alerts, closes, intraday, loads
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 QUERIES = [
     responses.ingest_range_payloads,
@@ -95,20 +95,21 @@ UNKIND_SESSION = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
 
-each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(started_cases, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    sessions = {tables: spark.newSession() for tables in folders}
+    for name, value in UNKIND_SESSION.items():
+        sessions["awkward"].conf.set(name, value)
 
-@each_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), spec_sql(query.__name__), sample_dir)
+    def compare(tables, query):
+        assert_matches_sql(query(sessions[tables], folders[tables]), spec_sql(query.__name__), folders[tables])
 
+    return started_cases(test_query_equals_its_sql, compare)
 
-@each_query
-def test_edge_cases(spark, awkward_dir, query):
-    with settings(spark, UNKIND_SESSION):
-        assert_matches_sql(query(spark, awkward_dir), spec_sql(query.__name__), awkward_dir)
 
-
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), spec_sql(query.__name__), empty_dir)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_sql(request, comparisons, tables, query):
+    comparisons[request.node.name].result()

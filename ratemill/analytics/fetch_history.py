@@ -15,6 +15,7 @@ from ratemill.models.enriched import ROW_ORDER, with_rolling_measures
 from ratemill.operators.extremes import last_per_key
 from ratemill.operators.long_groups import BLOCK_ROWS, in_blocks
 from ratemill.sources.inputs import read_source
+from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import scratch_warehouse
 
 # What the daily measures are called when they count fetches.
@@ -84,8 +85,8 @@ def known_at_month_ends(rates: DataFrame) -> DataFrame:
     The rows shrink to one per pair and month of loading first, so the window that follows is short.
     """
     cutoff = F.add_months(period_start("loaded_at", "month"), 1)
-    monthly = last_per_key(rates.withColumn("cutoff", cutoff), [*BY_PAIR, "cutoff"], ROW_ORDER)
-    all_cutoffs = rates.select(F.collect_set(cutoff)).scalar()
+    monthly = materialize(last_per_key(rates.withColumn("cutoff", cutoff), [*BY_PAIR, "cutoff"], ROW_ORDER))
+    all_cutoffs = monthly.select(F.collect_set("cutoff")).scalar()
     months = Window.partitionBy(*BY_PAIR).orderBy("cutoff")
     carried = monthly.withColumns(
         {"known": F.max(F.struct(*ROW_ORDER)).over(months), "next_cutoff": F.lead("cutoff").over(months)}

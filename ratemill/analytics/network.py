@@ -22,7 +22,7 @@ def conversions(series: DataFrame) -> DataFrame:
 
 def shortest_routes(series: DataFrame, origin: str) -> DataFrame:
     """For each date and currency, the fewest quotes that lead to it from `origin`, and the units that one unit buys."""
-    routes = breadth_first(conversions(series), ["rate_date"], origin)
+    routes = breadth_first(conversions(materialize(series.drop("loaded_at"))), ["rate_date"], origin)
     names = {"node": "currency_code", "via": "via_currency", "amount": f"units_per_{origin.lower()}"}
     return routes.withColumnsRenamed(names)
 
@@ -58,11 +58,11 @@ def best_round_trips(series: DataFrame, origin: str) -> DataFrame:
         return arrivals.groupBy("rate_date", F.col("dst").alias("src")).agg(there.alias("there"), back.alias("back"))
 
     one = materialize(best(edges.where(F.col("src") == origin).selectExpr("*", "1D AS there", "1D AS back")))
-    two = materialize(best(edges.join(one, ["rate_date", "src"])))
-    three = best(edges.join(two, ["rate_date", "src"]))
+    two = materialize(best(edges.join(one, ["src", "rate_date"])))
+    three = best(edges.join(two, ["src", "rate_date"]))
     halves = (
-        two.join(one.selectExpr("rate_date", "src", "there AS there_in_one"), ["rate_date", "src"], "left")
-        .join(three.selectExpr("rate_date", "src", "there AS there_in_three"), ["rate_date", "src"], "left")
+        two.join(one.selectExpr("rate_date", "src", "there AS there_in_one"), ["src", "rate_date"], "left")
+        .join(three.selectExpr("rate_date", "src", "there AS there_in_three"), ["src", "rate_date"], "left")
         .selectExpr("rate_date", "back", "stack(3, 3, there_in_one, 4, there, 5, there_in_three) AS (legs, outward)")
     )
     trips = halves.dropna(subset="outward").groupBy("rate_date", "legs")

@@ -38,7 +38,7 @@ def exponential_smoothing(series: DataFrame, rate_decay: float = 29 / 31, varian
 
 
 def worst_drawdown(series: DataFrame) -> DataFrame:
-    """Each pair's greatest fall from an earlier peak as a share of that peak, and its peak, trough and recovery dates."""
+    """Each pair's greatest fall from an earlier peak as a share of it, with its peak, trough and recovery dates."""
     day, rate, peak, worst = F.col("rate_date"), F.col("exchange_rate"), F.col("peak"), F.col("worst")
     fall = F.struct(((rate - peak) / peak).alias("change"), day, peak)
 

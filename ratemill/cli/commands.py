@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ratemill.cli.catalog import REPORTS, STREAMS, Inputs
 from ratemill.ingest.currency_list import load_currencies, merge_edition, read_csv_lines
 from ratemill.plans.backfill import import_rates, run_backfill
-from ratemill.plans.build import build_gated, published_tables, rebuild_marts
+from ratemill.plans.build import build_gated, published_tables, rebuild_marts, register_views
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import run_daily_load
 from ratemill.plans.daily_refresh import run_daily_refresh
@@ -130,6 +130,16 @@ def report(warehouse: Warehouse, arguments: Namespace) -> None:
         print(f"Exported to {write_csv(stored, arguments.csv, arguments.name)}")
 
 
+def sql(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Query the stored tables in Spark SQL. Each is named <namespace>_<table>, and SHOW VIEWS lists them."""
+    register_views(warehouse)
+    rows = warehouse.spark.sql(arguments.query)
+    if arguments.csv:
+        print(f"Exported to {write_csv(rows, arguments.csv, 'query')}")
+    else:
+        _preview(rows)
+
+
 def stream(warehouse: Warehouse, arguments: Namespace) -> None:
     """Keep a live table current from the landing folder."""
     job = STREAMS[arguments.name](Inputs(warehouse, arguments.landing))

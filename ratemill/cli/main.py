@@ -78,6 +78,10 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--landing", help=f"{_LANDING}, for reports on them")
     report.add_argument("--csv", metavar="FOLDER", help="also export the report there")
 
+    sql = command("sql", commands.sql)
+    sql.add_argument("query")
+    sql.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its first rows")
+
     stream = command("stream", commands.stream)
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     stream.add_argument("landing", help=_LANDING)

@@ -1,8 +1,7 @@
-"""Strict JSON reading, one level at a time.
+"""Strict JSON reading.
 
-Left to itself, `from_json` accepts single quotes and text after the object, and it keeps both entries of a repeated
-name. These expressions close those gaps. Each returns the values of its level as text, so a misshapen value fails
-only where it is used, and a number may be bare or quoted.
+Left to itself, `from_json` accepts single quotes and text after the object, keeps both entries of a repeated name,
+refuses quoted numbers, and does not tell a misshapen member from broken JSON. These expressions close those gaps.
 """
 
 from __future__ import annotations
@@ -12,43 +11,51 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, MapType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# A name that no text can guess.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _STRING_LIKE_AN_OBJECT = r'(:\s*")(?=\{|\\u007[bB])'
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def object_members(text: Column, schema: str) -> Column:
-    """The declared members, all strings, of a text that is exactly one complete JSON object. Otherwise null."""
-    # Once its quotes are gone, a string that starts with a brace would pass for an object. A space keeps them apart.
-    marked = F.regexp_replace(text, _STRING_LIKE_AN_OBJECT, "$1 ")
-    # The parser finds an unguessable seal right after the object only if the text holds nothing else.
-    seal = f"seal_{uuid.uuid4().hex}"
-    sealed = F.concat(F.lit(f'{{"{seal}":['), marked, F.lit(f',{{"{seal}":true}}]}}'))
-    parsed = F.from_json(sealed, f"{seal} array<struct<{schema}, {seal} boolean>>, broken string", _STRICT)
+def read_object(text: Column, schema: str) -> Column:
+    """The declared members of a text that is exactly one complete JSON object. Otherwise null.
 
-    def unsealed(envelope: Column) -> Column:
-        items = envelope[seal]
-        return F.when(envelope["broken"].isNull() & F.get(items, 1)[seal], F.get(items, 0))
+    Members are strings, doubles, bare or quoted, and maps of these. A value of another shape is null, and only that
+    value. Most texts are read in one go. The few that do not fit the schema are read again, one level at a time.
+    """
+    fields = StructType.fromDDL(schema).fields
 
-    return _bind(parsed, unsealed)
+    def converted(members: Column) -> Column:
+        typed = [_from_text(members[field.name], field.dataType).alias(field.name) for field in fields]
+        return F.when(members.isNotNull(), F.struct(*typed))
+
+    # Once its quotes are gone, a string that starts with a brace would pass for an object. A space keeps them apart.
+    marked = F.regexp_replace(text, _STRING_LIKE_AN_OBJECT, "$1 ")
+    as_text = _whole_object(marked, ", ".join(f"{field.name} string" for field in fields))
+    return F.coalesce(_whole_object(text, schema), _bind(as_text, converted))
 
 
-def object_entries(text: Column) -> Column:
-    """A member that is an object, as an array of `key` and `value`. A repeated key keeps its last value."""
+def last_entries(members: Column) -> Column:
+    """The entries of a parsed map as an array of `key` and `value`. A repeated key keeps its last value."""
 
-    def entries(members: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
-        return F.when(has_repeats, _last_of_each_key(F.map_entries(members))).otherwise(F.map_entries(members))
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), place.alias("place"))
 
-    return F.when(text.startswith("{"), _bind(F.from_json(text, "map<string,string>", _STRICT), entries))
+    def without_repeats(entries: Column) -> Column:
+        def last_ones(ordered: Column) -> Column:
+            kept = F.filter(ordered, lambda item, rank: ~item.key.eqNullSafe(F.get(ordered, rank + 1).key))
+            return F.transform(kept, lambda item: F.get(entries, item.place))
 
+        return _bind(F.sort_array(F.transform(entries, numbered)), last_ones)
 
-def to_number(text: Column) -> Column:
-    """A decimal number as a double, or null. A cast alone would also take NaN, hexadecimal and type suffixes."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    return F.when(has_repeats, _bind(F.map_entries(members), without_repeats)).otherwise(F.map_entries(members))
 
 
 def to_iso_date(text: Column) -> Column:
@@ -56,14 +63,26 @@ def to_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def _last_of_each_key(entries: Column) -> Column:
-    def numbered(entry: Column, place: Column) -> Column:
-        return F.struct(entry.key.alias("key"), place.alias("place"), entry.alias("entry"))
+def _whole_object(text: Column, schema: str) -> Column:
+    """The parser finds the seal right after the object only if the text holds nothing else."""
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(sealed, f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, broken string", _STRICT)
+
+    def unsealed(envelope: Column) -> Column:
+        items = envelope[_SEAL]
+        return F.when(envelope["broken"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0).dropFields(_SEAL))
+
+    return _bind(parsed, unsealed)
 
-    def last_ones(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, place: ~item.key.eqNullSafe(F.get(ordered, place + 1).key)).entry
 
-    return _bind(F.sort_array(F.transform(entries, numbered)), last_ones)
+def _from_text(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, MapType):
+        members = F.when(text.startswith("{"), F.from_json(text, "map<string,string>", _STRICT))
+        return F.transform_values(members, lambda _, value: _from_text(value, kind.valueType))
+    if isinstance(kind, DoubleType):
+        # A cast alone would also take NaN, hexadecimal and type suffixes.
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return text
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -8,5 +8,7 @@ SELECT
         WHEN NOT isfinite(exchange_rate) THEN 'not_finite'
         WHEN exchange_rate <= 0 THEN 'not_positive'
     END AS reason
-FROM (SELECT *, upper(trim(base_currency, ' ')) AS base, upper(trim(target_currency, ' ')) AS target FROM incoming_rates)
+FROM (
+    SELECT *, upper(trim(base_currency, ' ')) AS base, upper(trim(target_currency, ' ')) AS target FROM incoming_rates
+)
 WHERE reason IS NOT NULL

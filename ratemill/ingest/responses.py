@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import RATE_KEY
-from ratemill.functions.json_text import object_entries, object_members, to_iso_date, to_number
+from ratemill.functions.json_text import last_entries, read_object, to_iso_date
 from ratemill.functions.numeric import is_finite
 from ratemill.sources.inputs import read_source, read_spread
 
-# The members of the two kinds of body. `rates` maps codes to numbers in a daily body, and dates to such maps otherwise.
-RANGE_BODY = "rates string"
-DAILY_BODY = "date string, rates string"
+# The members of the two kinds of body: rates by date and code, and one date with its rates by code.
+RANGE_BODY = "rates map<string, map<string, double>>"
+DAILY_BODY = "date string, rates map<string, double>"
 
 OK = 200
 NO_DATA = 404
@@ -28,7 +28,7 @@ def parse_range_responses(responses: DataFrame) -> DataFrame:
     """Add to history responses their `days` of rates and a `reason`, which is null if the response is usable."""
 
     def days(body: Column) -> Column:
-        return F.transform(object_entries(body.rates), lambda entry: _day(entry.key, entry.value))
+        return F.transform(last_entries(body.rates), lambda entry: _day(entry.key, entry.value))
 
     return _parse(responses, RANGE_BODY, days)
 
@@ -55,11 +55,8 @@ def unusable_responses(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(F.lit(kind).alias("payload_kind"), *columns)
 
 
-def _day(date_text: Column, rates_text: Column) -> Column:
-    def quote(entry: Column) -> Column:
-        return F.struct(entry.key.alias("target_currency"), to_number(entry.value).alias("exchange_rate"))
-
-    quotes = F.transform(object_entries(rates_text), quote)
+def _day(date_text: Column, rates: Column) -> Column:
+    quotes = last_entries(rates).cast("array<struct<target_currency string, exchange_rate double>>")
     return F.struct(to_iso_date(date_text).alias("rate_date"), quotes.alias("quotes"))
 
 
@@ -81,7 +78,7 @@ def _parse(responses: DataFrame, body_schema: str, days: Callable[[Column], Colu
     )
     verdict = F.struct(reason.alias("reason"), F.transform("days", without_base).alias("days"))
     return (
-        responses.withColumn("body", F.when(status == OK, object_members(F.col("payload"), body_schema)))
+        responses.withColumn("body", F.when(status == OK, read_object(F.col("payload"), body_schema)))
         .withColumn("days", days(F.col("body")))
         # A filter on the verdict stops at a generator. Pushed through a projection, it would parse every body again.
         .select(*responses.columns, F.inline(F.array(verdict)))

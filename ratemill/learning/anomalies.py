@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR, RATE_KEY
+from ratemill.domain import BY_PAIR, BY_RATE
 from ratemill.functions.rates import cleaned_pair
 from ratemill.ingest.feed import accepted_fetches, rejection_reason
 from ratemill.models.series import pair_days, usable_rates
@@ -52,12 +52,12 @@ class SurpriseModel(NamedTuple):
 def score_fetches(incoming: DataFrame, raw: DataFrame) -> DataFrame:
     """Add `expected_rate`, `surprise`, `bad_probability` and a `verdict` to every fetched row, as it was given.
 
-    The verdict is `invalid` if the row breaks a rule for stored rates, `unknown` if there is nothing to compare it with,
-    `bad_quote`, `real_move` if only its witnesses save it, or else `ordinary`.
+    The verdict is `invalid` if the row breaks a rule for stored rates, `unknown` if there is nothing to compare it
+    with, `bad_quote`, `real_move` if only its witnesses save it, or else `ordinary`.
     """
     days = _with_related_moves(_fetched_days(accepted_fetches(incoming), raw))
     given = incoming.select(F.struct(*incoming.columns).alias("given"), rejection_reason().alias("rejection"), "*")
-    rows = given.withColumns(cleaned_pair()).join(days, list(RATE_KEY), "left")
+    rows = given.withColumns(cleaned_pair()).join(days, list(BY_RATE), "left")
 
     level, anchor = F.when(F.col("rejection").isNull(), F.log("exchange_rate")), F.col("anchor")
     explanations = (anchor, anchor + F.col("base_move"), anchor + F.col("target_move"))
@@ -119,12 +119,12 @@ def _fetched_days(fetches: DataFrame, raw: DataFrame) -> DataFrame:
     The level is the median of a quorum of fetches, or else the stored rate; both count as confirmed. The anchor is the
     median of the three levels before, and `horizon` the square root of its age in days.
     """
-    medians = fetches.distinct().groupBy(*RATE_KEY).agg(
+    medians = fetches.distinct().groupBy(*BY_RATE).agg(
         F.percentile_approx("exchange_rate", 0.5, _SKETCH_ACCURACY).alias("exchange_rate"),
         F.when(F.count("*") >= QUORUM, 2).otherwise(0).alias("trust"),
     )
     sources = medians.unionByName(usable_rates(raw).withColumn("trust", F.lit(1)), allowMissingColumns=True)
-    levels = sources.repartition(*PAIR).groupBy(*PAIR, "rate_date").agg(
+    levels = sources.repartition(*BY_PAIR).groupBy(*BY_RATE).agg(
         F.log(F.max(F.struct("trust", "loaded_at", "exchange_rate")).exchange_rate).alias("level"),
         (F.max("trust") > 0).alias("is_confirmed"),
         F.max(F.col("trust") != 1).alias("is_fetched"),
@@ -132,11 +132,10 @@ def _fetched_days(fetches: DataFrame, raw: DataFrame) -> DataFrame:
     days = pair_days()
     earlier = F.sort_array(F.collect_list("level").over(days.rowsBetween(-3, -1)))
     anchored = levels.withColumns({"earlier": earlier, "since": F.min("rate_date").over(days.rowsBetween(-2, -1))})
-    anchored = anchored.withColumns(
-        {"anchor": F.expr("get(earlier, CAST(size(earlier) div 2 AS INT))"), "horizon": F.sqrt(F.datediff("rate_date", "since"))}
-    )
+    anchor = F.expr("get(earlier, int(size(earlier) div 2))")
+    anchored = anchored.withColumns({"anchor": anchor, "horizon": F.sqrt(F.datediff("rate_date", "since"))})
     move = F.col("level") - F.col("anchor")
-    own_move = F.median(F.abs(move) / F.col("horizon")).over(Window.partitionBy(*PAIR))
+    own_move = F.median(F.abs(move) / F.col("horizon")).over(Window.partitionBy(*BY_PAIR))
     described = anchored.withColumns({"move": move, "own_move": own_move}).where("is_fetched")
     fetched = materialize(described.drop("earlier", "since", "is_fetched"))
 
@@ -149,14 +148,15 @@ def _fetched_days(fetches: DataFrame, raw: DataFrame) -> DataFrame:
 def _with_related_moves(days: DataFrame) -> DataFrame:
     """Add how the pairs that share the base, and those that share the target, moved that day; null without others."""
 
-    def shared_move(code: str, name: str) -> DataFrame:
+    def with_shared_move(rows: DataFrame, code: str, name: str) -> DataFrame:
         # Of two middle moves the one nearer to zero counts, so a pair can never vouch for itself.
         middle = F.percentile_approx("move", [0.49, 0.51], _SKETCH_ACCURACY)
         cautious = F.when(F.count("move") > 1, F.greatest(middle[0], F.least(middle[1], F.lit(0.0))))
-        return materialize(days.groupBy("rate_date", code).agg(cautious.alias(name)).dropna())
+        moves = materialize(days.groupBy(code, "rate_date").agg(cautious.alias(name)).dropna())
+        return rows.join(moves, [code, "rate_date"], "left")
 
-    with_target = days.join(shared_move("target_currency", "target_move"), ["rate_date", "target_currency"], "left")
-    return materialize(with_target.join(shared_move("base_currency", "base_move"), ["rate_date", "base_currency"], "left"))
+    with_target = with_shared_move(days, "target_currency", "target_move")
+    return materialize(with_shared_move(with_target, "base_currency", "base_move"))
 
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

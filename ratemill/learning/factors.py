@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratemill.learning.returns import as_lists, by_date, calendar_of, histories_against, in_chunks
 from ratemill.models.series import read_series

@@ -71,7 +71,9 @@ def _fit(returns: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _run(squares: np.ndarray, present: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _run(
+    squares: np.ndarray, present: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each pair (longest first) and candidate: the sum of log v + x**2 / v, and the last v, in units of s."""
     floor = 1.0 - alpha - beta
     variance, product, cost = np.ones_like(alpha), np.ones_like(alpha), np.zeros_like(alpha)

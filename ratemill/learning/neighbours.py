@@ -1,8 +1,8 @@
 """For each currency, the others that move most like it, without comparing all with all.
 
 The return vectors are sorted into cells around k-means centres, and each currency searches only the cells nearest to
-it. How many that must be depends on the data, so it is measured: for a test group of currencies the true neighbours are
-found by a full pass, and the search is made just wide enough to match them.
+it. How many that must be depends on the data, so it is measured: for a test group of currencies the true neighbours
+are found by a full pass, and the search is made just wide enough to match them.
 """
 
 from __future__ import annotations
@@ -49,12 +49,13 @@ def similar_currencies(
     vectors, total = materialize_counted(_unit_vectors(materialize(histories)))
     if total < 2:
         return _ranked(histories.sparkSession.createDataFrame([], _MATCHES), count)
-    centres = _train_centres(vectors, total)
-    members = materialize(_with_cells(vectors, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
+    candidates, candidate_count = materialize_counted(_without_surplus_copies(vectors, count + 1))
+    centres = _train_centres(candidates, candidate_count)
+    members = materialize(_with_cells(candidates, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
-    probes = _probes_needed(members, centres, total, count, slack, wanted_share)
+    probes = _probes_needed(members, centres, candidate_count, count, slack, wanted_share)
     log.info("Searching %d of %d cells for each of %d currencies", probes, len(centres), total)
     searches = materialize(_with_cells(vectors, centres, probes, sizes, count + 1))
     return _ranked(_search(searches, members, sizes, count, block_vectors), count)
@@ -72,6 +73,12 @@ def _unit_vectors(histories: DataFrame) -> DataFrame:
     return histories.mapInArrow(normalise, "code string, vector array<double>")
 
 
+def _without_surplus_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Currencies with the very same vector are interchangeable as neighbours, and no ranking has room for more."""
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("code"))
+    return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= copies).drop("copy_no")
+
+
 def _train_centres(vectors: DataFrame, total: int) -> np.ndarray:
     """The centres only steer the search, so a share of the vectors is enough to place them."""
     cells = min(MAX_CELLS, math.isqrt(total) + 1)

@@ -60,8 +60,7 @@ def learn_regimes(histories: DataFrame, max_passes: int = 25, tolerance: float =
         if not totals.any():
             break
         *observed, (log_likelihood, moves) = np.split(totals, np.cumsum([part.size for part in model]))
-        smoothed = [seen.reshape(prior.shape) + _PRIOR_MOVES * prior for seen, prior in zip(observed, _PRIOR, strict=True)]
-        model = RegimeModel(*[part / part.sum(axis=-1, keepdims=True) for part in smoothed])
+        model = RegimeModel(*map(_chances, observed, _PRIOR))
         if log_likelihood / moves - reached < tolerance:
             break
         reached = log_likelihood / moves
@@ -81,7 +80,8 @@ def split_into_regimes(histories: DataFrame, model: RegimeModel) -> DataFrame:
             path = _likeliest_path(model, grades, present)
             begins = present & (np.diff(path, axis=1, prepend=-1) != 0)
             places = np.broadcast_to(np.arange(path.shape[1], dtype=np.int32), path.shape)
-            yield chunk.append_column("starts", as_lists(places, begins)).append_column("states", as_lists(path, begins))
+            starts, states = as_lists(places, begins), as_lists(path, begins)
+            yield chunk.append_column("starts", starts).append_column("states", states)
 
     schema = f"{histories.schema.toDDL()}, starts array<int>, states array<int>"
     names, place, start = F.lit(list(REGIMES)), F.col("place"), F.col("start")
@@ -100,6 +100,11 @@ def split_into_regimes(histories: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
+def _chances(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    smoothed = counts.reshape(prior.shape) + _PRIOR_MOVES * prior
+    return smoothed / smoothed.sum(axis=-1, keepdims=True)
+
+
 def _graded(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     returns, present = padded(chunk["returns"])
     sizes = np.abs(returns)

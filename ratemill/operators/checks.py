@@ -92,19 +92,21 @@ def _findings(tables: CheckedTables) -> DataFrame:
 
     A check that counts rows has only the null line, and says there how many of them are `failing_rows`.
     """
-    parts = []
+    labels, parts = [], []
     for table_name, (rows, checks) in tables.items():
-        shared = {place: check for place, check in enumerate(checks) if check.counts is not Counts.REPEATED_VALUES}
-        lines = [_repeats(rows, place, check) for place, check in enumerate(checks) if place not in shared]
+        placed = dict(enumerate(checks, len(labels)))
+        labels += [[table_name, check.column, check.name] for check in checks]
+        shared = {place: check for place, check in placed.items() if check.counts is not Counts.REPEATED_VALUES}
+        parts += [_repeats(rows, place, check) for place, check in placed.items() if place not in shared]
         if shared:
-            lines.append(_tallies(rows, shared))
-        # A line that counts nothing gives every check a result, even on a table without rows.
-        lines.append(rows.sparkSession.range(0, len(checks), 1, 1).selectExpr("int(id)", "NULL", "0L", "0L"))
-        counted = reduce(DataFrame.union, lines).toDF("place", "failing_value", "row_count", "failing_rows")
-        labels = F.array(*[F.struct(*_labels(check)) for check in checks])
-        parts.append(counted.withColumns({"table_name": F.lit(table_name), "test": labels[F.col("place")]}))
-    per_value = reduce(DataFrame.union, parts).select("*", "test.*").groupBy(*_TEST, "failing_value")
-    return per_value.agg(F.sum("row_count").alias("row_count"), F.sum("failing_rows").alias("failing_rows"))
+            parts.append(_tallies(rows, shared))
+    # A line that counts nothing gives every check a result, even on a table without rows.
+    parts.append(parts[0].sparkSession.range(0, len(labels), 1, 1).selectExpr("int(id)", "string(NULL)", "0L", "0L"))
+    lines = reduce(DataFrame.union, parts).toDF("place", "failing_value", "row_count", "failing_rows")
+    counts = ("row_count", "failing_rows")
+    found = lines.groupBy("place", "failing_value").agg(*[F.sum(name).alias(name) for name in counts])
+    label = F.lit(labels)[F.col("place")]
+    return found.select(*[label[part].alias(name) for part, name in enumerate(_TEST)], "failing_value", *counts)
 
 
 def _repeats(rows: DataFrame, place: int, check: Check) -> DataFrame:

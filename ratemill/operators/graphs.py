@@ -61,10 +61,10 @@ def breadth_first(edges: DataFrame, graph: Sequence[str], root: str) -> DataFram
     the `amount` that 1 at the root becomes, and `via`: the smallest node one hop nearer. Of parallel edges the one with
     the lowest `preference` is taken. All three are null for nodes that cannot be reached.
 
-    Edges into reached nodes are dropped at each step, so deep levels work only on what little is left.
+    Edges into reached nodes are dropped at each step, so deep levels work only on what little is left. The first step
+    reads the given edges three times, so they should come from a stored table.
     """
-    key = [*graph, "dst"]
-    edges = materialize(edges)
+    key = ["dst", *graph]
     roots = edges.where(F.col("dst") == root).select(*key).distinct()
     levels = [roots.selectExpr(*key, "CAST(NULL AS STRING) AS src", "1D AS amount", "0 AS hops")]
     unexplored = edges.where(F.col("dst") != root)

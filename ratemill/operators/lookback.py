@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE
-from ratemill.sources.scratch import materialize_counted, materialize_measured
-from ratemill.sources.tables import Table, distinct_dates
+from ratemill.sources.scratch import materialize, materialize_counted, materialize_measured
+from ratemill.sources.tables import Table
 
 # Reads the rows whose `rate_date` is the given one or later.
 History = Callable[[date], DataFrame]
@@ -83,11 +83,9 @@ def restate(
 
     `rates` holds the changed pairs as they are now, with their lookback. `measure` adds the table's other columns.
     """
-    marked, dates = materialize_measured(
-        mark_affected(rates, changes, depth), F.collect_set(F.when(F.col("is_affected"), F.col("rate_date")))
-    )
-    dates = {*dates, *distinct_dates(changes, "rate_date")}
-    outdated = marked.where("is_affected").select(*BY_RATE).union(changes.select(*BY_RATE))
+    marked = materialize(mark_affected(rates, changes, depth))
+    keys = marked.where("is_affected").select(*BY_RATE).union(changes.select(*BY_RATE)).distinct()
+    outdated, dates = materialize_measured(keys, F.collect_set("rate_date"))
     kept = table.read(dates).join(outdated, list(BY_RATE), "left_anti")
     restated = measure(marked).where("is_affected").select(*kept.columns)
     table.replace(kept.union(restated), dates, source_version)

@@ -15,7 +15,7 @@ from ratemill.operators.checks import check_results
 from ratemill.quality.suite import checks_of
 from ratemill.session import together
 from ratemill.sources.schemas import MARTS
-from ratemill.sources.warehouse import Warehouse, namespace
+from ratemill.sources.warehouse import TARGETS, Warehouse, namespace
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,14 @@ def published_tables(warehouse: Warehouse, target: str) -> dict[str, DataFrame]:
     return {**rows, "stg_fx_rates": staging_view(rows["raw_fx_rates"], namespace(target, "staging"))}
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Let SQL read every stored table and the staging views, under names such as prod_marts_fct_exchange_rates."""
+    for name, rows in warehouse.read_all().items():
+        rows.createOrReplaceTempView(name)
+    for target in TARGETS:
+        staging_view(warehouse.raw_rates().read(), namespace(target, "staging"))
+
+
 def build_gated(
     warehouse: Warehouse, target: str, raw: DataFrame, currency_list: DataFrame, raw_version: int = 0
 ) -> list[NodeResult]:

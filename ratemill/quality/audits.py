@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +23,13 @@ def run_days(parsed: DataFrame) -> DataFrame:
     """
     day = F.get("days", 0)
     rate_rows = F.when(F.col("reason").isNull(), F.size(day.quotes)).otherwise(0)
-    accepted_base = F.when(F.col("base_currency").isin(*ACCEPTED_BASES), F.col("base_currency"))
+    has_all_bases = reduce(operator.and_, [F.bool_or(F.col("base_currency") == base) for base in ACCEPTED_BASES])
     return parsed.groupBy("run_id", F.when(rate_rows > 0, day.rate_date).alias("rate_date")).agg(
         F.count("*").alias("responses"),
         F.count("reason").alias("unusable"),
         F.count_if(F.col("reason") == "no_data").alias("no_data"),
         F.sum(rate_rows).alias("rate_rows"),
-        (F.size(F.collect_set(accepted_base)) == len(ACCEPTED_BASES)).alias("has_all_bases"),
+        has_all_bases.alias("has_all_bases"),
     )
 
 

@@ -44,6 +44,7 @@ class Version:
     grain: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     source_version: int = 0
+    columns: str = ""
 
     def period_of(self, day: date) -> str:
         return {"day": day, "month": day.replace(day=1), None: date.min}[self.grain].isoformat()
@@ -67,7 +68,11 @@ class Draft:
 
 
 class Table:
-    """A stored table. With a `grain` it is partitioned by the day or month of `dated_by`, which is never null."""
+    """A stored table. With a `grain` it is partitioned by the day or month of `dated_by`, which is never null.
+
+    Rows are shuffled by period before they are written, so that not every task leaves a file in every partition. A
+    table whose writes span only a few periods can do without and not `regroup`.
+    """
 
     def __init__(
         self,
@@ -77,6 +82,7 @@ class Table:
         dated_by: str | None = None,
         grain: str | None = None,
         ordered_by: Sequence[str] = (),
+        regroup: bool = True,
     ):
         if grain is not None and (grain not in GRAINS or not dated_by):
             raise ValueError(f"a table is partitioned by the day or month of a column, not the {grain} of {dated_by}")
@@ -86,11 +92,12 @@ class Table:
         self._dated_by = dated_by
         self._grain = grain
         self._ordered_by = ordered_by
+        self._regroup = regroup
         self._folder = Location(spark, path)
 
     def version(self) -> Version:
         """The latest published version; number 0 for a table that does not exist yet."""
-        return _latest_version(self._folder)
+        return latest_version(self._folder)
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -150,11 +157,12 @@ class Table:
         current = self.version()
         dropped = current.folders if replacing is None else {current.period_of(day) for day in replacing}
         folders = {period: kept for period, kept in current.folders.items() if period not in dropped}
-        version = Version(current.number + 1, current.grain if folders else self._grain, folders, source_version)
-        written = self._write(rows, version)
+        number, grain = current.number + 1, current.grain if folders else self._grain
+        written = self._write(rows, number, grain)
         for period, folder in written.items():
             folders[period] = [*folders.get(period, []), folder]
-        return Draft(self._scan(list(written.values())), version, _listing(self._folder, version.number))
+        version = Version(number, grain, folders, source_version, self.schema.toDDL())
+        return Draft(self._scan(list(written.values())), version, _listing(self._folder, number))
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None, source_version: int = 0) -> DataFrame:
         """Replace the whole table, or the partitions that `read(dates)` returns. Returns the rows as written."""
@@ -190,28 +198,28 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).where("false")
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
-        folder = _folder_prefix(version.number) + uuid.uuid4().hex[:8]
+    def _write(self, rows: DataFrame, version_number: int, grain: str | None) -> dict[str, str]:
+        folder = _folder_prefix(version_number) + uuid.uuid4().hex[:8]
         location, rows = self._folder / folder, rows.selectExpr(*self.schema.names)
-        partitions = [_PERIOD] if version.grain else []
+        partitions = [_PERIOD] if grain else []
         if partitions:
-            rows = rows.withColumn(_PERIOD, period_start(self._dated_by, version.grain))
+            rows = rows.withColumn(_PERIOD, period_start(self._dated_by, grain))
         if self._ordered_by:
             # A sort reads its input twice, first to sample it. Behind a shuffle, the rows are computed only once.
             rows = rows.hint("rebalance").orderBy(*partitions, *self._ordered_by)
-        elif partitions:
+        elif partitions and self._regroup:
             # Rebalancing gives each period few files, and still splits a large period over many tasks.
             rows = rows.hint("rebalance", _PERIOD)
         rows.write.parquet(location.path, partitionBy=partitions or None)
         if not partitions:
-            return {version.period_of(date.min): folder}
+            return {date.min.isoformat(): folder}
         names = [name for name in location.names() if name.startswith(f"{_PERIOD}=")]
         return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in names}
 
 
 def superseded_folders(table: Location) -> list[str]:
     """The folders of a table that its latest version does not need. A write that may be under way is left out."""
-    version = _latest_version(table)
+    version = latest_version(table)
     needed = set(version.folders_of(version.folders))
     paths = []
     for write in table.names():
@@ -221,7 +229,8 @@ def superseded_folders(table: Location) -> list[str]:
     return [f"{table.path}/{path}" for path in paths]
 
 
-def _latest_version(table: Location) -> Version:
+def latest_version(table: Location) -> Version:
+    """What is published in a folder; version number 0 if it holds no table."""
     listing = table.last_match("_versions/*.json")
     return _read_version(listing) if listing else Version()
 

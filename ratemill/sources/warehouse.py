@@ -11,13 +11,15 @@ from ratemill.sources import schemas
 from ratemill.sources.files import Location
 from ratemill.sources.inputs import read_source, source_bytes
 from ratemill.sources.scratch import scratch_folder
-from ratemill.sources.tables import Table, superseded_folders
+from ratemill.sources.tables import Table, latest_version, superseded_folders
 
 TARGETS = ("dev", "prod")
 
 # From about this size on, one day of a few years' rates fills files of its own.
 DAILY_PARTITIONS_FROM_BYTES = 16 * 2**30
 
+_RAW_RATES = ("raw", "raw_fx_rates")
+
 
 def namespace(target: str, layer: str) -> str:
     """Name of the namespace that holds a layer's models for a target, such as prod_marts."""
@@ -40,7 +42,7 @@ class Warehouse:
 
     def raw_rates(self, note: str | None = None) -> Table:
         """The raw table. A job may declare a column of its own, `note`, which other readers do not see."""
-        return self.table("raw", "raw_fx_rates", f"{schemas.RATES}, {note}" if note else schemas.RATES, "rate_date")
+        return self.table(*_RAW_RATES, f"{schemas.RATES}, {note}" if note else schemas.RATES, "rate_date")
 
     def currency_list(self) -> Table:
         """The currency list as last loaded."""
@@ -65,11 +67,22 @@ class Warehouse:
         """Replace an unpartitioned table, such as a report, and return it as written."""
         return self.table(space, name, rows.schema).replace(rows)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every published table as `<namespace>_<table>`, with the columns that it was last written with."""
+        tables = {}
+        for (space, name), folder in self._table_folders().items():
+            if columns := latest_version(folder).columns:
+                table = self.raw_rates() if (space, name) == _RAW_RATES else self.table(space, name, columns)
+                tables[f"{space}_{name}"] = table.read()
+        return tables
+
     def superseded(self) -> list[str]:
         """The folders that no table needs any more. The jobs never delete; this is the list for a retention policy."""
+        return [path for folder in self._table_folders().values() for path in superseded_folders(folder)]
+
+    def _table_folders(self) -> dict[tuple[str, str], Location]:
         root = Location(self.spark, self.root)
-        tables = [root / space / name for space in root.names() for name in (root / space).names()]
-        return [path for table in tables for path in superseded_folders(table)]
+        return {(space, name): root / space / name for space in root.names() for name in (root / space).names()}
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -15,7 +15,7 @@ from ratemill.sources import schemas
 from ratemill.sources.inputs import stream_source
 from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
-from ratemill.streaming.job import LIVE, StreamJob
+from ratemill.streaming.job import StreamJob, clock_table
 
 ALERTS = f"{schemas.RATES}, side string, range_low double, range_high double"
 
@@ -26,7 +26,7 @@ def range_breakouts(warehouse: Warehouse, incoming: DataFrame, series: DataFrame
     Ranges are looked up once per pair and date, with that day's extremes. Only the few days that break out are joined
     back to their fetches.
     """
-    alerts = warehouse.table(LIVE, "range_breakouts", ALERTS, dated_by="loaded_at")
+    alerts = clock_table(warehouse, "range_breakouts", ALERTS, "loaded_at")
     ranges = materialize(_trailing_ranges(series))
     floor, ceiling = F.col("range_low") * (1 - margin), F.col("range_high") * (1 + margin)
     rate = F.col("exchange_rate")

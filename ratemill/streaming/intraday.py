@@ -12,7 +12,7 @@ from ratemill.functions.dates import hour_start
 from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches
 from ratemill.sources.inputs import stream_source
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
-from ratemill.streaming.job import LIVE, StreamJob, uncounted_fetches
+from ratemill.streaming.job import StreamJob, clock_table, uncounted_fetches
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -33,7 +33,7 @@ SESSIONS = """
 
 def hourly_bars(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     """Keep open, high, low and close per pair and clock hour. A late row reopens its bar."""
-    bars = warehouse.table(LIVE, "hourly_bars", BARS, dated_by="hour_start")
+    bars = clock_table(warehouse, "hourly_bars", BARS, "hour_start")
 
     def on_batch(batch: DataFrame) -> None:
         fetches, logged = uncounted_fetches(warehouse, "hourly_bars", bars, batch)
@@ -69,7 +69,7 @@ def hourly_cross_rates(warehouse: Warehouse, incoming: DataFrame) -> StreamJob:
     The two sides meet in an aggregate rather than a join, which would pair every fetch of one with every fetch of the
     other. An hour that has only one side so far is stored without a cross rate and waits for the other.
     """
-    table = warehouse.table(LIVE, "cross_rates", CROSS_RATES, dated_by="hour_start")
+    table = clock_table(warehouse, "cross_rates", CROSS_RATES, "hour_start")
     base = F.col("base_currency")
     sides = [F.when(base == side.upper(), F.struct(*FETCH_ORDER)).alias(side) for side in ("eur", "inr")]
     hour, via = hour_start("loaded_at").alias("hour_start"), F.col("target_currency").alias("via_currency")
@@ -93,7 +93,7 @@ def fetch_sessions(warehouse: Warehouse, incoming: DataFrame, longest_pause: tim
     Fetches are first reduced to slots as long as that pause, which no session can end inside. So the window that joins
     them up sees a few dozen rows per pair and day, however busy the pair is.
     """
-    sessions = warehouse.table(LIVE, "fetch_sessions", SESSIONS, dated_by="session_end")
+    sessions = clock_table(warehouse, "fetch_sessions", SESSIONS, "session_end")
 
     def on_batch(batch: DataFrame) -> None:
         fetches, logged = uncounted_fetches(warehouse, "fetch_sessions", sessions, batch)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ratemill.ingest.feed import FETCH_KEY
 from ratemill.sources import schemas
@@ -52,12 +53,17 @@ class StreamJob:
             self.on_batch(batch)
 
 
+def clock_table(warehouse: Warehouse, name: str, schema: str | StructType, timed_by: str) -> Table:
+    """A live table that is partitioned by a time of fetching. A micro-batch spans few days of that."""
+    return Table(warehouse.spark, f"{warehouse.root}/{LIVE}/{name}", schema, timed_by, warehouse.grain, regroup=False)
+
+
 def uncounted_fetches(warehouse: Warehouse, name: str, totals: Table, batch: DataFrame) -> tuple[DataFrame, int]:
     """Log a batch's distinct rows, and return the logged rows that `totals` does not include yet.
 
     Also returns the log's version, which must be published with the new totals as their `source_version`. A row is then
     counted exactly once, whether it is repeated in the feed, replayed, or logged just before a stop.
     """
-    log = warehouse.table(LIVE, f"{name}_log", schemas.RATES, dated_by="loaded_at")
+    log = clock_table(warehouse, f"{name}_log", schemas.RATES, "loaded_at")
     log.append(log.unknown(batch, FETCH_KEY).distinct())
     return log.read_added(totals.version().source_version), log.version().number

@@ -18,7 +18,7 @@ from ratemill.sources.inputs import read_source, stream_source
 from ratemill.sources.scratch import materialize
 from ratemill.sources.tables import distinct_dates
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse, working_copy
-from ratemill.streaming.job import LIVE, StreamJob
+from ratemill.streaming.job import LIVE, StreamJob, clock_table
 
 
 def upsert_responses(warehouse: Warehouse, responses: DataFrame, read_runs: Callable[[], DataFrame]) -> StreamJob:
@@ -74,7 +74,7 @@ def fetch_health(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
         "errors",
         "errors * 10 > responses AS is_alert",
     )
-    table = warehouse.table(LIVE, "fetch_health", health.schema, dated_by="window_start")
+    table = clock_table(warehouse, "fetch_health", health.schema, "window_start")
 
     def on_batch(changed: DataFrame) -> None:
         table.upsert(materialize(changed), ["window_start", "base_currency"])

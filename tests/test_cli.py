@@ -41,6 +41,8 @@ def test_from_an_untidy_table_to_published_marts(warehouse, landing_dir, tmp_pat
     assert "dev_marts.fct_exchange_rates: 11 rows" in run("export", tmp_path / "export")
     assert "EUR/BBB" in run("report", "latest_rates", "--csv", tmp_path / "export")
     assert "BBB" in run("stream", "latest_rates", landing_dir)
+    tables = "dev_staging_stg_fx_rates JOIN live_latest_rates USING (target_currency, rate_date)"
+    assert "6.5" in run("sql", f"SELECT sum(live_latest_rates.exchange_rate) FROM {tables} WHERE rate_key LIKE '%EUR%'")
     superseded = run("superseded").splitlines()
     assert superseded and all(Path(folder).is_dir() for folder in superseded)
 

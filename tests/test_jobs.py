@@ -116,9 +116,9 @@ def test_purge_deletes_one_spelling_once(spark, loaded, stop_at_each_table):
     others = daily("gbp", "AAA", [1], MONDAY) + daily("EUR", "GBP", [1], MONDAY) + daily(None, "AAA", [1], MONDAY)
     raw = loaded.raw_rates()
     raw.append(rates(spark, UNTIDY[:1] + others))
-    untouched = raw.read([TUESDAY]).inputFiles()
+    before, untouched = rows_of(raw.read()), raw.read([TUESDAY]).inputFiles()
     stop_at_each_table()
-    run_until_done(lambda: purge_base(loaded, "GBP"), lambda: assert_same_rows(raw.read(), STORED + UNTIDY[:1] + others))
+    run_until_done(lambda: purge_base(loaded, "GBP"), lambda: assert_same_rows(raw.read(), before))
     version = raw.version()
     purge_base(loaded, "GBP")
     assert raw.version() == version and raw.read([TUESDAY]).inputFiles() == untouched

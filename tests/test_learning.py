@@ -138,7 +138,7 @@ def test_neighbours_are_close_to_the_true_ones(spark, data_dir):
 def test_neighbours_when_a_third_of_the_currencies_move_as_one(spark):
     chance = np.random.default_rng(1)
     blocs = chance.normal(0, 0.005, (12, 110))
-    moves = [blocs[0] if number % 3 == 0 else blocs[number % 12] + chance.normal(0, 0.004, 110) for number in range(300)]
+    moves = [blocs[number % 12] + chance.normal(0, 0.004, 110) if number % 3 else blocs[0] for number in range(300)]
     raw = [row for number, returns in enumerate(moves) for row in walk("EUR", f"C{number}", returns)]
     found = neighbours.similar_currencies(histories_against(daily_series(rates(spark, raw))), block_vectors=32)
     assert_near_neighbours(rows_of(found), raw)

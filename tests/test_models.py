@@ -124,4 +124,5 @@ def test_weekdays_between(spark):
     days = [NEW_YEAR + timedelta(days=count) for count in range(-9, 12)]
     spans = [(start, end) for start in days for end in days if start <= end]
     counted = frame(spark, "start date, end date", spans).select(weekdays_between(F.col("start"), F.col("end")))
-    assert rows_of(counted) == [(sum(start < day <= end and day.weekday() < 5 for day in days),) for start, end in spans]
+    weekdays = [day for day in days if day.weekday() < 5]
+    assert rows_of(counted) == [(sum(start < day <= end for day in weekdays),) for start, end in spans]

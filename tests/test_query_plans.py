@@ -13,11 +13,13 @@ from ratemill.quality import plausibility
 from ratemill.reports import conversion, dashboard
 from tests.support import settings
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
     def explain(query):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, NOTHING_IS_SMALL):
             query(spark, small_dir).explain()
         return capsys.readouterr().out
 

@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""Column expressions shared by the jobs. All are built from Spark's own functions.
+
+Every node of an expression costs calls into the JVM, and a stream builds the same ones for each micro-batch. Columns
+are immutable, so builders of fixed expressions are cached, here and in the models.
+"""

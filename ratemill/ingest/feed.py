@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ FETCH_ORDER = ("loaded_at", "exchange_rate")
 FETCH_KEY = (*FETCH_ORDER, *BY_RATE)
 
 
+@cache
 def rejection_reason() -> Column:
     """The first rule for a stored rate that a fetched row breaks, or null if it breaks none."""
     base, target = (F.coalesce(clean_code(name), F.lit("")) for name in PAIR)
@@ -55,4 +58,5 @@ def daily_closes(fetches: DataFrame) -> DataFrame:
 
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted fetches of a data folder."""
     return accepted_fetches(read_source(spark, data_dir, "incoming_rates"))

@@ -7,6 +7,7 @@ a shuffle, and no body can make it fail.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,12 @@ NO_DATA = 404
 
 def parse_range_responses(responses: DataFrame) -> DataFrame:
     """Add to history responses their `days` of rates and a `reason`, which is null if the response is usable."""
-
-    def days(body: Column) -> Column:
-        return F.transform(last_entries(body.rates), lambda entry: _day(entry.key, entry.value))
-
-    return _parse(responses, RANGE_BODY, days)
+    return _parse(responses, RANGE_BODY, _range_days)
 
 
 def parse_daily_responses(responses: DataFrame) -> DataFrame:
     """Like `parse_range_responses`, for responses that hold a single day."""
-    return _parse(responses, DAILY_BODY, lambda body: F.array(_day(body.date, body.rates)))
+    return _parse(responses, DAILY_BODY, _single_day)
 
 
 def range_rates(parsed: DataFrame) -> DataFrame:
@@ -55,12 +52,28 @@ def unusable_responses(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(F.lit(kind).alias("payload_kind"), *columns)
 
 
+def _range_days(body: Column) -> Column:
+    return F.transform(last_entries(body.rates), lambda entry: _day(entry.key, entry.value))
+
+
+def _single_day(body: Column) -> Column:
+    return F.array(_day(body.date, body.rates))
+
+
 def _day(date_text: Column, rates: Column) -> Column:
     quotes = last_entries(rates).cast("array<struct<target_currency string, exchange_rate double>>")
     return F.struct(to_iso_date(date_text).alias("rate_date"), quotes.alias("quotes"))
 
 
 def _parse(responses: DataFrame, body_schema: str, days: Callable[[Column], Column]) -> DataFrame:
+    body, read_days, verdict = _parsing_steps(body_schema, days)
+    read = responses.withColumn("body", body).withColumn("days", read_days)
+    # A filter on the verdict stops at a generator. Pushed through a projection, it would parse every body again.
+    return read.select(*responses.columns, F.inline(F.array(verdict)))
+
+
+@cache
+def _parsing_steps(body_schema: str, days: Callable[[Column], Column]) -> tuple[Column, Column, Column]:
     def is_sound(day: Column) -> Column:
         return day.rate_date.isNotNull() & F.forall(day.quotes, lambda quote: is_finite(quote.exchange_rate))
 
@@ -77,12 +90,7 @@ def _parse(responses: DataFrame, body_schema: str, days: Callable[[Column], Colu
         .when(~F.forall("days", is_sound).eqNullSafe(True), "bad_content")
     )
     verdict = F.struct(reason.alias("reason"), F.transform("days", without_base).alias("days"))
-    return (
-        responses.withColumn("body", F.when(status == OK, read_object(F.col("payload"), body_schema)))
-        .withColumn("days", days(F.col("body")))
-        # A filter on the verdict stops at a generator. Pushed through a projection, it would parse every body again.
-        .select(*responses.columns, F.inline(F.array(verdict)))
-    )
+    return F.when(status == OK, read_object(F.col("payload"), body_schema)), days(F.col("body")), verdict
 
 
 def _flatten(parsed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ ROLLING_MEASURES = ("prev_day_rate", "rolling_7d_avg", "rolling_30d_avg", "rolli
 _PIECE = 6
 
 
+@cache
 def pair_rows() -> WindowSpec:
     """A pair's staged rows in order. Rows that tie are identical, so results do not depend on the input's order.
 
@@ -35,6 +36,12 @@ def with_rolling_measures(rates: DataFrame, window: WindowSpec) -> DataFrame:
     A sliding frame would aggregate all 30 rates again for every row. Here each row sums up the piece of six rates that
     ends with it, and its frame is five such pieces. Both passes share one shuffle and one sort.
     """
+    earlier, pieces, measures = _rolling_steps(window)
+    return rates.withColumns(earlier).withColumns(pieces).withColumns(measures).drop(*earlier, *pieces)
+
+
+@lru_cache(maxsize=8)
+def _rolling_steps(window: WindowSpec) -> tuple[dict[str, Column], ...]:
     earlier = {f"rate_{back}": F.lag("exchange_rate", back).over(window) for back in range(1, SHORT_FRAME)}
     recent = [F.col(name) for name in ("exchange_rate", *earlier)]
     folds = {"piece_sum": _sum, "piece_max": F.greatest, "piece_min": F.least}
@@ -51,10 +58,9 @@ def with_rolling_measures(rates: DataFrame, window: WindowSpec) -> DataFrame:
         long_frame("piece_min"),
     )
     return (
-        rates.withColumns({**earlier, "rows_so_far": F.row_number().over(window)})
-        .withColumns({piece: fold(*recent[:_PIECE]) for piece, fold in folds.items()})
-        .withColumns(dict(zip(ROLLING_MEASURES, measures, strict=True)))
-        .drop(*earlier, "rows_so_far", *folds)
+        {**earlier, "rows_so_far": F.row_number().over(window)},
+        {piece: fold(*recent[:_PIECE]) for piece, fold in folds.items()},
+        dict(zip(ROLLING_MEASURES, measures, strict=True)),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +23,13 @@ def build_facts(staged: DataFrame) -> DataFrame:
 
 def with_fact_columns(staged: DataFrame) -> DataFrame:
     """Add the columns of the fact table to staged rates, and keep any others."""
+    return enrich_rates(staged).withColumns(_derived_columns())
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
     rate, previous = F.col("exchange_rate"), F.col("prev_day_rate")
-    derived = {
+    return {
         "currency_pair": pair_label(),
         "daily_change": round_half_away(rate - previous, 6),
         "daily_change_pct": round_half_away(percent_change(rate, previous), 4),
@@ -30,7 +37,6 @@ def with_fact_columns(staged: DataFrame) -> DataFrame:
         "vs_30d_avg_label": _average_label(rate, F.col("rolling_30d_avg")),
         "daily_trend": trend_label(rate, previous),
     }
-    return enrich_rates(staged).withColumns(derived)
 
 
 def _average_label(rate: Column, average: Column) -> Column:

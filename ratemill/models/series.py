@@ -6,6 +6,8 @@ or array, however large the table is.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ratemill.models.enriched import pair_rows
 from ratemill.sources.inputs import read_source
 
 
+@cache
 def pair_days() -> WindowSpec:
     """A pair's observations in order of date."""
     return Window.partitionBy(*BY_PAIR).orderBy("rate_date")
@@ -51,4 +54,5 @@ def with_previous(series: DataFrame) -> DataFrame:
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series of a data folder."""
     return daily_series(read_source(spark, data_dir, "raw_fx_rates"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ratemill.functions.rates import clean_code, rate_key
 from ratemill.sources.inputs import read_source
 
 
+@cache
 def is_staged() -> Column:
     """True for raw rows with a date and a rate above zero. NaN counts as above every number."""
     rate = F.col("exchange_rate")
@@ -39,6 +42,7 @@ def staging_view(raw: DataFrame, space: str | None = None) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rates of a data folder."""
     return stage_rates(read_source(spark, data_dir, "raw_fx_rates"))
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ class SuiteOutcome:
         return not self.failed
 
 
-def checks_of(table_name: str) -> list[Check]:
+@cache
+def checks_of(table_name: str) -> Sequence[Check]:
     """The tests that a table has to pass."""
     match table_name:
         case "raw_fx_rates":

@@ -5,21 +5,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder on one of the session's file systems."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._parent._system if self._parent else self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -33,9 +42,8 @@ class Location:
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if there is no such folder."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def last_match(self, pattern: str) -> Location | None:
         """Of the paths under this folder that match a pattern, the one that sorts last."""

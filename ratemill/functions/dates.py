@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from calendar import monthrange
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import cache
 
@@ -23,6 +24,11 @@ def each_period(name: str, grains: Sequence[str]) -> Column:
     return F.inline(F.array(*periods))
 
 
+def days_of_months(months: Iterable[date]) -> list[date]:
+    """Every day of the months."""
+    return [month.replace(day=day + 1) for month in months for day in range(monthrange(month.year, month.month)[1])]
+
+
 def is_among(name: str, dates: Collection[date]) -> Column:
     """Like `isin`, but handed to Spark as one expression, which matters with hundreds of dates."""
     literals = ", ".join(f"DATE '{day}'" for day in dates)

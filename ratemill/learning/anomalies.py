@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.domain import BY_PAIR, BY_RATE
+from ratemill.domain import BY_PAIR, BY_RATE, PAIR
 from ratemill.functions.rates import cleaned_pair
 from ratemill.ingest.feed import accepted_fetches, rejection_reason
 from ratemill.models.series import pair_days, usable_rates
@@ -56,7 +56,7 @@ def score_fetches(incoming: DataFrame, raw: DataFrame) -> DataFrame:
     with, `bad_quote`, `real_move` if only its witnesses save it, or else `ordinary`.
     """
     days = _with_related_moves(_fetched_days(accepted_fetches(incoming), raw))
-    given = incoming.select(F.struct(*incoming.columns).alias("given"), rejection_reason().alias("rejection"), "*")
+    given = incoming.withColumns({"spelled": F.struct(*PAIR), "rejection": rejection_reason()})
     rows = given.withColumns(cleaned_pair()).join(days, list(BY_RATE), "left")
 
     level, anchor = F.when(F.col("rejection").isNull(), F.log("exchange_rate")), F.col("anchor")
@@ -73,7 +73,7 @@ def score_fetches(incoming: DataFrame, raw: DataFrame) -> DataFrame:
     expected = F.when(F.col("surprise") == from_same_day, F.col("level")).otherwise(F.coalesce(*explanations[::-1]))
     scored = materialize(
         rows.withColumn("surprise", surprise).select(
-            "given.*",
+            *[f"spelled.{name}" if name in PAIR else name for name in incoming.columns],
             "rejection",
             F.exp(expected).alias("expected_rate"),
             "surprise",

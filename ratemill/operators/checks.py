@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.sources.scratch import materialize
+
 _TEST = ("table_name", "column_name", "test_name")
 
 
@@ -81,7 +83,7 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         if check.counts is Counts.REPEATED_VALUES:
             match = f"repeated_{place}"
             repeated = rows.groupBy(F.col(check.column).alias(match)).count().where("count > 1").select(match)
-            marked = marked.join(repeated, F.col(check.column) == F.col(match), "left")
+            marked = marked.join(materialize(repeated), F.col(check.column) == F.col(match), "left")
             fails = F.isnotnull(match)
         findings.append(F.when(fails, F.struct(*_labels(check))))
     return marked.select(F.inline(F.array(*findings)), *rows.columns).where("test_name IS NOT NULL")

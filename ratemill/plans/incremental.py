@@ -7,26 +7,30 @@ any point, and finds nothing to do the second time.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME
-from ratemill.functions.dates import is_among
+from ratemill.functions.dates import days_of_months, is_among, period_start
 from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import build_facts, read_facts, with_fact_columns
 from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly_summary, read_monthly_summary
+from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates
-from ratemill.operators.lookback import History, first_dates, read_with_lookback, restate
+from ratemill.operators.lookback import first_dates, mark_affected, read_with_lookback, restate
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import run_daily_load
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.tables import FIRST_VERSION, Table, distinct_dates
 from ratemill.sources.warehouse import Warehouse, namespace, scratch_warehouse
 
+_BY_MONTH = [*BY_PAIR, "rate_month"]
+
 
 def changed_rates(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs and dates whose rows differ between two states, if only in how often a row is repeated."""
@@ -41,18 +45,29 @@ def refresh_facts(warehouse: Warehouse, target: str) -> DataFrame:
     """Restate the fact rows of each changed pair and date and the 29 after them. Returns those pairs and dates."""
     raw, facts = _raw_and_mart(warehouse, target, "fct_exchange_rates")
     dates = raw.changed_dates(facts.version().source_version)
-    stored = facts.read() if dates is None else facts.read(dates).where(is_among("rate_date", dates))
+    stored = facts.read() if dates is None else facts.read_on(dates)
     changes = materialize(changed_rates(stored, stage_rates(raw.read(dates))))
-    rates = read_with_lookback(_staged_history(raw), first_dates(changes), LONG_FRAME - 1)
-    restate(facts, rates, changes, LONG_FRAME - 1, with_fact_columns, raw.version().number)
+    rates = read_with_lookback(lambda since: stage_rates(raw.read_from(since)), first_dates(changes), LONG_FRAME - 1)
+    restate(facts, rates.drop("rate_key"), changes, LONG_FRAME - 1, with_fact_columns, raw.version().number)
     return changes
 
 
-def summary_since(history: History, first_month: date) -> DataFrame:
-    """The summary from `first_month` on. Of all earlier rates only each pair's last matters, for its first change."""
-    recent, is_recent = history(first_month), F.col("rate_date") >= F.lit(first_month.isoformat()).cast("date")
-    earlier = read_with_lookback(lambda since: history(since).where(~is_recent), first_dates(recent), 1)
-    return build_monthly_summary(build_facts(recent.unionByName(earlier)).where(is_recent))
+def months_to_summarise(stored: DataFrame, changed: DataFrame, changed_months: Collection[date]) -> DataFrame:
+    """The pairs and months whose rates a refresh has to read, and whether their summary row `is_affected`.
+
+    `changed` holds all present rates of the changed months. Such a month also affects the pair's next one, however much
+    later, through its first daily change, and an affected month needs the last rate of the one before. The `stored`
+    summary says which months those are, so the raw table need not be searched.
+    """
+    before = stored.select(*BY_PAIR, F.col("rate_month").alias("rate_date"))
+    now = changed.select(*BY_PAIR, period_start("rate_date", "month").alias("rate_date")).distinct()
+    has_changed = is_among("rate_date", changed_months)
+    marked = mark_affected(before.where(~has_changed).union(now), before.where(has_changed).union(now), depth=1)
+    return (
+        marked.withColumn("leads_in", F.lead("is_affected").over(pair_days()))
+        .where("is_affected OR leads_in")
+        .selectExpr(*BY_PAIR, "rate_date AS rate_month", "is_affected")
+    )
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -64,22 +79,24 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("trading_days").isNull(), "deleted")
         .when(F.col("before") != measures, "updated")
     )
-    compared = new.join(before, [*BY_PAIR, "rate_month"], "full").withColumn("change_type", change_type)
+    compared = new.join(before, _BY_MONTH, "full").withColumn("change_type", change_type)
     return compared.where(F.col("change_type").isNotNull()).drop("before")
 
 
 def refresh_monthly_summary(warehouse: Warehouse, target: str) -> DataFrame:
     """Apply to the stored summary what has changed in the raw table, and return the changes.
 
-    Months before the first changed date are not computed, and only months with a changed row are rewritten.
+    Only the affected months of each pair are computed, and only months with a changed row are rewritten.
     """
     raw, summary = _raw_and_mart(warehouse, target, "kpi_monthly_summary")
     dates = raw.changed_dates(summary.version().source_version)
-    first_month = date.min if dates is None else min(dates, default=date.max).replace(day=1)
-    found = summary_changes(summary.read_from(first_month), summary_since(_staged_history(raw), first_month))
-    changes = warehouse.store("audit", "summary_changes", found)
+    if dates is None:
+        old, new = summary.read(), build_monthly_summary(build_facts(stage_rates(raw.read())))
+    else:
+        old, new = _affected_summary_rows(raw, summary, {day.replace(day=1) for day in dates})
+    changes = warehouse.store("audit", "summary_changes", summary_changes(old, new))
     months = distinct_dates(changes, "rate_month")
-    kept = summary.read(months).join(changes, [*BY_PAIR, "rate_month"], "left_anti")
+    kept = summary.read(months).join(changes, _BY_MONTH, "left_anti")
     renewed = changes.where("change_type <> 'deleted'").drop("change_type")
     summary.replace(kept.unionByName(renewed), months, raw.version().number)
     return changes.select(*SUMMARY_KEY, "change_type", *SUMMARY_MEASURES)
@@ -102,8 +119,19 @@ def _raw_and_mart(warehouse: Warehouse, target: str, name: str) -> tuple[Table,
     return warehouse.raw_rates().required(), mart.required()
 
 
-def _staged_history(raw: Table) -> History:
-    return lambda since: stage_rates(raw.read_from(since)).drop("rate_key")
+def _affected_summary_rows(raw: Table, summary: Table, changed_months: set[date]) -> tuple[DataFrame, DataFrame]:
+    """The rows that the changed months can affect: as they are stored, and as they should be."""
+
+    def rates_of(months: Collection[date]) -> DataFrame:
+        return stage_rates(raw.read(days_of_months(months)))
+
+    needed, months = materialize_measured(
+        months_to_summarise(summary.read(), rates_of(changed_months), changed_months), F.collect_set("rate_month")
+    )
+    rates = rates_of(months).withColumn("rate_month", period_start("rate_date", "month")).join(needed, _BY_MONTH)
+    new = build_monthly_summary(with_fact_columns(rates.drop("rate_month")).where("is_affected"))
+    stored = summary.read({*months, *changed_months}).join(needed, _BY_MONTH, "left")
+    return stored.where(F.col("is_affected") | is_among("rate_month", changed_months)), new
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from ratemill.domain import BY_PAIR, PAIR
 from ratemill.functions.rates import clean_code, cleaned_pair, is_misspelled
 from ratemill.ingest.feed import rejection_reason
 from ratemill.sources import schemas
-from ratemill.sources.scratch import materialize
-from ratemill.sources.tables import distinct_dates
+from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.warehouse import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
+_CLEAN_KEY = ["clean_target", "clean_base", "rate_date"]
+
 
 def with_removal_reason(raw: DataFrame) -> DataFrame:
     """Add the `reason` for which a stored row has to go: a rule for fetched rows that it breaks, or `superseded`.
@@ -32,20 +33,29 @@ def with_removal_reason(raw: DataFrame) -> DataFrame:
 def repair_raw_table(warehouse: Warehouse) -> DataFrame:
     """Spell every code cleanly and keep one sound rate per key. Returns the rows that were removed, with the reason.
 
-    They are put into quarantine before they leave the table, so a stop loses none. Sound partitions are not rewritten.
+    They are put into quarantine before they leave the table, so a stop loses none. Only keys with a flawed row are
+    judged, and only their partitions are rewritten.
     """
     raw = warehouse.raw_rates().required()
     quarantine = warehouse.table("quarantine", "raw_fx_rates", f"{schemas.RATES}, reason string")
-    dates = distinct_dates(raw.read().where(is_misspelled() | rejection_reason().isNotNull()), "rate_date")
-    judged = materialize(with_removal_reason(raw.read(dates)))
+    flawed = raw.read().where(is_misspelled() | rejection_reason().isNotNull())
+    keys, dates = materialize_measured(_with_clean_key(flawed).select(*_CLEAN_KEY), F.collect_set("rate_date"))
+    stored = _with_clean_key(raw.read(dates))
+    judged = materialize(with_removal_reason(stored.join(keys, _CLEAN_KEY, "left_semi").select(*raw.schema.names)))
     removed = judged.where(F.col("reason").isNotNull())
     if dates:
         quarantine.append(quarantine.unknown(removed, raw.schema.names))
-        raw.replace(judged.where(F.col("reason").isNull()).withColumns(cleaned_pair()), dates)
+        sound = stored.join(keys, _CLEAN_KEY, "left_anti").select(*raw.schema.names)
+        repaired = judged.where(F.col("reason").isNull()).withColumns(cleaned_pair()).drop("reason")
+        raw.replace(sound.unionByName(repaired), dates)
     log.info("Repaired the rates of %d dates", len(dates))
     return removed
 
 
+def _with_clean_key(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({"clean_target": clean_code("target_currency"), "clean_base": clean_code("base_currency")})
+
+
 def repair_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of a data folder's raw table, and return the table as written."""
     warehouse = working_copy(spark, data_dir)

@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from calendar import monthrange
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.functions.dates import period_start
+from ratemill.functions.dates import days_of_months, is_among, period_start
 from ratemill.sources.files import Location
 
 GRAINS = ("day", "month")
@@ -119,6 +118,10 @@ class Table:
         version = self.version()
         return self._scan(version.folders_of(version.folders.keys() - {version.period_of(day) for day in dates}))
 
+    def read_on(self, dates: Collection[date]) -> DataFrame:
+        """Read the rows of exactly these dates."""
+        return self.read(dates).where(is_among(self._dated_by, dates))
+
     def read_from(self, start: date) -> DataFrame:
         """Read the rows dated `start` or later."""
         return self.read(self.dates_from(start)).where(f"{self._dated_by} >= DATE '{start}'")
@@ -141,13 +144,9 @@ class Table:
         then = _read_version(_listing(self._folder, after_version))
         if not now.grain or then.grain != now.grain:
             return None
-        days = []
-        for period in sorted(then.folders.keys() | now.folders.keys()):
-            if then.folders.get(period) != now.folders.get(period):
-                start = date.fromisoformat(period)
-                length = 1 if now.grain == "day" else monthrange(start.year, start.month)[1]
-                days += [start + timedelta(days=offset) for offset in range(length)]
-        return days
+        periods = sorted(then.folders.keys() | now.folders.keys())
+        starts = [date.fromisoformat(each) for each in periods if then.folders.get(each) != now.folders.get(each)]
+        return starts if now.grain == "day" else days_of_months(starts)
 
     def draft(self, rows: DataFrame, replacing: Collection[date] | None = None, source_version: int = 0) -> Draft:
         """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all.

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ratemill.functions.dates import period_start
 from ratemill.ingest.feed import FETCH_KEY
 from ratemill.sources import schemas
-from ratemill.sources.scratch import scratch_scope
+from ratemill.sources.scratch import materialize, materialize_measured, scratch_scope
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
@@ -65,5 +68,16 @@ def uncounted_fetches(warehouse: Warehouse, name: str, totals: Table, batch: Dat
     counted exactly once, whether it is repeated in the feed, replayed, or logged just before a stop.
     """
     log = clock_table(warehouse, f"{name}_log", schemas.RATES, "loaded_at")
-    log.append(log.unknown(batch, FETCH_KEY).distinct())
+    log.append(_unlogged(log, batch).distinct())
     return log.read_added(totals.version().source_version), log.version().number
+
+
+def _unlogged(log: Table, batch: DataFrame) -> DataFrame:
+    """Only a late row can be a repeat. As long as those are few, neither the log nor the batch is shuffled for them."""
+    days = log.dates_from(date.min)
+    if not days:
+        return batch
+    is_late = F.col("loaded_at") <= log.read([max(days)]).select(F.max("loaded_at")).scalar()
+    late, dates = materialize_measured(batch.where(is_late), F.collect_set(period_start("loaded_at", "day")))
+    repeats = materialize(log.read(dates).join(late, list(FETCH_KEY), "left_semi"))
+    return batch.join(repeats, list(FETCH_KEY), "left_anti")

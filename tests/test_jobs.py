@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratemill.models.facts import build_facts
-from ratemill.models.monthly import build_monthly_summary
+from ratemill.models.monthly import build_monthly_summary, read_monthly_summary
 from ratemill.models.staging import stage_rates
 from ratemill.plans import build, daily_refresh
 from ratemill.plans.backfill import import_rates, run_backfill
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import replace_dates, run_daily_load
 from ratemill.plans.export import export_marts
-from ratemill.plans.incremental import refresh_facts, refresh_marts, refresh_monthly_summary
+from ratemill.plans.incremental import months_to_summarise, refresh_facts, refresh_marts, refresh_monthly_summary
 from ratemill.plans.purge import purge_base
 from ratemill.plans.repair import repair_raw_table
 from ratemill.sources import schemas
@@ -28,7 +30,7 @@ from ratemill.sources.warehouse import Warehouse
 from ratemill.specs import spec_sql
 from tests import landing
 from tests.landing import FRIDAY, MONDAY, SATURDAY, STORED, TUESDAY, WEDNESDAY
-from tests.support import Stop, assert_same_rows, daily, frame, rates, rows_of, run_sql, write_sources
+from tests.support import Stop, assert_same_rows, daily, frame, rates, rows_of, run_sql, settings, write_sources
 
 UNTIDY = daily("GBP", "AAA", [3], MONDAY) + daily("eur", "AAA", [0.9], MONDAY) + daily("EUR", "ZER", [0], MONDAY)
 
@@ -222,6 +224,59 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, tmp_path, stop_at_each_table)
     assert_current()
 
 
+def test_refreshing_after_random_changes_to_many_pairs(spark, warehouse):
+    """Each pair is a case of its own: dense or sparse, with rates that are added, corrected, repeated or deleted."""
+    chance, days = random.Random(12), [MONDAY + timedelta(days=4 * step) for step in range(64)]
+    pairs = {f"C{number}": chance.choice([0.03, 0.2, 0.6, 1.0]) for number in range(120)}
+
+    def drawn(dates):
+        return [
+            (day, base, target, chance.choice([0.0, 1.0, 1.0, 1.5, 2.25]), landing.started(chance.choice([1, 1, 2])))
+            for day in dates
+            for target, density in pairs.items()
+            for base, share in (("EUR", density), ("eur", density / 8))
+            if chance.random() < share
+        ]
+
+    raw = warehouse.raw_rates()
+    facts, summary = (warehouse.mart("dev_marts", name, True) for name in ("fct_exchange_rates", "kpi_monthly_summary"))
+    built = build_facts(stage_rates(raw.replace(rates(spark, drawn(days)))))
+    facts.replace(built, source_version=1)
+    summary.replace(build_monthly_summary(built), source_version=1)
+    replaced = [days[place] for place in (20, 21, 45, 63)]
+    replace_dates(raw, rates(spark, drawn(replaced[1:])), replaced)
+    assert {day for *_, day in rows_of(refresh_facts(warehouse, "dev"))} == set(replaced)
+    changes = refresh_monthly_summary(warehouse, "dev")
+    assert {row[3] for row in rows_of(changes)} == {"inserted", "updated", "deleted"}
+    rebuilt = build_facts(stage_rates(raw.read()))
+    assert_same_rows(facts.read(), rebuilt)
+    assert_same_rows(summary.read(), build_monthly_summary(rebuilt))
+
+
+def test_a_refresh_reads_only_the_months_around_a_change(spark):
+    def staged(months_by_target):
+        firsts = [(target, date(2025, month, 1)) for target, months in months_by_target.items() for month in months]
+        return stage_rates(rates(spark, [row for target, day in firsts for row in daily("EUR", target, [1], day)]))
+
+    stored = build_monthly_summary(build_facts(staged({"ALL": range(1, 13), "GONE": [1, 2, 5, 9, 12], "OFF": [4, 6]})))
+    needed = rows_of(months_to_summarise(stored, staged({"ALL": [5]}), [date(2025, 5, 1)]))
+    assert sorted((target, month.month, is_affected) for target, _, month, is_affected in needed) == [
+        ("ALL", 4, False),
+        ("ALL", 5, True),
+        ("ALL", 6, True),
+        ("GONE", 2, False),
+        ("GONE", 9, True),
+    ]
+
+
+def test_the_summary_is_stored_in_order_of_month_and_pair(spark, warehouse, small_dir):
+    table = warehouse.mart("dev_marts", "kpi_monthly_summary")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = sorted(table.replace(read_monthly_summary(spark, small_dir)).inputFiles())
+    keys = [key for file in files for key in rows_of(pq.read_table(file, columns=["rate_month", "currency_pair"]))]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_export_takes_the_first_namespace_and_replaces_the_last_export(spark, warehouse, tmp_path, caplog):
     def store_and_export(space):
         row = ("AAA", space, "", None, True)

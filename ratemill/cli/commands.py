@@ -92,7 +92,7 @@ def build(warehouse: Warehouse, arguments: Namespace) -> int | None:
     if arguments.untested:
         rebuild_marts(warehouse, arguments.target)
         return None
-    raw = warehouse.raw_rates().required()
+    raw = warehouse.raw_rates().pinned().required()
     nodes = build_gated(warehouse, arguments.target, raw.read(), warehouse.currency_list().read(), raw.version().number)
     for node in nodes:
         print(f"{node.node}: {node.status}")

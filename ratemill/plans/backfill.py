@@ -34,7 +34,7 @@ def import_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
 
     A repeated key or a null among them fails the job, and the stored table stays as it is.
     """
-    raw = warehouse.raw_rates()
+    raw = warehouse.raw_rates().pinned()
     return raw.append(enforce_primary_key(raw.unknown(rates, BY_RATE), BY_RATE))
 
 
@@ -44,7 +44,7 @@ def run_backfill(warehouse: Warehouse, landing: str) -> BackfillReport:
     Of several new rows for a key, the first fetched wins. Stored files are not rewritten, and running again adds
     nothing.
     """
-    spark, raw = warehouse.spark, warehouse.raw_rates()
+    spark, raw = warehouse.spark, warehouse.raw_rates().pinned()
     parsed = materialize(read_range_responses(spark, landing))
     new = first_per_key(raw.unknown(range_rates(parsed), BY_RATE), BY_RATE, ["loaded_at", "response_id"])
     inserted, _ = together(
@@ -53,9 +53,8 @@ def run_backfill(warehouse: Warehouse, landing: str) -> BackfillReport:
         lambda: set_responses_aside(warehouse, unusable_responses(parsed, "range")),
     )
     per_base = inserted.groupBy("base_currency").agg(F.count("*").alias("inserted_rows"))
-    report = BackfillReport(
-        *together(spark, lambda: warehouse.store("audit", "backfill", per_base), inserted.count, raw.read().count)
-    )
+    counts = (inserted.count, warehouse.raw_rates().read().count)
+    report = BackfillReport(*together(spark, lambda: warehouse.store("audit", "backfill", per_base), *counts))
     log.info("Backfill inserted %d rows; the raw table holds %d", report.inserted_rows, report.total_rows)
     return report
 

@@ -33,11 +33,11 @@ class NodeResult(NamedTuple):
 
 def rebuild_marts(warehouse: Warehouse, target: str) -> None:
     """Replace the target's three marts from the stored raw table and currency list, without testing them."""
-    space, raw = namespace(target, "marts"), warehouse.raw_rates().required()
-    raw_version, staged = raw.version().number, staging_view(raw.read(), namespace(target, "staging"))
+    space, raw = namespace(target, "marts"), warehouse.raw_rates().pinned().required()
+    staged = staging_view(raw.read(), namespace(target, "staging"))
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.mart(space, name).replace(rows, source_version=raw_version)
+        return warehouse.mart(space, name).replace(rows, source_version=raw.version().number)
 
     def facts_and_summary() -> None:
         facts = publish("fct_exchange_rates", build_facts(staged))

@@ -36,7 +36,7 @@ def merge_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
 
     Invalid rows are set aside. Only the partitions of fetched dates are rewritten, and all of them change in one step.
     """
-    raw, fetches = warehouse.raw_rates(note="merge_action string"), accepted_fetches(incoming)
+    raw, fetches = warehouse.raw_rates(note="merge_action string").pinned(), accepted_fetches(incoming)
 
     def merge() -> DataFrame:
         dates = distinct_dates(fetches, "rate_date")

@@ -61,7 +61,7 @@ def run_daily_load(warehouse: Warehouse, landing: str, requested_date: date | No
 
 def replace_dates(raw: Table, rates: DataFrame, dates: list[date]) -> DataFrame:
     """Put the rates in place of everything stored for the dates, in one step. Returns the dates' rows as written."""
-    is_replaced = is_among("rate_date", dates)
+    raw, is_replaced = raw.pinned(), is_among("rate_date", dates)
     new = enforce_primary_key(rates.select(*raw.schema.names), BY_RATE)
     return raw.replace(raw.read(dates).where(~is_replaced).unionByName(new), dates).where(is_replaced)
 

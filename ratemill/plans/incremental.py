@@ -116,7 +116,7 @@ def refresh_marts(warehouse: Warehouse, target: str) -> None:
 
 def _raw_and_mart(warehouse: Warehouse, target: str, name: str) -> tuple[Table, Table]:
     mart = warehouse.mart(namespace(target, "marts"), name, partitioned=True)
-    return warehouse.raw_rates().required(), mart.required()
+    return warehouse.raw_rates().pinned().required(), mart.pinned().required()
 
 
 def _affected_summary_rows(raw: Table, summary: Table, changed_months: set[date]) -> tuple[DataFrame, DataFrame]:

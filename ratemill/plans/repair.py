@@ -36,7 +36,7 @@ def repair_raw_table(warehouse: Warehouse) -> DataFrame:
     They are put into quarantine before they leave the table, so a stop loses none. Only keys with a flawed row are
     judged, and only their partitions are rewritten.
     """
-    raw = warehouse.raw_rates().required()
+    raw = warehouse.raw_rates().pinned().required()
     quarantine = warehouse.table("quarantine", "raw_fx_rates", f"{schemas.RATES}, reason string")
     flawed = raw.read().where(is_misspelled() | rejection_reason().isNotNull())
     keys, dates = materialize_measured(_with_clean_key(flawed).select(*_CLEAN_KEY), F.collect_set("rate_date"))

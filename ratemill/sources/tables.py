@@ -8,6 +8,7 @@ published. Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -93,10 +94,17 @@ class Table:
         self._ordered_by = ordered_by
         self._regroup = regroup
         self._folder = Location(spark, path)
+        self._pinned: Version | None = None
 
     def version(self) -> Version:
         """The latest published version; number 0 for a table that does not exist yet."""
-        return latest_version(self._folder)
+        return self._pinned or latest_version(self._folder)
+
+    def pinned(self) -> Table:
+        """The table as it is now. Reads ignore later changes, and a write fails rather than undo one of them."""
+        table = copy.copy(self)
+        table._pinned = self.version()
+        return table
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -181,8 +189,9 @@ class Table:
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], source_version: int = 0
     ) -> DataFrame:
         """Replace the partitions that the rows belong to with `combine(stored rows, rows)`."""
-        dates = self._dates_in(rows) if self.exists() else None
-        return self.replace(combine(self.read(dates), rows), dates, source_version)
+        table = self.pinned()
+        dates = table._dates_in(rows) if table.exists() else None
+        return table.replace(combine(table.read(dates), rows), dates, source_version)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store the rows in place of those with the same key."""

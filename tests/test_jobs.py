@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratemill.models.facts import build_facts
 from ratemill.models.monthly import build_monthly_summary, read_monthly_summary
 from ratemill.models.staging import stage_rates
-from ratemill.plans import build, daily_refresh
+from ratemill.plans import build, daily_refresh, incremental
 from ratemill.plans.backfill import import_rates, run_backfill
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import replace_dates, run_daily_load
@@ -253,6 +253,19 @@ def test_refreshing_after_random_changes_to_many_pairs(spark, warehouse):
     assert_same_rows(summary.read(), build_monthly_summary(rebuilt))
 
 
+def test_a_load_during_a_refresh_is_picked_up_by_the_next(spark, loaded, monkeypatch):
+    def compare_while_loading(old, new):
+        monkeypatch.undo()
+        loaded.raw_rates().append(rates(spark, daily("EUR", "LATE", [1])))
+        return incremental.summary_changes(old, new)
+
+    summary = build_monthly_summary(build_facts(stage_rates(loaded.raw_rates().read())))
+    loaded.mart("dev_marts", "kpi_monthly_summary").replace(summary, source_version=1)
+    monkeypatch.setattr(incremental, "summary_changes", compare_while_loading)
+    assert refresh_monthly_summary(loaded, "dev").isEmpty()
+    assert [row[2:4] for row in rows_of(refresh_monthly_summary(loaded, "dev"))] == [("LATE", "inserted")]
+
+
 def test_a_refresh_reads_only_the_months_around_a_change(spark):
     def staged(months_by_target):
         firsts = [(target, date(2025, month, 1)) for target, months in months_by_target.items() for month in months]

@@ -43,6 +43,17 @@ def test_a_draft_is_invisible_and_cannot_overwrite_a_later_change(spark, warehou
     assert_same_rows(table.read(), STORED[1:])
 
 
+def test_a_pinned_table_neither_sees_nor_undoes_a_later_change(spark, warehouse):
+    table = warehouse.raw_rates()
+    table.replace(rates(spark, STORED[:1]))
+    pinned = table.pinned()
+    table.append(rates(spark, STORED[1:]))
+    assert_same_rows(pinned.read(), STORED[:1])
+    with pytest.raises(FileExistsError):
+        pinned.replace(pinned.read())
+    assert_same_rows(table.read(), STORED)
+
+
 def test_replacing_dates_leaves_the_other_files_in_use(spark, warehouse):
     table, corrected = warehouse.raw_rates(), daily("EUR", "USD", [9], JANUARY_31)
     table.replace(rates(spark, STORED))

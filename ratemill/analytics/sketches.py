@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Each task reduces its rows to a few kilobytes, so no rows are shuffled."""
+"""Estimates from mergeable sketches. Each task reduces its rows to a fixed size, so no rows are shuffled."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # An estimated percentile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 
-# 2**14 registers give distinct counts a standard error of 0.8%.
-HLL_LOG_REGISTERS = 14
+# Distinct counts are exact up to 2**14, and have a standard error of 0.8% beyond.
+LOG_KEPT_HASHES = 14
 
 # A frequent-items sketch of this size misses a count by at most 0.03% of all rows.
 TRACKED_PAIRS = 10_000
@@ -40,14 +40,16 @@ def quantiles_by_region(staged: DataFrame, currency_list: DataFrame) -> DataFram
 
 
 def distinct_coverage(fetches: DataFrame) -> DataFrame:
-    """Estimated distinct pairs and rate keys per day, week and month of loading. Days are sketched and then merged."""
-    days = fetches.groupBy(F.col("loaded_at").cast("date").alias("day")).agg(
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.hll_sketch_agg(F.xxhash64(*PAIR), HLL_LOG_REGISTERS).alias("pairs"),
-        F.hll_sketch_agg(F.xxhash64(*RATE_KEY), HLL_LOG_REGISTERS).alias("rate_keys"),
-    )
+    """Estimated distinct pairs and rate keys per day, week and month of loading. Days are sketched and then merged.
+
+    A theta sketch keeps the smallest hashes, so neither repeats nor the order of the rows change an estimate.
+    """
+    counted = {"pairs": PAIR, "rate_keys": RATE_KEY}
+    last_loaded_at = F.max("loaded_at").alias("last_loaded_at")
+    sketches = [F.theta_sketch_agg(F.xxhash64(*key), LOG_KEPT_HASHES).alias(name) for name, key in counted.items()]
+    days = fetches.groupBy(F.col("loaded_at").cast("date").alias("day")).agg(last_loaded_at, *sketches)
     periods = days.select("*", each_period("day", ("day", "week", "month"))).groupBy("grain", "period_start")
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("pairs", "rate_keys")]
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, LOG_KEPT_HASHES)).alias(name) for name in counted]
     return periods.agg(F.max("last_loaded_at").alias("last_loaded_at"), *estimates)
 
 

@@ -55,7 +55,13 @@ def load(warehouse: Warehouse, arguments: Namespace) -> int | None:
 def daily(warehouse: Warehouse, arguments: Namespace) -> int | None:
     """Run the weekday job: load, rebuild the marts, test them and signal success."""
     report = run_daily_refresh(
-        warehouse, arguments.landing, arguments.date, arguments.target, arguments.currencies, arguments.retry_delay
+        warehouse,
+        arguments.landing,
+        requested_date=arguments.date,
+        target=arguments.target,
+        currency_file=arguments.currencies,
+        retry_delay=arguments.retry_delay,
+        incremental=arguments.incremental,
     )
     print(f"Success notice: {report.notice}" if report.notice else f"Failed tests: {', '.join(report.tests.failed)}")
     return None if report.notice else BAD_DATA

@@ -54,6 +54,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--date", type=date.fromisoformat, help="requested date (default: all landed runs)")
     daily.add_argument("--currencies", metavar="CSV", help="currency list (default: the landed currency_csv_lines)")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
+    daily.add_argument("--incremental", action="store_true", help="refresh existing marts instead of rebuilding them")
 
     command("merge", commands.merge, landing=True)
     command("purge", commands.purge).add_argument("base", help="base currency, exactly as it is spelled")

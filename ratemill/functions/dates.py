@@ -5,13 +5,14 @@ from __future__ import annotations
 from calendar import monthrange
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratemill.functions.caching import built_once
 
-@cache
+
+@built_once
 def period_start(name: str, grain: str) -> Column:
     """First day of the day, week (from Monday), month, quarter or year in which a date or timestamp lies."""
     day = F.col(name).cast("date")
@@ -45,19 +46,19 @@ def weekdays_between(start: Column, end: Column) -> Column:
     return weeks.cast("int") * 5 + so_far_that_week(end) - so_far_that_week(start)
 
 
-@cache
+@built_once
 def year_number(name: str) -> Column:
     """The year of a date, as the marts store it."""
     return F.year(name).cast("bigint")
 
 
-@cache
+@built_once
 def month_number(name: str) -> Column:
     """The month of a date, as the marts store it."""
     return F.month(name).cast("bigint")
 
 
-@cache
+@built_once
 def hour_start(name: str) -> Column:
     """Start of the clock hour of a timestamp without a zone."""
     midnight = F.col(name).cast("date").cast("timestamp_ntz")

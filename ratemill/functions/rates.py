@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratemill.domain import PAIR
+from ratemill.functions.caching import built_once
 
 
-@cache
+@built_once
 def clean_code(name: str) -> Column:
     """A currency code in upper case without outer spaces. Tabs and invisible characters are not removed."""
     return F.upper(F.trim(name))
@@ -21,21 +20,21 @@ def cleaned_pair() -> dict[str, Column]:
     return {name: clean_code(name) for name in PAIR}
 
 
-@cache
+@built_once
 def is_misspelled() -> Column:
     """True if cleaning changes either code of the pair."""
     base, target = (clean_code(name) != F.col(name) for name in PAIR)
     return base | target
 
 
-@cache
+@built_once
 def rate_key() -> Column:
     """Date, base and target as one text, such as 2025-01-02_EUR_USD. Null if any of them is null."""
     underscore = F.lit("_")
     return F.concat(F.col("rate_date").cast("string"), underscore, "base_currency", underscore, "target_currency")
 
 
-@cache
+@built_once
 def pair_label() -> Column:
     """The pair as people write it, such as EUR/USD."""
     return F.concat("base_currency", F.lit("/"), "target_currency")

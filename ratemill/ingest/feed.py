@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_RATE, PAIR
+from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import is_finite, is_usable_rate
 from ratemill.functions.rates import clean_code, cleaned_pair
 from ratemill.operators.extremes import last_per_key
@@ -17,7 +16,7 @@ FETCH_ORDER = ("loaded_at", "exchange_rate")
 FETCH_KEY = (*FETCH_ORDER, *BY_RATE)
 
 
-@cache
+@built_once
 def rejection_reason() -> Column:
     """The first rule for a stored rate that a fetched row breaks, or null if it breaks none."""
     base, target = (F.coalesce(clean_code(name), F.lit("")) for name in PAIR)

@@ -7,12 +7,12 @@ a shuffle, and no body can make it fail.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import RATE_KEY
+from ratemill.functions.caching import built_once
 from ratemill.functions.json_text import last_entries, read_object, to_iso_date
 from ratemill.functions.numeric import is_finite
 from ratemill.sources.inputs import read_source, read_spread
@@ -72,7 +72,7 @@ def _parse(responses: DataFrame, body_schema: str, days: Callable[[Column], Colu
     return read.select(*responses.columns, F.inline(F.array(verdict)))
 
 
-@cache
+@built_once
 def _parsing_steps(body_schema: str, days: Callable[[Column], Column]) -> tuple[Column, Column, Column]:
     def is_sound(day: Column) -> Column:
         return day.rate_date.isNotNull() & F.forall(day.quotes, lambda quote: is_finite(quote.exchange_rate))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import operator
-from functools import cache, lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, LONG_FRAME, SHORT_FRAME
+from ratemill.functions.caching import built_once
 from ratemill.functions.dates import month_number, year_number
 from ratemill.functions.rates import rate_key
 from ratemill.models.staging import read_staged
@@ -20,7 +21,7 @@ ROLLING_MEASURES = ("prev_day_rate", "rolling_7d_avg", "rolling_30d_avg", "rolli
 _PIECE = 6
 
 
-@cache
+@built_once
 def pair_rows() -> WindowSpec:
     """A pair's staged rows in order. Rows that tie are identical, so results do not depend on the input's order.
 
@@ -40,7 +41,7 @@ def with_rolling_measures(rates: DataFrame, window: WindowSpec) -> DataFrame:
     return rates.withColumns(earlier).withColumns(pieces).withColumns(measures).drop(*earlier, *pieces)
 
 
-@lru_cache(maxsize=8)
+@built_once
 def _rolling_steps(window: WindowSpec) -> tuple[dict[str, Column], ...]:
     earlier = {f"rate_{back}": F.lag("exchange_rate", back).over(window) for back in range(1, SHORT_FRAME)}
     recent = [F.col(name) for name in ("exchange_rate", *earlier)]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import nearly_equal, percent_change, round_half_away
 from ratemill.functions.rates import pair_label, trend_label
 from ratemill.models.enriched import enrich_rates
@@ -26,7 +25,7 @@ def with_fact_columns(staged: DataFrame) -> DataFrame:
     return enrich_rates(staged).withColumns(_derived_columns())
 
 
-@cache
+@built_once
 def _derived_columns() -> dict[str, Column]:
     rate, previous = F.col("exchange_rate"), F.col("prev_day_rate")
     return {

@@ -6,19 +6,18 @@ or array, however large the table is.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR
+from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import is_usable_rate, log_ratio
 from ratemill.functions.rates import cleaned_pair
 from ratemill.models.enriched import pair_rows
 from ratemill.sources.inputs import read_source
 
 
-@cache
+@built_once
 def pair_days() -> WindowSpec:
     """A pair's observations in order of date."""
     return Window.partitionBy(*BY_PAIR).orderBy("rate_date")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.caching import built_once
 from ratemill.functions.rates import clean_code, rate_key
 from ratemill.sources.inputs import read_source
 
 
-@cache
+@built_once
 def is_staged() -> Column:
     """True for raw rows with a date and a rate above zero. NaN counts as above every number."""
     rate = F.col("exchange_rate")

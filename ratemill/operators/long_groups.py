@@ -6,11 +6,14 @@ over many tasks, and only a count per task is passed on to say where each part b
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.operators.extremes import last_per_key
 from ratemill.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 100_000
@@ -21,7 +24,7 @@ def in_blocks(
 ) -> tuple[DataFrame, WindowSpec]:
     """Prepare groups of any length for window functions that look at most `lookback` rows back.
 
-    Rows that agree in `key` and `order` become one, with the greatest value of each other column. Keys are not null.
+    Of rows that agree in `key` and `order`, only the one that sorts last by the other columns stays. Neither is null.
     Returns the window to use, and the rows with three more columns:
 
     * `seq_no`: the row's place in its whole group, from 1.
@@ -31,25 +34,24 @@ def in_blocks(
     if block_rows < lookback:
         raise ValueError("a block must be at least as long as the lookback")
     others = [name for name in rows.columns if name not in (*key, *order)]
-
-    def merged(part: DataFrame, *extra: str) -> DataFrame:
-        greatest = [F.max(name).alias(name) for name in others]
-        return part.groupBy(*key, *extra, *order).agg(*greatest) if others else part.distinct()
-
     sizes = rows.groupBy(*key).count()
     long_keys, long_count = materialize_counted(sizes.where(F.col("count") > block_rows).select(*key))
-    no_block = F.lit(None).cast("bigint")
+    blocked, partition = rows.withColumn("block", F.lit(None).cast("bigint")), Window.partitionBy(*key)
     if long_count:
-        numbered = _number(merged(rows.join(long_keys, list(key), "left_semi")), key, order)
+        # Copies of one row cannot be told apart by a range, so they are aggregated away before the long groups move.
+        long_rows = rows.join(long_keys, list(key), "left_semi")
+        distinct = last_per_key(long_rows, [*order, *key], others) if others else long_rows.distinct()
         blocks = F.expr(f"sequence((seq_no - 1) div {block_rows}, (seq_no - 1 + {lookback}) div {block_rows})")
-        split = numbered.select(*rows.columns, F.explode(blocks).alias("block"))
-        whole = rows.join(long_keys, list(key), "left_anti").withColumn("block", no_block)
-        blocked = merged(whole.unionByName(split).repartition(*key, "block"), "block")
-        window = Window.partitionBy(*key, "block").orderBy(*order)
-    else:
-        blocked = merged(rows.repartition(*key)).withColumn("block", no_block)
-        window = Window.partitionBy(*key).orderBy(*order)
+        split = _number(distinct, key, order).select(*rows.columns, F.explode(blocks).alias("block"))
+        blocked = blocked.join(long_keys, list(key), "left_anti").unionByName(split)
+        partition = Window.partitionBy(*key, "block")
+
+    ties = partition.orderBy(*order, *others)
+    same_as_next = [F.lead(name).over(ties) == F.col(name) for name in order]
+    is_last = ~reduce(operator.and_, same_as_next).eqNullSafe(True)
+    blocked = blocked.withColumn("is_last", is_last).where("is_last").drop("is_last")
 
+    window = partition.orderBy(*order)
     block_start = F.zeroifnull("block") * block_rows
     seq_no = F.greatest(block_start - lookback, F.lit(0)) + F.row_number().over(window)
     return blocked.withColumn("seq_no", seq_no).withColumn("is_lookback", F.col("seq_no") <= block_start), window

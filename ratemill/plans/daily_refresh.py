@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.ingest.currency_list import load_currencies, read_csv_lines
 from ratemill.plans.build import published_tables, rebuild_marts
 from ratemill.plans.daily_load import LoadReport, run_daily_load
+from ratemill.plans.incremental import refresh_marts
 from ratemill.quality.suite import SuiteOutcome, run_suite
 from ratemill.sources.files import Location
 from ratemill.sources.inputs import read_source
@@ -45,6 +46,7 @@ def run_daily_refresh(
     target: str = "prod",
     currency_file: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    incremental: bool = False,
 ) -> RefreshReport:
     """Run the stages in order. One that breaks is tried twice more, and then the job stops.
 
@@ -52,8 +54,10 @@ def run_daily_refresh(
     result, not a breakage: they withhold the notice and undo nothing. `build_gated` keeps such marts unpublished.
 
     A requested date whose runs are all refused does break the first stage, which gives a new run time to land. The
-    currency list comes from `currency_file`, or else from the landing folder.
+    currency list comes from `currency_file`, or else from the landing folder. With `incremental`, marts that exist
+    are refreshed instead of rebuilt; the outcome is the same.
     """
+    space = namespace(target, "marts")
 
     def stage(name: str, work: Callable[[], Result]) -> Result:
         for _ in range(RETRIES):
@@ -75,10 +79,15 @@ def run_daily_refresh(
             return read_csv_lines(warehouse.spark, currency_file)
         return read_source(warehouse.spark, landing, "currency_csv_lines")
 
-    space = namespace(target, "marts")
+    def build_marts() -> None:
+        if incremental and all(warehouse.mart(space, name).exists() for name in MARTS):
+            refresh_marts(warehouse, target)
+        else:
+            rebuild_marts(warehouse, target)
+
     load = stage("load rates", load_rates)
     stage("load currencies", lambda: load_currencies(warehouse, currency_lines()))
-    stage("rebuild marts", lambda: rebuild_marts(warehouse, target))
+    stage("build marts", build_marts)
     tests = stage("test", lambda: run_suite(warehouse, published_tables(warehouse, target)))
     notice = stage("notify", lambda: _write_notice(warehouse, space, load)) if tests.passed else None
     return RefreshReport(load, tests, notice)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import ACCEPTED_BASES, AVERAGE_LABELS, TREND_LABELS
+from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import nearly_equal, round_half_away
 from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import build_facts, read_facts
@@ -45,7 +46,7 @@ class SuiteOutcome:
         return not self.failed
 
 
-@cache
+@built_once
 def checks_of(table_name: str) -> Sequence[Check]:
     """The tests that a table has to pass."""
     match table_name:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.sources.files import Location
 from ratemill.sources.schemas import SOURCES
 
-BYTES_PER_MICRO_BATCH = 256 * 2**30
+BYTES_PER_BATCH = 256 * 2**30
 
 # The formats, in the order in which they are looked for, with their options. A line that is no record is an error.
 _FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
@@ -30,15 +30,12 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, by: str) -> DataF
     return rows.repartition(cores, by) if source_bytes(spark, data_dir, name) < cores * _BYTES_PER_SPLIT else rows
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """Read an input as a stream of landing files. A backlog is worked off in micro-batches of bounded size."""
     kind, location = _find(spark, data_dir, name)
-    bound = {"maxBytesPerTrigger": BYTES_PER_MICRO_BATCH}
-    if files_per_batch:
-        bound = {"maxFilesPerTrigger": files_per_batch}
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
     path = location.path if location.is_folder() else f"{data_dir}/{{{name}}}.{kind}"
-    return spark.readStream.load(path, kind, SOURCES[name], **_FORMATS[kind], **bound)
+    return spark.readStream.load(path, kind, SOURCES[name], **_FORMATS[kind], maxBytesPerTrigger=batch_bytes)
 
 
 def source_bytes(spark: SparkSession, data_dir: str, name: str) -> int:

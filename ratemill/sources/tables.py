@@ -176,8 +176,9 @@ class Table:
         return self.draft(rows, dates, source_version).publish()
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows without touching a stored file. Returns the added rows."""
-        return self.draft(rows, replacing=()).publish()
+        """Add rows without touching a stored file. Returns the added rows. Adding none makes no new version."""
+        draft = self.draft(rows, replacing=())
+        return draft.rows if draft.version.number > FIRST_VERSION and draft.rows.isEmpty() else draft.publish()
 
     def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. Only the partitions that the rows belong to are searched."""

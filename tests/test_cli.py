@@ -36,6 +36,8 @@ def test_from_an_untidy_table_to_published_marts(warehouse, landing_dir, tmp_pat
     options = ("--date", landing.WEDNESDAY, "--currencies", currencies, "--retry-delay", 0)
     assert "Success notice" in run("daily", landing_dir, *options)
     assert "updated" in run("merge", landing_dir)
+    assert "Success notice" in run("daily", landing_dir, *options, "--incremental")
+    assert warehouse.mart("prod_marts", "fct_exchange_rates").read().count() == 11
     run("refresh")
     assert "false" not in run("test", "--store-failures")
     assert "dev_marts.fct_exchange_rates: 11 rows" in run("export", tmp_path / "export")

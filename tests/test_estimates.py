@@ -47,6 +47,19 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert keys == pytest.approx(len({row[:3] for row in rows}), rel=0.05, abs=2)
 
 
+def test_repeats_and_order_change_no_estimate_of_a_large_count(spark):
+    fetches = spark.range(200_000).selectExpr(
+        "date_add(DATE '2025-01-06', int(id % 2)) AS rate_date",
+        "'EUR' AS base_currency",
+        "string(id div 2) AS target_currency",
+        "CAST(rate_date AS TIMESTAMP_NTZ) AS loaded_at",
+    )
+    repeated = fetches.union(fetches.sample(0.5, seed=1)).repartition(5)
+    first, second = (sorted(rows_of(sketches.distinct_coverage(rows))) for rows in (fetches.coalesce(1), repeated))
+    assert first == second
+    assert first[-1][3:] == pytest.approx((100_000, 200_000), rel=0.05)
+
+
 def assert_busiest(found, pairs):
     counts = Counter((by_hand.clean(base), by_hand.clean(target)) for base, target in pairs if target is not None)
     found, total = sorted(found), counts.total()

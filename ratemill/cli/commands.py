@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ratemill.cli.catalog import REPORTS, STREAMS, Inputs
+from ratemill.domain import ACCEPTED_BASES
 from ratemill.ingest.currency_list import load_currencies, merge_edition, read_csv_lines
 from ratemill.plans.backfill import import_rates, run_backfill
 from ratemill.plans.build import build_gated, published_tables, rebuild_marts, register_views
@@ -79,9 +80,9 @@ def purge(warehouse: Warehouse, arguments: Namespace) -> None:
     _preview(audit.orderBy("row_count", ascending=False))
 
 
-def repair(warehouse: Warehouse, _arguments: Namespace) -> None:
+def repair(warehouse: Warehouse, arguments: Namespace) -> None:
     """Clean the codes of the raw table, and move repeated and impossible rates to quarantine."""
-    _preview_counts(repair_raw_table(warehouse), "reason")
+    _preview_counts(repair_raw_table(warehouse, ACCEPTED_BASES if arguments.accepted_only else ()), "reason")
 
 
 def currencies(warehouse: Warehouse, arguments: Namespace) -> None:

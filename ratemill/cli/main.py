@@ -58,7 +58,8 @@ def build_parser() -> ArgumentParser:
 
     command("merge", commands.merge, landing=True)
     command("purge", commands.purge).add_argument("base", help="base currency, exactly as it is spelled")
-    command("repair", commands.repair)
+    repair = command("repair", commands.repair)
+    repair.add_argument("--accepted-only", action="store_true", help="also move bases that the data tests reject")
 
     currencies = command("currencies", commands.currencies)
     currencies.add_argument("csv", help="UTF-8 file with code, name, region, symbol and major flag")

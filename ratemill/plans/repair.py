@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, PAIR
@@ -19,29 +20,33 @@ log = logging.getLogger(__name__)
 _CLEAN_KEY = ["clean_target", "clean_base", "rate_date"]
 
 
-def with_removal_reason(raw: DataFrame) -> DataFrame:
-    """Add the `reason` for which a stored row has to go: a rule for fetched rows that it breaks, or `superseded`.
+def with_removal_reason(raw: DataFrame, flaw: Column) -> DataFrame:
+    """Add the `reason` for which a stored row has to go: its own `flaw`, if that is not null, or `superseded`.
 
     Of a key's sound spellings the one loaded last stays, and of those the highest rate.
     """
     preference = ("reason", F.desc("loaded_at"), F.desc("exchange_rate"), is_misspelled(), *PAIR)
     spellings = Window.partitionBy(*map(clean_code, BY_PAIR), "rate_date").orderBy(*preference)
     superseded = F.when(F.row_number().over(spellings) > 1, "superseded")
-    return raw.withColumn("reason", rejection_reason()).withColumn("reason", F.coalesce("reason", superseded))
+    return raw.withColumn("reason", flaw).withColumn("reason", F.coalesce("reason", superseded))
 
 
-def repair_raw_table(warehouse: Warehouse) -> DataFrame:
+def repair_raw_table(warehouse: Warehouse, only_bases: Sequence[str] = ()) -> DataFrame:
     """Spell every code cleanly and keep one sound rate per key. Returns the rows that were removed, with the reason.
 
     They are put into quarantine before they leave the table, so a stop loses none. Only keys with a flawed row are
-    judged, and only their partitions are rewritten.
+    judged, and only their partitions are rewritten. With `only_bases`, the rates of any `other_base` go too.
     """
     raw = warehouse.raw_rates().pinned().required()
     quarantine = warehouse.table("quarantine", "raw_fx_rates", f"{schemas.RATES}, reason string")
-    flawed = raw.read().where(is_misspelled() | rejection_reason().isNotNull())
+    flaw = rejection_reason()
+    if only_bases:
+        flaw = F.coalesce(flaw, F.when(~clean_code("base_currency").isin(*only_bases), "other_base"))
+    flawed = raw.read().where(is_misspelled() | flaw.isNotNull())
     keys, dates = materialize_measured(_with_clean_key(flawed).select(*_CLEAN_KEY), F.collect_set("rate_date"))
     stored = _with_clean_key(raw.read(dates))
-    judged = materialize(with_removal_reason(stored.join(keys, _CLEAN_KEY, "left_semi").select(*raw.schema.names)))
+    suspects = stored.join(keys, _CLEAN_KEY, "left_semi").select(*raw.schema.names)
+    judged = materialize(with_removal_reason(suspects, flaw))
     removed = judged.where(F.col("reason").isNotNull())
     if dates:
         quarantine.append(quarantine.unknown(removed, raw.schema.names))

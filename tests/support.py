@@ -112,5 +112,7 @@ def _same(found, wanted) -> bool:
 
 
 def _order(row: tuple) -> tuple:
+    """Doubles count first by their leading digits, so that noise does not pair a row with the wrong one."""
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-    return exact, [f"{value + 0.0:.8e}" if isinstance(value, float) else repr(value) for value in row]
+    rounded = [f"{value + 0.0:.8e}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, rounded, [f"{value + 0.0:.12e}" for value in row if isinstance(value, float)]

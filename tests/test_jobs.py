@@ -129,9 +129,10 @@ def test_purge_deletes_one_spelling_once(spark, loaded, stop_at_each_table):
 
 def test_repair_keeps_what_it_removes(spark, loaded):
     loaded.raw_rates().append(rates(spark, UNTIDY))
-    repair_raw_table(loaded)
+    repair_raw_table(loaded, only_bases=landing.BASES)
     removed = stored_rows(loaded, "quarantine", "raw_fx_rates", f"{schemas.RATES}, reason string")
-    assert removed == [(*UNTIDY[2], "not_positive"), (*UNTIDY[1], "superseded")]
+    assert removed == [(*UNTIDY[2], "not_positive"), (*UNTIDY[0], "other_base"), (*UNTIDY[1], "superseded")]
+    assert_same_rows(loaded.raw_rates().read(), STORED)
 
 
 def test_the_gate_publishes_only_what_passed(spark, warehouse, monkeypatch):

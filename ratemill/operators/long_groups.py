@@ -24,8 +24,8 @@ def in_blocks(
 ) -> tuple[DataFrame, WindowSpec]:
     """Prepare groups of any length for window functions that look at most `lookback` rows back.
 
-    Of rows that agree in `key` and `order`, only the one that sorts last by the other columns stays. Neither is null.
-    Returns the window to use, and the rows with three more columns:
+    Of rows that agree in `key` and `order`, only the one that sorts last by the other columns stays. No value
+    of `key` or `order` is null. Returns the window to use, and the rows with three more columns:
 
     * `seq_no`: the row's place in its whole group, from 1.
     * `block`: the part of a long group that the row belongs to; null if the group is short enough to stay whole.

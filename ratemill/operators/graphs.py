@@ -1,7 +1,7 @@
 """Graph searches as repeated joins.
 
-Neighbours are only ever aggregated, never listed, so a hub with a third of all edges costs no task more than its
-share. Each step is written to the shared folder, which keeps plans short and limits what a lost executor costs.
+Neighbours are only ever aggregated, never listed, and the joins deal a hub's edges out over many tasks. Each step is
+written to the shared folder, which keeps plans short and limits what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.extremes import first_per_key
+from ratemill.operators.skew import salted_join
 from ratemill.sources.scratch import materialize, materialize_counted
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS parent")
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -37,12 +38,13 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children on to its smallest parent."""
     grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").selectExpr("node", "coalesce(smallest, parent) AS parent")
+    joined = salted_join(links, grandparents, ["parent"], ["node"], "left")
+    return joined.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and all its other parents, to its smallest parent."""
-    joined = links.join(_smallest_parents(links), "node")
+    joined = salted_join(links, _smallest_parents(links), ["node"], ["parent"])
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
@@ -76,7 +78,7 @@ def breadth_first(edges: DataFrame, graph: Sequence[str], root: str) -> DataFram
             break
         levels.append(level.withColumn("hops", F.lit(len(levels))))
         unexplored = materialize(unexplored.join(level, key, "left_anti"))
-        arrivals = unexplored.join(level.selectExpr(*graph, "dst AS src", "amount"), [*graph, "src"])
+        arrivals = salted_join(unexplored, level.selectExpr(*graph, "dst AS src", "amount"), [*graph, "src"], ["dst"])
 
     found = reduce(DataFrame.unionByName, levels)
     nodes = found.unionByName(unexplored.select(*key).distinct(), allowMissingColumns=True)

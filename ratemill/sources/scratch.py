@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -58,11 +57,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _shared_folder(spark: SparkSession) -> Location:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return Location(spark, folder)
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
-    return Location(spark, context.getCheckpointDir())
+    """The checkpoint folder. A session without one lends its SQL warehouse, which all executors must reach as well."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return Location(spark, folder or spark.conf.get("spark.sql.warehouse.dir"))

@@ -35,17 +35,20 @@ FOLDS = 4
 
 # A window enters the toxic dictionary if its labels are this much likelier, in nats, under the assumption that this
 # share of the documents with it are toxic than under the assumption that it tells nothing.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 7.5
 TOXIC_SHARE = 0.9
 
-# The thresholds that calibration chooses from: a window's most bytes by the toxic dictionary, and its fewest bytes saved.
+# The thresholds that calibration chooses from: a window's most bytes by the toxic dictionary, and its fewest bytes
+# saved. Later ones must explain the labels better by a margin, in nats.
 THRESHOLDS = tuple(product((3, 4, 5, 6, 8, 12, 16, math.inf), (1, 2, 3, 4, 6)))
+MARGIN = 2.0
 
 # Brackets make a whole window cheaper than a part of one. zstandard looks for no matches in the last bytes of an input.
 _FRAME = b"[[[%b]]]"
 _FILLER = b"\x00" * 24
 _LONGEST_ENTRY = 256
 _RIDGE = 0.03
+_TALLIES = "window string, fold bigint, toxic bigint, ordinary bigint, toxic_contexts bigint, ordinary_contexts bigint"
 
 
 @dataclass(frozen=True)
@@ -102,9 +105,10 @@ def fit_toxicity(
     tried = map_texts(examples, partial(_try_out, window_words, meters), "toxic int, windows bigint, hits array<bigint>")
     tried = tried.orderBy(tried.columns).limit(max_examples).toArrow()
     toxic, windows = tried["toxic"].to_numpy(), tried["windows"].to_numpy()
-    fits = [_fit_logistic(_features(hits, windows), toxic) for hits in flat(tried["hits"]).reshape(-1, len(THRESHOLDS)).T]
-    best = min(range(len(fits)), key=lambda place: fits[place][0])
-    return ToxicityModel(final, window_words, *THRESHOLDS[best], tuple(fits[best][1].tolist()))
+    by_thresholds = flat(tried["hits"]).reshape(-1, len(THRESHOLDS)).T
+    losses, weights = zip(*(_fit_logistic(_features(hits, windows), toxic) for hits in by_thresholds))
+    best = next(place for place, loss in enumerate(losses) if loss <= min(losses) + MARGIN)
+    return ToxicityModel(final, window_words, *THRESHOLDS[best], tuple(weights[best].tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,8 +125,8 @@ def _train_dictionaries(examples: DataFrame, window_words: int) -> list[Dictiona
     """One pair of dictionaries without each fold, and at last one from all folds."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     base_share = min((toxic + 1) / (total + 2), 0.5)
-    schema = "window string, fold bigint, toxic bigint, ordinary bigint, contexts bigint"
-    tallies = map_texts(examples, partial(_tally, window_words), schema).where(F.octet_length("window") <= _LONGEST_ENTRY)
+    tallies = map_texts(examples, partial(_tally, window_words), _TALLIES)
+    tallies = tallies.where(F.octet_length("window") <= _LONGEST_ENTRY)
     evidence = [_evidence(F.col("fold") != fold, base_share) for fold in range(FOLDS + 1)]
     windows = tallies.groupBy("window").agg(F.array(*evidence).alias("evidence"), F.sum("ordinary").alias("ordinary"))
     windows = settle(windows.withColumn("best", F.array_max("evidence")))
@@ -140,10 +144,15 @@ def _train_dictionaries(examples: DataFrame, window_words: int) -> list[Dictiona
 
 
 def _evidence(counts: Column, base_share: float) -> Column:
-    """The log-likelihood ratio of a window. Copies prove nothing, so it is scaled to the different words before it."""
-    toxic, ordinary, contexts = (F.when(counts, F.col(name)).otherwise(0) for name in ("toxic", "ordinary", "contexts"))
-    gain, loss = math.log(TOXIC_SHARE / base_share), math.log((1 - base_share) / (1 - TOXIC_SHARE))
-    return F.bit_count(F.bit_or(contexts)) * (gain - loss * F.sum(ordinary) / F.greatest(F.sum(toxic), F.lit(1)))
+    """The log-likelihood ratio of a window. Copies prove nothing, so its uses count by the different words before it."""
+
+    def counted(name: str) -> Column:
+        return F.when(counts, F.col(name)).otherwise(0)
+
+    toxic, ordinary = (F.bit_count(F.bit_or(counted(f"{name}_contexts"))) for name in ("toxic", "ordinary"))
+    # A frequent window sets all bits on both sides. The ratio of its documents still tells them apart.
+    ordinary = F.greatest(ordinary, toxic * F.sum(counted("ordinary")) / F.greatest(F.sum(counted("toxic")), F.lit(1)))
+    return toxic * math.log(TOXIC_SHARE / base_share) - ordinary * math.log((1 - base_share) / (1 - TOXIC_SHARE))
 
 
 def _content(windows: Sequence[str]) -> bytes:
@@ -167,15 +176,14 @@ def _tally(width: int, examples: pa.RecordBatch) -> Columns:
     groups = dense(codes[places] * FOLDS + folds)
     firsts = is_first(groups)
     before = np.where(words.positions[places] > 0, words.hashes[places - 1], 0)
-    contexts = np.zeros(firsts.sum(), np.uint64)
-    np.bitwise_or.at(contexts, groups[toxic == 1], np.uint64(1) << (mix(before[toxic == 1]) >> 58))
-    return {
-        "window": windows.take(places[firsts]),
-        "fold": folds[firsts],
-        "toxic": np.bincount(groups[toxic == 1], minlength=len(contexts)),
-        "ordinary": np.bincount(groups[toxic != 1], minlength=len(contexts)),
-        "contexts": contexts.view(np.int64),
-    }
+    bits = np.uint64(1) << (mix(before) >> 58)
+    tallies = {"window": windows.take(places[firsts]), "fold": folds[firsts]}
+    for name, chosen in (("toxic", toxic == 1), ("ordinary", toxic != 1)):
+        contexts = np.zeros(firsts.sum(), np.uint64)
+        np.bitwise_or.at(contexts, groups[chosen], bits[chosen])
+        tallies[name] = np.bincount(groups[chosen], minlength=len(contexts))
+        tallies[f"{name}_contexts"] = contexts.view(np.int64)
+    return tallies
 
 
 def _meter(toxic: bytes, ordinary: bytes) -> WordMemo:
@@ -219,7 +227,8 @@ def _try_out(width: int, meters: Sequence, examples: pa.RecordBatch) -> Columns:
 
 def _features(hits: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The length of a text matters only beside hits, which a long text has more often by chance."""
-    return np.stack([np.ones(len(hits)), hits >= 1, hits >= 2, np.log1p(hits), (hits >= 1) * np.log1p(windows)], axis=1)
+    length = (hits >= 1) * np.log1p(windows) / 10
+    return np.stack([np.ones(len(hits)), hits >= 1, hits >= 2, np.log1p(hits), length], axis=1)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:

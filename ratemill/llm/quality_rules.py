@@ -1,7 +1,7 @@
 """Quality rules: counts of repetition and symbols, and how far a text's distributions lie from its language's.
 
 Each language of the corpus gets two reference histograms, one of character classes and one of its most common words.
-They are means over all its documents. Shouting, symbol soup, menus and word lists have a large Jensen-Shannon distance
+They come from all its documents. Shouting, symbol soup, menus and word lists have a large Jensen-Shannon distance
 from every reference. A short text is far from its reference by chance alone, so the limits widen as texts get shorter.
 """
 
@@ -45,7 +45,7 @@ _MEASURES = {
 
 @dataclass(frozen=True)
 class Reference:
-    """The mean shares of a language's character classes, and of its common words followed by that of all others."""
+    """The typical shares of a language's character classes, and of its common words followed by that of all others."""
 
     lang: str
     class_shares: tuple[float, ...]
@@ -55,33 +55,40 @@ class Reference:
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet. Distances lie between 0 and 1; the limits are those for a very long text."""
+    """What a document must meet.
+
+    Distances lie between 0 and 1. Their limits are those for a very long text, and are the half-axes of an ellipse in
+    which the two must lie, so a text that is fairly far off in both fails too.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_char_distance: float = 0.26
+    max_word_distance: float = 0.28
 
 
 def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, languages: int = LANGUAGES) -> list[Reference]:
     """References for the `languages` values of `lang` with the most documents, from all their documents with any words.
 
-    Each document weighs the same, however long it is. Common words are those that the most documents hold; ties go by
-    spelling. Rows without a language are in no reference.
+    Each document weighs the same, however long it is. The share of a class is a median, so that junk does not shape the
+    reference that is to expose it. Common words are those that the most documents hold; ties go by spelling. Rows without
+    a language are in no reference.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     shares = map_texts(labelled, _class_shares, ", ".join(["lang string", *(f"{name} double" for name in CLASSES)]))
-    means = shares.groupBy("lang").agg(F.count("*").alias("documents"), *(F.avg(name).alias(name) for name in CLASSES))
-    means = means.orderBy(F.desc("documents"), "lang").limit(languages).collect()
+    medians = F.array(*(F.percentile_approx(name, 0.5) for name in CLASSES))
+    typical = shares.groupBy("lang").agg(F.count("*").alias("documents"), medians.alias("shares"))
+    typical = typical.orderBy(F.desc("documents"), "lang").limit(languages).collect()
 
-    words = word_frequencies(labelled.where(F.col("lang").isin([row.lang for row in means])), F.col("lang"))
+    words = word_frequencies(labelled.where(F.col("lang").isin([row.lang for row in typical])), F.col("lang"))
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("documents"), "word"))
     common = sorted(words.select("group", "word", "shares", rank.alias("rank")).where(f"rank <= {common_words}").collect())
     references = []
-    for row in means:
+    for row in typical:
         own = {each.word: each.shares / row.documents for each in common if each.group == row.lang}
+        class_shares = tuple(share / (sum(row.shares) or 1) for share in row.shares)
         word_shares = (*own.values(), max(1 - sum(own.values()), 0.0))
-        references.append(Reference(row.lang, tuple(row[name] for name in CLASSES), tuple(own), word_shares))
+        references.append(Reference(row.lang, class_shares, tuple(own), word_shares))
     return references
 
 
@@ -94,7 +101,7 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: Qual
     * `base_failed`, if the text has too few words or too many repeated ones;
     * `nearest_lang` with `char_distance` and `word_distance`: the reference whose limits the text meets best, the
       first on a tie. A row's own `lang` plays no part, so a wrong or missing one does no harm;
-    * `kept`, unless the base rules fail or a distance is beyond its limit.
+    * `kept`, unless the base rules fail or the distances are beyond their limits.
 
     Null or empty text has no words and fails. Without references the distances are null and the base rules decide.
     Each row is judged by itself, whatever its id, and no rows give no rows. Nothing is shuffled.
@@ -173,11 +180,11 @@ def _base_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _strain(counts: np.ndarray, reference: Sequence[float], limit: float) -> tuple[np.ndarray, np.ndarray]:
+def _strain(counts: np.ndarray, shares: Sequence[float], limit: float, words: np.ndarray) -> np.ndarray:
     """The distances, and their ratios to a limit that also allows for twice the divergence which chance alone gives."""
-    distances = jensen_shannon_distances(counts, reference)
-    by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
-    return distances, distances / np.sqrt(limit**2 + 2 * by_chance)
+    distances = jensen_shannon_distances(counts, shares)
+    by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(words, 1))
+    return np.stack([distances, distances / np.sqrt(limit**2 + 2 * by_chance)])
 
 
 def _measure(references: Sequence[Reference], limits: QualityLimits, texts: pa.Array) -> pa.Array:
@@ -185,10 +192,10 @@ def _measure(references: Sequence[Reference], limits: QualityLimits, texts: pa.A
     classes, words = _class_counts(texts), Words.plain(texts)
     nearest, least, distances = np.full(len(texts), None), np.full(len(texts), np.inf), np.full((2, len(texts)), np.nan)
     for reference in references:
-        by_chars, char_strain = _strain(classes, reference.class_shares, limits.max_char_distance)
+        by_chars, char_strain = _strain(classes, reference.class_shares, limits.max_char_distance, words.counts)
         counts = _word_counts(words, reference.words)
-        by_words, word_strain = _strain(counts, reference.word_shares, limits.max_word_distance)
-        strain = np.maximum(char_strain, word_strain)
+        by_words, word_strain = _strain(counts, reference.word_shares, limits.max_word_distance, words.counts)
+        strain = np.hypot(char_strain, word_strain)
         better = strain < least
         nearest[better], least[better] = reference.lang, strain[better]
         distances[:, better] = by_chars[better], by_words[better]

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine with an inverted multi-index, after Babenko and Lempitsky (2012).
 
 The two halves of each unit vector are quantised apart, so a cell is a pair of centroids. A query walks the cells in
-order of their summed distance, which a heap yields without sorting them all, until it has seen enough entries. Those
-are reranked on the original vectors. How many are enough is measured against brute force.
+order of their summed distance, which a heap yields without sorting them all, until it has seen enough of them.
+Their entries are reranked on the original vectors. How many are enough is measured against brute force.
 
 The index stays a Spark table. Queries travel to it in batches, once for each first centroid that they touch, and meet
 it in tiles of bounded size. A crowded cell is simply spread over more tiles.
@@ -64,7 +64,7 @@ class MultiIndex:
     cell_sizes: np.ndarray
 
     def search(self, queries: DataFrame, k: int, depth: int, tile_entries: int = TILE_ENTRIES) -> DataFrame:
-        """Each query's `k` nearest among at least `depth` entries: query_id, rank from 1, vec_id and score.
+        """Each query's `k` nearest in at least `depth` occupied cells: query_id, rank from 1, vec_id and score.
 
         Queries have a vec_id and an embedding, and are usable on the same terms as entries. A query never finds its own
         id. It gets all other entries if there are fewer than `k`. Ties go to the smaller id.
@@ -75,7 +75,7 @@ class MultiIndex:
         sizes = spark.sparkContext.broadcast(self.cell_sizes)
 
         def visit(batch: pa.RecordBatch) -> Columns:
-            return _visits(batch, dimensions, quantizer, sizes.value, max(depth, k + 1))
+            return _visits(batch, dimensions, quantizer, sizes.value, depth, k)
 
         schema = "vec_id bigint, embedding array<double>, first int, seconds array<int>"
         visits = map_batches(queries, visit, schema, lambda batch: np.ones(len(batch), int), 64)
@@ -111,7 +111,7 @@ class MultiIndex:
         by_first, by_second = self.quantizer.distances(_units(_matrix(asked, dimensions)))
         for query_id, to_firsts, to_seconds in zip(asked["vec_id"].to_numpy(), by_first, by_second):
             summed, own = to_firsts[:, None] + to_seconds, query_ids == query_id
-            depths += [self.cell_sizes[summed < distance].sum() + 1 for distance in summed[firsts[own], seconds[own]]]
+            depths += [(summed[self.cell_sizes > 0] <= distance).sum() for distance in summed[firsts[own], seconds[own]]]
         return int(np.quantile(depths, recall, method="higher")) if depths else 1
 
 
@@ -211,17 +211,19 @@ def _assign(dimensions: int, quantizer: Quantizer, vectors: pa.RecordBatch) -> C
     return {"vec_id": vectors["vec_id"], "embedding": vectors["embedding"], "first": first, "second": second}
 
 
-def _visits(queries: pa.RecordBatch, dimensions: int, quantizer: Quantizer, sizes: np.ndarray, depth: int) -> Columns:
+def _visits(
+    queries: pa.RecordBatch, dimensions: int, quantizer: Quantizer, sizes: np.ndarray, depth: int, k: int
+) -> Columns:
     """For each query and first centroid, the second centroids of the cells that the query's walk reaches."""
     rows, firsts, seconds = [], [], []
     for row, distances in enumerate(zip(*quantizer.distances(_units(_matrix(queries, dimensions))))):
         reached: dict[int, list[int]] = {}
-        seen = 0
+        cells = entries = 0
         for first, second in walk_cells(*distances):
             if size := sizes.item(first, second):
                 reached.setdefault(first, []).append(second)
-                seen += size
-                if seen >= depth:
+                cells, entries = cells + 1, entries + size
+                if cells >= depth and entries > k:
                     break
         rows += [row] * len(reached)
         firsts += reached.keys()

@@ -8,27 +8,24 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ratemill.llm.arrays import flat, lengths_of, lists, offsets_of, owners_of, sums
+from ratemill.llm.arrays import flat, lengths_of, lists, offsets_of, owners_of
 from ratemill.llm.corpus import id_and_text, settle
 from ratemill.llm.packing_plan import Pattern, plan_packing
-from ratemill.llm.tasks import SLICE_BYTES, Columns, WordMemo, arrow_schema, map_texts, per_worker
-from ratemill.llm.words import Words
+from ratemill.llm.tasks import Columns, arrow_schema, map_texts, per_worker
+from ratemill.llm.text_encoder import text_encoder
 
 CAPACITY = 4096
 END_ID = 1
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each bigint, first_offset bigint"
-_WORDS_PER_CALL = 2048
 
 
 def cut_pieces(
@@ -36,19 +33,17 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each whole text, add `end_id`, and cut only what is longer than `capacity` into pieces of that length.
 
-    Returns doc_id, piece, start, length, ids_crc32 and on request the `ids`. The tokenizer must drop white space and
-    never merge across it, as word-level BPE does, because each different word is tokenized only once.
+    Returns doc_id, piece, start, length, ids_crc32 and on request the `ids`. The tokenizer adds no special tokens.
 
     Null or empty text is one piece with the end token alone. Every row is cut, also one that is repeated or has no id.
     Other columns are ignored, and no rows give no rows.
     """
-    tokenizer = per_worker(docs.sparkSession, _word_tokenizer, tokenizer_json)
+    tokenizer = per_worker(docs.sparkSession, text_encoder, tokenizer_json)
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        by_word = tokenizer()(words.all)
-        counts = sums(lengths_of(by_word), words.offsets)
-        ids = np.insert(flat(by_word), np.cumsum(counts), end_id).astype("<u4")
+        encoded = tokenizer()(batch["text"])
+        counts = lengths_of(encoded)
+        ids = np.insert(flat(encoded), np.cumsum(counts), end_id).astype("<u4")
         pieces = counts // capacity + 1
         rows = owners_of(pieces)
         piece = np.arange(len(rows)) - offsets_of(pieces)[rows]
@@ -64,7 +59,7 @@ def cut_pieces(
         }
 
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
-    return map_texts(id_and_text(docs).drop("text_hash"), cut, schema, 2 * SLICE_BYTES)
+    return map_texts(id_and_text(docs).drop("text_hash"), cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -98,20 +93,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return parts.toDF("sequence_id", "parts").selectExpr("sequence_id", *columns)
 
 
-def _word_tokenizer(tokenizer_json: bytes) -> WordMemo:
-    return WordMemo(partial(_tokenize_words, Tokenizer.from_buffer(tokenizer_json)))
-
-
-def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.int32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return lists(np.concatenate(ids), offsets_of(np.concatenate(counts)))
-
-
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0. Each share is numbered apart, so a common length burdens no single task."""
     by_share = Window.partitionBy("length").orderBy("share")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import Any, TypeVar
 
 import numpy as np
@@ -102,12 +102,16 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = MEMO_WORDS):
         self._compute, self._limit = compute, limit
-        self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
+        self._places: dict[bytes, int] = {}
+        self._results = compute(pa.array([], pa.string()))
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
-        self._words, self._results = coded.dictionary[: self._limit], results[: self._limit]
-        return results.take(coded.indices[known:])
+        coded, known = words.dictionary_encode(), len(self._places)
+        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, spellings, repeat(-1)), np.int64, len(spellings))
+        fresh = np.flatnonzero(places < 0)
+        places[fresh] = known + np.arange(len(fresh))
+        results = pa.concat_arrays([self._results, self._compute(coded.dictionary.take(fresh))])
+        self._places.update(zip(spellings[fresh], range(known, self._limit)))
+        self._results = results[: self._limit]
+        return results.take(places).take(coded.indices)

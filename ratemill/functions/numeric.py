@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RELATIVE_NOISE = 1e-12
 
-# An exact mean adds up whole billionths and, apart from them, the 13 decimals that follow. Both sums fit into bigints.
 _BILLION = 10**9
-_REST_DIGITS = 13
-_EXACT_BELOW = 1e9
+_REST_UNITS = 10**13
 
 
 def is_finite(value: Column) -> Column:
@@ -44,29 +41,39 @@ def round_half_away(value: Column, digits: int) -> Column:
 
 
 def exact_rounded_mean(value: Column, digits: int) -> Column:
-    """Aggregate: the mean of the values' decimal spellings, rounded to at most 8 digits with halves away from zero.
+    """Aggregate: the mean of the values' decimal spellings, rounded to at most 6 digits with halves away from zero.
 
     Quoted rates have few digits, so their mean often is exactly a half. A sum of doubles would land on either side of
-    it, depending on the order of the rows, and a sum of decimals is several times slower. So integers are summed, and
-    only the rare value with more than nine decimals is spelled out. Groups whose sum is too large for that fall back to
-    doubles, whose precision ends at about the rounded digit there.
+    it, depending on the order of the rows, and a sum of decimals is several times slower. So each value is split into
+    billions, units, billionths and the 13 decimals after those. These integers are summed apart and put together as
+    decimals once per group. What no decimal can hold, a total that is not finite or has over 27 whole digits, gives the
+    mean of the doubles.
     """
     scaled = F.rint(value * _BILLION)
     is_short = (F.abs(value) < 1e6) & (scaled / _BILLION == value)
-    spelled = value.try_cast("decimal(31,22)") * _BILLION
-    billionths = F.when(is_short, scaled.cast("bigint")).otherwise(spelled.cast("bigint"))
-    rest = F.when(is_short, 0).otherwise((spelled % 1 * 10**_REST_DIGITS).cast("bigint"))
-    total = (F.try_sum(billionths) + F.try_sum(rest) * Decimal(1).scaleb(-_REST_DIGITS)).try_cast("bigint")
+    spelled = value.try_cast("decimal(38,22)")
+    whole = F.coalesce(spelled.cast("bigint"), value.try_cast("decimal(27,0)"))
+    fraction = F.zeroifnull(spelled % 1).cast("decimal(23,22)") * _BILLION
+    billions = F.when(is_short, 0).otherwise(F.call_function("div", whole, F.lit(_BILLION)))
+    units = F.when(is_short, value.cast("bigint")).otherwise((whole % _BILLION).cast("bigint"))
+    billionths = F.when(is_short, scaled.cast("bigint") % _BILLION).otherwise(fraction.cast("bigint"))
+    rest = F.try_sum(F.when(is_short, 0).otherwise((fraction % 1 * _REST_UNITS).cast("bigint")))
+
+    total = (F.try_sum(billions).cast("decimal(38,0)") * _BILLION + F.sum(units)) * _BILLION + F.sum(billionths)
+    total += F.call_function("div", rest, F.lit(_REST_UNITS))
     # Cutting off less than a billionth never carries a mean across a half, which is a whole number of billionths.
-    mean = F.call_function("div", total, F.nullifzero(F.count(value)))
-    exact = F.call_function("div", F.round(mean, digits - 9), F.lit(10 ** (9 - digits))) / 10**digits
-    return F.coalesce(F.when(F.max(F.abs(value)) < _EXACT_BELOW, exact), round_half_away(F.avg(value), digits))
+    size = F.abs(total) - (F.signum(total) * F.signum(rest % _REST_UNITS) < 0).cast("int")
+    count = F.nullifzero(F.count(value))
+    raised = size + count * (10 ** (9 - digits) // 2)
+    rounded = (raised - raised % (count * 10 ** (9 - digits))) / (count * _BILLION)
+    exact = F.when(F.max(F.abs(value)) < 1e27, F.signum(total) * rounded.cast("double") + 0.0)
+    return F.coalesce(exact, F.avg(value))
 
 
-def nearly_equal(left: Column, right: Column) -> Column:
+def nearly_equal(left: Column, right: Column, noise: float = RELATIVE_NOISE) -> Column:
     """Equal but for the noise that summing doubles leaves."""
     gap = F.abs(left - right)
-    return (left == right) | ((gap < math.inf) & (gap <= F.greatest(F.abs(left), F.abs(right)) * RELATIVE_NOISE))
+    return (left == right) | ((gap < math.inf) & (gap <= F.greatest(F.abs(left), F.abs(right)) * noise))
 
 
 def percent_change(value: Column, earlier: Column) -> Column:

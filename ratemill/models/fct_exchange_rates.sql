@@ -11,7 +11,8 @@ SELECT
         'at_average',
         if(exchange_rate > rolling_30d_avg, 'above_average', 'below_average')
     ) AS vs_30d_avg_label,
-    coalesce(['weakening', 'unchanged', 'strengthening'][direction + 2], 'no_data') AS daily_trend,
+    CASE direction WHEN 1 THEN 'strengthening' WHEN -1 THEN 'weakening' WHEN 0 THEN 'unchanged' ELSE 'no_data' END
+        AS daily_trend,
     loaded_at
 FROM (
     SELECT

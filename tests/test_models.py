@@ -114,12 +114,26 @@ def test_means_are_exact_over_decimal_spellings(spark):
         for decimals in (5, 6, 7, 12, 20)
         for _ in range(20)
     ]
+    groups += [
+        [round(size * chance.uniform(1, 2), decimals) for _ in range(rows)]
+        for size in (5e8, 2e9, 1e12, -1e12, 1e15)
+        for decimals in (2, 6, 9)
+        for rows in (2, 2, 2, 4, 30, 31)
+    ]
+    groups += [[5e8 + 1e-6, 5e8 + 2e-6], [2e9 + 15.5] + [2e9 + 0.5] * 30, [3e20, 1e20, -4e20, 1e-5], [1e-6, -1e-21]]
     groups += [[1.0000004999999, 1.0000005000001], [1.0000004999998, 1.0000005000001], [-0.000001, -0.000002]]
     rows = frame(spark, "id int, x double", [(key, value) for key, values in enumerate(groups) for value in values])
     means = rows.groupBy("id").agg(exact_rounded_mean(F.col("x"), 6))
     assert sorted(rows_of(means)) == list(enumerate(map(by_hand, groups)))
 
 
+def test_a_mean_beyond_all_decimals_is_that_of_the_doubles(spark):
+    groups = [[1.0, math.inf], [1.0, math.nan], [1e300, 3e300], [9e26] * 16, [None]]
+    rows = frame(spark, "id int, x double", [(key, value) for key, values in enumerate(groups) for value in values])
+    means = rows.groupBy("id").agg(exact_rounded_mean(F.col("x"), 6))
+    assert_same_rows(means, list(enumerate([math.inf, math.nan, 2e300, 9e26, None])))
+
+
 def test_weekdays_between(spark):
     days = [NEW_YEAR + timedelta(days=count) for count in range(-9, 12)]
     spans = [(start, end) for start in days for end in days if start <= end]

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Each task reduces its rows to a fixed size, so no rows are shuffled."""
+"""Estimates and counts that each task reduces before anything is shuffled."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from ratemill.ingest.feed import read_fetches
 from ratemill.models.currencies import with_target_region
 from ratemill.models.staging import read_staged
 from ratemill.sources.inputs import read_source
-from ratemill.sources.scratch import materialize
+from ratemill.sources.scratch import materialize_measured
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -23,10 +23,6 @@ QUANTILE_ACCURACY = 2_000
 # Distinct counts are exact up to 2**14, and have a standard error of 0.8% beyond.
 LOG_KEPT_HASHES = 14
 
-# A frequent-items sketch of this size misses a count by at most 0.03% of all rows.
-TRACKED_PAIRS = 10_000
-_SKETCH_MERGERS = 256
-
 
 def quantiles_by_region(staged: DataFrame, currency_list: DataFrame) -> DataFrame:
     """The exact number and the estimated percentiles of the finite rates, per target region and year."""
@@ -53,35 +49,16 @@ def distinct_coverage(fetches: DataFrame) -> DataFrame:
     return periods.agg(F.max("last_loaded_at").alias("last_loaded_at"), *estimates)
 
 
-def busiest_pairs(incoming: DataFrame, places: int = 20, tracked: int = TRACKED_PAIRS) -> DataFrame:
-    """The pairs with the most fetched rows, valid or not, with their estimated counts and the exact total.
-
-    The sketch forgets pairs whose counts are within its error. If too few are left, the pairs are counted exactly.
-    """
+def busiest_pairs(incoming: DataFrame, places: int = 20) -> DataFrame:
+    """The pairs with the most fetched rows, valid or not, and the total. Counts are exact; ties go to the smaller pair."""
     pairs = incoming.where(F.col("target_currency").isNotNull()).withColumns(cleaned_pair())
-    pairs = pairs.select(F.concat(F.length("base_currency"), F.lit(":"), *PAIR).alias("item"))
-    # Merging in two steps keeps the sketches of a very large scan from all meeting in one task.
-    partial = pairs.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("rows")
-    )
-    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places}) AS leaders"
-    # Combining no sketches at all is an error. With a constant key, an empty input has no group to combine.
-    leaders = materialize(partial.groupBy(F.lit("all")).agg(F.expr(estimate), F.sum("rows").alias("total_rows")))
-    accounted = F.aggregate("leaders.count", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    if not leaders.where((F.size("leaders") < places) & (accounted < F.col("total_rows"))).isEmpty():
-        counted = pairs.groupBy("item").count().orderBy(F.desc("count"), "item").limit(places)
-        in_order = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)
-        leaders = counted.select(in_order.alias("leaders"), leaders.select("total_rows").scalar().alias("total_rows"))
-
-    length = F.split_part("leader.item", F.lit(":"), F.lit(1))
-    codes = F.substr("leader.item", F.length(length) + 2)
-    return leaders.select("total_rows", F.posexplode("leaders").alias("place", "leader")).select(
-        (F.col("place") + 1).alias("busy_rank"),
-        F.left(codes, length.cast("int")).alias("base_currency"),
-        F.substr(codes, length.cast("int") + 1).alias("target_currency"),
-        F.col("leader.count").alias("estimated_rows"),
-        "total_rows",
-    )
+    counts = pairs.groupBy(*PAIR).agg(F.count("*").alias("estimated_rows"))
+    counts, total = materialize_measured(counts, F.sum("estimated_rows"))
+    leaders = counts.orderBy(F.desc("estimated_rows"), *PAIR).limit(places)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("estimated_rows"), *counts.columns)))
+    ranked = leaders.agg(in_order.alias("leaders")).select(F.posexplode("leaders").alias("place", "leader"))
+    shown = [f"leader.{name}" for name in counts.columns]
+    return ranked.selectExpr("place + 1 AS busy_rank", *shown, f"{total or 0}L AS total_rows")
 
 
 def approx_region_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

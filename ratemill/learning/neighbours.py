@@ -1,22 +1,21 @@
 """For each currency, the others that move most like it, without comparing all with all.
 
-The return vectors are sorted into cells around k-means centres, and each currency searches only the cells nearest to
-it. How many that must be depends on the data, so it is measured: for a test group of currencies the true neighbours
-are found by a full pass, and the search is made just wide enough to match them.
+A pass sorts the return vectors by the sides on which they lie of some random hyperplanes, which brings similar ones
+together, and compares each vector with a fixed number of those around it. So a pass costs the same per currency however
+many there are, and a crowd of equal vectors is just a longer stretch of the order. Passes are repeated with new
+hyperplanes until, counted over all currencies, they confirm the known neighbours far more often than they beat them.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterable, Iterator
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.learning.returns import as_lists, by_date, calendar_of, histories_against, in_chunks
@@ -25,13 +24,10 @@ from ratemill.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# Every task holds the centres, so their number is bounded. A larger cell is searched in several blocks.
-MAX_CELLS = 8_192
-BLOCK_VECTORS = 2_048
+BLOCK_VECTORS = 1_024
 
-_TEST_GROUP = 512
-_TRAINING_VECTORS_PER_CELL = 100
-_CHUNK_ROWS = 1_024
+_BLOCKS_PER_TASK = 16
+_HYPERPLANES = 62
 _MATCHES = "currency_code string, similar_code string, similarity double"
 
 
@@ -39,151 +35,70 @@ def similar_currencies(
     histories: DataFrame,
     count: int = 5,
     slack: float = 0.05,
-    wanted_share: float = 0.97,
+    wanted_share: float = 0.98,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Rank `count` neighbours for the target of each history, by the cosine of their returns.
 
-    Every reported similarity is exact. About `wanted_share` of them are within `slack` of the true one at their rank.
+    Every reported similarity is exact. The search ends once `wanted_share` of a pass's good finds were known already,
+    within `slack`. That estimates the share of ranks that are within `slack` of the truth.
     """
-    vectors, total = materialize_counted(_unit_vectors(materialize(histories)))
-    if total < 2:
-        return _ranked(histories.sparkSession.createDataFrame([], _MATCHES), count)
-    candidates, candidate_count = materialize_counted(_without_surplus_copies(vectors, count + 1))
-    centres = _train_centres(candidates, candidate_count)
-    members = materialize(_with_cells(candidates, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
-    sizes = np.zeros(len(centres), np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-    probes = _probes_needed(members, centres, candidate_count, count, slack, wanted_share)
-    log.info("Searching %d of %d cells for each of %d currencies", probes, len(centres), total)
-    searches = materialize(_with_cells(vectors, centres, probes, sizes, count + 1))
-    return _ranked(_search(searches, members, sizes, count, block_vectors), count)
-
-
-def _unit_vectors(histories: DataFrame) -> DataFrame:
+    if block_vectors < count:
+        raise ValueError("a block must hold at least as many vectors as there are neighbours to find")
+    histories, total = materialize_counted(histories)
+    best = _ranked(histories.sparkSession.createDataFrame([], _MATCHES), count)
     calendar = calendar_of(histories)
-
-    def normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _CHUNK_ROWS):
+    for number in count_from(1):
+        found = materialize(_ranked(_one_pass(histories, calendar, total, number, count, block_vectors), count))
+        compared = found.join(best.withColumnRenamed("similarity", "known"), ["currency_code", "neighbour_rank"], "left")
+        gain = F.coalesce(F.col("similarity") - F.col("known"), F.lit(np.inf))
+        confirmed, good = compared.agg(F.count_if(F.abs(gain) <= slack), F.count_if(gain >= -slack)).first()
+        best, ranks = materialize_counted(_ranked(best.union(found), count))
+        if ranks == total * min(count, total - 1) and confirmed >= wanted_share * good:
+            log.info("Found the neighbours of %d currencies in %d passes", total, number)
+            return best
+
+
+def _one_pass(histories: DataFrame, calendar: np.ndarray, total: int, seed: int, count: int, block: int) -> DataFrame:
+    """Sort by fresh hyperplanes, and match the vectors of every two adjacent blocks with each other."""
+    normals = np.random.default_rng(seed).normal(size=(len(calendar), _HYPERPLANES))
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, BLOCK_VECTORS):
             vectors = by_date(chunk, calendar)
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            yield pa.record_batch({"code": chunk["target_currency"], "vector": as_lists(units)})
-
-    return histories.mapInArrow(normalise, "code string, vector array<double>")
+            sides = (units @ normals > 0) @ (1 << np.arange(_HYPERPLANES))
+            yield pa.record_batch({"code": chunk["target_currency"], "vector": as_lists(units), "sides": sides})
 
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: list[pa.RecordBatch] = []
+        for chunk in in_chunks(batches, block):
+            near = pa.Table.from_batches([*recent, chunk])
+            yield from _best_matches(near, count).to_batches()
+            recent = near[-block:].to_batches()
 
-def _without_surplus_copies(vectors: DataFrame, copies: int) -> DataFrame:
-    """Currencies with the very same vector are interchangeable as neighbours, and no ranking has room for more."""
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("code"))
-    return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= copies).drop("copy_no")
+    placed = histories.mapInArrow(place, "code string, vector array<double>, sides bigint")
+    ordered = placed.repartitionByRange(total // (block * _BLOCKS_PER_TASK) + 1, "sides", "code")
+    return ordered.sortWithinPartitions("sides", "code").mapInArrow(match, _MATCHES)
 
 
-def _train_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """The centres only steer the search, so a share of the vectors is enough to place them."""
-    cells = min(MAX_CELLS, math.isqrt(total) + 1)
-    training = vectors.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), seed=1)
-    points = training.select(array_to_vector(F.col("vector")).alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=4, seed=1).fit(points).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
-
-def _with_cells(
-    vectors: DataFrame, centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, at_least: int = 0
-) -> DataFrame:
-    """Add `cells`: the `probes` nearest, and then more until they hold `at_least` vectors between them."""
-
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _CHUNK_ROWS):
-            nearest_first = _cells_by_distance(_matrix(chunk), centres)
-            chosen = np.broadcast_to(np.arange(len(centres)) < probes, nearest_first.shape)
-            if sizes is not None:
-                chosen = chosen | (sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first] < at_least)
-            yield chunk.append_column("cells", as_lists(nearest_first, chosen))
-
-    return vectors.mapInArrow(assign, "code string, vector array<double>, cells array<bigint>")
-
-
-def _probes_needed(
-    members: DataFrame, centres: np.ndarray, total: int, count: int, slack: float, wanted_share: float
-) -> int:
-    """The fewest cells in which the test group finds `wanted_share` of its ranks within `slack` of the truth."""
-    tested = members.sample(min(1.0, _TEST_GROUP / total), seed=1).toArrow()
-    codes, vectors = tested["code"].to_numpy(), _matrix(tested)
-    cell_ranks = _cells_by_distance(vectors, centres).argsort(axis=1)
-    widths = np.unique(np.geomspace(1, len(centres), 16).round().astype(int))
-    nothing = np.full((len(widths), len(codes), count), -np.inf)
-
-    def best_per_width(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = nothing.copy()
-        for chunk in in_chunks(batches, _CHUNK_ROWS):
-            similarities, ranks = _similarities(codes, vectors, chunk), cell_ranks[:, chunk["cell"].to_numpy()]
-            for place, width in enumerate(widths):
-                best[place] = _highest(np.hstack([best[place], np.where(ranks < width, similarities, -np.inf)]), count)
-        yield pa.record_batch({"slot": np.arange(best.size) // count, "similarity": best.ravel()})
-
-    place = F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("similarity")))
-    leaders = members.mapInArrow(best_per_width, "slot bigint, similarity double").withColumn("place", place)
-    leaders = leaders.where(F.col("place") <= count).toArrow().sort_by([("slot", "ascending"), ("place", "ascending")])
-    found = leaders["similarity"].to_numpy().reshape(nothing.shape)
-    shares = (found >= found[-1] - slack)[:, np.isfinite(found[-1])].mean(axis=1)
-    return int(widths[np.argmax(shares >= wanted_share)])
-
-
-def _search(searches: DataFrame, members: DataFrame, sizes: np.ndarray, count: int, block_vectors: int) -> DataFrame:
-    """Compare each cell's visitors with its members. Both are salted into blocks, so no cell can overwhelm a task."""
-    visits = searches.select("code", "vector", F.explode("cells").alias("cell"))
-    # One row per cell, so it is safe to broadcast.
-    layout = visits.groupBy("cell").count().toArrow()
-    cells = layout["cell"].to_numpy()
-    blocks = {"visitor": layout["count"].to_numpy(), "member": sizes[cells]}
-    layout = pa.table({"cell": cells, **{f"{role}_blocks": rows // block_vectors + 1 for role, rows in blocks.items()}})
-    layout = F.broadcast(members.sparkSession.createDataFrame(layout))
-
-    def blocked(rows: DataFrame, own: str, other: str) -> GroupedData:
-        salted = rows.join(layout, "cell").withColumn(own, F.pmod(F.xxhash64("code"), F.col(f"{own}_blocks")))
-        copied = salted.withColumn(other, F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
-        return copied.select("cell", "visitor", "member", "code", "vector").groupBy("cell", "visitor", "member")
-
-    def best_in_block(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        rows = columns = np.zeros(0, np.int64)
-        similarities = np.zeros((0, 0))
-        if len(visitors) and len(residents):
-            similarities = _similarities(visitors["code"].to_numpy(), _matrix(visitors), residents)
-            kept = min(count, len(residents))
-            columns = np.argpartition(similarities, -kept, axis=1)[:, -kept:].ravel()
-            rows = np.repeat(np.arange(len(visitors)), kept)
-        codes = {"currency_code": visitors["code"].take(rows), "similar_code": residents["code"].take(columns)}
-        return pa.table({**codes, "similarity": similarities[rows, columns]})
-
-    meetings = blocked(visits, "visitor", "member").cogroup(blocked(members, "member", "visitor"))
-    return meetings.applyInArrow(best_in_block, _MATCHES).where("currency_code <> similar_code")
+def _best_matches(near: pa.Table, count: int) -> pa.Table:
+    vectors = pc.list_flatten(near["vector"]).to_numpy().reshape(len(near), -1)
+    similarities = np.clip(vectors @ vectors.T, -1.0, 1.0)
+    np.fill_diagonal(similarities, -np.inf)
+    kept = min(count, len(near) - 1)
+    columns = np.argpartition(-similarities, kept, axis=1)[:, :kept].ravel()
+    rows = np.repeat(np.arange(len(near)), kept)
+    codes = {"currency_code": near["code"].take(rows), "similar_code": near["code"].take(columns)}
+    return pa.table({**codes, "similarity": similarities[rows, columns]})
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    """Each currency's best different matches."""
+    pairs = matches.repartition("currency_code").groupBy("currency_code", "similar_code")
     rank = F.row_number().over(Window.partitionBy("currency_code").orderBy(F.desc("similarity"), "similar_code"))
-    ranked = matches.select("currency_code", rank.alias("neighbour_rank"), "similar_code", "similarity")
-    return ranked.where(F.col("neighbour_rank") <= count)
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _cells_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")
-
-
-def _similarities(codes: np.ndarray, vectors: np.ndarray, others: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Cosines of the vectors with the others, and minus infinity for a currency with itself."""
-    similarities = np.clip(vectors @ _matrix(others).T, -1.0, 1.0)
-    _, rows, columns = np.intersect1d(codes, others["code"].to_numpy(zero_copy_only=False), return_indices=True)
-    similarities[rows, columns] = -np.inf
-    return similarities
-
-
-def _highest(values: np.ndarray, count: int) -> np.ndarray:
-    return np.partition(values, -count, axis=1)[:, -count:]
+    ranked = pairs.agg(F.max("similarity").alias("similarity")).withColumn("neighbour_rank", rank)
+    return ranked.where(F.col("neighbour_rank") <= count).select("currency_code", "neighbour_rank", *ranked.columns[1:3])
 
 
 def approx_similar_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ _PRIOR = RegimeModel(
 _PRIOR_MOVES = 50
 
 
-def learn_regimes(histories: DataFrame, max_passes: int = 25, tolerance: float = 2e-4) -> RegimeModel:
+def learn_regimes(histories: DataFrame, tolerance: float = 2e-4) -> RegimeModel:
     """Baum-Welch: tasks count expected switches and grades, until the log-likelihood per move stops rising."""
     model, reached = _PRIOR, -np.inf
-    for _ in range(max_passes):
+    while True:
         counts = histories.select("returns").mapInArrow(partial(_task_counts, model), "place bigint, value double")
         totals = np.array([total for _, total in sorted(counts.groupBy("place").sum("value").collect())])
         if not totals.any():

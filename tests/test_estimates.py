@@ -78,7 +78,7 @@ def test_busiest_pairs(spark, data_dir):
 
 
 @pytest.mark.parametrize("target", ["id", "if(id % 3 = 0, 0, if(id % 3 = 1, id % 30, id))"], ids=["flat", "skewed"])
-def test_busiest_pairs_among_more_than_the_sketch_can_track(spark, target):
+def test_busiest_pairs_among_very_many(spark, target):
     incoming = spark.range(120_000).selectExpr("'1:E' AS base_currency", f"string({target}) AS target_currency")
     assert_busiest(rows_of(sketches.busiest_pairs(incoming)), rows_of(incoming))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import HOME_BASE, PAIR
 from ratemill.models.series import read_series, with_previous
 from ratemill.operators.graphs import breadth_first, connected_components
+from ratemill.operators.skew import salted_join
 from ratemill.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def find_blocs(series: DataFrame, min_moves: int = 20, min_flat: Fraction = Frac
     members = connected_components(pegs)
     sizes = members.groupBy("component").agg(F.count("*").alias("bloc_size"))
     degrees = pegs.selectExpr("explode(array(src, dst)) AS node").groupBy("node").agg(F.count("*").alias("direct_pegs"))
-    described = members.join(degrees, "node").join(materialize(sizes), "component")
+    described = salted_join(members, sizes, ["component"], ["node"]).join(degrees, "node")
     return described.selectExpr("node AS currency_code", "component AS bloc_id", "bloc_size", "direct_pegs")
 
 
@@ -58,8 +59,8 @@ def best_round_trips(series: DataFrame, origin: str) -> DataFrame:
         return arrivals.groupBy("rate_date", F.col("dst").alias("src")).agg(there.alias("there"), back.alias("back"))
 
     one = materialize(best(edges.where(F.col("src") == origin).selectExpr("*", "1D AS there", "1D AS back")))
-    two = materialize(best(edges.join(one, ["src", "rate_date"])))
-    three = best(edges.join(two, ["src", "rate_date"]))
+    two = materialize(best(salted_join(edges, one, ["src", "rate_date"], ["dst"])))
+    three = best(salted_join(edges, two, ["src", "rate_date"], ["dst"]))
     halves = (
         two.join(one.selectExpr("rate_date", "src", "there AS there_in_one"), ["src", "rate_date"], "left")
         .join(three.selectExpr("rate_date", "src", "there AS there_in_three"), ["src", "rate_date"], "left")

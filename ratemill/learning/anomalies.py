@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE, PAIR
 from ratemill.functions.rates import cleaned_pair
-from ratemill.ingest.feed import accepted_fetches, rejection_reason
+from ratemill.ingest.feed import FETCH_ORDER, accepted_fetches, rejection_reason
 from ratemill.models.series import pair_days, usable_rates
+from ratemill.operators.skew import salted_join
 from ratemill.sources.inputs import read_source
 from ratemill.sources.scratch import materialize
 
@@ -57,7 +58,7 @@ def score_fetches(incoming: DataFrame, raw: DataFrame) -> DataFrame:
     """
     days = _with_related_moves(_fetched_days(accepted_fetches(incoming), raw))
     given = incoming.withColumns({"spelled": F.struct(*PAIR), "rejection": rejection_reason()})
-    rows = given.withColumns(cleaned_pair()).join(days, list(BY_RATE), "left")
+    rows = salted_join(given.withColumns(cleaned_pair()), days, BY_RATE, FETCH_ORDER, "left")
 
     level, anchor = F.when(F.col("rejection").isNull(), F.log("exchange_rate")), F.col("anchor")
     explanations = (anchor, anchor + F.col("base_move"), anchor + F.col("target_move"))
@@ -97,8 +98,11 @@ def score_fetches(incoming: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def learn_surprises(scored: DataFrame, passes: int = 100) -> SurpriseModel:
-    """Fit the mixture by expectation-maximisation. A histogram with a few hundred bins stands in for all the rows."""
-    bins = scored.where("surprise > 0.001").groupBy(F.rint(F.log("surprise") * _BINS_PER_LOG_UNIT)).count().collect()
+    """Fit the mixture by expectation-maximisation. A histogram with a few hundred bins stands in for all the rows.
+
+    A fetch that is itself its day's median has no surprise by construction, so it says nothing about their scatter.
+    """
+    bins = scored.where("surprise > 0").groupBy(F.rint(F.log("surprise") * _BINS_PER_LOG_UNIT)).count().collect()
     model = SurpriseModel(width=1.0, bad_share=0.001)
     if not bins:
         return model
@@ -148,15 +152,15 @@ def _fetched_days(fetches: DataFrame, raw: DataFrame) -> DataFrame:
 def _with_related_moves(days: DataFrame) -> DataFrame:
     """Add how the pairs that share the base, and those that share the target, moved that day; null without others."""
 
-    def with_shared_move(rows: DataFrame, code: str, name: str) -> DataFrame:
+    def shared_moves(code: str, name: str) -> DataFrame:
         # Of two middle moves the one nearer to zero counts, so a pair can never vouch for itself.
         middle = F.percentile_approx("move", [0.49, 0.51], _SKETCH_ACCURACY)
         cautious = F.when(F.count("move") > 1, F.greatest(middle[0], F.least(middle[1], F.lit(0.0))))
-        moves = materialize(days.groupBy(code, "rate_date").agg(cautious.alias(name)).dropna())
-        return rows.join(moves, [code, "rate_date"], "left")
+        return materialize(days.groupBy(code, "rate_date").agg(cautious.alias(name)).dropna())
 
-    with_target = with_shared_move(days, "target_currency", "target_move")
-    return materialize(with_shared_move(with_target, "base_currency", "base_move"))
+    by_base, by_target = shared_moves("base_currency", "base_move"), shared_moves("target_currency", "target_move")
+    with_base = salted_join(days, by_base, ["base_currency", "rate_date"], ["target_currency"], "left")
+    return materialize(with_base.join(by_target, ["target_currency", "rate_date"], "left"))
 
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

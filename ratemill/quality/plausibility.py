@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from ratemill.domain import PAIR, RATE_KEY
 from ratemill.models.series import daily_series, pair_days, read_series, usable_rates, with_previous
+from ratemill.operators.skew import salted_join
 from ratemill.sources.inputs import read_source
+from ratemill.sources.scratch import materialize
+
+
+def gap_days(raw: DataFrame) -> DataFrame:
+    """Each weekday between two observations of a pair as `day`, with the `rate_date` of the observation after it."""
+    between = F.sequence(F.date_add("previous_date", 1), F.date_sub("rate_date", 1))
+    apart = with_previous(daily_series(raw)).where(F.datediff("rate_date", "previous_date") > 1)
+    return apart.select(*RATE_KEY, F.explode(between).alias("day")).where(F.weekday("day") < 5)
 
 
 def find_gaps(raw: DataFrame) -> DataFrame:
@@ -18,12 +27,8 @@ def find_gaps(raw: DataFrame) -> DataFrame:
     """
     # One row per calendar day at most, so it is safe to broadcast.
     traded = usable_rates(raw).select(F.col("rate_date").alias("day"), F.lit(True).alias("traded")).distinct()
-    between = F.sequence(F.date_add("previous_date", 1), F.date_sub("rate_date", 1))
     return (
-        with_previous(daily_series(raw))
-        .where(F.datediff("rate_date", "previous_date") > 1)
-        .select(*RATE_KEY, F.explode(between).alias("day"))
-        .where(F.weekday("day") < 5)
+        gap_days(raw)
         .join(F.broadcast(traded), "day", "left")
         .groupBy(*RATE_KEY)
         .agg(
@@ -53,14 +58,14 @@ def find_spikes(series: DataFrame, reach: int = 3, min_members: int = 5, toleran
 
 def find_broken_triangles(series: DataFrame, via: str = "USD", tolerance: float = 0.001) -> DataFrame:
     """Rates that differ by more than `tolerance` from the product of their two quoted legs through `via` that day."""
-    base, target = (F.col(name) for name in PAIR)
+    series, (base, target) = materialize(series.drop("loaded_at")), map(F.col, PAIR)
     first_legs = series.where(target == via).selectExpr("rate_date", "base_currency", "exchange_rate AS first_leg")
     second_legs = series.where(base == via).selectExpr("rate_date", "target_currency", "exchange_rate AS second_leg")
+    # A few bases hold most rows of each date.
+    checked = series.where((base != via) & (target != via))
     return (
-        series.where((base != via) & (target != via))
+        salted_join(checked, first_legs, ["rate_date", "base_currency"], ["target_currency"])
         .join(second_legs, ["rate_date", "target_currency"])
-        # A few bases hold most rows. This join comes last, where adaptive execution is free to split its partitions.
-        .join(first_legs, ["rate_date", "base_currency"])
         .select(*RATE_KEY, "exchange_rate", (F.col("first_leg") * F.col("second_leg")).alias("implied_rate"))
         .withColumn("ratio", F.coalesce(F.try_divide("exchange_rate", "implied_rate"), F.lit(float("inf"))))
         .where(~F.col("ratio").between(1 - tolerance, 1 + tolerance))

@@ -104,7 +104,7 @@ def intraday_rolling_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the revision history of a data folder's fetches, and return it as written."""
     history = revision_history(read_fetches(spark, data_dir))
-    return scratch_warehouse(spark, data_dir).store("history", "rate_revisions", history)
+    return scratch_warehouse(spark).store("history", "rate_revisions", history)
 
 
 def rates_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ratemill.models.staging import stage_rates
 from ratemill.plans.export import star_extract
 from ratemill.plans.purge import audit_bases
 from ratemill.quality import audits, plausibility, suite, upkeep
-from ratemill.reports import conversion, dashboard
+from ratemill.reports import charts, conversion, dashboard
 from ratemill.sources.inputs import read_source, stream_source
 from ratemill.sources.warehouse import Warehouse, namespace
 from ratemill.streaming import alerts, closes, intraday, loads
@@ -72,6 +72,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "headline_rates": lambda data: dashboard.derive_headlines(data.series()),
     "daily_movers": lambda data: dashboard.top_movers(data.facts()),
     "rate_trend": lambda data: dashboard.recent_trend(data.staged()),
+    "pair_trend_chart": lambda data: charts.trend_chart(data.raw(), charts.DASHBOARD_CHARTS),
     "monthly_volatility_by_base": lambda data: dashboard.volatility_by_base(data.mart("kpi_monthly_summary")),
     "region_distribution": lambda data: dashboard.rates_by_region(data.facts(), data.currency_list()),
     "trend_cube": lambda data: dashboard.label_cube(data.facts(), data.currency_list()),
@@ -96,7 +97,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "rate_spikes": lambda data: plausibility.find_spikes(data.series()),
     "triangular_consistency": lambda data: plausibility.find_broken_triangles(data.series()),
     "source_freshness": lambda data: upkeep.freshness(data.raw()),
-    "refetch_requests": lambda data: upkeep.requests_for_gaps(plausibility.find_gaps(data.raw())),
+    "refetch_requests": lambda data: upkeep.requests_for_gaps(data.raw()),
     "currency_list_coverage": lambda data: upkeep.list_coverage(data.staged(), data.currency_list()),
     # Analyses of the daily series
     "period_bars": lambda data: periods.resample(data.series()),
@@ -136,7 +137,7 @@ STREAMS: dict[str, Callable[[Inputs], StreamJob]] = {
         data.warehouse, data.streamed("daily_payloads"), lambda: data.landed("load_runs")
     ),
     "fetch_health": lambda data: loads.fetch_health(data.warehouse, data.streamed("daily_payloads")),
-    "new_rates": lambda data: loads.insert_new_rates(data.warehouse, data.streamed(), data.raw()),
+    "new_rates": lambda data: loads.insert_new_rates(data.warehouse, data.streamed(), data.raw),
     "latest_rates": lambda data: closes.latest_board(data.warehouse, data.streamed()),
     "monthly_summary": lambda data: closes.month_to_date(data.warehouse, data.streamed()),
     "rolling_measures": lambda data: closes.daily_measures(data.warehouse, data.streamed()),

@@ -11,15 +11,20 @@ from ratemill.cli.catalog import REPORTS, STREAMS, Inputs
 from ratemill.domain import ACCEPTED_BASES
 from ratemill.ingest.currency_list import load_currencies, merge_edition, read_csv_lines
 from ratemill.plans.backfill import import_rates, run_backfill
-from ratemill.plans.build import build_gated, published_tables, rebuild_marts, register_views
+from ratemill.plans.bootstrap import run_bootstrap
+from ratemill.plans.build import build_stored, published_tables, rebuild_marts, register_views
+from ratemill.plans.compare import compare_marts
 from ratemill.plans.corrections import merge_corrections
-from ratemill.plans.daily_load import run_daily_load
+from ratemill.plans.daily_load import run_daily_load, run_new_loads
 from ratemill.plans.daily_refresh import run_daily_refresh
 from ratemill.plans.export import export_marts
-from ratemill.plans.incremental import refresh_marts
+from ratemill.plans.gaps import close_gaps
+from ratemill.plans.incremental import purge_and_refresh, refresh_marts
 from ratemill.plans.purge import purge_base
 from ratemill.plans.repair import repair_raw_table
+from ratemill.quality.profile import document_tables
 from ratemill.quality.suite import run_suite, store_failing_rows, store_failing_values
+from ratemill.reports.charts import ChartRequest, trend_chart
 from ratemill.sources.csv_files import write_csv
 from ratemill.sources.inputs import read_source
 from ratemill.sources.warehouse import Warehouse, namespace
@@ -32,6 +37,17 @@ BAD_DATA = 3
 _PREVIEW_ROWS = 25
 
 
+def bootstrap(warehouse: Warehouse, arguments: Namespace) -> int | None:
+    """Set up a warehouse: load the history and the currency list, build and test the dev marts, and export them."""
+    lines = read_csv_lines(warehouse.spark, arguments.csv)
+    report = run_bootstrap(warehouse, arguments.landing, lines, arguments.folder)
+    for node in report.nodes:
+        print(f"{node.node}: {node.status}")
+    for mart in report.exports:
+        print(f"{mart.source_namespace}.{mart.table_name}: {mart.row_count} rows")
+    return None if report.passed else BAD_DATA
+
+
 def take_over(warehouse: Warehouse, arguments: Namespace) -> None:
     """Take over the table raw_fx_rates of another system."""
     added = import_rates(warehouse, read_source(warehouse.spark, arguments.landing, "raw_fx_rates"))
@@ -46,8 +62,11 @@ def backfill(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def load(warehouse: Warehouse, arguments: Namespace) -> int | None:
-    """Load daily responses by replacing whole dates."""
-    report = run_daily_load(warehouse, arguments.landing, arguments.date)
+    """Load the daily runs that are new, by replacing whole dates."""
+    if arguments.date or arguments.all:
+        report = run_daily_load(warehouse, arguments.landing, arguments.date)
+    else:
+        report = run_new_loads(warehouse, arguments.landing)
     for day, rows in report.rows_per_date.items():
         print(f"{day}: {rows} rows")
     return BAD_DATA if report.is_refused else None
@@ -63,6 +82,7 @@ def daily(warehouse: Warehouse, arguments: Namespace) -> int | None:
         currency_file=arguments.currencies,
         retry_delay=arguments.retry_delay,
         incremental=arguments.incremental,
+        reload_all=arguments.all,
     )
     print(f"Success notice: {report.notice}" if report.notice else f"Failed tests: {', '.join(report.tests.failed)}")
     return None if report.notice else BAD_DATA
@@ -76,8 +96,14 @@ def merge(warehouse: Warehouse, arguments: Namespace) -> None:
 
 def purge(warehouse: Warehouse, arguments: Namespace) -> None:
     """Delete a base currency from the raw table, and audit what remains."""
-    audit = warehouse.store("audit", "bases", purge_base(warehouse, arguments.base))
-    _preview(audit.orderBy("row_count", ascending=False))
+    base, target = arguments.base, arguments.refresh
+    audit = purge_and_refresh(warehouse, base, target) if target else purge_base(warehouse, base)
+    _preview(warehouse.store("audit", "bases", audit).orderBy("row_count", ascending=False))
+
+
+def mend(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Fill missing weekdays and replace unusable rates from refetched history responses."""
+    _preview_counts(warehouse.store("audit", "gap_outcomes", close_gaps(warehouse, arguments.landing)), "outcome")
 
 
 def repair(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -99,8 +125,7 @@ def build(warehouse: Warehouse, arguments: Namespace) -> int | None:
     if arguments.untested:
         rebuild_marts(warehouse, arguments.target)
         return None
-    raw = warehouse.raw_rates().pinned().required()
-    nodes = build_gated(warehouse, arguments.target, raw.read(), warehouse.currency_list().read(), raw.version().number)
+    nodes = build_stored(warehouse, arguments.target)
     for node in nodes:
         print(f"{node.node}: {node.status}")
     return None if all(node.status == "passed" for node in nodes) else BAD_DATA
@@ -122,6 +147,28 @@ def test(warehouse: Warehouse, arguments: Namespace) -> int | None:
     return None if outcome.passed else BAD_DATA
 
 
+def compare(warehouse: Warehouse, arguments: Namespace) -> int | None:
+    """List the mart rows that differ between two namespaces."""
+    comparison = compare_marts(warehouse, arguments.dev, arguments.prod)
+    _preview(comparison.differences)
+    print(f"Keys that differ: {comparison.keys_per_mart or 'none'}")
+    return BAD_DATA if comparison.differs else None
+
+
+def document(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Store a profile of every column of the published tables, and what each model is built from."""
+    tables = published_tables(warehouse, arguments.target)
+    tables["currency_meta"] = warehouse.currency_list().read().drop("line_id")
+    _preview(document_tables(warehouse, tables).orderBy("table_name", "column_name"))
+
+
+def trend(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Chart the rate and 30-day average of any pairs over a range of dates."""
+    requests = [ChartRequest(*pair, arguments.start, arguments.end) for pair in arguments.pairs]
+    rows = trend_chart(warehouse.raw_rates().required().read(), requests).orderBy("currency_pair", "rate_date")
+    _show_or_export(rows, arguments.csv, "trend")
+
+
 def export(warehouse: Warehouse, arguments: Namespace) -> None:
     """Export the three marts as CSV."""
     for mart in export_marts(warehouse, arguments.folder, arguments.namespaces):
@@ -140,11 +187,7 @@ def report(warehouse: Warehouse, arguments: Namespace) -> None:
 def sql(warehouse: Warehouse, arguments: Namespace) -> None:
     """Query the stored tables in Spark SQL. Each is named <namespace>_<table>, and SHOW VIEWS lists them."""
     register_views(warehouse)
-    rows = warehouse.spark.sql(arguments.query)
-    if arguments.csv:
-        print(f"Exported to {write_csv(rows, arguments.csv, 'query')}")
-    else:
-        _preview(rows)
+    _show_or_export(warehouse.spark.sql(arguments.query), arguments.csv, "query")
 
 
 def stream(warehouse: Warehouse, arguments: Namespace) -> None:
@@ -155,11 +198,18 @@ def stream(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def superseded(warehouse: Warehouse, _arguments: Namespace) -> None:
-    """List the folders that no table needs any more. Nothing is deleted."""
+    """List what earlier runs wrote and no table holds any more. Nothing is deleted."""
     for path in warehouse.superseded():
         print(path)
 
 
+def _show_or_export(rows: DataFrame, folder: str | None, name: str) -> None:
+    if folder:
+        print(f"Exported to {write_csv(rows, folder, name)}")
+    else:
+        _preview(rows)
+
+
 def _preview(rows: DataFrame) -> None:
     rows.show(_PREVIEW_ROWS, truncate=40)
 

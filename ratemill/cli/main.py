@@ -13,7 +13,7 @@ from ratemill.plans.daily_refresh import RETRY_DELAY_SECONDS
 from ratemill.plans.export import NAMESPACES
 from ratemill.session import build_session
 from ratemill.sources.tables import GRAINS
-from ratemill.sources.warehouse import TARGETS, Warehouse
+from ratemill.sources.warehouse import DEFAULT_GRAIN, TARGETS, Warehouse
 
 _LANDING = "folder in which the inputs land"
 
@@ -31,7 +31,8 @@ def build_parser() -> ArgumentParser:
     """All commands with their options. A command's help is the docstring of its function."""
     parser = ArgumentParser(prog="ratemill", description=__doc__)
     parser.add_argument("-w", "--warehouse", required=True, help="root folder of the stored tables")
-    parser.add_argument("--grain", choices=GRAINS, default="day", help="partitions of new dated tables (default: day)")
+    grains = f"partitions of new dated tables (default: {DEFAULT_GRAIN})"
+    parser.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help=grains)
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
@@ -45,19 +46,27 @@ def build_parser() -> ArgumentParser:
             options.add_argument("--target", choices=TARGETS, default=target, help=f"default: {target}")
         return options
 
+    bootstrap = command("bootstrap", commands.bootstrap, landing=True)
+    bootstrap.add_argument("csv", help="currency list")
+    bootstrap.add_argument("folder", help="where the CSV folders go")
     command("import", commands.take_over, landing=True)
     command("backfill", commands.backfill, landing=True)
 
     load = command("load", commands.load, landing=True)
     daily = command("daily", commands.daily, landing=True, target="prod")
     for options in (load, daily):
-        options.add_argument("--date", type=date.fromisoformat, help="requested date (default: all landed runs)")
+        runs = options.add_mutually_exclusive_group()
+        runs.add_argument("--date", type=date.fromisoformat, help="load the runs for this requested date")
+        runs.add_argument("--all", action="store_true", help="load all landed runs again (default: only new ones)")
     daily.add_argument("--currencies", metavar="CSV", help="currency list (default: the landed currency_csv_lines)")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
     daily.add_argument("--incremental", action="store_true", help="refresh existing marts instead of rebuilding them")
 
     command("merge", commands.merge, landing=True)
-    command("purge", commands.purge).add_argument("base", help="base currency, exactly as it is spelled")
+    command("mend", commands.mend, landing=True)
+    purge = command("purge", commands.purge)
+    purge.add_argument("base", help="base currency, exactly as it is spelled")
+    purge.add_argument("--refresh", choices=TARGETS, help="also bring this target's marts up to date")
     repair = command("repair", commands.repair)
     repair.add_argument("--accepted-only", action="store_true", help="also move bases that the data tests reject")
 
@@ -71,6 +80,17 @@ def build_parser() -> ArgumentParser:
     test = command("test", commands.test, target="dev")
     test.add_argument("--store-failures", action="store_true", help="also store the failing values and rows")
 
+    compare = command("compare", commands.compare)
+    compare.add_argument("--dev", default="dev_marts", metavar="NAMESPACE", help="default: dev_marts")
+    compare.add_argument("--prod", default="prod_marts", metavar="NAMESPACE", help="default: prod_marts")
+    command("document", commands.document, target="dev")
+
+    trend = command("trend", commands.trend)
+    trend.add_argument("pairs", nargs="+", type=_pair, metavar="BASE/TARGET")
+    trend.add_argument("--start", type=date.fromisoformat, default=date.min, help="first date (default: all history)")
+    trend.add_argument("--end", type=date.fromisoformat, default=date.max, help="last date")
+    trend.add_argument("--csv", metavar="FOLDER", help="export the whole chart instead of showing its first rows")
+
     export = command("export", commands.export)
     export.add_argument("folder", help="where the CSV folders go")
     export.add_argument("--namespaces", nargs="+", default=NAMESPACES, help="where to look for a mart, first to last")
@@ -93,6 +113,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    base, _, target = text.upper().partition("/")
+    if not base or not target:
+        raise ArgumentTypeError(f"expected BASE/TARGET, not {text}")
+    return base, target
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -53,12 +53,20 @@ def currency_entries(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).select("line_id", "currency_code", *ATTRIBUTES)
 
 
-def load_currencies(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the stored currency list with the lines that load, and set the other lines aside."""
+def load_currencies(warehouse: Warehouse, lines: DataFrame, one_per_code: bool = False) -> DataFrame:
+    """Replace the stored currency list with the lines that load, and set the other lines aside.
+
+    With `one_per_code`, only the last line of each code is kept, and none without a code.
+    """
     parsed = parse_currency_lines(lines)
     malformed = parsed.where(F.col("problem").isNotNull()).select("line_id", "line_text", "problem")
     warehouse.store("quarantine", "currency_lines", malformed)
-    return warehouse.currency_list().replace(currency_entries(parsed))
+    entries = currency_entries(parsed)
+    return warehouse.currency_list().replace(_last_per_code(entries) if one_per_code else entries)
+
+
+def _last_per_code(entries: DataFrame) -> DataFrame:
+    return last_per_key(entries.where("currency_code IS NOT NULL"), ["currency_code"], ["line_id"])
 
 
 def compare_editions(stored: DataFrame, entries: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def compare_editions(stored: DataFrame, entries: DataFrame) -> DataFrame:
     has_code, attributes = F.col("currency_code").isNotNull(), F.struct(*ATTRIBUTES)
     old = stored.where(has_code).groupBy("currency_code")
     old = old.agg(F.min(attributes).alias("lowest"), F.max(attributes).alias("highest"))
-    new = last_per_key(entries.where(has_code), ["currency_code"], ["line_id"])
+    new = _last_per_code(entries)
     change_type = (
         F.when(F.col("lowest").isNull(), "added")
         .when(F.col("line_id").isNull(), "removed")
@@ -90,10 +98,10 @@ def merge_edition(warehouse: Warehouse, stored: DataFrame, lines: DataFrame) ->
 
 def load_currency_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a data folder's CSV lines into a stored currency list, and return it as written."""
-    return load_currencies(scratch_warehouse(spark, data_dir), read_source(spark, data_dir, "currency_csv_lines"))
+    return load_currencies(scratch_warehouse(spark), read_source(spark, data_dir, "currency_csv_lines"))
 
 
 def merge_currency_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a data folder's CSV lines into its currency list, and return the change report."""
     stored, lines = read_source(spark, data_dir, "currency_meta"), read_source(spark, data_dir, "currency_csv_lines")
-    return merge_edition(scratch_warehouse(spark, data_dir), stored, lines)
+    return merge_edition(scratch_warehouse(spark), stored, lines)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.ingest.feed import accepted_fetches, rejected_fetches
 from ratemill.ingest.responses import read_daily_responses, read_range_responses, unusable_responses
 from ratemill.session import together
+from ratemill.sources import schemas
 from ratemill.sources.inputs import read_source
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Screening:
-    """A delivery of fetched rows, split in two as written."""
+    """What a delivery of fetched rows added to either table, as written."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -32,15 +33,21 @@ def set_responses_aside(warehouse: Warehouse, unusable: DataFrame) -> DataFrame:
 
 
 def set_fetches_aside(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Store the rejected rows of a delivery and return them."""
-    return warehouse.store("quarantine", "incoming_rates", rejected_fetches(incoming))
+    """Add the rejected rows of a delivery to the quarantine, and return those that were added.
+
+    A row is kept as often as the delivery with the most copies of it had it. So earlier deliveries stay, repeated rows
+    stay repeated, and delivering the same rows again adds nothing.
+    """
+    table = warehouse.table("quarantine", "incoming_rates", f"{schemas.RATES}, reason string")
+    return table.append(table.surplus(rejected_fetches(incoming)))
 
 
 def screen_fetches(warehouse: Warehouse, incoming: DataFrame) -> Screening:
-    """Store a delivery's accepted and rejected rows in separate tables, and count the rejected by reason."""
+    """Add a delivery's accepted and rejected rows to separate tables, and count the newly rejected by reason."""
+    table = warehouse.table("raw", "accepted_rates", schemas.RATES, dated_by="loaded_at")
     accepted, rejected = together(
         warehouse.spark,
-        lambda: warehouse.store("raw", "accepted_rates", accepted_fetches(incoming)),
+        lambda: table.append(table.surplus(accepted_fetches(incoming))),
         lambda: set_fetches_aside(warehouse, incoming),
     )
     per_reason = dict(sorted(rejected.groupBy("reason").count().collect()))
@@ -50,12 +57,12 @@ def screen_fetches(warehouse: Warehouse, incoming: DataFrame) -> Screening:
 
 def incoming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen a data folder's fetched rows and return the rejected ones with their reasons."""
-    return screen_fetches(scratch_warehouse(spark, data_dir), read_source(spark, data_dir, "incoming_rates")).rejected
+    return screen_fetches(scratch_warehouse(spark), read_source(spark, data_dir, "incoming_rates")).rejected
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine a data folder's unusable responses of both kinds with their bodies, and list them."""
     history = unusable_responses(read_range_responses(spark, data_dir), "range")
     daily = unusable_responses(read_daily_responses(spark, data_dir), "daily")
-    stored = set_responses_aside(scratch_warehouse(spark, data_dir), history.unionByName(daily))
+    stored = set_responses_aside(scratch_warehouse(spark), history.unionByName(daily))
     return stored.drop("fetched_at", "payload")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,14 @@ from ratemill.models.series import read_series
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
-# The matrix of dates by dates takes 512 MB at this size, which is over 30 years of trading days.
-MAX_DATES = 8_000
+# Directions that are tried in one pass, and the most that are held at a time.
+BLOCK = 32
+BASIS = 8 * BLOCK
 
-_CHUNK_ROWS = 2_000
+# A direction is settled once its residual is this small against the largest eigenvalue.
+TOLERANCE = 1e-13
+
+_CHUNK_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -31,14 +36,12 @@ class FactorModel:
 def principal_factors(histories: DataFrame, count: int = 3) -> FactorModel:
     """Find the leading principal directions of the histories, which are neither centred nor scaled.
 
-    Currencies are many and dates are few. So the tasks add up the dates-by-dates matrix of products in a single pass,
-    and only that matrix is decomposed. The result is exact.
+    Neither the histories nor their products with each other are ever gathered. Each pass multiplies a block of trial
+    directions by all histories, until the leading ones have converged, so memory grows only with the number of dates.
     """
     histories = materialize(histories)
     calendar = calendar_of(histories)
-    if len(calendar) > MAX_DATES:
-        raise ValueError(f"factors are learned over at most {MAX_DATES} dates at a time, not {len(calendar)}")
-    directions = np.linalg.eigh(_gram_matrix(histories, calendar)).eigenvectors[:, ::-1][:, :count]
+    directions = _leading_eigenvectors(partial(_gram_product, histories, calendar), len(calendar), count)
     directions = directions * np.where(directions.sum(axis=0) < 0, -1.0, 1.0)
 
     def explained_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,32 +67,36 @@ def store_factors(warehouse: Warehouse, histories: DataFrame) -> DataFrame:
     return model.explained
 
 
-def _gram_matrix(histories: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    size, schema = len(calendar), "row bigint, products array<double>"
+def _leading_eigenvectors(multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int) -> np.ndarray:
+    """Block Krylov iteration: the best directions within a basis, whose residuals then widen the basis."""
+    basis = products = np.zeros((size, 0))
+    trials = np.random.default_rng(0).normal(size=(size, BLOCK))
+    while basis.shape[1] < size:
+        fresh = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, multiply(fresh)])
+        values, rotation = np.linalg.eigh(basis.T @ products)
+        best = np.argsort(-values)[:BASIS]
+        basis, products = basis @ rotation[:, best], products @ rotation[:, best]
+        trials = (products - basis * values[best])[:, :BLOCK]
+        if np.linalg.norm(trials[:, :count], axis=0).max() <= TOLERANCE * values.max():
+            break
+    return basis[:, :count]
+
+
+def _gram_product(histories: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The sum over all histories of each one times its projections on the block."""
 
     def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros(block.shape)
         for chunk in in_chunks(batches, _CHUNK_ROWS):
             vectors = by_date(chunk, calendar)
-            total += vectors.T @ vectors
-        yield pa.record_batch({"row": np.arange(size), "products": as_lists(total)})
-
-    def row_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = _added_up(batches, size)
-        (rows,) = np.nonzero(total.any(axis=1))
-        yield pa.record_batch({"row": rows, "products": as_lists(total[rows])})
-
-    partial = histories.select("dates", "returns").mapInArrow(task_sum, schema)
-    return _added_up(partial.repartition("row").mapInArrow(row_sums, schema).toArrow().to_batches(), size)
-
+            total += vectors.T @ (vectors @ block)
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-def _added_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    total = np.zeros((size, size))
-    for batch in batches:
-        np.add.at(total, batch["row"].to_numpy(), batch["products"].flatten().to_numpy().reshape(len(batch), size))
-    return total
+    cells = histories.select("dates", "returns").mapInArrow(task_sum, "cell bigint, value double")
+    return cells.groupBy("cell").sum("value").toArrow().sort_by("cell").column(1).to_numpy().reshape(block.shape)
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three factors behind a data folder's moves against EUR, and return how much of each they explain."""
-    return store_factors(scratch_warehouse(spark, data_dir), histories_against(read_series(spark, data_dir)))
+    return store_factors(scratch_warehouse(spark), histories_against(read_series(spark, data_dir)))

@@ -193,9 +193,9 @@ def _least_squares(rows: DataFrame, signals: list[Column], outcome: Column) -> l
 
 def forecast_next_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts with 90% intervals for a data folder's rates from July 2025 on."""
-    return evaluate_forecasts(scratch_warehouse(spark, data_dir), read_series(spark, data_dir)).predictions
+    return evaluate_forecasts(scratch_warehouse(spark), read_series(spark, data_dir)).predictions
 
 
 def predict_next_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted trends for a data folder's rates from July 2025 on."""
-    return evaluate_trends(scratch_warehouse(spark, data_dir), read_series(spark, data_dir)).predictions
+    return evaluate_trends(scratch_warehouse(spark), read_series(spark, data_dir)).predictions

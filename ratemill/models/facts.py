@@ -54,5 +54,5 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact table of a data folder, and return it as written."""
-    table = scratch_warehouse(spark, data_dir).mart("dev_marts", "fct_exchange_rates")
+    table = scratch_warehouse(spark).mart("dev_marts", "fct_exchange_rates")
     return table.replace(read_facts(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE
@@ -20,15 +20,6 @@ History = Callable[[date], DataFrame]
 _SPARE_DAYS = 21
 
 
-def tail_with_lookback(rows: DataFrame, window: WindowSpec, in_tail: Column, depth: int) -> DataFrame:
-    """Keep each series' tail and the `depth` rows before it, which is all that trailing frames of the tail can see.
-
-    `in_tail` must stay true once it has become true. A later pass over the same window reuses this shuffle and sort.
-    """
-    needed = F.lead(in_tail, depth, True).over(window)
-    return rows.withColumn("needed", needed).where("needed").drop("needed")
-
-
 def first_dates(rows: DataFrame) -> DataFrame:
     """Each pair's earliest date, as `start`."""
     return rows.groupBy(*BY_PAIR).agg(F.min("rate_date").alias("start"))
@@ -43,7 +34,7 @@ def read_with_lookback(history: History, starts: DataFrame, depth: int) -> DataF
     starts, earliest = materialize_measured(starts, F.min("start"))
     if earliest is None:
         return history(date.max).limit(0)
-    reach = timedelta(days=depth * 7 // 5 + _SPARE_DAYS)
+    reach = _reach(depth)
     is_near = F.col("rate_date") >= F.date_sub("start", reach.days)
     rows = history(max(earliest, date.min + reach) - reach).join(starts, list(BY_PAIR)).where(is_near)
     counted = rows.where(F.col("rate_date") < F.col("start")).groupBy(*BY_PAIR).count()
@@ -54,6 +45,21 @@ def read_with_lookback(history: History, starts: DataFrame, depth: int) -> DataF
     return rows.drop("start")
 
 
+def since_with_lookback(rates: DataFrame, start: date, depth: int) -> DataFrame:
+    """Like `read_with_lookback`, for all pairs with one `start`. The bound on the date reaches the scan."""
+    is_near = F.col("rate_date") >= max(start, date.min + _reach(depth)) - _reach(depth)
+    is_before = F.col("rate_date") < start
+    is_short = (F.count_if(is_before) < depth) & ~F.bool_and(is_before)
+    pairs = rates.where(is_near).groupBy(*BY_PAIR).agg(is_short.alias("is_short"))
+    short, short_count = materialize_counted(pairs.where("is_short"))
+    older = rates.where(~is_near & F.lit(short_count > 0)).join(short, list(BY_PAIR), "left_semi")
+    return rates.where(is_near).unionByName(older)
+
+
+def _reach(depth: int) -> timedelta:
+    return timedelta(days=depth * 7 // 5 + _SPARE_DAYS)
+
+
 def mark_affected(rates: DataFrame, changes: DataFrame, depth: int) -> DataFrame:
     """Add `is_affected`: whether a frame of `depth` earlier rows reaches a date on which the pair has changed.
 
@@ -78,7 +84,7 @@ def restate(
     changes: DataFrame,
     depth: int,
     measure: Callable[[DataFrame], DataFrame],
-    source_version: int = 0,
+    bookmark: int = 0,
 ) -> None:
     """Replace the rows of a table that the changes affect, and rewrite no partition without such a row.
 
@@ -92,4 +98,4 @@ def restate(
     is_outdated = F.array_contains("outdated", F.col("rate_date")).eqNullSafe(True)
     kept = table.read(dates).join(outdated, list(BY_PAIR), "left").where(~is_outdated).drop("outdated")
     restated = measure(marked).where("is_affected").select(*kept.columns)
-    table.replace(kept.union(restated), dates, source_version)
+    table.replace(kept.union(restated), dates, bookmark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_RATE
+from ratemill.functions.rates import cleaned_pair
 from ratemill.ingest.quarantine import set_responses_aside
 from ratemill.ingest.responses import range_rates, read_range_responses, unusable_responses
 from ratemill.operators.constraints import enforce_primary_key
@@ -34,31 +35,38 @@ def import_rates(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
 
     A repeated key or a null among them fails the job, and the stored table stays as it is.
     """
-    raw = warehouse.raw_rates().pinned()
-    return raw.append(enforce_primary_key(raw.unknown(rates, BY_RATE), BY_RATE))
+    return _insert(warehouse, warehouse.raw_rates().unknown(rates, BY_RATE))
 
 
-def run_backfill(warehouse: Warehouse, landing: str) -> BackfillReport:
+def run_backfill(warehouse: Warehouse, landing: str, clean_codes: bool = False) -> BackfillReport:
     """Load the landing folder's history responses into the raw table, which is created if it is absent.
 
-    Of several new rows for a key, the first fetched wins. Stored files are not rewritten, and running again adds
-    nothing.
+    Of several new rows for a key, the first fetched wins, and then the highest rate. Codes are stored as they are
+    spelled, unless `clean_codes` is set. Stored files are not rewritten, and running again adds nothing.
     """
-    spark, raw = warehouse.spark, warehouse.raw_rates().pinned()
+    spark = warehouse.spark
     parsed = materialize(read_range_responses(spark, landing))
-    new = first_per_key(raw.unknown(range_rates(parsed), BY_RATE), BY_RATE, ["loaded_at", "response_id"])
+    fetched = range_rates(parsed).withColumns(cleaned_pair() if clean_codes else {})
+    unknown = warehouse.raw_rates().unknown(fetched, BY_RATE).withColumn("lowness", -F.col("exchange_rate"))
+    new = first_per_key(unknown, BY_RATE, ["loaded_at", "response_id", "lowness"])
     inserted, _ = together(
         spark,
-        lambda: raw.append(enforce_primary_key(new, BY_RATE)),
+        lambda: _insert(warehouse, new),
         lambda: set_responses_aside(warehouse, unusable_responses(parsed, "range")),
     )
     per_base = inserted.groupBy("base_currency").agg(F.count("*").alias("inserted_rows"))
     counts = (inserted.count, warehouse.raw_rates().read().count)
-    report = BackfillReport(*together(spark, lambda: warehouse.store("audit", "backfill", per_base), *counts))
+    report = BackfillReport(*together(spark, lambda: materialize(per_base), *counts))
+    warehouse.store("audit", "backfill", report.inserted_per_base)
     log.info("Backfill inserted %d rows; the raw table holds %d", report.inserted_rows, report.total_rows)
     return report
 
 
+def _insert(warehouse: Warehouse, rates: DataFrame) -> DataFrame:
+    warehouse.announce(rates)
+    return warehouse.raw_rates().append(enforce_primary_key(rates, BY_RATE))
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a copy of a data folder's raw table, and return the table as written."""
     warehouse = working_copy(spark, data_dir)

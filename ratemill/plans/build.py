@@ -33,11 +33,11 @@ class NodeResult(NamedTuple):
 
 def rebuild_marts(warehouse: Warehouse, target: str) -> None:
     """Replace the target's three marts from the stored raw table and currency list, without testing them."""
-    space, raw = namespace(target, "marts"), warehouse.raw_rates().pinned().required()
-    staged = staging_view(raw.read(), namespace(target, "staging"))
+    space, last_change = namespace(target, "marts"), warehouse.change_log().bookmark()
+    staged = staging_view(warehouse.raw_rates().required().read(), namespace(target, "staging"))
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.mart(space, name).replace(rows, source_version=raw.version().number)
+        return warehouse.mart(space, name).replace(rows, bookmark=last_change)
 
     def facts_and_summary() -> None:
         facts = publish("fct_exchange_rates", build_facts(staged))
@@ -66,13 +66,13 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def build_gated(
-    warehouse: Warehouse, target: str, raw: DataFrame, currency_list: DataFrame, raw_version: int = 0
+    warehouse: Warehouse, target: str, raw: DataFrame, currency_list: DataFrame, last_change: int = 0
 ) -> list[NodeResult]:
     """Build the models in order of dependency and publish only the marts that pass their tests.
 
     A mart is written as a draft, tested as written and only then published. If it fails or is skipped, its readers
     keep the last good version. The dimension does not depend on the fact, so either can fail without the other.
-    If `raw` is the warehouse's own table, its `raw_version` lets a later refresh skip what has not changed since.
+    If `raw` is the warehouse's own table, the number of its `last_change` lets a later refresh skip what has not changed since.
     """
     results = {node: NodeResult(node, "skipped") for node in NODES}
     staging, marts = namespace(target, "staging"), namespace(target, "marts")
@@ -82,8 +82,8 @@ def build_gated(
         return results[node].status == "passed"
 
     def publish_if_sound(node: str, rows: DataFrame) -> DataFrame | None:
-        draft = warehouse.mart(marts, node).draft(rows, source_version=raw_version)
-        return draft.publish() if passes(node, draft.rows) else None
+        draft = warehouse.mart(marts, node).draft(rows, bookmark=last_change)
+        return draft.publish() if passes(node, draft.rows) else draft.swap.discard()
 
     def facts_and_summary() -> None:
         facts = publish_if_sound("fct_exchange_rates", build_facts(staged))
@@ -100,6 +100,12 @@ def build_gated(
     return list(results.values())
 
 
+def build_stored(warehouse: Warehouse, target: str) -> list[NodeResult]:
+    """The gated build on the warehouse's own raw table and currency list."""
+    last_change, raw = warehouse.change_log().bookmark(), warehouse.raw_rates().required().read()
+    return build_gated(warehouse, target, raw, warehouse.currency_list().read(), last_change)
+
+
 def _test_node(node: str, rows: DataFrame) -> NodeResult:
     tests = check_results({node: (rows, checks_of(node))}).collect()
     failed = [f"{test.column_name}.{test.test_name}" for test in tests if not test.passed]

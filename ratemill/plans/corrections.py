@@ -10,6 +10,7 @@ from ratemill.ingest.feed import accepted_fetches, daily_closes
 from ratemill.ingest.quarantine import set_fetches_aside
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
+from ratemill.sources.scratch import materialize_measured
 from ratemill.sources.tables import distinct_dates
 from ratemill.sources.warehouse import Warehouse, working_copy
 
@@ -34,14 +35,19 @@ def merge_rates(stored: DataFrame, fetches: DataFrame) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Merge fetched rows into the raw table and return the whole table with each row's `merge_action`.
 
-    Invalid rows are set aside. Only the partitions of fetched dates are rewritten, and all of them change in one step.
+    Invalid rows are set aside. The inserted and updated keys are announced to the marts, and only the partitions that
+    hold one are rewritten.
     """
-    raw, fetches = warehouse.raw_rates(note="merge_action string").pinned(), accepted_fetches(incoming)
+    raw, fetches = warehouse.raw_rates(), accepted_fetches(incoming)
 
     def merge() -> DataFrame:
-        dates = distinct_dates(fetches, "rate_date")
-        untouched = raw.read_others(dates).withColumn("merge_action", F.lit("kept"))
-        return raw.replace(merge_rates(raw.read(dates), fetches), dates).unionByName(untouched)
+        merged = merge_rates(raw.read(distinct_dates(fetches, "rate_date")), fetches)
+        changes, dates = materialize_measured(merged.where("merge_action <> 'kept'"), F.collect_set("rate_date"))
+        if dates:
+            warehouse.announce(changes)
+            raw.upsert(changes.drop("merge_action"), BY_RATE)
+        kept = raw.read().join(changes, list(RATE_KEY), "left_anti")
+        return changes.unionByName(kept.withColumn("merge_action", F.lit("kept")))
 
     merged, _ = together(warehouse.spark, merge, lambda: set_fetches_aside(warehouse, incoming))
     return merged

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,18 +16,23 @@ from pyspark.sql import functions as F
 from ratemill.domain import BY_RATE
 from ratemill.functions.dates import is_among
 from ratemill.ingest.quarantine import set_responses_aside
-from ratemill.ingest.responses import daily_rates, read_daily_responses, unusable_responses
+from ratemill.ingest.responses import daily_rates, parse_daily_responses, read_daily_responses, unusable_responses
 from ratemill.operators.constraints import enforce_primary_key
 from ratemill.operators.extremes import last_per_key
 from ratemill.quality.audits import audit_runs, run_days
 from ratemill.session import together
-from ratemill.sources.inputs import read_source
-from ratemill.sources.scratch import materialize
+from ratemill.sources.inputs import read_source, read_spread
+from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
+LEDGER = """
+    run_id bigint, load_no int, responses bigint, outcome string, rows_deleted bigint, rows_written bigint,
+    table_rows bigint, started_at timestamp_ntz, loaded_dates array<date>
+"""
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -37,20 +43,81 @@ class LoadReport:
 
     @property
     def is_refused(self) -> bool:
-        """True if nothing could be loaded, and not just because the market was closed."""
-        return not self.rows_per_date and "no_data" not in self.runs_per_outcome
+        """True if there were runs but none could be loaded, and not just because the market was closed."""
+        return bool(self.runs_per_outcome) and not self.rows_per_date and "no_data" not in self.runs_per_outcome
 
 
 def run_daily_load(warehouse: Warehouse, landing: str, requested_date: date | None = None) -> LoadReport:
     """Load the landed runs for one requested date, or all landed runs. Loading twice equals loading once."""
-    spark = warehouse.spark
-    runs = _runs_in_play(read_source(spark, landing, "load_runs"), requested_date)
-    parsed = materialize(read_daily_responses(spark, landing, runs))
-    days = run_days(parsed)
+    runs = _runs_in_play(read_source(warehouse.spark, landing, "load_runs"), requested_date)
+    parsed = materialize(read_daily_responses(warehouse.spark, landing, runs))
+    report = _load_and_record(warehouse, runs, parsed, _qualifying(runs, parsed))
+    return report if report.runs_per_outcome else LoadReport({}, {"not_landed": 1})
+
+
+def run_new_loads(warehouse: Warehouse, landing: str) -> LoadReport:
+    """Load the runs that have landed since the last time. See `load_unhandled_runs`."""
+    responses = read_spread(warehouse.spark, landing, "daily_payloads", "response_id")
+    return load_unhandled_runs(warehouse, read_source(warehouse.spark, landing, "load_runs"), responses)
+
+
+def run_ledger(warehouse: Warehouse) -> Table:
+    """What each handled run did to the raw table, and in which load."""
+    return warehouse.table("audit", "run_ledger", LEDGER)
+
+
+def load_unhandled_runs(warehouse: Warehouse, runs: DataFrame, responses: DataFrame, load_no: int = 0) -> LoadReport:
+    """Load the runs that the ledger does not list, and enter them as loaded, superseded or refused.
+
+    A run must land after all its responses. Those of handled runs are skipped in the scan, and with no new run nothing
+    is written. A run that lands late does not displace one that started after it. The ledger is written last, so after
+    a stop the same runs are loaded again, to the same effect. Loads are numbered in turn, unless a scheduler gives its
+    own `load_no`.
+    """
+    ledger, raw = run_ledger(warehouse), warehouse.raw_rates()
+    # There are a few runs a day, however many rates they fetch.
+    new_ids = [run_id for (run_id,) in ledger.unknown(runs, ["run_id"]).select("run_id").collect()]
+    if not new_ids:
+        return LoadReport({}, {})
+    is_new = F.expr(f"run_id IN ({', '.join(map(str, new_ids))})")
+    runs = runs.where(is_new).withColumn("is_asked", F.lit(True))
+    parsed = materialize(parse_daily_responses(responses.where(is_new)))
+    earlier = ledger.read().selectExpr("run_id", "explode(loaded_dates) AS rate_date", "started_at")
+    rivals = _qualifying(runs, parsed).unionByName(earlier, allowMissingColumns=True)
+    rivals, dates = materialize_measured(rivals, F.collect_set(F.when(F.col("is_asked"), F.col("rate_date"))))
+    before = materialize(raw.read(dates).groupBy("rate_date").agg(F.count("*").alias("rows_deleted")))
+    report = _load_and_record(warehouse, runs, parsed, rivals)
+
+    after = raw.read(dates).groupBy("rate_date").agg(F.count("*").alias("rows_written"))
+    won = _winners(rivals).join(before, "rate_date", "left").join(after, "rate_date")
+    parts = [runs, parsed.select("run_id", "response_id"), rivals.where("is_asked").selectExpr("run_id", "1 AS fit"), won]
+    outcome = F.when(F.count("rate_date") > 0, "loaded").when(F.count("fit") > 0, "superseded").otherwise("refused")
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("run_id").agg(
+        F.count("response_id").alias("responses"),
+        outcome.alias("outcome"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_deleted", "rows_written")),
+        F.max("started_at").alias("started_at"),
+        F.sort_array(F.collect_list("rate_date")).alias("loaded_dates"),
+    )
+    load_no = load_no or ledger.bookmark() + 1
+    totals = {"load_no": F.lit(load_no), "table_rows": F.lit(raw.read().count()).cast("bigint")}
+    ledger.append(entries.withColumns(totals), load_no)
+    return report
+
+
+def replace_dates(warehouse: Warehouse, rates: DataFrame, dates: list[date]) -> DataFrame:
+    """Put the rates in place of everything stored for the dates, in one step. Returns the dates' rows as written."""
+    raw, is_replaced = warehouse.raw_rates(), is_among("rate_date", dates)
+    stored, new = raw.read(dates), rates.select(*raw.schema.names)
+    warehouse.announce(stored.where(is_replaced).union(new))
+    return raw.replace(stored.where(~is_replaced).union(enforce_primary_key(new, BY_RATE)), dates).where(is_replaced)
+
+
+def _load_and_record(warehouse: Warehouse, runs: DataFrame, parsed: DataFrame, rivals: DataFrame) -> LoadReport:
     rows_per_date, runs_per_outcome, _ = together(
-        spark,
-        lambda: _load(warehouse.raw_rates(), daily_rates(parsed, runs), _winning_runs(runs, days)),
-        lambda: _record(warehouse, audit_runs(runs.where("is_asked"), days)),
+        warehouse.spark,
+        lambda: _load(warehouse, daily_rates(parsed, runs), dict(_winners(rivals).collect())),
+        lambda: _record(warehouse, audit_runs(runs.where("is_asked"), run_days(parsed))),
         lambda: set_responses_aside(warehouse, unusable_responses(parsed, "daily")),
     )
     for day, rows in rows_per_date.items():
@@ -59,13 +126,6 @@ def run_daily_load(warehouse: Warehouse, landing: str, requested_date: date | No
     return LoadReport(rows_per_date, runs_per_outcome)
 
 
-def replace_dates(raw: Table, rates: DataFrame, dates: list[date]) -> DataFrame:
-    """Put the rates in place of everything stored for the dates, in one step. Returns the dates' rows as written."""
-    raw, is_replaced = raw.pinned(), is_among("rate_date", dates)
-    new = enforce_primary_key(rates.select(*raw.schema.names), BY_RATE)
-    return raw.replace(raw.read(dates).where(~is_replaced).unionByName(new), dates).where(is_replaced)
-
-
 def _runs_in_play(runs: DataFrame, requested_date: date | None) -> DataFrame:
     """The runs that were asked for (`is_asked`), and the later ones, whose rates an old run must not overwrite."""
     if requested_date is None:
@@ -74,26 +134,32 @@ def _runs_in_play(runs: DataFrame, requested_date: date | None) -> DataFrame:
     return runs.where(F.col("started_at") >= runs.where("is_asked").select(F.min("started_at")).scalar())
 
 
-def _winning_runs(runs: DataFrame, days: DataFrame) -> dict[date, int]:
-    """For each date to load, the latest run that has all accepted bases on it and no unusable response at all."""
-    winners = (
-        days.withColumn("run_unusable", F.sum("unusable").over(Window.partitionBy("run_id")))
+def _qualifying(runs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The runs without any unusable response, each with the dates on which it has all accepted bases."""
+    return (
+        run_days(parsed)
+        .withColumn("run_unusable", F.sum("unusable").over(Window.partitionBy("run_id")))
         .where("run_unusable = 0 AND has_all_bases AND rate_date IS NOT NULL")
         .join(runs, "run_id")
-        .groupBy("rate_date")
-        .agg(F.max(F.struct("started_at", "run_id")).run_id.alias("run_id"), F.max("is_asked").alias("is_asked"))
-        .where("is_asked")
+        .select("run_id", "rate_date", "started_at", "is_asked")
+    )
+
+
+def _winners(rivals: DataFrame) -> DataFrame:
+    """For each date that an asked run qualifies for, the latest rival, unless it comes from the ledger and is in place."""
+    latest = rivals.groupBy("rate_date").agg(
+        F.max(F.struct("started_at", "run_id", "is_asked")).alias("run"), F.max("is_asked").alias("is_asked")
     )
-    return dict(winners.select("rate_date", "run_id").collect())
+    return latest.where("is_asked AND run.is_asked IS NOT NULL").select("rate_date", "run.run_id")
 
 
-def _load(raw: Table, rates: DataFrame, winners: dict[date, int]) -> dict[date, int]:
+def _load(warehouse: Warehouse, rates: DataFrame, winners: dict[date, int]) -> dict[date, int]:
     if not winners:
         log.warning("No run is sound and complete; the raw table stays as it is")
         return {}
     chosen = ", ".join(f"(DATE '{day}', {run_id}L)" for day, run_id in winners.items())
     latest = last_per_key(rates.where(f"(rate_date, run_id) IN ({chosen})"), BY_RATE, ["response_id"])
-    return dict(sorted(replace_dates(raw, latest, list(winners)).groupBy("rate_date").count().collect()))
+    return dict(sorted(replace_dates(warehouse, latest, list(winners)).groupBy("rate_date").count().collect()))
 
 
 def _record(warehouse: Warehouse, audit: DataFrame) -> dict[str, int]:

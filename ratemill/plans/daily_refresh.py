@@ -7,14 +7,14 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.ingest.currency_list import load_currencies, read_csv_lines
 from ratemill.plans.build import published_tables, rebuild_marts
-from ratemill.plans.daily_load import LoadReport, run_daily_load
+from ratemill.plans.daily_load import LoadReport, run_daily_load, run_new_loads
 from ratemill.plans.incremental import refresh_marts
 from ratemill.quality.suite import SuiteOutcome, run_suite
 from ratemill.sources.files import Location
@@ -47,15 +47,17 @@ def run_daily_refresh(
     currency_file: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
     incremental: bool = False,
+    reload_all: bool = False,
 ) -> RefreshReport:
     """Run the stages in order. One that breaks is tried twice more, and then the job stops.
 
     Every stage replaces its output in one step, so the job can simply be started again. Failing data tests are a
     result, not a breakage: they withhold the notice and undo nothing. `build_gated` keeps such marts unpublished.
 
-    A requested date whose runs are all refused does break the first stage, which gives a new run time to land. The
-    currency list comes from `currency_file`, or else from the landing folder. With `incremental`, marts that exist
-    are refreshed instead of rebuilt; the outcome is the same.
+    It loads the runs that no earlier load has handled, or those for a `requested_date`, or with `reload_all` all that
+    have landed. A requested date whose runs are all refused does break the first stage, which gives a new run time to
+    land. The currency list comes from `currency_file`, or else from the landing folder. With `incremental`, marts that
+    exist are refreshed instead of rebuilt; the outcome is the same.
     """
     space = namespace(target, "marts")
 
@@ -69,6 +71,8 @@ def run_daily_refresh(
         return work()
 
     def load_rates() -> LoadReport:
+        if not requested_date and not reload_all:
+            return run_new_loads(warehouse, landing)
         report = run_daily_load(warehouse, landing, requested_date)
         if requested_date and report.is_refused:
             raise RuntimeError(f"no run for {requested_date} can be loaded; outcomes: {report.runs_per_outcome}")
@@ -94,17 +98,16 @@ def run_daily_refresh(
 
 
 def _write_notice(warehouse: Warehouse, space: str, load: LoadReport) -> str:
-    """The notice names the versions that passed, so it can never be taken to vouch for a later build."""
-    versions = {name: warehouse.mart(space, name).version().number for name in MARTS}
-    notice = Location(warehouse.spark, f"{warehouse.root}/notices/{space}-{versions['fct_exchange_rates']:010d}.json")
-    if not notice.exists():
-        loaded = {day.isoformat(): rows for day, rows in load.rows_per_date.items()}
-        notice.create_text(json.dumps({"status": "success", "mart_versions": versions, "loaded_rows": loaded}))
+    """The notice names its time and the last change that passed, so it cannot be taken to vouch for a later build."""
+    notice = Location(warehouse.spark, f"{warehouse.root}/notices/{space}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json")
+    last_change = warehouse.mart(space, "fct_exchange_rates").bookmark()
+    loaded = {day.isoformat(): rows for day, rows in load.rows_per_date.items()}
+    notice.create_text(json.dumps({"status": "success", "last_change": last_change, "loaded_rows": loaded}))
     return notice.path
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekday job on a copy of a data folder's raw table, and return the monthly summary as written."""
     warehouse = working_copy(spark, data_dir)
-    run_daily_refresh(warehouse, data_dir, retry_delay=0.0)
+    run_daily_refresh(warehouse, data_dir, retry_delay=0.0, reload_all=True)
     return warehouse.mart("prod_marts", "kpi_monthly_summary").read()

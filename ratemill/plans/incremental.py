@@ -1,8 +1,8 @@
 """Bringing stored marts in line with the raw table without rebuilding them.
 
-A mart notes the version of the raw table that it reflects, in the same step that publishes its rows. A refresh looks
-at the partitions that were written since. So it follows any number of loads, merges and deletions, can be stopped at
-any point, and finds nothing to do the second time.
+Every job announces the keys that it changes, and a mart bookmarks the last change that it reflects, in the same step
+that publishes its rows. A refresh starts from the keys announced since. So it follows any number of loads, merges and
+deletions without comparing tables, can be stopped at any point, and finds nothing to do the second time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME
+from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME, RETIRED_BASE
 from ratemill.functions.dates import days_of_months, is_among, period_start
 from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import build_facts, read_facts, with_fact_columns
@@ -21,34 +21,27 @@ from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly
 from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates
 from ratemill.operators.lookback import first_dates, mark_affected, read_with_lookback, restate
+from ratemill.plans.build import rebuild_marts
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import run_daily_load
+from ratemill.plans.purge import purge_base
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
+from ratemill.sources.schemas import MARTS
 from ratemill.sources.scratch import materialize, materialize_measured
-from ratemill.sources.tables import FIRST_VERSION, Table, distinct_dates
-from ratemill.sources.warehouse import Warehouse, namespace, scratch_warehouse
+from ratemill.sources.tables import Table, distinct_dates
+from ratemill.sources.warehouse import Warehouse, copy_currency_list, namespace, scratch_warehouse, working_copy
 
 _BY_MONTH = [*BY_PAIR, "rate_month"]
 
 
-def changed_rates(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs and dates whose rows differ between two states, if only in how often a row is repeated."""
-    row = (*BY_RATE, "exchange_rate", "loaded_at")
-    signed = old.select(*row, F.lit(-1).alias("sign")).union(new.select(*row, F.lit(1).alias("sign")))
-    # Rows cancel only against the other state, so there is nothing to add up before the shuffle.
-    balances = signed.repartition(*BY_RATE).groupBy(*row).agg(F.sum("sign").alias("balance"))
-    return balances.where("balance <> 0").select(*BY_RATE).distinct()
-
-
 def refresh_facts(warehouse: Warehouse, target: str) -> DataFrame:
     """Restate the fact rows of each changed pair and date and the 29 after them. Returns those pairs and dates."""
     raw, facts = _raw_and_mart(warehouse, target, "fct_exchange_rates")
-    dates = raw.changed_dates(facts.version().source_version)
-    stored = facts.read() if dates is None else facts.read_on(dates)
-    changes = materialize(changed_rates(stored, stage_rates(raw.read(dates))))
-    rates = read_with_lookback(lambda since: stage_rates(raw.read_from(since)), first_dates(changes), LONG_FRAME - 1)
-    restate(facts, rates.drop("rate_key"), changes, LONG_FRAME - 1, with_fact_columns, raw.version().number)
+    changes, last_change = _changes_since(warehouse, facts)
+    if last_change > facts.bookmark():
+        rates = read_with_lookback(lambda day: stage_rates(raw.read_from(day)), first_dates(changes), LONG_FRAME - 1)
+        restate(facts, rates.drop("rate_key"), changes, LONG_FRAME - 1, with_fact_columns, last_change)
     return changes
 
 
@@ -89,16 +82,13 @@ def refresh_monthly_summary(warehouse: Warehouse, target: str) -> DataFrame:
     Only the affected months of each pair are computed, and only months with a changed row are rewritten.
     """
     raw, summary = _raw_and_mart(warehouse, target, "kpi_monthly_summary")
-    dates = raw.changed_dates(summary.version().source_version)
-    if dates is None:
-        old, new = summary.read(), build_monthly_summary(build_facts(stage_rates(raw.read())))
-    else:
-        old, new = _affected_summary_rows(raw, summary, {day.replace(day=1) for day in dates})
+    keys, last_change = _changes_since(warehouse, summary)
+    old, new = _affected_summary_rows(raw, summary, {day.replace(day=1) for day in distinct_dates(keys, "rate_date")})
     changes = warehouse.store("audit", "summary_changes", summary_changes(old, new))
     months = distinct_dates(changes, "rate_month")
     kept = summary.read(months).join(changes, _BY_MONTH, "left_anti")
     renewed = changes.where("change_type <> 'deleted'").drop("change_type")
-    summary.replace(kept.unionByName(renewed), months, raw.version().number)
+    summary.replace(kept.unionByName(renewed), months, last_change)
     return changes.select(*SUMMARY_KEY, "change_type", *SUMMARY_MEASURES)
 
 
@@ -114,9 +104,22 @@ def refresh_marts(warehouse: Warehouse, target: str) -> None:
     )
 
 
+def purge_and_refresh(warehouse: Warehouse, base: str, target: str) -> DataFrame:
+    """Delete a base from the raw table and from a target's marts. Returns the audit of the remaining raw rows."""
+    audit = purge_base(warehouse, base)
+    refresh_marts(warehouse, target)
+    return audit
+
+
 def _raw_and_mart(warehouse: Warehouse, target: str, name: str) -> tuple[Table, Table]:
-    mart = warehouse.mart(namespace(target, "marts"), name, partitioned=True)
-    return warehouse.raw_rates().pinned().required(), mart.pinned().required()
+    return warehouse.raw_rates().required(), warehouse.mart(namespace(target, "marts"), name, by_month=True).required()
+
+
+def _changes_since(warehouse: Warehouse, mart: Table) -> tuple[DataFrame, int]:
+    """The keys that were announced after a mart's bookmark, and the number of the last change among them."""
+    log = warehouse.change_log()
+    last_change = log.bookmark()
+    return log.read().where(F.col("change_no").between(mart.bookmark() + 1, last_change)).select(*BY_RATE), last_change
 
 
 def _affected_summary_rows(raw: Table, summary: Table, changed_months: set[date]) -> tuple[DataFrame, DataFrame]:
@@ -139,26 +142,33 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the refreshed rows of each changed pair, from its first changed date on.
     """
-    warehouse = scratch_warehouse(spark, data_dir)
-    facts = warehouse.mart("prod_marts", "fct_exchange_rates", partitioned=True)
-
-    def merge() -> None:
-        warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
-        merge_corrections(warehouse, read_source(spark, data_dir, "incoming_rates"))
-
-    together(spark, merge, lambda: facts.replace(read_facts(spark, data_dir), source_version=FIRST_VERSION))
+    warehouse, facts = _with_mart(spark, data_dir, "fct_exchange_rates", read_facts(spark, data_dir))
+    merge_corrections(warehouse, read_source(spark, data_dir, "incoming_rates"))
     starts = materialize(first_dates(refresh_facts(warehouse, "prod")))
     return facts.read().join(starts, list(BY_PAIR)).where("rate_date >= start").select(*facts.schema.names)
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a data folder's monthly summary, load its daily runs, refresh the summary and return the changes."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    summary = warehouse.mart("prod_marts", "kpi_monthly_summary", partitioned=True)
+    warehouse, _ = _with_mart(spark, data_dir, "kpi_monthly_summary", read_monthly_summary(spark, data_dir))
+    run_daily_load(warehouse, data_dir)
+    return refresh_monthly_summary(warehouse, "prod")
 
-    def load() -> None:
-        warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
-        run_daily_load(warehouse, data_dir)
 
-    together(spark, load, lambda: summary.replace(read_monthly_summary(spark, data_dir), source_version=FIRST_VERSION))
-    return refresh_monthly_summary(warehouse, "prod")
+def refresh_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a data folder's marts, retire base GBP, and return the refreshed facts with the other marts' sizes."""
+    warehouse = working_copy(spark, data_dir)
+    copy_currency_list(warehouse, data_dir)
+    rebuild_marts(warehouse, "prod")
+    purge_and_refresh(warehouse, RETIRED_BASE, "prod")
+    facts, currencies, summary = (warehouse.mart("prod_marts", name).read() for name in MARTS)
+    sizes = {"summary_rows": summary.count(), "dimension_rows": currencies.count()}
+    return facts.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
+
+
+def _with_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> tuple[Warehouse, Table]:
+    """A scratch warehouse with a copy of a data folder's raw table and one prod mart."""
+    warehouse, raw = scratch_warehouse(spark), read_source(spark, data_dir, "raw_fx_rates")
+    mart = warehouse.mart("prod_marts", name, by_month=True)
+    together(spark, lambda: warehouse.raw_rates().replace(raw), lambda: mart.replace(rows))
+    return warehouse, mart

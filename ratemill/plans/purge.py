@@ -19,10 +19,11 @@ def purge_base(warehouse: Warehouse, base: str) -> DataFrame:
 
     Only partitions that hold such rows are rewritten, so a second run writes nothing.
     """
-    raw = warehouse.raw_rates().pinned().required()
+    raw = warehouse.raw_rates().required()
     is_retired = F.col("base_currency").eqNullSafe(base)
     dates = distinct_dates(raw.read().where(is_retired), "rate_date")
     if dates:
+        warehouse.announce(raw.read(dates).where(is_retired))
         raw.replace(raw.read(dates).where(~is_retired), dates)
     log.info("Deleted base %r from %d dates", base, len(dates))
     return audit_bases(warehouse.raw_rates().read())

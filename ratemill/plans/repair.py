@@ -37,7 +37,7 @@ def repair_raw_table(warehouse: Warehouse, only_bases: Sequence[str] = ()) -> Da
     They are put into quarantine before they leave the table, so a stop loses none. Only keys with a flawed row are
     judged, and only their partitions are rewritten. With `only_bases`, the rates of any `other_base` go too.
     """
-    raw = warehouse.raw_rates().pinned().required()
+    raw = warehouse.raw_rates().required()
     quarantine = warehouse.table("quarantine", "raw_fx_rates", f"{schemas.RATES}, reason string")
     flaw = rejection_reason()
     if only_bases:
@@ -52,6 +52,7 @@ def repair_raw_table(warehouse: Warehouse, only_bases: Sequence[str] = ()) -> Da
         quarantine.append(quarantine.unknown(removed, raw.schema.names))
         sound = stored.join(keys, _CLEAN_KEY, "left_anti").select(*raw.schema.names)
         repaired = judged.where(F.col("reason").isNull()).withColumns(cleaned_pair()).drop("reason")
+        warehouse.announce(judged)
         raw.replace(sound.unionByName(repaired), dates)
     log.info("Repaired the rates of %d dates", len(dates))
     return removed

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import ACCEPTED_BASES, AVERAGE_LABELS, TREND_LABELS
+from ratemill.domain import ACCEPTED_BASES, AVERAGE_LABELS, RATE_KEY, TREND_LABELS
 from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import nearly_equal, round_half_away
+from ratemill.functions.rates import rate_key
 from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import build_facts, read_facts
 from ratemill.models.monthly import build_monthly_summary
@@ -29,10 +30,22 @@ from ratemill.operators.checks import (
 )
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
+from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
+_TESTED_FACTS = (
+    *RATE_KEY,
+    "rate_month",
+    "exchange_rate",
+    "rolling_30d_avg",
+    "rolling_30d_max",
+    "daily_change_pct",
+    "vs_30d_avg_label",
+    "daily_trend",
+)
+
 
 @dataclass(frozen=True)
 class SuiteOutcome:
@@ -83,14 +96,17 @@ def _average_above_maximum() -> Column:
 
 
 def model_tables(raw: DataFrame, currency_list: DataFrame) -> dict[str, DataFrame]:
-    """The five tested tables by name, built from the two inputs and not stored."""
+    """The five tested tables by name, built from the two inputs and not published.
+
+    The facts are computed once, in the columns that the tests need, and the other two marts are derived from them.
+    """
     staged = stage_rates(raw)
-    facts = build_facts(staged)
+    facts = materialize(build_facts(staged).select(*_TESTED_FACTS)).withColumn("rate_key", rate_key())
     return {
         "raw_fx_rates": raw,
         "stg_fx_rates": staged,
         "fct_exchange_rates": facts,
-        "dim_currencies": build_currencies(staged, currency_list),
+        "dim_currencies": build_currencies(facts, currency_list),
         "kpi_monthly_summary": build_monthly_summary(facts),
     }
 
@@ -140,18 +156,18 @@ def _read_model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of all 22 tests on the models of a data folder."""
-    return run_suite(scratch_warehouse(spark, data_dir), _read_model_tables(spark, data_dir)).results
+    return run_suite(scratch_warehouse(spark), _read_model_tables(spark, data_dir)).results
 
 
 def dq_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind the failing tests on the models of a data folder."""
-    return store_failing_values(scratch_warehouse(spark, data_dir), _read_model_tables(spark, data_dir))
+    return store_failing_values(scratch_warehouse(spark), _read_model_tables(spark, data_dir))
 
 
 def dq_failing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of a data folder that fail a test, once for each test that they fail."""
     facts = {"fct_exchange_rates": read_facts(spark, data_dir)}
-    return store_failing_rows(scratch_warehouse(spark, data_dir), facts)["fct_exchange_rates"]
+    return store_failing_rows(scratch_warehouse(spark), facts)["fct_exchange_rates"]
 
 
 def dq_incoming_summary(spark: SparkSession, data_dir: str) -> DataFrame:

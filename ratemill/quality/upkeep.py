@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import PAIR
+from ratemill.domain import ACCEPTED_BASES, PAIR, RATE_KEY
 from ratemill.functions.dates import weekdays_between
-from ratemill.functions.rates import clean_code
+from ratemill.functions.numeric import is_usable_rate
+from ratemill.functions.rates import clean_code, cleaned_pair
 from ratemill.models.series import usable_rates
 from ratemill.models.staging import read_staged
 from ratemill.operators.long_groups import in_blocks
-from ratemill.quality.plausibility import find_gaps
+from ratemill.quality.plausibility import gap_days
 from ratemill.sources.inputs import read_source
 from ratemill.sources.scratch import materialize
 
@@ -47,19 +49,31 @@ def freshness(raw: DataFrame, due: date | None = None, stale_after: int = 3) ->
     return bases.withColumn("status", status)
 
 
-def requests_for_gaps(gaps: DataFrame, basket_size: int = BASKET_SIZE) -> DataFrame:
-    """The history requests whose responses a backfill needs to close the gaps. Holidays are not asked for.
+def requests_for_gaps(raw: DataFrame, bases: Sequence[str] = ACCEPTED_BASES, basket_size: int = BASKET_SIZE) -> DataFrame:
+    """The history requests whose responses `close_gaps` needs, for the bases that are fetched.
+
+    A day that all pairs lack is asked for too: its load may have been missed, and a holiday only costs an empty answer.
+    `missing_rates` counts the rates that a request should bring. Of those, the `corrections` are stored with a rate that
+    is of no use, which a backfill would leave as it is.
 
     Targets of a base that lack the same range share requests, filled in alphabetical order. An outage can hit all of a
     base's targets at once, so they are numbered without sending them to one task.
     """
-    request = ("base_currency", "start_date", "end_date")
-    wanted = gaps.where("trading_days > 0").withColumnsRenamed({"gap_start": "start_date", "gap_end": "end_date"})
+    request, raw = ("base_currency", "start_date", "end_date"), raw.where(clean_code("base_currency").isin(*bases))
+    unusable = raw.where(~is_usable_rate(F.col("exchange_rate")) | F.isnan("exchange_rate")).withColumns(cleaned_pair())
+    stored = unusable.selectExpr(*PAIR, "rate_date AS day", "true AS is_stored").distinct()
+    gaps = gap_days(raw).join(stored, [*PAIR, "day"], "left").groupBy(*RATE_KEY)
+    wanted = gaps.agg(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("end_date"),
+        F.count("*").alias("missing_rates"),
+        F.count("is_stored").alias("corrections"),
+    )
     numbered, _ = in_blocks(materialize(wanted), request, ["target_currency"], lookback=0)
     baskets = numbered.groupBy(*request, F.expr(f"(seq_no - 1) div {basket_size} + 1").alias("basket_no"))
     return baskets.agg(
         F.array_join(F.sort_array(F.collect_list("target_currency")), ",").alias("targets"),
-        F.sum("trading_days").alias("missing_rates"),
+        *(F.sum(name).alias(name) for name in ("missing_rates", "corrections")),
     )
 
 
@@ -92,7 +106,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history requests that would close the gaps in a data folder's rates."""
-    return requests_for_gaps(find_gaps(read_source(spark, data_dir, "raw_fx_rates")))
+    return requests_for_gaps(read_source(spark, data_dir, "raw_fx_rates"))
 
 
 def currency_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from ratemill.domain import BY_PAIR, LONG_FRAME, PAIR, TREND_LABELS
 from ratemill.functions.numeric import is_finite
 from ratemill.functions.rates import is_pair, pair_label
 from ratemill.models.currencies import with_target_region
-from ratemill.models.enriched import pair_rows
 from ratemill.models.facts import build_facts, read_facts
 from ratemill.models.monthly import read_monthly_summary
 from ratemill.models.series import one_per_day, pair_days, read_series, usable_rates, with_previous
 from ratemill.models.staging import read_staged
 from ratemill.operators.long_groups import exact_median
-from ratemill.operators.lookback import tail_with_lookback
+from ratemill.operators.lookback import since_with_lookback
 from ratemill.sources.inputs import read_source
 
 TREND_DAYS = 90
@@ -72,10 +71,9 @@ def top_movers(facts: DataFrame, places: int = 10) -> DataFrame:
 
 def trend_between(staged: DataFrame, start: date, end: date) -> DataFrame:
     """The chart's rows from `start` to `end`, with the full fact table's values but without building all of it."""
-    in_range = F.col("rate_date") >= start
-    needed = tail_with_lookback(staged.where(F.col("rate_date") <= end), pair_rows(), in_range, LONG_FRAME - 1)
+    needed = since_with_lookback(staged.where(F.col("rate_date") <= end), start, LONG_FRAME - 1)
     shown = ("rate_date", "currency_pair", "exchange_rate", "rolling_30d_avg", "vs_30d_avg_label")
-    return build_facts(needed).where(in_range).select(*shown)
+    return build_facts(needed).where(F.col("rate_date") >= start).select(*shown)
 
 
 def recent_trend(staged: DataFrame, days: int = TREND_DAYS) -> DataFrame:

@@ -14,21 +14,29 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder on one of the session's file systems."""
 
-    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
+    def __init__(self, spark: SparkSession, path: str, near: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._parent = parent
+        self._near = near
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}", self)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0], self)
+
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:
-        return self._parent._system if self._parent else self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._near._system if self._near else self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -36,19 +44,27 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if there is no such folder."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(self._names_of(self._system.listStatus(self._path))) if self.exists() else []
+
+    def file_names(self) -> list[str]:
+        """The names of the files in the folder and in its partitions."""
+        entries = self._system.listStatus(self._path)
+        return self._names_of(self._system.listStatus(self._hadoop("fs.FileUtil").stat2Paths(entries)))
+
+    def _names_of(self, entries: JavaObject) -> list[str]:
+        """All names in one call, since a large table has many."""
+        paths = self._hadoop("fs.FileUtil").stat2Paths(entries)
+        lines = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in lines.splitlines()]
+
+    def _hadoop(self, name: str) -> JavaObject:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
-    def last_match(self, pattern: str) -> Location | None:
-        """Of the paths under this folder that match a pattern, the one that sorts last."""
-        matches = self._system.globStatus((self / pattern)._path)
-        return Location(self.spark, matches[len(matches) - 1].getPath().toString()) if matches else None
+    def remove(self) -> None:
+        """Remove a file or folder that this run has made itself."""
+        self._system.delete(self._path, True)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -72,7 +88,7 @@ class Location:
         try:
             yield folder
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -95,5 +111,6 @@ class Location:
         """Rename without ever replacing what is there."""
         if other.exists():
             raise FileExistsError(other.path)
+        other.parent.make_folder()
         if not self._system.rename(self._path, other._path):
             raise OSError(f"could not rename {self.path} to {other.path}")

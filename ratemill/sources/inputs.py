@@ -15,7 +15,6 @@ BYTES_PER_BATCH = 256 * 2**30
 
 # The formats, in the order in which they are looked for, with their options. A line that is no record is an error.
 _FORMATS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
-_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,9 +24,8 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, by: str) -> DataFrame:
-    """Read an input for costly work on each row. It is shuffled only if it has fewer splits than there are cores."""
-    rows, cores = read_source(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if source_bytes(spark, data_dir, name) < cores * _BYTES_PER_SPLIT else rows
+    """Read an input and deal it out evenly to all cores, for work that costs far more per row than moving the row."""
+    return read_source(spark, data_dir, name).repartition(spark.sparkContext.defaultParallelism, by)
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
@@ -38,11 +36,6 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, batch_bytes: in
     return spark.readStream.load(path, kind, SOURCES[name], **_FORMATS[kind], maxBytesPerTrigger=batch_bytes)
 
 
-def source_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of an input's files; 0 if the data folder does not hold it."""
-    return sum(Location(spark, f"{data_dir}/{name}.{kind}").size() for kind in _FORMATS)
-
-
 def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Location]:
     for kind in _FORMATS:
         location = Location(spark, f"{data_dir}/{name}.{kind}")

@@ -1,31 +1,27 @@
-"""Parquet tables that change all at once or not at all.
+"""Stored tables: ordinary Parquet folders, partitioned the usual way, that any tool can read by their path.
 
-Spark's overwrite modes delete the old files before the new ones are in place, so a job that stops in between loses
-rows. Here every write goes to a new folder and counts only once a small JSON file under `_versions` lists it. Readers
-never see half a change, a table can be read while it is rewritten, and new rows can be tested before they are
-published. Nothing is ever deleted. A table has one writer at a time.
+Changes are written beside the table and swapped in, so a job can be stopped at any point, and new rows can be tested
+before they are published. One job at a time works on a table, and a DataFrame of rows that were since replaced has to
+be read again.
 """
 
 from __future__ import annotations
 
-import copy
-import json
-import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemill.functions.dates import days_of_months, is_among, period_start
+from ratemill.functions.dates import is_among, period_start
 from ratemill.sources.files import Location
+from ratemill.sources.publish import Swap, finish_swap
 
 GRAINS = ("day", "month")
-FIRST_VERSION = 1
 
-_PERIOD = "period"
+_BOOKMARK = "_bookmark-"
 
 
 def distinct_dates(rows: DataFrame, name: str) -> list[date]:
@@ -34,44 +30,55 @@ def distinct_dates(rows: DataFrame, name: str) -> list[date]:
 
 
 @dataclass(frozen=True)
-class Version:
-    """The folders that make up a table, by the first day of their period. Without a grain, all time is one period.
+class Partitioning:
+    """Folders by the day or month of a column that is never null, such as `rate_date=` or `rate_month=`."""
 
-    A table that is derived from another one notes in `source_version` how far it has got.
-    """
+    dated_by: str
+    grain: str
 
-    number: int = 0
-    grain: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    source_version: int = 0
-    columns: str = ""
+    @property
+    def column(self) -> str:
+        """The name of the partition column, which may be one of the table's own."""
+        if self.dated_by == "rate_date":
+            return "rate_date" if self.grain == "day" else "rate_month"
+        return "rate_month" if self.dated_by == "rate_month" else f"{self.dated_by}_{self.grain}"
 
-    def period_of(self, day: date) -> str:
-        return {"day": day, "month": day.replace(day=1), None: date.min}[self.grain].isoformat()
+    def invariant(self) -> Column:
+        """What holds for every row. Stating it lets Spark turn a later filter on one date into one on its partition."""
+        return F.lit(True) if self.column == self.dated_by else F.col(self.column) == period_start(self.dated_by, self.grain)
 
-    def folders_of(self, periods: Iterable[str]) -> list[str]:
-        return [folder for period in sorted(periods) for folder in self.folders.get(period, [])]
+    def periods(self, dates: Collection[date]) -> list[date]:
+        """The first days of the partitions in which the dates lie."""
+        return sorted({day if self.grain == "day" else day.replace(day=1) for day in dates})
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A change that is written but not yet visible. `rows` reads what was written."""
+    """A change that is written but not yet visible."""
+
+    table: Table
+    swap: Swap
+    outdated: list[Location]
+    moves: list[tuple[Location, Location]]
 
-    rows: DataFrame
-    version: Version
-    listing: Location
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that are waiting."""
+        return self.table.scan(self.swap.staged)
 
     def publish(self) -> DataFrame:
-        """Make the change visible. Fails if another one was published since this one began."""
-        self.listing.create_text(json.dumps(asdict(self.version)))
-        return self.rows
+        """Make the change visible, and return its rows as they now lie in the table."""
+        files = f"*{{{','.join(self.swap.write_ids()) or 'none'}}}*"
+        self.swap.publish(self.outdated, self.moves)
+        return self.table.scan(self.swap.table, files)
 
 
 class Table:
-    """A stored table. With a `grain` it is partitioned by the day or month of `dated_by`, which is never null.
+    """A stored table, partitioned by the `grain` of the column `dated_by` if both are given.
 
     Rows are shuffled by period before they are written, so that not every task leaves a file in every partition. A
-    table whose writes span only a few periods can do without and not `regroup`.
+    table whose writes span only a few periods can do without and not `regroup`. A table that is derived from a log keeps
+    a `bookmark` of how far it has got, which changes together with its rows.
     """
 
     def __init__(
@@ -90,24 +97,14 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._dated_by = dated_by
-        self._grain = grain
+        self._wanted = Partitioning(dated_by, grain) if grain else None
         self._ordered_by = ordered_by
         self._regroup = regroup
         self._folder = Location(spark, path)
-        self._pinned: Version | None = None
-
-    def version(self) -> Version:
-        """The latest published version; number 0 for a table that does not exist yet."""
-        return self._pinned or latest_version(self._folder)
-
-    def pinned(self) -> Table:
-        """The table as it is now. Reads ignore later changes, and a write fails rather than undo one of them."""
-        table = copy.copy(self)
-        table._pinned = self.version()
-        return table
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        finish_swap(self._folder)
+        return self._folder.exists()
 
     def required(self) -> Table:
         """The table, which must exist. A mistyped location must not pass for a table without rows."""
@@ -115,142 +112,119 @@ class Table:
             raise FileNotFoundError(f"{self.path} has not been loaded or built yet")
         return self
 
+    def bookmark(self) -> int:
+        """The number that was last published with the rows, or 0."""
+        return next((int(name.removeprefix(_BOOKMARK)) for name in self._entries() if name.startswith(_BOOKMARK)), 0)
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """Read the table, or only the partitions in which `dates` lie. A table that does not exist is empty."""
-        version = self.version()
-        periods = version.folders if dates is None else {version.period_of(day) for day in dates}
-        return self._scan(version.folders_of(periods))
+        if dates is not None:
+            return self._read(lambda by: is_among(by.column, by.periods(dates)))
+        return self._read(Partitioning.invariant)
 
     def read_others(self, dates: Collection[date]) -> DataFrame:
         """Read the partitions that `read(dates)` leaves out."""
-        version = self.version()
-        return self._scan(version.folders_of(version.folders.keys() - {version.period_of(day) for day in dates}))
-
-    def read_on(self, dates: Collection[date]) -> DataFrame:
-        """Read the rows of exactly these dates."""
-        return self.read(dates).where(is_among(self._dated_by, dates))
+        return self._read(lambda by: ~is_among(by.column, by.periods(dates)), unpartitioned=False)
 
     def read_from(self, start: date) -> DataFrame:
         """Read the rows dated `start` or later."""
-        return self.read(self.dates_from(start)).where(f"{self._dated_by} >= DATE '{start}'")
-
-    def read_added(self, after_version: int) -> DataFrame:
-        """Read the rows that were written after a version."""
-        version, first_new = self.version(), _folder_prefix(after_version + 1)
-        return self._scan([folder for folder in version.folders_of(version.folders) if folder >= first_new])
+        later = self._read(lambda by: F.expr(f"{by.column} >= DATE '{by.periods([start])[0]}'"))
+        return later.where(f"{self._dated_by} >= DATE '{start}'")
 
     def dates_from(self, start: date) -> list[date]:
         """One date for each stored partition that can hold rows dated `start` or later."""
-        version = self.version()
-        return [date.fromisoformat(period) for period in version.folders if period >= version.period_of(start)]
-
-    def changed_dates(self, after_version: int) -> list[date] | None:
-        """All days of the partitions that were written or emptied after a version. None if that cannot be told."""
-        now = self.version()
-        if not FIRST_VERSION <= after_version <= now.number:
-            return None
-        then = _read_version(_listing(self._folder, after_version))
-        if not now.grain or then.grain != now.grain:
-            return None
-        periods = sorted(then.folders.keys() | now.folders.keys())
-        starts = [date.fromisoformat(each) for each in periods if then.folders.get(each) != now.folders.get(each)]
-        return starts if now.grain == "day" else days_of_months(starts)
-
-    def draft(self, rows: DataFrame, replacing: Collection[date] | None = None, source_version: int = 0) -> Draft:
+        entries = self._entries()
+        periods = [date.fromisoformat(name.partition("=")[2]) for name in entries if "=" in name]
+        return [period for period in periods if period >= self._stored(entries).periods([start])[0]]
+
+    def draft(self, rows: DataFrame, replacing: Collection[date] | None = None, bookmark: int = 0) -> Draft:
         """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all.
 
-        The stored grain holds as long as any stored partition stays.
+        The stored grain holds until everything is replaced. A table without partitions counts as a single one.
         """
-        current = self.version()
-        dropped = current.folders if replacing is None else {current.period_of(day) for day in replacing}
-        folders = {period: kept for period, kept in current.folders.items() if period not in dropped}
-        number, grain = current.number + 1, current.grain if folders else self._grain
-        written = self._write(rows, number, grain)
-        for period, folder in written.items():
-            folders[period] = [*folders.get(period, []), folder]
-        version = Version(number, grain, folders, source_version, self.schema.toDDL())
-        return Draft(self._scan(list(written.values())), version, _listing(self._folder, number))
-
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, source_version: int = 0) -> DataFrame:
+        entries, swap, table = self._entries(), Swap(self._folder), self._folder
+        stored = self._stored(entries)
+        if replacing is None or not table.exists() or (replacing and not stored):
+            self._write(rows, swap.staged, self._wanted, bookmark)
+            return Draft(self, swap, [table] if table.exists() else [], [(swap.staged, table)])
+
+        marks = [name for name in entries if name.startswith(_BOOKMARK)]
+        self._write(rows, swap.staged, stored, 0 if marks else bookmark)
+        outdated = {f"{stored.column}={period}" for period in stored.periods(replacing)} if replacing else set()
+        moves = [(table / name, table / f"{_BOOKMARK}{bookmark}") for name in marks if bookmark]
+        for name in swap.staged.names():
+            is_kept = name in entries and name not in outdated and "=" in name
+            paths = [f"{name}/{file}" for file in (swap.staged / name).names()] if is_kept else [name]
+            moves += [(swap.staged / path, table / path) for path in paths]
+        return Draft(self, swap, [table / name for name in entries if name in outdated], moves)
+
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, bookmark: int = 0) -> DataFrame:
         """Replace the whole table, or the partitions that `read(dates)` returns. Returns the rows as written."""
-        return self.draft(rows, dates, source_version).publish()
+        return self.draft(rows, dates if self._stored(self._entries()) else None, bookmark).publish()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows without touching a stored file. Returns the added rows. Adding none makes no new version."""
-        draft = self.draft(rows, replacing=())
-        return draft.rows if draft.version.number > FIRST_VERSION and draft.rows.isEmpty() else draft.publish()
+    def append(self, rows: DataFrame, bookmark: int = 0) -> DataFrame:
+        """Add rows without touching a stored file. Returns the added rows. Adding none changes nothing."""
+        draft = self.draft(rows, (), bookmark)
+        if self.exists() and draft.rows.isEmpty():
+            draft.swap.discard()
+            return self.scan(None)
+        return draft.publish()
 
     def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. Only the partitions that the rows belong to are searched."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read(self._dates_in(rows)), list(key), "left_anti")
+        return rows.join(self.read(self._dates_in(rows)), list(key), "left_anti") if self.exists() else rows
+
+    def surplus(self, rows: DataFrame) -> DataFrame:
+        """The rows, as often as they occur beyond their stored copies."""
+        return rows.exceptAll(self.read(self._dates_in(rows))) if self.exists() else rows
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], source_version: int = 0
-    ) -> DataFrame:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], bookmark: int = 0) -> DataFrame:
         """Replace the partitions that the rows belong to with `combine(stored rows, rows)`."""
-        table = self.pinned()
-        dates = table._dates_in(rows) if table.exists() else None
-        return table.replace(combine(table.read(dates), rows), dates, source_version)
+        dates = self._dates_in(rows) if self.exists() else None
+        return self.replace(combine(self.read(dates), rows), dates, bookmark)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store the rows in place of those with the same key."""
         return self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
-    def _dates_in(self, rows: DataFrame) -> list[date] | None:
-        return distinct_dates(rows, self._dated_by) if self._grain else None
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def scan(self, folder: Location | None, files: str | None = None) -> DataFrame:
+        """The rows in a folder with this table's columns; only those in the `files` that match a pattern."""
+        if folder is None:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _write(self, rows: DataFrame, version_number: int, grain: str | None) -> dict[str, str]:
-        folder = _folder_prefix(version_number) + uuid.uuid4().hex[:8]
-        location, rows = self._folder / folder, rows.selectExpr(*self.schema.names)
-        partitions = [_PERIOD] if grain else []
-        if partitions:
-            rows = rows.withColumn(_PERIOD, period_start(self._dated_by, grain))
-        if self._ordered_by:
-            # A sort reads its input twice, first to sample it. Behind a shuffle, the rows are computed only once.
-            rows = rows.hint("rebalance").orderBy(*partitions, *self._ordered_by)
-        elif partitions and self._regroup:
-            # Rebalancing gives each period few files, and still splits a large period over many tasks.
-            rows = rows.hint("rebalance", _PERIOD)
-        rows.write.parquet(location.path, partitionBy=partitions or None)
-        if not partitions:
-            return {date.min.isoformat(): folder}
-        names = [name for name in location.names() if name.startswith(f"{_PERIOD}=")]
-        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in names}
-
-
-def superseded_folders(table: Location) -> list[str]:
-    """The folders of a table that its latest version does not need. A write that may be under way is left out."""
-    version = latest_version(table)
-    needed = set(version.folders_of(version.folders))
-    paths = []
-    for write in table.names():
-        if _folder_prefix(0) <= write < _folder_prefix(version.number + 1) and write not in needed:
-            parts = {f"{write}/{name}" for name in (table / write).names() if name.startswith(f"{_PERIOD}=")}
-            paths += sorted(parts - needed) if parts & needed else [write]
-    return [f"{table.path}/{path}" for path in paths]
-
-
-def latest_version(table: Location) -> Version:
-    """What is published in a folder; version number 0 if it holds no table."""
-    listing = table.last_match("_versions/*.json")
-    return _read_version(listing) if listing else Version()
-
+        return self.spark.read.schema(self.schema).parquet(folder.path, pathGlobFilter=files).selectExpr(*self.schema.names)
 
-def _read_version(listing: Location) -> Version:
-    return Version(**json.loads(listing.read_text()))
+    def _entries(self) -> list[str]:
+        finish_swap(self._folder)
+        return self._folder.names()
 
+    def _stored(self, entries: Sequence[str]) -> Partitioning | None:
+        """How the stored rows are partitioned; without any, how new ones will be."""
+        columns = {name.partition("=")[0] for name in entries if not name.startswith(("_", "."))}
+        layouts = (Partitioning(self._dated_by, grain) for grain in reversed(GRAINS))
+        return next((each for each in layouts if each.column in columns), None) if columns else self._wanted
 
-def _listing(table: Location, version_number: int) -> Location:
-    return table / f"_versions/{version_number:010d}.json"
-
-
-def _folder_prefix(version_number: int) -> str:
-    return f"write-{version_number:010d}-"
+    def _dates_in(self, rows: DataFrame) -> list[date] | None:
+        return distinct_dates(rows, self._dated_by) if self._wanted else None
+
+    def _read(self, choose: Callable[[Partitioning], Column], unpartitioned: bool = True) -> DataFrame:
+        entries = self._entries()
+        by = self._stored(entries)
+        if not entries or not by:
+            return self.scan(self._folder if entries and unpartitioned else None)
+        schema = self.schema if by.column in self.schema.names else StructType(self.schema.fields[:]).add(by.column, "date")
+        return self.spark.read.schema(schema).parquet(self.path).where(choose(by)).selectExpr(*self.schema.names)
+
+    def _write(self, rows: DataFrame, folder: Location, by: Partitioning | None, bookmark: int) -> None:
+        rows = rows.selectExpr(*self.schema.names)
+        if by and by.column not in rows.columns:
+            rows = rows.withColumn(by.column, period_start(by.dated_by, by.grain))
+        if self._ordered_by:
+            # A sort reads its input twice, first to sample it. Behind a shuffle, the rows are computed only once.
+            rows = rows.hint("rebalance").orderBy(*self._ordered_by)
+        elif by and self._regroup:
+            # Rebalancing gives each period few files, and still splits a large period over many tasks.
+            rows = rows.hint("rebalance", by.column)
+        rows.write.parquet(folder.path, partitionBy=by and by.column)
+        if bookmark:
+            (folder / f"{_BOOKMARK}{bookmark}").create_text("")

@@ -5,20 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratemill.domain import BY_RATE
+from ratemill.functions.rates import cleaned_pair
 from ratemill.sources import schemas
 from ratemill.sources.files import Location
-from ratemill.sources.inputs import read_source, source_bytes
+from ratemill.sources.inputs import read_source
+from ratemill.sources.publish import REPLACED, STAGED, finish_swap
 from ratemill.sources.scratch import scratch_folder
-from ratemill.sources.tables import Table, latest_version, superseded_folders
+from ratemill.sources.tables import Table
 
 TARGETS = ("dev", "prod")
-
-# From about this size on, one day of a few years' rates fills files of its own.
-DAILY_PARTITIONS_FROM_BYTES = 16 * 2**30
+DEFAULT_GRAIN = "month"
 
 _RAW_RATES = ("raw", "raw_fx_rates")
+_CHANGES = "change_no bigint, target_currency string, base_currency string, rate_date date"
 
 
 def namespace(target: str, layer: str) -> str:
@@ -34,66 +37,84 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    grain: str = "day"
+    grain: str = DEFAULT_GRAIN
 
     def table(self, space: str, name: str, schema: str | StructType, dated_by: str | None = None) -> Table:
         """Any table. It is partitioned if it is `dated_by` a column."""
         return Table(self.spark, f"{self.root}/{space}/{name}", schema, dated_by, self.grain if dated_by else None)
 
     def raw_rates(self, note: str | None = None) -> Table:
-        """The raw table. A job may declare a column of its own, `note`, which other readers do not see."""
+        """The raw table. A job may declare a column of its own, `note`, which other jobs do not see."""
         return self.table(*_RAW_RATES, f"{schemas.RATES}, {note}" if note else schemas.RATES, "rate_date")
 
     def currency_list(self) -> Table:
         """The currency list as last loaded."""
         return self.table("raw", "currency_meta", f"line_id bigint, {schemas.CURRENCY_LIST}")
 
-    def mart(self, space: str, name: str, partitioned: bool = False) -> Table:
-        """One of the three marts.
-
-        A mart that is replaced as a whole is written straight from its shuffle by pair. Partitions by date cost a
-        second shuffle of the wide rows, so only the jobs that restate parts of a mart ask for them. Either layout is
-        read alike.
-        """
-        path, schema = f"{self.root}/{space}/{name}", schemas.MARTS[name]
-        if name == "fct_exchange_rates":
-            return Table(self.spark, path, schema, "rate_date", self.grain if partitioned else None)
+    def mart(self, space: str, name: str, by_month: bool = False) -> Table:
+        """One of the three marts. The summary's files are sorted by month; a refresh also splits it `by_month`."""
+        schema = schemas.MARTS[name]
         if name == "kpi_monthly_summary":
-            order = ("rate_month", "currency_pair")
-            return Table(self.spark, path, schema, "rate_month", "month" if partitioned else None, order)
-        return Table(self.spark, path, schema)
+            path, order = f"{self.root}/{space}/{name}", ("rate_month", "currency_pair")
+            return Table(self.spark, path, schema, "rate_month", "month" if by_month else None, order)
+        return self.table(space, name, schema, "rate_date" if name == "fct_exchange_rates" else None)
 
     def store(self, space: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, such as a report, and return it as written."""
         return self.table(space, name, rows.schema).replace(rows)
 
+    def change_log(self) -> Table:
+        """The cleaned keys that each change to the raw table touched. Its bookmark is the number of the last change."""
+        return self.table("raw", "rate_changes", _CHANGES)
+
+    def announce(self, rates: DataFrame) -> None:
+        """Log that the raw rows with these keys are about to be added, corrected or deleted.
+
+        Every job does so before it changes the raw table. If it is stopped in between, a refresh merely restates rows
+        that are right already. While no mart is built there is nothing to refresh, and nothing is logged.
+        """
+        if any(self.mart(namespace(target, "marts"), name).exists() for target in TARGETS for name in schemas.MARTS):
+            number = self.change_log().bookmark() + 1
+            keys = rates.withColumns(cleaned_pair()).select(*BY_RATE).distinct()
+            self.change_log().append(keys.withColumn("change_no", F.lit(number).cast("bigint")), number)
+
     def read_all(self) -> dict[str, DataFrame]:
-        """Every published table as `<namespace>_<table>`, with the columns that it was last written with."""
-        tables = {}
-        for (space, name), folder in self._table_folders().items():
-            if columns := latest_version(folder).columns:
-                table = self.raw_rates() if (space, name) == _RAW_RATES else self.table(space, name, columns)
-                tables[f"{space}_{name}"] = table.read()
+        """Every table that has any files, as `<namespace>_<table>`."""
+        tables, root = {}, Location(self.spark, self.root)
+        for space in root.names():
+            for name in (name for name in (root / space).names() if not name.startswith("_")):
+                finish_swap(root / space / name)
+                if (space, name) == _RAW_RATES:
+                    tables[f"{space}_{name}"] = self.raw_rates().read()
+                elif name in schemas.MARTS:
+                    tables[f"{space}_{name}"] = self.mart(space, name).read()
+                elif any(file.endswith(".parquet") for file in (root / space / name).file_names()):
+                    tables[f"{space}_{name}"] = self.spark.read.parquet((root / space / name).path)
         return tables
 
     def superseded(self) -> list[str]:
-        """The folders that no table needs any more. The jobs never delete; this is the list for a retention policy."""
-        return [path for folder in self._table_folders().values() for path in superseded_folders(folder)]
-
-    def _table_folders(self) -> dict[tuple[str, str], Location]:
+        """What earlier runs wrote and no table holds any more. Ask while no job is running."""
         root = Location(self.spark, self.root)
-        return {(space, name): root / space / name for space in root.names() for name in (root / space).names()}
+        for staged in (root / space / STAGED for space in root.names()):
+            for name in (name for name in staged.names() if name.endswith(".json")):
+                finish_swap(staged.parent / name.removesuffix(".json"))
+        folders = [root / space / kind for space in root.names() for kind in (REPLACED, STAGED)]
+        return [(folder / name).path for folder in folders for name in folder.names()]
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """An empty warehouse that lasts as long as the application, partitioned to suit the data folder's size."""
-    size = sum(source_bytes(spark, data_dir, name) for name in ("raw_fx_rates", "incoming_rates"))
-    grain = "day" if size >= DAILY_PARTITIONS_FROM_BYTES else "month"
+def scratch_warehouse(spark: SparkSession, grain: str = DEFAULT_GRAIN) -> Warehouse:
+    """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), grain)
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+def working_copy(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> Warehouse:
     """A scratch warehouse with a copy of the data folder's raw rates, for jobs that change the raw table."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, grain)
     warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
     return warehouse
+
+
+def copy_currency_list(warehouse: Warehouse, data_dir: str) -> None:
+    """Take over the currency list of a data folder as it is. Its rows come from no line of a file."""
+    listed = read_source(warehouse.spark, data_dir, "currency_meta")
+    warehouse.currency_list().replace(listed.withColumn("line_id", F.lit(None).cast("bigint")))

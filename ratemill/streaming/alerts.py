@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE
-from ratemill.ingest.feed import FETCH_KEY, accepted_fetches
+from ratemill.ingest.feed import FETCH_KEY, FETCH_ORDER, accepted_fetches
 from ratemill.models.enriched import with_rolling_measures
 from ratemill.models.series import pair_days, read_series
+from ratemill.operators.skew import salted_join
 from ratemill.sources import schemas
 from ratemill.sources.inputs import stream_source
 from ratemill.sources.scratch import materialize, materialize_measured
@@ -37,7 +38,7 @@ def range_breakouts(warehouse: Warehouse, incoming: DataFrame, series: DataFrame
         current = ranges.where(F.col("applies_through") >= F.lit(first_day)).drop("applies_through")
         broken = _with_range(days, current).where((F.col("lowest") < floor) | (F.col("highest") > ceiling))
         found = (
-            batch.join(materialize(broken), list(BY_RATE))
+            salted_join(batch, materialize(broken), BY_RATE, FETCH_ORDER)
             .withColumn("side", F.when(rate > ceiling, "above").when(rate < floor, "below"))
             .where(F.col("side").isNotNull())
         )
@@ -69,4 +70,4 @@ def _with_range(days: DataFrame, ranges: DataFrame) -> DataFrame:
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches against its stored rates, and return all alerts."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return range_breakouts(scratch_warehouse(spark, data_dir), incoming, read_series(spark, data_dir)).catch_up()
+    return range_breakouts(scratch_warehouse(spark), incoming, read_series(spark, data_dir)).catch_up()

@@ -120,16 +120,16 @@ def _merged_closes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return the final board."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return latest_board(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return latest_board(scratch_warehouse(spark), incoming).catch_up()
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return the final monthly figures."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return month_to_date(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return month_to_date(scratch_warehouse(spark), incoming).catch_up()
 
 
 def stream_rolling_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return the final rolling measures."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return daily_measures(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return daily_measures(scratch_warehouse(spark), incoming).catch_up()

@@ -137,16 +137,16 @@ def _same_day_fetches(incoming: DataFrame) -> DataFrame:
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return all hourly bars."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return hourly_bars(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return hourly_bars(scratch_warehouse(spark), incoming).catch_up()
 
 
 def stream_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return all hourly EUR/INR cross rates."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return hourly_cross_rates(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return hourly_cross_rates(scratch_warehouse(spark), incoming).catch_up()
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return all sessions."""
     incoming = stream_source(spark, data_dir, "incoming_rates")
-    return fetch_sessions(scratch_warehouse(spark, data_dir), incoming).catch_up()
+    return fetch_sessions(scratch_warehouse(spark), incoming).catch_up()

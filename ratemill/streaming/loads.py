@@ -25,7 +25,8 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame, read_runs: Call
     """Upsert each usable daily response into the raw table, whatever became of the rest of its run.
 
     The row loaded last wins. On a tie a streamed row beats a stored one and the greater response id wins, which is why
-    the id is stored beside the rate. The runs are read again for each micro-batch, as new ones keep starting.
+    the id is stored beside the rate. The runs are read again for each micro-batch, as new ones keep starting. A
+    response whose run is not among them yet cannot be stamped, and is set aside as `unknown_run`.
     """
     raw, cores = warehouse.raw_rates(note="response_id bigint"), warehouse.spark.sparkContext.defaultParallelism
 
@@ -35,18 +36,23 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame, read_runs: Call
     def on_batch(batch: DataFrame) -> None:
         # A micro-batch often is a single file, and parsing costs far more than dealing it out.
         parsed = materialize(parse_daily_responses(batch.repartition(cores, "response_id")))
-        set_responses_aside(warehouse, unusable_responses(parsed, "daily"))
-        raw.merge(daily_rates(parsed, read_runs()).drop("run_id"), latest)
+        runs = materialize(read_runs())
+        reason = F.coalesce("reason", F.when(F.col("started_at").isNull(), "unknown_run"))
+        judged = parsed.join(runs, "run_id", "left").withColumn("reason", reason)
+        set_responses_aside(warehouse, unusable_responses(judged, "daily"))
+        rates = daily_rates(parsed, runs).drop("run_id")
+        warehouse.announce(rates)
+        raw.merge(rates, latest)
 
     return StreamJob(warehouse, "payload_upsert", responses, on_batch, warehouse.raw_rates().read)
 
 
-def insert_new_rates(warehouse: Warehouse, incoming: DataFrame, raw: DataFrame) -> StreamJob:
+def insert_new_rates(warehouse: Warehouse, incoming: DataFrame, read_raw: Callable[[], DataFrame]) -> StreamJob:
     """Keep the first fetch of each key that the raw table lacks. An earlier fetch that arrives late takes its place."""
     table = warehouse.table(LIVE, "new_rates", schemas.RATES, dated_by="rate_date")
 
     def earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        known = raw.where(is_among("rate_date", distinct_dates(batch, "rate_date")))
+        known = read_raw().where(is_among("rate_date", distinct_dates(batch, "rate_date")))
         return first_per_key(stored.unionByName(batch), BY_RATE, FETCH_ORDER).join(known, list(BY_RATE), "left_anti")
 
     def on_batch(batch: DataFrame) -> None:
@@ -92,9 +98,9 @@ def stream_payload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_insert_new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's fetches, and return the first rate of each key that its raw table lacks."""
     incoming, raw = stream_source(spark, data_dir, "incoming_rates"), read_source(spark, data_dir, "raw_fx_rates")
-    return insert_new_rates(scratch_warehouse(spark, data_dir), incoming, raw).catch_up()
+    return insert_new_rates(scratch_warehouse(spark), incoming, lambda: raw).catch_up()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's daily responses, and return the error counts of all windows."""
-    return fetch_health(scratch_warehouse(spark, data_dir), stream_source(spark, data_dir, "daily_payloads")).catch_up()
+    return fetch_health(scratch_warehouse(spark), stream_source(spark, data_dir, "daily_payloads")).catch_up()

@@ -26,14 +26,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +64,7 @@ def data_dir(request):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), "day")
 
 
 @pytest.fixture
@@ -67,7 +73,7 @@ def stop_at_each_table(monkeypatch):
     publish, stopped = Draft.publish, set()
 
     def stopping(draft):
-        table = os.path.dirname(draft.listing.path)
+        table = draft.table.path
         if table not in stopped:
             stopped.add(table)
             raise Stop(table)

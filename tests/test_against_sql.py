@@ -7,9 +7,20 @@ import pytest
 from ratemill.analytics import fetch_history, network, periods, risk, trends
 from ratemill.ingest import currency_list, quarantine, responses
 from ratemill.models import currencies, enriched, facts, monthly, staging
-from ratemill.plans import backfill, corrections, daily_load, daily_refresh, export, incremental, purge, repair
+from ratemill.plans import (
+    backfill,
+    bootstrap,
+    corrections,
+    daily_load,
+    daily_refresh,
+    export,
+    gaps,
+    incremental,
+    purge,
+    repair,
+)
 from ratemill.quality import audits, plausibility, suite, upkeep
-from ratemill.reports import conversion, dashboard
+from ratemill.reports import charts, conversion, dashboard
 from ratemill.specs import spec_sql
 from ratemill.streaming import alerts, closes, intraday, loads
 from tests.support import assert_matches_sql
@@ -47,7 +58,12 @@ QUERIES = [
     corrections.merge_rate_corrections,
     incremental.incremental_fact_refresh,
     incremental.incremental_monthly_refresh,
+    incremental.refresh_after_purge,
+    bootstrap.bootstrap_warehouse,
+    bootstrap.publish_open_marts,
+    gaps.close_rate_gaps,
     export.star_extract_csv,
+    charts.pair_trend_chart,
     dashboard.latest_rates,
     dashboard.headline_rates,
     dashboard.daily_movers,

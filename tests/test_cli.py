@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from ratemill.cli.catalog import REPORTS, Inputs
@@ -45,8 +43,23 @@ def test_from_an_untidy_table_to_published_marts(warehouse, landing_dir, tmp_pat
     assert "BBB" in run("stream", "latest_rates", landing_dir)
     tables = "dev_staging_stg_fx_rates JOIN live_latest_rates USING (target_currency, rate_date)"
     assert "6.5" in run("sql", f"SELECT sum(live_latest_rates.exchange_rate) FROM {tables} WHERE rate_key LIKE '%EUR%'")
-    superseded = run("superseded").splitlines()
-    assert superseded and all(Path(folder).is_dir() for folder in superseded)
+    assert "Keys that differ: none" in run("compare")
+    assert "2025-03-04: 3 rows" in run("load", landing_dir)
+    assert run("load", landing_dir) == ""
+    assert "INR" not in run("purge", "INR", "--refresh", "dev")
+    assert "only_prod" in run("compare", status=BAD_DATA)
+    assert "outcome" in run("mend", landing_dir)
+    assert "currency_symbol" in run("document")
+    assert "inverse" in run("trend", "aaa/eur", "--start", landing.TUESDAY, "--end", landing.TUESDAY)
+    assert run("superseded") == ""
+
+
+def test_bootstrapping_twice_exports_the_same_rows(warehouse, landing_dir, tmp_path, capsys):
+    currencies = tmp_path / "currencies.csv"
+    currencies.write_text("\n".join(landing.CSV_LINES * 2), encoding="utf-8")
+    for _ in range(2):
+        assert main(["--warehouse", warehouse.root, "bootstrap", landing_dir, str(currencies), str(tmp_path / "out")]) == 0
+        assert "dev_marts.kpi_monthly_summary: 2 rows" in capsys.readouterr().out
 
 
 def test_a_wrong_warehouse_is_an_error(warehouse):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
@@ -17,8 +19,9 @@ from ratemill.models.monthly import build_monthly_summary, read_monthly_summary
 from ratemill.models.staging import stage_rates
 from ratemill.plans import build, daily_refresh, incremental
 from ratemill.plans.backfill import import_rates, run_backfill
+from ratemill.plans.compare import ROW_KEYS, compare_targets, differing_keys
 from ratemill.plans.corrections import merge_corrections
-from ratemill.plans.daily_load import replace_dates, run_daily_load
+from ratemill.plans.daily_load import load_unhandled_runs, replace_dates, run_daily_load, run_ledger, run_new_loads
 from ratemill.plans.export import export_marts
 from ratemill.plans.incremental import months_to_summarise, refresh_facts, refresh_marts, refresh_monthly_summary
 from ratemill.plans.purge import purge_base
@@ -64,6 +67,10 @@ def stored_rows(warehouse, space, name, schema):
     return sorted(rows_of(warehouse.table(space, name, schema).read()))
 
 
+def files_of(table, partition=""):
+    return sorted(Path(table.path, partition).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("statement", LOADS)
 def test_a_load_survives_stops_and_may_be_repeated(spark, warehouse, tmp_path, stop_at_each_table, statement):
     folder = write_sources(tmp_path / "landing", **{**landing.sources(), "raw_fx_rates": STORED + UNTIDY})
@@ -108,22 +115,84 @@ def test_loading_one_date_takes_the_latest_run_that_answered_it(loaded, landing_
 
 
 def test_a_failed_run_is_refused_but_a_closed_day_is_not(loaded, landing_dir):
+    before = files_of(loaded.raw_rates())
     failed, closed = (run_daily_load(loaded, landing_dir, day) for day in (FRIDAY, SATURDAY))
     assert (failed.is_refused, closed.is_refused) == (True, False)
-    assert loaded.raw_rates().version().number == 1
+    assert files_of(loaded.raw_rates()) == before
     assert stored_rows(loaded, "audit", "load_runs", "run_id bigint, outcome string") == [(4, "failed"), (5, "no_data")]
 
 
+def test_only_new_runs_are_loaded_and_a_late_one_displaces_no_later_one(spark, loaded, landing_dir, stop_at_each_table):
+    runs, responses = (read_source(spark, landing_dir, name) for name in ("load_runs", "daily_payloads"))
+    assert load_unhandled_runs(loaded, runs.where("run_id >= 3"), responses).rows_per_date == {WEDNESDAY: 3}
+    stop_at_each_table()
+    report, stops = run_until_done(lambda: run_new_loads(loaded, landing_dir))
+    assert stops and report.rows_per_date == {TUESDAY: 3}
+    assert sorted(row[:7] for row in rows_of(run_ledger(loaded).read())) == [
+        (1, 2, 3, "loaded", 3, 3, 9),
+        (2, 2, 3, "superseded", 0, 0, 9),
+        (3, 1, 3, "loaded", 0, 3, 9),
+        (4, 1, 3, "refused", 0, 0, 9),
+        (5, 1, 3, "refused", 0, 0, 9),
+    ]
+    assert_same_rows(loaded.raw_rates().read(), run_sql(spec_sql("daily_load"), landing_dir))
+    everything = sorted(Path(loaded.root).rglob("*"))
+    assert not run_new_loads(loaded, landing_dir).is_refused and sorted(Path(loaded.root).rglob("*")) == everything
+
+
+def test_rejected_rows_of_all_deliveries_stay_and_a_rerun_doubles_none(spark, loaded):
+    first, second = daily("EUR", "AAA", [-1]) * 2, daily("EUR", None, [math.nan])
+    for delivery in (first, second, first + second):
+        merge_corrections(loaded, rates(spark, delivery))
+    assert_same_rows(loaded.table("quarantine", "incoming_rates", schemas.RATES).read(), first + second)
+
+
+def test_a_refresh_starts_from_the_keys_of_a_merge_that_was_stopped(spark, loaded, landing_dir, stop_at_each_table):
+    build.rebuild_marts(loaded, "dev")
+    stop_at_each_table()
+    run_until_done(lambda: merge_corrections(loaded, read_source(spark, landing_dir, "incoming_rates")))
+    changes, _ = run_until_done(lambda: refresh_facts(loaded, "dev"))
+    assert set(rows_of(changes)) == {("AAA", "EUR", TUESDAY), ("BBB", "EUR", FRIDAY)}
+    rebuilt = build_facts(stage_rates(loaded.raw_rates().read()))
+    assert_same_rows(loaded.mart("dev_marts", "fct_exchange_rates").read(), rebuilt)
+
+
+def test_rows_are_paired_off_by_key_with_a_tolerance_only_for_rolling_means(spark):
+    schema = "key string, rolling_7d_avg double, rate double, label string"
+    same = [("nan", math.nan, 0.0, None), ("twice", 1.0, 1.0, "a"), ("twice", 1.0, 2.0, "b"), (None, 1.0, 1.0, "a")]
+    dev = [("noise", 1.0, 1.0, "a"), ("both", 1.0, 1.0, None), ("new", 1.0, 1.0, "a"), ("count", 1.0, 1.0, "a")]
+    prod = [("noise", 1 + 1e-10, 1.0, "a"), ("both", 1.0, 1 + 1e-15, "a"), ("old", 1.0, 1.0, "a"), *dev[3:] * 2]
+    assert_same_rows(
+        differing_keys(frame(spark, schema, same + dev), frame(spark, schema, prod + same[::-1]), F.col("key")),
+        [
+            ("both", "changed", 1, 1, "label,rate"),
+            ("new", "only_dev", 1, 0, None),
+            ("old", "only_prod", 0, 1, None),
+            ("count", "changed", 1, 2, None),
+        ],
+    )
+
+
+def test_the_targets_differ_in_the_summary_rows_that_sql_finds_changed(spark, small_dir):
+    found = defaultdict(set)
+    for table, key, difference, *_ in rows_of(compare_targets(spark, small_dir)):
+        found[table].add((key, difference))
+    names = {"inserted": "only_dev", "deleted": "only_prod", "updated": "changed"}
+    changes = rows_of(run_sql(spec_sql("incremental_monthly_refresh"), small_dir))
+    assert set(found) == set(ROW_KEYS)
+    assert found["kpi_monthly_summary"] == {(f"{row[0]}_{row[1]}/{row[2]}", names[row[3]]) for row in changes}
+
+
 def test_purge_deletes_one_spelling_once(spark, loaded, stop_at_each_table):
     others = daily("gbp", "AAA", [1], MONDAY) + daily("EUR", "GBP", [1], MONDAY) + daily(None, "AAA", [1], MONDAY)
     raw = loaded.raw_rates()
     raw.append(rates(spark, UNTIDY[:1] + others))
-    before, untouched = rows_of(raw.read()), raw.read([TUESDAY]).inputFiles()
+    before, untouched = rows_of(raw.read()), files_of(raw, f"rate_date={TUESDAY}")
     stop_at_each_table()
     run_until_done(lambda: purge_base(loaded, "GBP"), lambda: assert_same_rows(raw.read(), before))
-    version = raw.version()
+    purged = files_of(raw)
     purge_base(loaded, "GBP")
-    assert raw.version() == version and raw.read([TUESDAY]).inputFiles() == untouched
+    assert files_of(raw) == purged and files_of(raw, f"rate_date={TUESDAY}") == untouched
     assert_same_rows(raw.read(), STORED + others)
 
 
@@ -140,8 +209,12 @@ def test_the_gate_publishes_only_what_passed(spark, warehouse, monkeypatch):
         currency_list = frame(spark, schemas.CURRENCY_LIST, [("AAA", "Ay", "North", "¤", False)] * listed)
         return [node.status for node in build.build_gated(warehouse, "prod", rates(spark, raw), currency_list)]
 
+    seen = {name: set() for name in build.NODES[2:]}
+
     def versions():
-        return [warehouse.mart("prod_marts", name).version().number for name in build.NODES[2:]]
+        for name, states in seen.items():
+            states.add(tuple(files_of(warehouse.mart("prod_marts", name))))
+        return [len(states - {()}) for states in seen.values()]
 
     assert build.NODES[2:] == ("fct_exchange_rates", "dim_currencies", "kpi_monthly_summary")
     assert (statuses(STORED, listed=2), versions()) == (["passed", "passed", "passed", "failed", "passed"], [1, 0, 1])
@@ -158,7 +231,7 @@ def test_the_weekday_job_ends_alike_after_any_stop(loaded, landing_dir, stop_at_
         assert not Path(loaded.root, "notices").exists()
 
     stop_at_each_table()
-    job = partial(daily_refresh.run_daily_refresh, loaded, landing_dir, retry_delay=0)
+    job = partial(daily_refresh.run_daily_refresh, loaded, landing_dir, retry_delay=0, reload_all=True)
     report, stops = run_until_done(job, has_no_notice)
     assert stops >= 4 and report.tests.passed
     assert json.loads(Path(report.notice).read_text())["loaded_rows"] == {str(TUESDAY): 3, str(WEDNESDAY): 3}
@@ -212,14 +285,15 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, tmp_path, stop_at_each_table)
     refresh_marts(warehouse, "dev")
     assert_current()
 
-    before = facts.version().folders, summary.version().folders
-    replace_dates(raw, rates(spark, daily("EUR", "AAA", [500], march) + daily("eur", "AAA", [500], march)), [march])
-    raw.append(rates(spark, daily("INR", "NEW", [1, 2], july + timedelta(days=60))))
+    before = files_of(facts), files_of(summary)
+    respelled = daily("EUR", "AAA", [500], march) + daily("eur", "AAA", [500], march)
+    replace_dates(warehouse, rates(spark, respelled), [march])
+    import_rates(warehouse, rates(spark, daily("INR", "NEW", [1, 2], july + timedelta(days=60))))
     stop_at_each_table()
     run_until_done(lambda: refresh_marts(warehouse, "dev"))
     assert_current()
-    for table, folders in zip((facts, summary), before, strict=True):
-        kept = {month[:7] for month, folder in table.version().folders.items() if folders.get(month) == folder}
+    for table, files in zip((facts, summary), before, strict=True):
+        kept = {file.parent.name.removeprefix("rate_month=")[:7] for file in files_of(table) if file in files}
         assert kept >= {"2024-06", "2025-01", "2025-02", "2025-05", "2025-06"}
     assert refresh_facts(warehouse, "dev").isEmpty() and refresh_monthly_summary(warehouse, "dev").isEmpty()
     assert_current()
@@ -242,10 +316,10 @@ def test_refreshing_after_random_changes_to_many_pairs(spark, warehouse):
     raw = warehouse.raw_rates()
     facts, summary = (warehouse.mart("dev_marts", name, True) for name in ("fct_exchange_rates", "kpi_monthly_summary"))
     built = build_facts(stage_rates(raw.replace(rates(spark, drawn(days)))))
-    facts.replace(built, source_version=1)
-    summary.replace(build_monthly_summary(built), source_version=1)
+    facts.replace(built)
+    summary.replace(build_monthly_summary(built))
     replaced = [days[place] for place in (20, 21, 45, 63)]
-    replace_dates(raw, rates(spark, drawn(replaced[1:])), replaced)
+    replace_dates(warehouse, rates(spark, drawn(replaced[1:])), replaced)
     assert {day for *_, day in rows_of(refresh_facts(warehouse, "dev"))} == set(replaced)
     changes = refresh_monthly_summary(warehouse, "dev")
     assert {row[3] for row in rows_of(changes)} == {"inserted", "updated", "deleted"}
@@ -257,11 +331,11 @@ def test_refreshing_after_random_changes_to_many_pairs(spark, warehouse):
 def test_a_load_during_a_refresh_is_picked_up_by_the_next(spark, loaded, monkeypatch):
     def compare_while_loading(old, new):
         monkeypatch.undo()
-        loaded.raw_rates().append(rates(spark, daily("EUR", "LATE", [1])))
+        import_rates(loaded, rates(spark, daily("EUR", "LATE", [1])))
         return incremental.summary_changes(old, new)
 
     summary = build_monthly_summary(build_facts(stage_rates(loaded.raw_rates().read())))
-    loaded.mart("dev_marts", "kpi_monthly_summary").replace(summary, source_version=1)
+    loaded.mart("dev_marts", "kpi_monthly_summary").replace(summary)
     monkeypatch.setattr(incremental, "summary_changes", compare_while_loading)
     assert refresh_monthly_summary(loaded, "dev").isEmpty()
     assert [row[2:4] for row in rows_of(refresh_monthly_summary(loaded, "dev"))] == [("LATE", "inserted")]

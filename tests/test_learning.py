@@ -8,6 +8,7 @@ from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratemill.learning import anomalies, clusters, factors, garch, neighbours, next_day, regimes
@@ -97,6 +98,21 @@ def test_factors_equal_a_singular_value_decomposition(spark, warehouse, data_dir
     assert abs(directions[0] @ [value for _, value in sorted(rows_of(stored))]) == pytest.approx(1)
 
 
+def histories_of(spark, moves):
+    days = [date(1990, 1, 1) + timedelta(days=day) for day in range(moves.shape[1])]
+    codes = [f"C{number}" for number in range(len(moves))]
+    return spark.createDataFrame(pa.table({"target_currency": codes, "dates": [days] * len(moves), "returns": list(moves)}))
+
+
+def test_factors_equal_a_singular_value_decomposition_over_many_dates(spark):
+    chance = np.random.default_rng(4)
+    moves = chance.normal(size=(60, 4)) @ chance.normal(0, 0.002, (4, 9_000)) + chance.normal(0, 0.002, (60, 9_000))
+    directions = np.linalg.svd(moves, full_matrices=False).Vh[:3]
+    shares = np.square(moves @ directions.T).sum(axis=1) / np.square(moves).sum(axis=1)
+    expected = [(f"C{number}", 9_000, share) for number, share in enumerate(shares.tolist())]
+    assert_same_rows(factors.principal_factors(histories_of(spark, moves)).explained, expected)
+
+
 def test_garch_is_at_least_as_likely_as_the_whole_grid(spark, data_dir):
     grid = [(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)]
     histories = by_hand.long_moving(source_rows(data_dir, "raw_fx_rates"))
@@ -114,8 +130,7 @@ def test_garch_is_at_least_as_likely_as_the_whole_grid(spark, data_dir):
         assert log_likelihood >= totals.max() - 0.01
 
 
-def assert_near_neighbours(found, raw):
-    codes, vectors = by_hand.vectors_against_eur(raw)
+def assert_near_neighbours(found, codes, vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
@@ -123,16 +138,16 @@ def assert_near_neighbours(found, raw):
     assert sorted(row[:2] for row in found) == sorted((code, rank) for code in codes for rank in ranks)
     assert len({(row[0], row[2]) for row in found}) == len(found)
     assert all(first[3] >= second[3] for first, second in pairwise(sorted(found)) if first[0] == second[0])
-    near = []
+    near, places, best = [], {code: place for place, code in enumerate(codes)}, np.sort(cosines)
     for code, rank, other, similarity in found:
-        assert similarity == pytest.approx(cosines[codes.index(code), codes.index(other)], abs=1e-6)
-        near.append(similarity >= np.sort(cosines[codes.index(code)])[-rank] - 0.05)
+        assert abs(similarity - cosines[places[code], places[other]]) <= 1e-6
+        near.append(similarity >= best[places[code], -rank] - 0.05)
     assert np.mean(near) >= 0.9
 
 
 def test_neighbours_are_close_to_the_true_ones(spark, data_dir):
     found = rows_of(neighbours.approx_similar_currencies(spark, data_dir))
-    assert_near_neighbours(found, source_rows(data_dir, "raw_fx_rates"))
+    assert_near_neighbours(found, *by_hand.vectors_against_eur(source_rows(data_dir, "raw_fx_rates")))
 
 
 def test_neighbours_when_a_third_of_the_currencies_move_as_one(spark):
@@ -141,7 +156,14 @@ def test_neighbours_when_a_third_of_the_currencies_move_as_one(spark):
     moves = [blocs[number % 12] + chance.normal(0, 0.004, 110) if number % 3 else blocs[0] for number in range(300)]
     raw = [row for number, returns in enumerate(moves) for row in walk("EUR", f"C{number}", returns)]
     found = neighbours.similar_currencies(histories_against(daily_series(rates(spark, raw))), block_vectors=32)
-    assert_near_neighbours(rows_of(found), raw)
+    assert_near_neighbours(rows_of(found), *by_hand.vectors_against_eur(raw))
+
+
+def test_neighbours_among_thousands_of_currencies(spark):
+    chance = np.random.default_rng(5)
+    moves = chance.normal(0, 0.005, (150, 100))[np.arange(4_000) % 150] + chance.normal(0, 0.003, (4_000, 100))
+    found = neighbours.similar_currencies(histories_of(spark, moves), block_vectors=128)
+    assert_near_neighbours(rows_of(found), [f"C{number}" for number in range(4_000)], moves)
 
 
 def test_planted_regimes_are_found_and_dated(spark):

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
+import math
+from datetime import date, datetime
 
-from ratemill.quality.plausibility import find_gaps
+import pytest
+
+from ratemill.plans.gaps import close_gaps
+from ratemill.quality.profile import profile_columns, warehouse_catalog
 from ratemill.quality.suite import model_tables, run_suite, store_failing_rows
 from ratemill.quality.upkeep import freshness, requests_for_gaps
 from ratemill.sources import schemas
-from tests.support import assert_same_rows, daily, frame, rates, rows_of
+from ratemill.specs import spec_sql
+from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, run_sql, write_sources
 
 TESTED = {"raw_fx_rates": schemas.RATES, "stg_fx_rates": f"{schemas.RATES}, rate_key string", **schemas.MARTS}
 
@@ -45,11 +51,65 @@ def test_freshness_counts_weekdays_up_to_the_due_date(spark):
     )
 
 
-def test_an_outage_is_asked_for_in_baskets_and_a_holiday_is_not(spark):
+def test_an_outage_is_asked_for_in_baskets_and_so_is_a_wholly_missed_day(spark):
     week = [row for target in "ABCD" for row in daily("EUR", target, [1] * 5, date(2025, 1, 6))]
-    outage, holiday = date(2025, 1, 7), date(2025, 1, 9)
-    raw = [row for row in week if row[0] != holiday and (row[0] != outage or row[2] == "C")]
+    outage, missed = date(2025, 1, 7), date(2025, 1, 9)
+    raw = [row for row in week if row[0] != missed and (row[0] != outage or row[2] == "C")]
+    raw += daily("eur", "D", [0], outage) + daily("GBP", "A", [1, 0, 1], date(2025, 1, 6))
     assert_same_rows(
-        requests_for_gaps(find_gaps(rates(spark, raw)), basket_size=2),
-        [("EUR", outage, outage, 1, "A,B", 2), ("EUR", outage, outage, 2, "D", 1)],
+        requests_for_gaps(rates(spark, raw), basket_size=2),
+        [
+            ("EUR", outage, outage, 1, "A,B", 2, 0),
+            ("EUR", outage, outage, 2, "D", 1, 1),
+            ("EUR", missed, missed, 1, "A,B", 2, 0),
+            ("EUR", missed, missed, 2, "C,D", 2, 0),
+        ],
     )
+
+
+def test_answering_the_requests_leaves_none(spark, warehouse, tmp_path):
+    monday = date(2025, 1, 6)
+    stored = daily("EUR", "A", [1, 1, 1, 0, 1], monday) + daily("USD", "B", [1] * 5, monday)
+    raw = warehouse.raw_rates()
+    raw.replace(rates(spark, [row for row in stored if row[0] != date(2025, 1, 7)]))
+    # These answers are made up for the test.
+    answers = [
+        (number, base, start, end, 200, LOADED, json.dumps({"rates": {str(start): dict.fromkeys(targets.split(","), 2)}}))
+        for number, (base, start, end, _, targets, *_) in enumerate(rows_of(requests_for_gaps(raw.read())))
+    ]
+    landing = write_sources(tmp_path / "answers", range_payloads=answers)
+    assert sorted(row[3] for row in rows_of(close_gaps(warehouse, landing))) == ["corrected", "filled", "filled"]
+    assert requests_for_gaps(raw.read()).isEmpty()
+    files = raw.read().inputFiles()
+    assert close_gaps(warehouse, landing).isEmpty() and sorted(raw.read().inputFiles()) == sorted(files)
+    assert_same_rows(raw.read(), daily("EUR", "A", [1, 2, 1, 2, 1], monday) + daily("USD", "B", [1, 2, 1, 1, 1], monday))
+
+
+def test_a_profile_counts_nulls_and_exact_values_and_skips_what_is_not_finite(spark):
+    schema = "code string, rate double, days bigint, at timestamp_ntz, flag boolean"
+    late = datetime(2025, 3, 2, 23, 59)
+    rows = [("a", math.nan, 3, LOADED, True), ("A", -math.inf, 3, late, None), ("", 2.5, None, late, True)]
+    tables = {"full": frame(spark, schema, [*rows, ("a ", None, -1, None, False)]), "empty": frame(spark, "day date", [])}
+    assert_same_rows(
+        profile_columns(tables),
+        [
+            ("full", "code", "string", 4, 0, 4, None, None, None, None),
+            ("full", "rate", "double", 4, 1, None, 2.5, 2.5, None, None),
+            ("full", "days", "bigint", 4, 1, 2, -1.0, 3.0, None, None),
+            ("full", "at", "timestamp_ntz", 4, 1, 2, None, None, LOADED.date(), late.date()),
+            ("full", "flag", "boolean", 4, 1, 2, None, None, None, None),
+            ("empty", "day", "date", 0, 0, 0, None, None, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_the_catalog_describes_all_54_columns_as_sql_does(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    found = {row[:2]: row[3:6] for row in rows_of(warehouse_catalog(spark, folder))}
+    assert len(found) == 54
+    for name in {table for table, _ in found}:
+        rows = run_sql(f"FROM {name}" if name in schemas.SOURCES else spec_sql(name), folder)
+        for column, values in zip(rows.column_names, rows.columns):
+            distinct = None if values.type == "double" else len(values.drop_null().unique())
+            assert found[name, column] == (len(values), values.null_count, distinct)

@@ -9,8 +9,10 @@ import pytest
 from ratemill.analytics import periods, risk, trends
 from ratemill.ingest import responses
 from ratemill.models import currencies, enriched, facts, monthly
-from ratemill.quality import plausibility
+from ratemill.operators.checks import check_results
+from ratemill.quality import plausibility, suite
 from ratemill.reports import conversion, dashboard
+from ratemill.sources.inputs import read_source
 from tests.support import settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
@@ -37,7 +39,6 @@ def shuffles(plan):
         facts.read_facts,
         monthly.read_monthly_summary,
         plausibility.rate_spikes,
-        dashboard.rate_trend,
         conversion.rates_by_base_wide,
         conversion.calendar_filled_rates,
         periods.period_bars,
@@ -77,3 +78,16 @@ def test_leaders_are_picked_before_their_shuffle(plan_of, query):
 def test_amounts_are_converted_where_they_lie(plan_of):
     above_the_scan = plan_of(conversion.convert_amounts_asof).split("FileScan")[0]
     assert "BroadcastHashJoin" in above_the_scan and shuffles(above_the_scan) == 0
+
+
+def test_the_trend_pushes_a_lower_date_bound_into_its_scan(plan_of):
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(rate_date,2025-", plan_of(dashboard.rate_trend))
+
+
+def test_the_suite_scans_the_raw_table_three_times_besides_building_the_facts(plan_of):
+    def results(spark, data_dir):
+        tables = suite.model_tables(*(read_source(spark, data_dir, name) for name in ("raw_fx_rates", "currency_meta")))
+        return check_results({name: (rows, suite.checks_of(name)) for name, rows in tables.items()})
+
+    plan = plan_of(results)
+    assert plan.count("raw_fx_rates.parquet") == 3 and "Window" not in plan

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 
 from ratemill.session import together
+from ratemill.sources import publish
 from ratemill.sources.csv_files import read_csv, write_csv
+from ratemill.sources.files import Location
 from ratemill.sources.inputs import read_source
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope
 from ratemill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, daily, frame, rates, rows_of, settings
+from tests.support import Stop, assert_same_rows, daily, frame, rates, rows_of, settings
 
 JANUARY_30, JANUARY_31, FEBRUARY_1 = date(2025, 1, 30), date(2025, 1, 31), date(2025, 2, 1)
 STORED = daily("EUR", "USD", [1, 2, 3], JANUARY_30)
@@ -32,59 +36,96 @@ def test_a_missing_input_is_named(spark, tmp_path):
         read_source(spark, str(tmp_path), "load_runs")
 
 
-def test_a_draft_is_invisible_and_cannot_overwrite_a_later_change(spark, warehouse):
-    table = warehouse.raw_rates()
-    table.replace(rates(spark, STORED))
-    draft = table.draft(rates(spark, STORED[:1]))
-    assert_same_rows(table.read(), STORED)
-    table.replace(rates(spark, STORED[1:]))
-    with pytest.raises(FileExistsError):
-        draft.publish()
-    assert_same_rows(table.read(), STORED[1:])
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def partitions(table):
+    return sorted(path.name for path in Path(table.path).iterdir() if path.is_dir())
 
 
-def test_a_pinned_table_neither_sees_nor_undoes_a_later_change(spark, warehouse):
+def as_a_new_process(monkeypatch):
+    monkeypatch.setattr(publish, "_own_writes", set())
+    monkeypatch.setattr(publish, "_own_paths", set())
+
+
+def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
     table = warehouse.raw_rates()
-    table.replace(rates(spark, STORED[:1]))
-    pinned = table.pinned()
-    table.append(rates(spark, STORED[1:]))
-    assert_same_rows(pinned.read(), STORED[:1])
-    with pytest.raises(FileExistsError):
-        pinned.replace(pinned.read())
+    table.replace(rates(spark, STORED))
+    draft = table.draft(rates(spark, STORED[:1]))
+    assert_same_rows(draft.rows, STORED[:1])
     assert_same_rows(table.read(), STORED)
+    assert_same_rows(draft.publish(), STORED[:1])
+    assert_same_rows(table.read(), STORED[:1])
 
 
 def test_replacing_dates_leaves_the_other_files_in_use(spark, warehouse):
     table, corrected = warehouse.raw_rates(), daily("EUR", "USD", [9], JANUARY_31)
     table.replace(rates(spark, STORED))
-    reader, untouched = table.read(), table.read([JANUARY_30]).inputFiles()
-    table.replace(rates(spark, corrected), [JANUARY_31, FEBRUARY_1])
+    untouched = data_files(f"{table.path}/rate_date={JANUARY_30}")
+    assert_same_rows(table.replace(rates(spark, corrected), [JANUARY_31, FEBRUARY_1]), corrected)
     assert_same_rows(table.read(), STORED[:1] + corrected)
-    assert table.read([JANUARY_30]).inputFiles() == untouched
-    assert_same_rows(reader, STORED)
-    assert [table.changed_dates(version) for version in (0, 1, 2)] == [None, [JANUARY_31, FEBRUARY_1], []]
+    assert untouched and untouched < data_files(table.path)
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_other_tools_read_exactly_the_current_rows_and_no_copies_pile_up(spark, tmp_path, capsys, grain):
+    table = Warehouse(spark, str(tmp_path), grain).raw_rates()
+    corrected, added = daily("EUR", "USD", [9], FEBRUARY_1), daily("EUR", "GBP", [1], JANUARY_30)
+    for _ in range(2):
+        table.replace(rates(spark, STORED))
+        table.replace(rates(spark, corrected), [FEBRUARY_1])
+        table.append(rates(spark, added))
+    expected, columns = STORED[:2] + corrected + added, table.schema.names
+    assert_same_rows(spark.read.parquet(table.path).select(columns), expected)
+    assert_same_rows(duckdb.sql(f"SELECT {', '.join(columns)} FROM '{table.path}/**/*.parquet'").fetchall(), expected)
+    assert data_files(tmp_path) == data_files(table.path)
+    table.read().where(f"rate_date = DATE '{FEBRUARY_1}'").explain()
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-02-01", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_swap_that_is_stopped_midway_is_finished_by_the_next_job(spark, warehouse, monkeypatch, renames):
+    table, corrected = warehouse.raw_rates(), daily("EUR", "USD", [8, 9], JANUARY_31)
+    table.replace(rates(spark, STORED), bookmark=1)
+    rename, left = Location.rename_to, list(range(renames))
+
+    def stopping(source, target):
+        if not left:
+            raise Stop
+        left.pop()
+        rename(source, target)
+
+    with monkeypatch.context() as stopped, pytest.raises(Stop):
+        stopped.setattr(Location, "rename_to", stopping)
+        table.replace(rates(spark, corrected), [JANUARY_31, FEBRUARY_1], bookmark=2)
+    as_a_new_process(monkeypatch)
+    assert_same_rows(warehouse.raw_rates().read(), STORED[:1] + corrected)
+    assert table.bookmark() == 2
 
 
 def test_the_stored_grain_holds_until_everything_is_replaced(spark, warehouse):
     Warehouse(spark, warehouse.root, "month").raw_rates().replace(rates(spark, STORED))
     table = warehouse.raw_rates()
     table.append(rates(spark, daily("EUR", "GBP", [1], FEBRUARY_1)))
-    assert sorted(table.version().folders) == ["2025-01-01", "2025-02-01"]
-    assert len(table.changed_dates(1)) == 28
+    assert partitions(table) == ["rate_month=2025-01-01", "rate_month=2025-02-01"]
     table.replace(table.read())
-    assert sorted(table.version().folders) == ["2025-01-30", "2025-01-31", "2025-02-01"]
+    assert partitions(table) == [f"rate_date={day}" for day in (JANUARY_30, JANUARY_31, FEBRUARY_1)]
 
 
-def test_superseded_folders_hold_exactly_the_files_that_are_not_needed(spark, warehouse):
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, warehouse, monkeypatch):
     table = warehouse.raw_rates()
     table.replace(rates(spark, STORED))
-    table.replace(rates(spark, STORED))
-    table.replace(rates(spark, STORED[:1]), [JANUARY_30])
-    under_way = table.draft(rates(spark, STORED[:1]))
-    report = [warehouse.store("audit", "report", spark.range(size)) for size in (1, 2)][-1]
-    needed = {Path(urlparse(uri).path) for rows in (table.read(), under_way.rows, report) for uri in rows.inputFiles()}
-    listed = {file for folder in warehouse.superseded() for file in Path(folder).rglob("*.parquet")}
-    assert listed == set(Path(warehouse.root).rglob("*.parquet")) - needed
+    warehouse.store("audit", "report", spark.range(1))
+    earlier = {file.name for file in data_files(warehouse.root)}
+    as_a_new_process(monkeypatch)
+    for size in (2, 3):
+        table.replace(rates(spark, STORED[:1]), [JANUARY_30])
+        report = warehouse.store("audit", "report", spark.range(size))
+    needed = {Path(urlparse(uri).path) for rows in (table.read(), report) for uri in rows.inputFiles()}
+    listed = {file for folder in warehouse.superseded() for file in data_files(folder)}
+    assert listed and listed == data_files(warehouse.root) - needed
+    assert {file.name for file in listed} <= earlier <= {file.name for file in data_files(warehouse.root)}
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark, tmp_path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-import os
 import random
 from pathlib import Path
 from unittest.mock import patch
@@ -18,7 +17,8 @@ from ratemill.sources.inputs import read_source
 from ratemill.sources.tables import Draft
 from ratemill.sources.warehouse import Warehouse
 from ratemill.specs import spec_sql
-from tests.support import arrow_table, assert_matches_sql, source_rows
+from tests import landing as sound
+from tests.support import arrow_table, assert_matches_sql, rows_of, source_rows, write_sources
 
 DELIVERIES = 3
 
@@ -39,7 +39,7 @@ def breaking_roots():
     roots, broken, publish = set(), set(), Draft.publish
 
     def breaking(draft):
-        table = os.path.dirname(draft.listing.path)
+        table = draft.table.path
         if table.startswith(tuple(roots)) and table not in broken:
             broken.add(table)
             raise OSError("stopped on purpose")
@@ -85,3 +85,11 @@ def runs(breaking_roots, started_cases, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_late_rows_and_restarts_change_nothing(request, runs, name):
     runs[request.node.name].result()
+
+
+def test_a_response_that_lands_before_its_run_is_set_aside(warehouse, tmp_path):
+    sources = sound.sources()
+    folder = write_sources(tmp_path / "landing", **{**sources, "load_runs": sources["load_runs"][1:]})
+    STREAMS["payload_upsert"](Inputs(warehouse, folder)).catch_up()
+    set_aside = warehouse.table("quarantine", "responses", "response_id bigint, reason string").read()
+    assert sorted(rows_of(set_aside.where("reason = 'unknown_run'"))) == [(number, "unknown_run") for number in range(3)]

@@ -75,16 +75,16 @@ class JaccardJoin:
         A link names originals, the smallest id of each text. The result is as large as the links are many, which is
         quadratic in a group of near copies; `groups` is not.
         """
-        _, copies, members, texts = self._candidates(docs)
-        members = members.withColumn("component", F.col("doc_id")).withColumnRenamed("probes", "leads")
+        _, copies, texts = self._candidates(docs)
+        members = _members(texts.withColumn("component", F.col("doc_id"))).withColumnRenamed("probes", "leads")
         return self._verify(members, texts, every_link=True).distinct().toDF("left_id", "right_id"), copies
 
     @property
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        """The size of each row's set, the exact copies, the members of each neighbourhood, and the members' texts."""
+    def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The size of each row's set, the exact copies, and the texts that lie in any `neighbourhoods`."""
         sets = settle(candidate_lists(Shards(docs, self.shard_bytes), self.width, self._fraction))
         linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
         same_for_copies = [F.first(name).alias(name) for name in ("cost", "listed", "probed")]
@@ -92,16 +92,14 @@ class JaccardJoin:
         named = originals.selectExpr("digest", "doc_id AS original")
         copies = salted_join(linkable.select("digest", "doc_id"), named, ["digest"], ["doc_id"])
 
-        members = settle(_neighbourhoods(originals))
-        texts = id_and_text(docs).where("text IS NOT NULL").join(members.select("doc_id").distinct(), "doc_id")
-        texts = settle(texts.select("doc_id", "text", (F.octet_length("text") + _TEXT_WEIGHT).alias("weight")))
-        return sets, copies.where("doc_id <> original").select("doc_id", "original"), members, texts
+        texts = id_and_text(docs).where("text IS NOT NULL").join(settle(_neighbourhoods(originals)), "doc_id")
+        texts = texts.dropDuplicates(["doc_id", "text_hash"]).withColumn("weight", F.octet_length("text") + _TEXT_WEIGHT)
+        return sets, copies.where("doc_id <> original").select("doc_id", "original"), settle(texts)
 
     def _components(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        sets, copies, members, texts = self._candidates(docs)
-        stars = _stars(members).withColumn("component", F.col("doc_id"))
-        known = connected_components(self._verify(stars, texts)).withColumnRenamed("node", "doc_id")
-        rest = self._verify(_unsettled(members, known), texts)
+        sets, copies, texts = self._candidates(docs)
+        known = connected_components(self._verify(_stars(texts), texts)).withColumnRenamed("node", "doc_id")
+        rest = self._verify(_unsettled(texts, known), texts)
         return sets, connected_components(rest.union(known).union(copies)).withColumnRenamed("node", "doc_id")
 
     def _verify(self, members: DataFrame, texts: DataFrame, every_link: bool = False) -> DataFrame:
@@ -117,28 +115,35 @@ class JaccardJoin:
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """For each pivot and doc_id: in how many of the pivot's `lists` it takes part, and whether it `probes` any."""
+    """For each doc_id and each of its pivots: in how many of that pivot's `lists` it is, and whether it `probes` any."""
     probes = originals.selectExpr("doc_id", "cost", "explode(probed) AS list")
     pivots = probes.groupBy("list").agg(F.min_by("doc_id", F.struct(-F.col("cost"), "doc_id")).alias("pivot"))
     entries = originals.selectExpr("doc_id", "size(probed) AS probed", "posexplode(concat(probed, listed)) AS (at, list)")
     joined = salted_join(entries.selectExpr("list", "doc_id", "at < probed AS probes"), pivots, ["list"], ["doc_id"])
-    return joined.groupBy("pivot", "doc_id").agg(F.count("*").alias("lists"), F.max("probes").alias("probes"))
+    members = joined.groupBy("pivot", "doc_id").agg(F.count("*").alias("lists"), F.max("probes").alias("probes"))
+    return members.groupBy("doc_id").agg(F.collect_list(F.struct("lists", "pivot", "probes")).alias("neighbourhoods"))
 
 
-def _stars(members: DataFrame) -> DataFrame:
+def _members(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "component", "weight", F.inline("neighbourhoods"))
+
+
+def _stars(texts: DataFrame) -> DataFrame:
     """Each text that probes, in the neighbourhood with which it shares the most lists. Only the pivots lead."""
-    closeness = F.when(F.col("pivot") != F.col("doc_id"), F.struct("lists", "pivot"))
-    closest = members.groupBy("doc_id").agg(F.max(closeness)["pivot"].alias("pivot"), F.max("probes").alias("probes"))
-    closest = closest.where("probes AND pivot IS NOT NULL")
-    return settle(closest.selectExpr("pivot", "stack(2, doc_id, false, pivot, true) AS (doc_id, leads)").distinct())
+    closest = "array_max(filter(neighbourhoods, each -> each.pivot <> doc_id)).pivot"
+    follows = f"IF(array_max(neighbourhoods.probes), {closest}, NULL)"
+    leads = "IF(array_contains(neighbourhoods.pivot, doc_id), doc_id, NULL)"
+    roles = f"stack(2, {follows}, false, {leads}, true) AS (pivot, leads)"
+    return texts.selectExpr("doc_id", "doc_id AS component", "weight", roles).where("pivot IS NOT NULL")
 
 
-def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
+def _unsettled(texts: DataFrame, known: DataFrame) -> DataFrame:
     """The neighbourhoods that still hold several components.
 
     A missing link has an end that probes, and an end outside the pivot's component. Whichever kind is rarer leads.
     """
-    labelled = settle(members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    texts = texts.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = settle(_members(texts))
     parts = labelled.groupBy("pivot", "component").agg(
         F.count("*").alias("size"), F.count_if("probes").alias("probers"), F.expr("max(doc_id = pivot) AS is_core")
     )
@@ -148,25 +153,27 @@ def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
         F.sum("probers").alias("probers"),
     )
     joined = salted_join(labelled, totals.where("strays > 0"), ["pivot"], ["doc_id"])
-    return joined.selectExpr("pivot", "doc_id", "component", "IF(strays < probers, component <> core, probes) AS leads")
+    leads = "IF(strays < probers, component <> core, probes) AS leads"
+    return settle(joined.selectExpr("pivot", "doc_id", "component", "weight", leads))
 
 
 def _tiles(members: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
     """Lay each neighbourhood out as a grid: its leading members are dealt into rows, and all members into columns."""
-    weighed = settle(members.join(texts.groupBy("doc_id").agg(F.sum("weight").alias("weight")), "doc_id"))
-    grids = weighed.groupBy("pivot").agg(
+    grids = members.groupBy("pivot").agg(
+        F.count("*").alias("size"),
         F.ceil(F.expr("sum(IF(leads, weight, 0))") / tile_bytes).alias("height"),
         F.ceil(F.sum("weight") / tile_bytes).alias("breadth"),
     )
-    placed = salted_join(weighed, grids.where("height > 0"), ["pivot"], ["doc_id"]).withColumns(
+    placed = salted_join(members, grids.where("height > 0 AND size > 1"), ["pivot"], ["doc_id"]).withColumns(
         {"y": F.expr("pmod(xxhash64(doc_id, 0), height)"), "x": F.expr("pmod(xxhash64(doc_id, 1), breadth)")}
     )
     own_column = "sequence(x, height * breadth - 1, breadth)"
     own_row = "IF(leads, sequence(y * breadth, (y + 1) * breadth - 1), array())"
     # A text is joined once for each neighbourhood and only then copied to its tiles.
-    copied = placed.join(texts.drop("weight"), "doc_id").selectExpr("*", f"explode(array_union({own_column}, {own_row}))")
-    member = F.struct("component", F.expr("leads AND col DIV breadth = y").alias("leads"), "text")
-    return copied.groupBy("pivot", "col").agg(F.collect_list(member).alias("members")).select("members")
+    with_text = placed.join(texts.select("doc_id", "text"), "doc_id")
+    copied = with_text.withColumn("tile", F.expr(f"explode(array_union({own_column}, {own_row}))"))
+    member = F.struct("component", F.expr("leads AND tile DIV breadth = y").alias("leads"), "text")
+    return copied.groupBy("pivot", "tile").agg(F.collect_list(member).alias("members")).select("members")
 
 
 def _link_tiles(tiles: pa.Array, width: int, threshold: Fraction, every_link: bool) -> Columns:

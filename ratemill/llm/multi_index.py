@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import dense, flat, lengths_of, owners_of
@@ -35,6 +35,9 @@ MAX_CENTROIDS = 2_048
 TILE_ENTRIES = 4_096
 TILE_QUERIES = 1_024
 
+Rows = pa.Table | pa.RecordBatch
+
+_WALKS_AT_ONCE = 64
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 # Scores from a matrix product may be off in their last digits, so all within this of a place are scored again.
@@ -70,27 +73,24 @@ class MultiIndex:
         id. It gets all other entries if there are fewer than `k`. Ties go to the smaller id.
         """
         spark, quantizer, dimensions = queries.sparkSession, self.quantizer, self.dimensions
-        queries = settle(_usable(queries, dimensions))
-        batches = queries.count() // TILE_QUERIES + 1
         sizes = spark.sparkContext.broadcast(self.cell_sizes)
 
         def visit(batch: pa.RecordBatch) -> Columns:
             return _visits(batch, dimensions, quantizer, sizes.value, depth, k)
 
         schema = "vec_id bigint, embedding array<double>, first int, seconds array<int>"
-        visits = map_batches(queries, visit, schema, lambda batch: np.ones(len(batch), int), 64)
-        by_first = (self.cell_sizes.sum(axis=1) // tile_entries + 1).tolist()
-        parts = F.expr(f"array({', '.join(map(str, by_first))})[first]").cast("bigint")
-        asking = visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        asking = asking.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)))
-        stored = self.entries.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-        stored = stored.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1).cast("bigint"))))
-        tile, returned = ("first", "part", "batch"), arrow_schema(_FOUND)
+        visits = settle(map_batches(_usable(queries, dimensions), visit, schema, _one_each, _WALKS_AT_ONCE))
+        visitors = dict(visits.groupBy("first").count().collect())
+        batches = _shares([visitors.get(first, 0) for first in range(len(self.cell_sizes))], TILE_QUERIES)
+        parts = _shares(self.cell_sizes.sum(axis=1).tolist(), tile_entries)
+        asking = _in_tiles(visits, ("batch", batches), ("part", parts))
+        stored = _in_tiles(self.entries, ("part", parts), ("batch", batches))
+        returned = arrow_schema(_FOUND)
 
         def rerank(visitors: pa.Table, entries: pa.Table) -> pa.Table:
             return pa.Table.from_pydict(_rerank(visitors, entries, dimensions, k), returned)
 
-        return _top(asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(rerank, _FOUND), k)
+        return _top(asking.cogroup(stored).applyInArrow(rerank, _FOUND), k)
 
     def depth_for(self, k: int, recall: float = TARGET_RECALL, queries: int = CALIBRATION_QUERIES) -> int:
         """The depth at which a search finds that share of the true `k` nearest, measured on `queries` of the entries.
@@ -104,14 +104,15 @@ class MultiIndex:
             scores = _units(_matrix(asked, dimensions)) @ _units(_matrix(entries, dimensions)).T
             return _best(scores, asked, entries, dimensions, k)
 
-        found = map_batches(self.entries, brute_force, _FOUND, lambda batch: np.ones(len(batch), int), TILE_ENTRIES)
+        found = map_batches(self.entries, brute_force, _FOUND, _one_each, TILE_ENTRIES)
         truth = self.entries.join(F.broadcast(_top(found, k)), "vec_id").select("query_id", "first", "second").toArrow()
         query_ids, firsts, seconds = (column.to_numpy() for column in truth.columns)
         depths = []
         by_first, by_second = self.quantizer.distances(_units(_matrix(asked, dimensions)))
         for query_id, to_firsts, to_seconds in zip(asked["vec_id"].to_numpy(), by_first, by_second):
             summed, own = to_firsts[:, None] + to_seconds, query_ids == query_id
-            depths += [(summed[self.cell_sizes > 0] <= distance).sum() for distance in summed[firsts[own], seconds[own]]]
+            occupied = summed[self.cell_sizes > 0]
+            depths += [(occupied <= distance).sum() for distance in summed[firsts[own], seconds[own]]]
         return int(np.quantile(depths, recall, method="higher")) if depths else 1
 
 
@@ -130,7 +131,7 @@ def build_index(vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS) -> Mul
     quantizer = Quantizer(*(_k_means(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))
     schema = "vec_id bigint, embedding array<double>, first int, second int"
     assign = partial(_assign, dimensions, quantizer)
-    entries = settle(map_batches(usable, assign, schema, lambda batch: np.ones(len(batch), int), TILE_ENTRIES))
+    entries = settle(map_batches(usable, assign, schema, _one_each, TILE_ENTRIES))
     firsts, seconds, counts = (each.to_numpy() for each in entries.groupBy("first", "second").count().toArrow().columns)
     cell_sizes = np.zeros((len(quantizer.firsts), len(quantizer.seconds)), np.int64)
     cell_sizes[firsts, seconds] = counts
@@ -157,6 +158,22 @@ def walk_cells(to_firsts: np.ndarray, to_seconds: np.ndarray) -> Iterator[tuple[
             heapq.heappush(heap, (left[row + 1] + right[0], row + 1, 0))
 
 
+def _shares(rows_by_first: list[int], rows_per_share: int) -> Column:
+    """Into how many shares the rows of a row's first centroid are cut."""
+    counts = ", ".join(f"{rows // rows_per_share + 1}L" for rows in rows_by_first)
+    return F.expr(f"array({counts})[first]")
+
+
+def _in_tiles(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> GroupedData:
+    """Deal the rows into their own side's shares, and copy each to all shares of the other side."""
+    dealt = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), own[1]))
+    return dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1))).groupBy("first", "part", "batch")
+
+
+def _one_each(batch: pa.RecordBatch) -> np.ndarray:
+    return np.ones(len(batch), int)
+
+
 def _finite(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
     # NaN sorts above infinity, and asking for an absent number gives null exactly where there is a null.
@@ -176,7 +193,7 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+def _matrix(rows: Rows, dimensions: int) -> np.ndarray:
     """The vectors, each scaled by a power of two. That changes no cosine and keeps squares within range."""
     vectors = flat(rows["embedding"]).reshape(-1, dimensions)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -244,12 +261,13 @@ def _rerank(queries: pa.Table, entries: pa.Table, dimensions: int, k: int) -> Co
     return _best(scores, queries, entries, dimensions, k)
 
 
-def _best(scores: np.ndarray, queries: pa.Table, entries: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> Columns:
+def _best(scores: np.ndarray, queries: pa.Table, entries: Rows, dimensions: int, k: int) -> Columns:
     """Each query's `k` best entries. Their scores are computed one by one, so that equal vectors tie exactly."""
     query_ids, vec_ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
     asking, stored = _matrix(queries, dimensions), _matrix(entries, dimensions)
     scores[query_ids[:, None] == vec_ids] = -np.inf
-    scores[:, ~_leading(dense(pa.array([vector.tobytes() for vector in stored], pa.binary())), [vec_ids], k + 1)] = -np.inf
+    copies = dense(pa.array([vector.tobytes() for vector in stored], pa.binary()))
+    scores[:, ~_leading(copies, [vec_ids], k + 1)] = -np.inf
     lowest = np.partition(scores, -k, axis=1)[:, [-k]] if len(vec_ids) > k else -np.inf
     rows, columns = np.nonzero(np.isfinite(scores) & (scores >= lowest - _SLACK))
     exact = np.zeros(len(rows))

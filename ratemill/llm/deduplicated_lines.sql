@@ -15,6 +15,7 @@ SELECT
     doc_id,
     count(*) AS n_lines,
     count(*) FILTER (owner <> doc_id) AS n_dropped,
-    sha256(ifnull(string_agg(line, chr(10) ORDER BY position) FILTER (ifnull(owner, doc_id) = doc_id), '')) AS kept_sha256
+    sha256(ifnull(string_agg(line, chr(10) ORDER BY position) FILTER (ifnull(owner, doc_id) = doc_id), ''))
+        AS kept_sha256
 FROM lines LEFT JOIN owners USING (key)
 GROUP BY doc_id

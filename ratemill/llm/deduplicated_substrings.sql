@@ -5,7 +5,7 @@ WITH runs AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ),
 judged AS (
-    SELECT doc_id, position, word, bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY position ROWS 12 PRECEDING) AS goes
+    SELECT *, bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY position ROWS 12 PRECEDING) AS goes
     FROM (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_seen FROM runs)
 )
 SELECT

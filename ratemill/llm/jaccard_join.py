@@ -93,7 +93,8 @@ class JaccardJoin:
         copies = salted_join(linkable.select("digest", "doc_id"), named, ["digest"], ["doc_id"])
 
         texts = id_and_text(docs).where("text IS NOT NULL").join(settle(_neighbourhoods(originals)), "doc_id")
-        texts = texts.dropDuplicates(["doc_id", "text_hash"]).withColumn("weight", F.octet_length("text") + _TEXT_WEIGHT)
+        texts = texts.dropDuplicates(["doc_id", "text_hash"])
+        texts = texts.withColumn("weight", F.octet_length("text") + _TEXT_WEIGHT)
         return sets, copies.where("doc_id <> original").select("doc_id", "original"), settle(texts)
 
     def _components(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,16 +110,18 @@ class JaccardJoin:
             return _link_tiles(tiles["members"], self.width, self._fraction, every_link)
 
         def sizes(tiles: pa.RecordBatch) -> np.ndarray:
-            return sums(byte_lengths(tiles["members"].flatten().field("text")), offsets_of(lengths_of(tiles["members"])))
+            held = tiles["members"]
+            return sums(byte_lengths(held.flatten().field("text")), offsets_of(lengths_of(held)))
 
         return map_batches(_tiles(members, texts, self.tile_bytes), link, "src bigint, dst bigint", sizes)
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """For each doc_id and each of its pivots: in how many of that pivot's `lists` it is, and whether it `probes` any."""
+    """For each doc_id and each of its pivots: how many `lists` they share, and whether it `probes` any."""
     probes = originals.selectExpr("doc_id", "cost", "explode(probed) AS list")
     pivots = probes.groupBy("list").agg(F.min_by("doc_id", F.struct(-F.col("cost"), "doc_id")).alias("pivot"))
-    entries = originals.selectExpr("doc_id", "size(probed) AS probed", "posexplode(concat(probed, listed)) AS (at, list)")
+    every_list = "posexplode(concat(probed, listed)) AS (at, list)"
+    entries = originals.selectExpr("doc_id", "size(probed) AS probed", every_list)
     joined = salted_join(entries.selectExpr("list", "doc_id", "at < probed AS probes"), pivots, ["list"], ["doc_id"])
     members = joined.groupBy("pivot", "doc_id").agg(F.count("*").alias("lists"), F.max("probes").alias("probes"))
     return members.groupBy("doc_id").agg(F.collect_list(F.struct("lists", "pivot", "probes")).alias("neighbourhoods"))

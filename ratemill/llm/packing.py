@@ -94,12 +94,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0. Each share is numbered apart, so a common length burdens no single task."""
+    """Number the rows of each length from 0. Shares are numbered apart, so a common length burdens no task."""
     by_share = Window.partitionBy("length").orderBy("share")
     counted = rows.groupBy("length", "share").count()
     before = counted.select("length", "share", (F.sum("count").over(by_share) - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("turn"))
-    return rows.join(before, ["length", "share"]).select("length", "piece", (F.col("before") + within - 1).alias("rank"))
+    return rows.join(before, ["length", "share"]).withColumn("rank", F.col("before") + within - 1)
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:

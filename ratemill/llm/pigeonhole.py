@@ -1,8 +1,8 @@
 """Candidates for a Jaccard join by partitioning the universe of shingles, after Deng, Li, Wen and Feng (2015).
 
-Two similar sets differ in at most H shingles. The sets of one band of sizes are hashed into the same H + 1 segments. The
-index lists each segment's subset, and each subset that one deletion makes of it. A probing set gives every segment 0, 1
-or 2 credits, H + 1 in all: one credit finds the sets with the same subset there, two also those that differ by one
+Two similar sets differ in at most H shingles. The sets of one band of sizes are hashed into the same H + 1 segments.
+The index lists each segment's subset, and each subset that one deletion makes of it. A probing set gives every segment
+0, 1 or 2 credits, H + 1 in all: one credit finds the sets with the same subset there, two also those that differ by one
 shingle. By the pigeonhole principle no similar set escapes, wherever the credits go. They go where the lists are
 shortest, so empty segments and boilerplate are avoided, and most sets probe nothing at all.
 """
@@ -40,7 +40,8 @@ _POSTED = "bucket int, shard int, keys array<int>, repeats array<int>"
 _LENGTHS = "shard int, bucket int, keys array<int>, subsets array<int>, deletions array<int>"
 _LISTS = "doc_id bigint, digest binary, n_shingles bigint, cost bigint, listed array<bigint>, probed array<bigint>"
 
-# The two lowest bits of a key tell a deletion from a whole subset, and a set that only probes a band from one listed in it.
+# The two lowest bits of a key tell a deletion from a whole subset, and a set that only probes a band from one listed in
+# it.
 _DELETION, _VISITING = 1, 2
 _FLAGS = _DELETION | _VISITING
 
@@ -177,7 +178,7 @@ def _list_lengths(posted: pa.Table) -> Columns:
 
 
 def _cheapest_credits(one: np.ndarray, two: np.ndarray, visits: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """The credits of each segment, given what one and what two would cost there. Each visit buys the cheapest it needs."""
+    """Each segment's credits, given what one and two would cost there. A visit buys the cheapest that it needs."""
     credits = (one == 0).astype(np.int64) + (two == 0)
     lacking = needed - sums(credits, np.searchsorted(visits, np.arange(len(needed) + 1)))
     firsts, seconds = (np.flatnonzero((cost > 0) & (lacking[visits] > 0)) for cost in (one, two))

@@ -67,12 +67,14 @@ class QualityLimits:
     max_word_distance: float = 0.28
 
 
-def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, languages: int = LANGUAGES) -> list[Reference]:
+def language_references(
+    docs: DataFrame, common_words: int = COMMON_WORDS, languages: int = LANGUAGES
+) -> list[Reference]:
     """References for the `languages` values of `lang` with the most documents, from all their documents with any words.
 
     Each document weighs the same, however long it is. The share of a class is a median, so that junk does not shape the
-    reference that is to expose it. Common words are those that the most documents hold; ties go by spelling. Rows without
-    a language are in no reference.
+    reference that is to expose it. Common words are those that the most documents hold; ties go by spelling. Rows
+    without a language are in no reference.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     shares = map_texts(labelled, _class_shares, ", ".join(["lang string", *(f"{name} double" for name in CLASSES)]))
@@ -82,7 +84,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, langu
 
     words = word_frequencies(labelled.where(F.col("lang").isin([row.lang for row in typical])), F.col("lang"))
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("documents"), "word"))
-    common = sorted(words.select("group", "word", "shares", rank.alias("rank")).where(f"rank <= {common_words}").collect())
+    common = sorted(words.withColumn("rank", rank).where(F.col("rank") <= common_words).collect())
     references = []
     for row in typical:
         own = {each.word: each.shares / row.documents for each in common if each.group == row.lang}
@@ -92,7 +94,9 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, langu
     return references
 
 
-def judge_quality(docs: DataFrame, references: Sequence[Reference], limits: QualityLimits = QualityLimits()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, references: Sequence[Reference], limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Add these measures of each whole text, replacing columns of the same names.
 
     * `n_words`, their code points `word_chars`, and `n_symbols`;

@@ -88,7 +88,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its number of unigram tokens, beside the language, source and bytes to budget them by."""
     counted = count_tokens(read_documents(spark, data_dir), piece_log_probabilities(read_vocabulary(SENTENCE_PIECES)))
-    return counted.selectExpr("doc_id", "n_tokens", "lang", "source", "bigint(ifnull(octet_length(text), 0)) AS n_bytes")
+    return counted.selectExpr(
+        "doc_id", "n_tokens", "lang", "source", "bigint(ifnull(octet_length(text), 0)) AS n_bytes"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ class Shards:
         return self._rows.groupBy("shard").applyInArrow(lambda docs: _table(step(_ordered(docs)), returned), schema)
 
     def each_with(self, rows: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], Columns], schema: str) -> DataFrame:
-        """Apply a step to every shard and the `rows` that name it. All steps of a query share one shuffle of the text."""
+        """Apply a step to every shard and the `rows` that name it. A query's steps share one shuffle of the text."""
         returned = arrow_schema(schema)
         together = self._rows.groupBy("shard").cogroup(rows.groupBy("shard"))
         return together.applyInArrow(lambda docs, sent: _table(step(_ordered(docs), sent), returned), schema)

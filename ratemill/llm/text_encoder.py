@@ -28,12 +28,14 @@ def text_encoder(tokenizer_json: bytes) -> Callable[[pa.Array], pa.Array]:
     text is put together from its words, which is several times faster. Any other gets the whole texts.
     """
     tokenizer, probe = Tokenizer.from_buffer(tokenizer_json), pa.array([_PROBE])
-    whole, by_word = partial(_encode_whole, tokenizer), partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer)))
+    whole = partial(_encode_whole, tokenizer)
+    by_word = partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer)))
     return by_word if getattr(tokenizer.model, "end_of_word_suffix", None) and by_word(probe) == whole(probe) else whole
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.Array:

@@ -31,9 +31,9 @@ _TRIE_BYTES = 2**18
 def count_tokens(docs: DataFrame, log_probabilities: Mapping[str, float]) -> DataFrame:
     """Add or replace `n_tokens`, the length of the most probable segmentation of each whole text into the given pieces.
 
-    A space is put before the text, and a pre-token is a run of spaces with what follows up to the next space. Of equally
-    probable segmentations the shortest counts. Null or empty text has no tokens. Each row is counted by itself, whatever
-    its id and its other columns, and no rows give no rows. Nothing is shuffled.
+    A space is put before the text, and a pre-token is a run of spaces with what follows up to the next space. Of
+    equally probable segmentations the shortest counts. Null or empty text has no tokens. Each row is counted by itself,
+    whatever its id and its other columns, and no rows give no rows. Nothing is shuffled.
     """
     counter = per_worker(docs.sparkSession, _memoised_counter, dict(log_probabilities))
 

@@ -90,9 +90,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on at most `max_examples` labelled documents, chosen by a hash of their ids. Only their texts are features.
 
-    `labels` has doc_id and `toxic`, 0 or 1. Labels that are null or name no document are ignored, and of conflicting ones
-    1 wins. Repeated rows count once. Without examples of both kinds every text scores about their share of toxic ones,
-    and 0.5 without any. Short windows suit abuse that is scattered over long texts.
+    `labels` has doc_id and `toxic`, 0 or 1. Labels that are null or name no document are ignored, and of conflicting
+    ones 1 wins. Repeated rows count once. Without examples of both kinds every text scores about their share of toxic
+    ones, and 0.5 without any. Short windows suit abuse that is scattered over long texts.
     """
     rows = id_and_text(docs)
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -102,7 +102,9 @@ def fit_toxicity(
     *trials, final = _train_dictionaries(examples, window_words)
 
     meters = [per_worker(docs.sparkSession, _meter, each.toxic, each.ordinary) for each in trials]
-    tried = map_texts(examples, partial(_try_out, window_words, meters), "toxic int, windows bigint, hits array<bigint>")
+    tried = map_texts(
+        examples, partial(_try_out, window_words, meters), "toxic int, windows bigint, hits array<bigint>"
+    )
     tried = tried.orderBy(tried.columns).limit(max_examples).toArrow()
     toxic, windows = tried["toxic"].to_numpy(), tried["windows"].to_numpy()
     by_thresholds = flat(tried["hits"]).reshape(-1, len(THRESHOLDS)).T
@@ -144,7 +146,7 @@ def _train_dictionaries(examples: DataFrame, window_words: int) -> list[Dictiona
 
 
 def _evidence(counts: Column, base_share: float) -> Column:
-    """The log-likelihood ratio of a window. Copies prove nothing, so its uses count by the different words before it."""
+    """The log-likelihood ratio of a window. Copies prove nothing, so it counts once per preceding word."""
 
     def counted(name: str) -> Column:
         return F.when(counts, F.col(name)).otherwise(0)
@@ -199,7 +201,9 @@ def _meter(toxic: bytes, ordinary: bytes) -> WordMemo:
 
     def measure(windows: pa.Array) -> pa.Array:
         framed = [_FRAME % window + _FILLER for window in windows.cast(pa.binary()).to_numpy(zero_copy_only=False)]
-        sizes = [np.fromiter(map(len, map(each, framed)), np.int32) - len(each(_FILLER)) for each in compressors.values()]
+        sizes = [
+            np.fromiter(map(len, map(each, framed)), np.int32) - len(each(_FILLER)) for each in compressors.values()
+        ]
         return pa.StructArray.from_arrays(sizes, list(compressors))
 
     return WordMemo(measure)

@@ -25,7 +25,9 @@ _FILLERS = "the of and to in is that it was for".split()
 def prose(chance: random.Random, length: int) -> list[str]:
     """Words of an invented language, a third of them common."""
     return [
-        chance.choice(_FILLERS) if chance.random() < 1 / 3 else "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 3)))
+        chance.choice(_FILLERS) if chance.random() < 1 / 3 else "".join(
+            chance.choices(_SYLLABLES, k=chance.randint(2, 3))
+        )
         for _ in range(length)
     ]
 
@@ -62,7 +64,9 @@ def sample_rows(data_dir: str) -> list[tuple]:
 
 def assert_equal_rows(actual, expected) -> None:
     """Exactly the same rows, as often, in any order."""
-    actual, expected = (Counter(map(repr, rows if isinstance(rows, list) else rows_of(rows))) for rows in (actual, expected))
+    actual, expected = (
+        Counter(map(repr, rows if isinstance(rows, list) else rows_of(rows))) for rows in (actual, expected)
+    )
     surplus, missing = ([row[:100] for row in rows][:4] for rows in (actual - expected, expected - actual))
     assert not surplus and not missing, f"surplus: {surplus}, missing: {missing}"
 

@@ -53,7 +53,9 @@ def test_common_lines_stay_only_in_the_last_document_however_their_runs_are_cut(
         found = dedup_lines(documents(spark, rows)).toArrow()
     assert_equal_rows(found.select(["doc_id", "text", "n_lines", "n_dropped"]), brute_force.line_dedup(rows))
     assert_columns_survive(found)
-    assert all(size == (None if text is None else len(text)) for text, size in rows_of(found.select(["text", "n_chars"])))
+    assert all(
+        size == (None if text is None else len(text)) for text, size in rows_of(found.select(["text", "n_chars"]))
+    )
 
 
 def test_only_documents_that_lose_lines_get_a_bitmap_and_it_is_small(spark):
@@ -75,7 +77,9 @@ def test_repeats_are_exact_when_blocks_recur_in_many_surroundings(spark, width):
         rows.append((number, " ".join(prose(chance, number % 8) + quoted + prose(chance, number % 3))))
     rows += [*odd_rows(), (None, " ".join(passage)), (70, " ".join(prose(chance, 20) * 3))]
     found = remove_repeats(documents(spark, rows), width, shard_bytes=20_000).toArrow()
-    assert_equal_rows(found.select(["doc_id", "text", "n_words", "n_removed"]), brute_force.substring_dedup(rows, width))
+    assert_equal_rows(
+        found.select(["doc_id", "text", "n_words", "n_removed"]), brute_force.substring_dedup(rows, width)
+    )
     assert_columns_survive(found)
     for repeats, removed in rows_of(found.select(["repeats", "n_removed"])):
         assert sum(span["end"] - span["start"] for span in repeats) == removed
@@ -83,7 +87,7 @@ def test_repeats_are_exact_when_blocks_recur_in_many_surroundings(spark, width):
 
 
 def near_copies():
-    """Families around every limit: sizes on both sides of a band, exact ties, chains, boilerplate, and one large group."""
+    """Families around every limit: both sides of a band, exact ties, chains, boilerplate, and a large group."""
     chance, texts = random.Random(7), []
     for length in (6, 9, 14, 20, 35, 37, 68, 70, 135, 260):
         base = prose(chance, length)
@@ -104,7 +108,10 @@ def near_copies():
 def test_every_similar_pair_meets_in_a_probed_list(spark, width, threshold):
     rows = [row for row in near_copies() if row[0] != -7]
     found = candidate_lists(Shards(documents(spark, rows), 50_000), width, Fraction(threshold))
-    lists = {doc_id: (set(listed), set(probed)) for doc_id, listed, probed in rows_of(found.select("doc_id", "listed", "probed"))}
+    lists = {
+        doc_id: (set(listed), set(probed))
+        for doc_id, listed, probed in rows_of(found.select("doc_id", "listed", "probed"))
+    }
     links = brute_force.jaccard_links(rows, width, threshold)
     assert links and all(lists[a][0] & lists[b][1] or lists[a][1] & lists[b][0] for a, b in links)
     assert not lists[-5][1]
@@ -126,7 +133,9 @@ def test_all_links_between_different_texts_are_listed(spark):
 
 
 def test_the_groups_of_the_sample_documents_are_exact(spark, sample_dir):
-    assert_equal_rows(queries.near_duplicate_groups(spark, sample_dir), brute_force.jaccard_groups(sample_rows(sample_dir)))
+    assert_equal_rows(
+        queries.near_duplicate_groups(spark, sample_dir), brute_force.jaccard_groups(sample_rows(sample_dir))
+    )
 
 
 @pytest.mark.parametrize("operator", [dedup_lines, remove_repeats, JaccardJoin().groups])

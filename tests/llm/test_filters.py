@@ -44,7 +44,9 @@ def test_random_strings_near_sensitive_words_are_novel():
     chance, scanner = random.Random(5), SecretScanner()
     settings = ["Authorization: Bearer {}", "signing_key := '{}'", "db://admin:{}@host/db", "my passphrase is {} today"]
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(16, 60))) for _ in range(200)]
-    texts = [f"{' '.join(prose(chance, chance.choice([0, 200])))} {chance.choice(settings).format(key)}" for key in keys]
+    texts = [
+        f"{' '.join(prose(chance, chance.choice([0, 200])))} {chance.choice(settings).format(key)}" for key in keys
+    ]
     found = [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, scanner.scan(pa.array(texts)))]
     assert np.mean([spans == [key] for spans, key in zip(found, keys)]) >= 0.97
 
@@ -143,7 +145,11 @@ def test_junk_is_far_from_every_reference_and_the_base_counts_are_exact(spark):
     clean = [(number, " ".join(prose(chance, chance.choice([50, 60, 400])))) for number in range(100)]
     junk = [(100 + number, spoil(prose(chance, 400))) for number, spoil in enumerate(spoilers * 2)]
     phrase, unique = prose(chance, 25), [f"w{number}" for number in range(50)]
-    failing = [(200, " ".join(prose(chance, 49))), (201, " ".join(phrase * 2 + unique[1:])), (202, "a a a a\n \n \nb<\nb<\r\nb<")]
+    failing = [
+        (200, " ".join(prose(chance, 49))),
+        (201, " ".join(phrase * 2 + unique[1:])),
+        (202, "a a a a\n \n \nb<\nb<\r\nb<"),
+    ]
     others = [(203, " ".join(phrase * 2 + unique)), *odd_rows()]
     docs = documents(spark, clean + junk + failing, "xx").union(documents(spark, others))
     found = judge_quality(docs, language_references(docs)).toArrow()

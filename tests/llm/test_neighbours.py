@@ -23,7 +23,10 @@ def vectors(spark, rows):
 
 def brute_force(rows, query_ids, k):
     units = {key: np.array(vector) / np.linalg.norm(vector) for key, vector in rows}
-    nearest = {key: sorted((-float(units[key] @ unit), other) for other, unit in units.items() if other != key) for key in query_ids}
+    nearest = {
+        key: sorted((-float(units[key] @ unit), other) for other, unit in units.items() if other != key)
+        for key in query_ids
+    }
     return [(key, rank, other, -score) for key in query_ids for rank, (score, other) in enumerate(nearest[key][:k], 1)]
 
 
@@ -33,7 +36,9 @@ def recall(found, expected):
 
 def test_the_heap_yields_every_cell_once_by_summed_distance():
     firsts, seconds = np.random.default_rng(1).random(7), np.random.default_rng(2).random(5)
-    assert [firsts[a] + seconds[b] for a, b in walk_cells(firsts, seconds)] == sorted((firsts[:, None] + seconds).ravel())
+    assert [
+        firsts[a] + seconds[b] for a, b in walk_cells(firsts, seconds)
+    ] == sorted((firsts[:, None] + seconds).ravel())
 
 
 def test_recall_and_scores_on_the_sample_vectors(spark, sample_dir):
@@ -59,7 +64,9 @@ def test_clusters_need_little_depth_and_a_crowded_cell_is_split_over_tiles(spark
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0, 0.0]), (2, [0.0, -2.0, 0.0]), (3, [3.0, 4.0, 0.0]), (4, [6.0, 8.0, 0.0])]
-    unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf, 1.0, 1.0], [1.0, 1.0, -math.inf]]
+    unusable = [
+        None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf, 1.0, 1.0], [1.0, 1.0, -math.inf]
+    ]
     rows = [*usable[:3], (4, [6.0 * 2.0**900, 8.0 * 2.0**900, 0.0]), usable[0], (2, [5.0] * 3), (None, [1.0] * 3)]
     table = vectors(spark, [*rows, (5, [1.0, 1.0]), *enumerate(unusable, start=10)])
     assert_same_rows(nearest_neighbours(table, table, 5), brute_force(usable, [1, 2, 3, 4], 5))

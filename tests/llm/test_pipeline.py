@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with one planted case for each stage. Its insults and credentials are made up for the test."""
+"""The pipeline with a planted case for each stage. The insults and credentials are made up for the test."""
 
 from __future__ import annotations
 
@@ -29,7 +29,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     unique = {key: text for key, text in trimmed.items() if key not in (201, 202)}
     redacted = unique | {203: f"{texts[2][:99]} password=[SECRET]"}
     odd_once = odd[:6] + odd[7:]
-    expected = [[*mild.items(), *odd], [*trimmed.items(), *odd], [*unique.items(), *odd_once], [*redacted.items(), *odd_once]]
+    expected = [
+        [*mild.items(), *odd], [*trimmed.items(), *odd], [*unique.items(), *odd_once], [*redacted.items(), *odd_once]
+    ]
 
     docs = documents(spark, [*(texts | noticed).items(), *odd])
     for (_, stage), rows in zip(STAGES[:-1], expected, strict=True):

@@ -37,7 +37,9 @@ examples = settings(max_examples=150, deadline=None, database=None, derandomize=
 def encoders(name=BYTE_BPE):
     ranks = parse_ranks(read_vocabulary(name))
     whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-    return BacktrackingEncoder(ranks), whole, tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return BacktrackingEncoder(ranks), whole, tiktoken.Encoding(
+        "split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "byte_bpe_multi_50k.tiktoken"])
@@ -57,11 +59,15 @@ def test_a_very_long_run_is_encoded_exactly():
 def test_odd_documents_are_encoded_like_the_library_and_come_back(spark):
     rows, ranks = odd_rows(), read_vocabulary(BYTE_BPE)
     found = decode_documents(encode_documents(documents(spark, rows), ranks), ranks)
-    assert_equal_rows(found, [(key, encoders()[2].encode_ordinary(text or ""), (text or "").encode()) for key, text in rows])
+    assert_equal_rows(
+        found, [(key, encoders()[2].encode_ordinary(text or ""), (text or "").encode()) for key, text in rows]
+    )
 
 
 def test_null_or_unknown_ids_decode_to_null(spark):
-    encoded = spark.createDataFrame([(1, None), (2, [64, None]), (3, [64, -5]), (4, [64]), (5, [])], "doc_id int, ids array<int>")
+    encoded = spark.createDataFrame(
+        [(1, None), (2, [64, None]), (3, [64, -5]), (4, [64]), (5, [])], "doc_id int, ids array<int>"
+    )
     found = decode_documents(encoded, read_vocabulary(BYTE_BPE)).drop("ids")
     assert_equal_rows(found, [(1, None), (2, None), (3, None), (4, b"a"), (5, b"")])
 
@@ -112,7 +118,9 @@ def test_token_counts_equal_a_unigram_model_on_whole_texts(spark, small_dir):
     found = count_tokens(documents(spark, odd_rows()), pieces).toArrow()
     assert_equal_rows(found.select(["doc_id", "n_tokens"]), counted(odd_rows()))
     assert_columns_survive(found)
-    assert_equal_rows(queries.unigram_token_counts(spark, small_dir).select("doc_id", "n_tokens"), counted(sample_rows(small_dir)))
+    assert_equal_rows(
+        queries.unigram_token_counts(spark, small_dir).select("doc_id", "n_tokens"), counted(sample_rows(small_dir))
+    )
 
 
 @examples
@@ -150,8 +158,12 @@ def test_texts_get_the_ids_that_the_library_gives_them_whole(name, texts):
 
 def expected_pieces(rows, capacity):
     tokenizer = Tokenizer.from_buffer(read_vocabulary(WORD_BPE))
-    encoded = [(key, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")) for key, text in rows]
-    cut = [(key, start, ids[start : start + capacity]) for key, ids in encoded for start in range(0, len(ids), capacity)]
+    encoded = [
+        (key, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")) for key, text in rows
+    ]
+    cut = [
+        (key, start, ids[start : start + capacity]) for key, ids in encoded for start in range(0, len(ids), capacity)
+    ]
     return [(key, start // capacity, start, len(ids), zlib.crc32(ids)) for key, start, ids in cut]
 
 

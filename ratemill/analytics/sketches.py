@@ -50,7 +50,7 @@ def distinct_coverage(fetches: DataFrame) -> DataFrame:
 
 
 def busiest_pairs(incoming: DataFrame, places: int = 20) -> DataFrame:
-    """The pairs with the most fetched rows, valid or not, and the total. Counts are exact; ties go to the smaller pair."""
+    """The pairs with the most fetched rows, valid or not, and the total. Ties go to the smaller pair."""
     pairs = incoming.where(F.col("target_currency").isNotNull()).withColumns(cleaned_pair())
     counts = pairs.groupBy(*PAIR).agg(F.count("*").alias("estimated_rows"))
     counts, total = materialize_measured(counts, F.sum("estimated_rows"))

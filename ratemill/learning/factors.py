@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.learning.returns import as_lists, by_date, calendar_of, histories_against, in_chunks
+from ratemill.learning.returns import by_date, calendar_of, histories_against, in_chunks
 from ratemill.models.series import read_series
 from ratemill.sources.scratch import materialize
 from ratemill.sources.warehouse import Warehouse, scratch_warehouse

@@ -50,7 +50,8 @@ def similar_currencies(
     calendar = calendar_of(histories)
     for number in count_from(1):
         found = materialize(_ranked(_one_pass(histories, calendar, total, number, count, block_vectors), count))
-        compared = found.join(best.withColumnRenamed("similarity", "known"), ["currency_code", "neighbour_rank"], "left")
+        known = best.withColumnRenamed("similarity", "known")
+        compared = found.join(known, ["currency_code", "neighbour_rank"], "left")
         gain = F.coalesce(F.col("similarity") - F.col("known"), F.lit(np.inf))
         confirmed, good = compared.agg(F.count_if(F.abs(gain) <= slack), F.count_if(gain >= -slack)).first()
         best, ranks = materialize_counted(_ranked(best.union(found), count))
@@ -98,7 +99,8 @@ def _ranked(matches: DataFrame, count: int) -> DataFrame:
     pairs = matches.repartition("currency_code").groupBy("currency_code", "similar_code")
     rank = F.row_number().over(Window.partitionBy("currency_code").orderBy(F.desc("similarity"), "similar_code"))
     ranked = pairs.agg(F.max("similarity").alias("similarity")).withColumn("neighbour_rank", rank)
-    return ranked.where(F.col("neighbour_rank") <= count).select("currency_code", "neighbour_rank", *ranked.columns[1:3])
+    best = ranked.where(F.col("neighbour_rank") <= count)
+    return best.select("currency_code", "neighbour_rank", "similar_code", "similarity")
 
 
 def approx_similar_currencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ class BootstrapReport:
 def run_bootstrap(warehouse: Warehouse, landing: str, currency_lines: DataFrame, export_dir: str) -> BootstrapReport:
     """Load the history and the currency list, build the dev marts behind their tests, and export those that passed.
 
-    Codes are cleaned on the way in and each listed code keeps its last line, so that the keys are unique from the start.
-    Every step can be repeated, so the job can simply be started again.
+    Codes are cleaned on the way in and each listed code keeps its last line, so that the keys are unique from the
+    start. Every step can be repeated, so the job can simply be started again.
     """
     backfill, _ = together(
         warehouse.spark,
@@ -91,7 +91,7 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_open_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a data folder's tables as given, after its daily load, and without base GBP, reading them back each time."""
+    """Publish a data folder's tables as given, after its daily load, and without GBP, and read each back."""
     warehouse = working_copy(spark, data_dir)
     steps = (
         lambda: copy_currency_list(warehouse, data_dir),

@@ -72,7 +72,8 @@ def build_gated(
 
     A mart is written as a draft, tested as written and only then published. If it fails or is skipped, its readers
     keep the last good version. The dimension does not depend on the fact, so either can fail without the other.
-    If `raw` is the warehouse's own table, the number of its `last_change` lets a later refresh skip what has not changed since.
+    If `raw` is the warehouse's own table, the number of its `last_change` lets a later refresh skip what has not
+    changed since.
     """
     results = {node: NodeResult(node, "skipped") for node in NODES}
     staging, marts = namespace(target, "staging"), namespace(target, "marts")

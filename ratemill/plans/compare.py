@@ -29,7 +29,7 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Comparison:
-    """The keys whose rows differ, as stored in `audit/mart_differences`, and their number for each mart that has any."""
+    """The keys whose rows differ, as stored in `audit/mart_differences`, and their number by mart."""
 
     differences: DataFrame
     keys_per_mart: dict[str, int]
@@ -63,7 +63,9 @@ def differing_keys(dev: DataFrame, prod: DataFrame, key: Column) -> DataFrame:
     both = dev.withColumn("is_dev", F.lit(True)).union(prod.withColumn("is_dev", F.lit(False)))
     numbered = both.repartition("row_key").withColumn("place", place)
     pairs = numbered.groupBy("row_key", "place").agg(
-        F.expr("any_value(IF(is_dev, row, NULL), true) AS dev"), F.expr("any_value(IF(is_dev, NULL, row), true) AS prod")
+        F.expr("any_value(IF(is_dev, row, NULL), true) AS dev"), F.expr(
+            "any_value(IF(is_dev, NULL, row), true) AS prod"
+        )
     )
     changed = F.concat_ws(",", *(F.when(~_is_same(name), name) for name in names))
     keys = pairs.groupBy("row_key").agg(
@@ -80,7 +82,8 @@ def differing_keys(dev: DataFrame, prod: DataFrame, key: Column) -> DataFrame:
 
 def _is_same(name: str) -> Column:
     dev, prod = F.col("dev")[name], F.col("prod")[name]
-    return dev.eqNullSafe(prod) | (nearly_equal(dev, prod, TOLERANCE).eqNullSafe(True) if name in APPROXIMATE else False)
+    is_close = nearly_equal(dev, prod, TOLERANCE).eqNullSafe(True) if name in APPROXIMATE else F.lit(False)
+    return dev.eqNullSafe(prod) | is_close
 
 
 def compare_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def load_unhandled_runs(warehouse: Warehouse, runs: DataFrame, responses: DataFr
 
     after = raw.read(dates).groupBy("rate_date").agg(F.count("*").alias("rows_written"))
     won = _winners(rivals).join(before, "rate_date", "left").join(after, "rate_date")
-    parts = [runs, parsed.select("run_id", "response_id"), rivals.where("is_asked").selectExpr("run_id", "1 AS fit"), won]
+    fit = rivals.where("is_asked").selectExpr("run_id", "true AS fit")
+    parts = [runs, parsed.select("run_id", "response_id"), fit, won]
     outcome = F.when(F.count("rate_date") > 0, "loaded").when(F.count("fit") > 0, "superseded").otherwise("refused")
     entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("run_id").agg(
         F.count("response_id").alias("responses"),
@@ -146,7 +147,7 @@ def _qualifying(runs: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _winners(rivals: DataFrame) -> DataFrame:
-    """For each date that an asked run qualifies for, the latest rival, unless it comes from the ledger and is in place."""
+    """For each date that an asked run qualifies for, the latest rival, unless the ledger has it as loaded."""
     latest = rivals.groupBy("rate_date").agg(
         F.max(F.struct("started_at", "run_id", "is_asked")).alias("run"), F.max("is_asked").alias("is_asked")
     )

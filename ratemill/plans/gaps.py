@@ -1,4 +1,4 @@
-"""Mending the stored history from refetched responses. Unlike a backfill, this also replaces rates that are of no use."""
+"""Mending the stored history from refetched responses. Unlike a backfill, this also replaces unusable rates."""
 
 from __future__ import annotations
 
@@ -19,15 +19,16 @@ from ratemill.sources.warehouse import Warehouse, working_copy
 def close_gaps(warehouse: Warehouse, landing: str) -> DataFrame:
     """Store the latest refetched rate of each weekday that a pair lacks, and return every such day with its `outcome`.
 
-    A day is `corrected` if rows without a usable rate were stored for it, under any spelling, and otherwise `filled`. One
-    that no response has a rate for stays `missing`, unless it was asked for and no pair at all has a row for it: then the
-    `market_closed`. Only partitions that gain a rate are rewritten, so a second run writes nothing.
+    A day is `corrected` if rows without a usable rate were stored for it, under any spelling, and otherwise `filled`.
+    One that no response has a rate for stays `missing`, unless it was asked for and no pair at all has a row for it:
+    then the `market_closed`. Only partitions that gain a rate are rewritten, so a second run writes nothing.
     """
     raw = warehouse.raw_rates().required()
+    missing = gap_days(raw.read()).selectExpr(*PAIR, "day AS rate_date")
     parsed, (gaps, dates) = together(
         warehouse.spark,
         lambda: materialize(read_range_responses(warehouse.spark, landing).drop("payload")),
-        lambda: materialize_measured(gap_days(raw.read()).selectExpr(*PAIR, "day AS rate_date"), F.collect_set("rate_date")),
+        lambda: materialize_measured(missing, F.collect_set("rate_date")),
     )
     fetched, stored = range_rates(parsed).withColumns(cleaned_pair()), raw.read(dates).withColumns(cleaned_pair())
     offered = fetched.where("exchange_rate > 0").join(gaps, list(BY_RATE), "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME, RETIRED_BASE
 from ratemill.functions.dates import days_of_months, is_among, period_start
 from ratemill.models.currencies import build_currencies
-from ratemill.models.facts import build_facts, read_facts, with_fact_columns
+from ratemill.models.facts import read_facts, with_fact_columns
 from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly_summary, read_monthly_summary
 from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates

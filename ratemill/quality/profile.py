@@ -36,7 +36,7 @@ def document_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Da
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each column, even of an empty table: its type, its rows and nulls, and its extremes and distinct values.
+    """One row for each column, even of an empty table: its type, rows, nulls, extremes and distinct values.
 
     Extremes are those of the finite numbers or of the calendar days. Distinct values are exact, and are not counted for
     doubles. Each table is scanned twice, and all distinct counts share one shuffle by value.
@@ -46,7 +46,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     values = reduce(DataFrame.union, (_values(name, rows) for name, rows in tables.items()))
     counts = values.where("value IS NOT NULL").distinct().groupBy(*column).count()
     distinct = F.when(F.col("data_type") != "double", F.zeroifnull("count")).alias("distinct_values")
-    return totals.join(counts, column, "left").select(*column, "data_type", "row_count", "null_count", distinct, *_EXTREMES)
+    return totals.join(counts, column, "left").select(
+        *column, "data_type", "row_count", "null_count", distinct, *_EXTREMES
+    )
 
 
 def _totals(table: str, rows: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ def _totals(table: str, rows: DataFrame) -> DataFrame:
 
 def _values(table: str, rows: DataFrame) -> DataFrame:
     cells = [f"'{name}', string({name})" for name, kind in rows.dtypes if kind != "double"] or ["'', string(NULL)"]
-    return rows.selectExpr(f"'{table}' AS table_name", f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)")
+    return rows.selectExpr(
+        f"'{table}' AS table_name", f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)"
+    )
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

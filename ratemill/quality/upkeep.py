@@ -49,12 +49,14 @@ def freshness(raw: DataFrame, due: date | None = None, stale_after: int = 3) ->
     return bases.withColumn("status", status)
 
 
-def requests_for_gaps(raw: DataFrame, bases: Sequence[str] = ACCEPTED_BASES, basket_size: int = BASKET_SIZE) -> DataFrame:
+def requests_for_gaps(
+    raw: DataFrame, bases: Sequence[str] = ACCEPTED_BASES, basket_size: int = BASKET_SIZE
+) -> DataFrame:
     """The history requests whose responses `close_gaps` needs, for the bases that are fetched.
 
     A day that all pairs lack is asked for too: its load may have been missed, and a holiday only costs an empty answer.
-    `missing_rates` counts the rates that a request should bring. Of those, the `corrections` are stored with a rate that
-    is of no use, which a backfill would leave as it is.
+    `missing_rates` counts the rates that a request should bring. Of those, the `corrections` are stored with a rate
+    that is of no use, which a backfill would leave as it is.
 
     Targets of a base that lack the same range share requests, filled in alphabetical order. An outage can hit all of a
     base's targets at once, so they are numbered without sending them to one task.

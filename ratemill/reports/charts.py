@@ -35,9 +35,9 @@ DASHBOARD_CHARTS = (
 def trend_chart(raw: DataFrame, requests: Sequence[ChartRequest], via: str = "USD") -> DataFrame:
     """Each requested pair's rate and 30-row mean on the dates of its ranges on which it has a rate.
 
-    The `derivation` is the first that works on that date: `quoted`, the `inverse` of the opposite pair, or the `cross` of
-    two legs through `via`. Means reach back before a range, so changing the range changes no row. Only the few quotes
-    that can contribute leave the scan, and they meet in one row for each date.
+    The `derivation` is the first that works on that date: `quoted`, the `inverse` of the opposite pair, or the `cross`
+    of two legs through `via`. Means reach back before a range, so changing the range changes no row. Only the few
+    quotes that can contribute leave the scan, and they meet in one row for each date.
     """
     if not requests:
         raise ValueError("name at least one pair")

@@ -45,7 +45,9 @@ class Partitioning:
 
     def invariant(self) -> Column:
         """What holds for every row. Stating it lets Spark turn a later filter on one date into one on its partition."""
-        return F.lit(True) if self.column == self.dated_by else F.col(self.column) == period_start(self.dated_by, self.grain)
+        if self.column == self.dated_by:
+            return F.lit(True)
+        return F.col(self.column) == period_start(self.dated_by, self.grain)
 
     def periods(self, dates: Collection[date]) -> list[date]:
         """The first days of the partitions in which the dates lie."""
@@ -77,8 +79,8 @@ class Table:
     """A stored table, partitioned by the `grain` of the column `dated_by` if both are given.
 
     Rows are shuffled by period before they are written, so that not every task leaves a file in every partition. A
-    table whose writes span only a few periods can do without and not `regroup`. A table that is derived from a log keeps
-    a `bookmark` of how far it has got, which changes together with its rows.
+    table whose writes span only a few periods can do without and not `regroup`. A table that is derived from a log
+    keeps a `bookmark` of how far it has got, which changes together with its rows.
     """
 
     def __init__(
@@ -178,7 +180,9 @@ class Table:
         """The rows, as often as they occur beyond their stored copies."""
         return rows.exceptAll(self.read(self._dates_in(rows))) if self.exists() else rows
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], bookmark: int = 0) -> DataFrame:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], bookmark: int = 0
+    ) -> DataFrame:
         """Replace the partitions that the rows belong to with `combine(stored rows, rows)`."""
         dates = self._dates_in(rows) if self.exists() else None
         return self.replace(combine(self.read(dates), rows), dates, bookmark)
@@ -192,7 +196,8 @@ class Table:
         if folder is None:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        return self.spark.read.schema(self.schema).parquet(folder.path, pathGlobFilter=files).selectExpr(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(folder.path, pathGlobFilter=files)
+        return rows.selectExpr(*self.schema.names)
 
     def _entries(self) -> list[str]:
         finish_swap(self._folder)
@@ -212,7 +217,7 @@ class Table:
         by = self._stored(entries)
         if not entries or not by:
             return self.scan(self._folder if entries and unpartitioned else None)
-        schema = self.schema if by.column in self.schema.names else StructType(self.schema.fields[:]).add(by.column, "date")
+        schema = StructType([column for column in self.schema if column.name != by.column]).add(by.column, "date")
         return self.spark.read.schema(schema).parquet(self.path).where(choose(by)).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, folder: Location, by: Partitioning | None, bookmark: int) -> None:

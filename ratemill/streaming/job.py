@@ -64,8 +64,8 @@ def clock_table(warehouse: Warehouse, name: str, schema: str | StructType, timed
 def uncounted_fetches(warehouse: Warehouse, name: str, totals: Table, batch: DataFrame) -> tuple[DataFrame, int]:
     """Log a batch's distinct rows, and return the logged rows that `totals` does not include yet.
 
-    Also returns the number of the log's last entry, which must be published with the new totals as their bookmark. A row
-    is then counted exactly once, whether it is repeated in the feed, replayed, or logged just before a stop.
+    Also returns the number of the log's last entry, which must be published with the new totals as their bookmark. A
+    row is then counted exactly once, whether it is repeated in the feed, replayed, or logged just before a stop.
     """
     log = clock_table(warehouse, f"{name}_log", f"{schemas.RATES}, entry_no int", "loaded_at")
     logged, counted = log.bookmark(), totals.bookmark()

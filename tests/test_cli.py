@@ -58,7 +58,9 @@ def test_bootstrapping_twice_exports_the_same_rows(warehouse, landing_dir, tmp_p
     currencies = tmp_path / "currencies.csv"
     currencies.write_text("\n".join(landing.CSV_LINES * 2), encoding="utf-8")
     for _ in range(2):
-        assert main(["--warehouse", warehouse.root, "bootstrap", landing_dir, str(currencies), str(tmp_path / "out")]) == 0
+        assert main(
+            ["--warehouse", warehouse.root, "bootstrap", landing_dir, str(currencies), str(tmp_path / "out")]
+        ) == 0
         assert "dev_marts.kpi_monthly_summary: 2 rows" in capsys.readouterr().out
 
 

@@ -101,7 +101,9 @@ def test_factors_equal_a_singular_value_decomposition(spark, warehouse, data_dir
 def histories_of(spark, moves):
     days = [date(1990, 1, 1) + timedelta(days=day) for day in range(moves.shape[1])]
     codes = [f"C{number}" for number in range(len(moves))]
-    return spark.createDataFrame(pa.table({"target_currency": codes, "dates": [days] * len(moves), "returns": list(moves)}))
+    return spark.createDataFrame(
+        pa.table({"target_currency": codes, "dates": [days] * len(moves), "returns": list(moves)})
+    )
 
 
 def test_factors_equal_a_singular_value_decomposition_over_many_dates(spark):

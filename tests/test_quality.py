@@ -74,7 +74,15 @@ def test_answering_the_requests_leaves_none(spark, warehouse, tmp_path):
     raw.replace(rates(spark, [row for row in stored if row[0] != date(2025, 1, 7)]))
     # These answers are made up for the test.
     answers = [
-        (number, base, start, end, 200, LOADED, json.dumps({"rates": {str(start): dict.fromkeys(targets.split(","), 2)}}))
+        (
+            number,
+            base,
+            start,
+            end,
+            200,
+            LOADED,
+            json.dumps({"rates": {str(start): dict.fromkeys(targets.split(","), 2)}}),
+        )
         for number, (base, start, end, _, targets, *_) in enumerate(rows_of(requests_for_gaps(raw.read())))
     ]
     landing = write_sources(tmp_path / "answers", range_payloads=answers)
@@ -82,14 +90,18 @@ def test_answering_the_requests_leaves_none(spark, warehouse, tmp_path):
     assert requests_for_gaps(raw.read()).isEmpty()
     files = raw.read().inputFiles()
     assert close_gaps(warehouse, landing).isEmpty() and sorted(raw.read().inputFiles()) == sorted(files)
-    assert_same_rows(raw.read(), daily("EUR", "A", [1, 2, 1, 2, 1], monday) + daily("USD", "B", [1, 2, 1, 1, 1], monday))
+    assert_same_rows(
+        raw.read(), daily("EUR", "A", [1, 2, 1, 2, 1], monday) + daily("USD", "B", [1, 2, 1, 1, 1], monday)
+    )
 
 
 def test_a_profile_counts_nulls_and_exact_values_and_skips_what_is_not_finite(spark):
     schema = "code string, rate double, days bigint, at timestamp_ntz, flag boolean"
     late = datetime(2025, 3, 2, 23, 59)
     rows = [("a", math.nan, 3, LOADED, True), ("A", -math.inf, 3, late, None), ("", 2.5, None, late, True)]
-    tables = {"full": frame(spark, schema, [*rows, ("a ", None, -1, None, False)]), "empty": frame(spark, "day date", [])}
+    tables = {
+        "full": frame(spark, schema, [*rows, ("a ", None, -1, None, False)]), "empty": frame(spark, "day date", [])
+    }
     assert_same_rows(
         profile_columns(tables),
         [

@@ -90,6 +90,8 @@ def test_the_largest_task_of_each_hub_join_is_small(spark, monkeypatch, name):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 20 END AS key")
-    lookup = frame(spark, "key bigint, name string", [(0, "hub"), (0, "again"), (1, "one"), (99, "unused"), (None, "?")])
+    lookup = frame(
+        spark, "key bigint, name string", [(0, "hub"), (0, "again"), (1, "one"), (99, "unused"), (None, "?")]
+    )
     with settings(spark, LARGE_CLUSTER):
         assert_same_rows(salted_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how))

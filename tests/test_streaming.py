@@ -92,4 +92,6 @@ def test_a_response_that_lands_before_its_run_is_set_aside(warehouse, tmp_path):
     folder = write_sources(tmp_path / "landing", **{**sources, "load_runs": sources["load_runs"][1:]})
     STREAMS["payload_upsert"](Inputs(warehouse, folder)).catch_up()
     set_aside = warehouse.table("quarantine", "responses", "response_id bigint, reason string").read()
-    assert sorted(rows_of(set_aside.where("reason = 'unknown_run'"))) == [(number, "unknown_run") for number in range(3)]
+    assert sorted(
+        rows_of(set_aside.where("reason = 'unknown_run'"))
+    ) == [(number, "unknown_run") for number in range(3)]

@@ -92,7 +92,11 @@ EXAMPLES = {
         ],
     ),
     charts.pair_trend_chart: (
-        raw(quotes("EUR/USD", {0: 1, 1: 3, 182: 2}), quotes("USD/EUR", {1: 9, 181: 0.125}), quotes("INR/USD", {0: 0.5, 182: 0.25})),
+        raw(
+            quotes("EUR/USD", {0: 1, 1: 3, 182: 2}),
+            quotes("USD/EUR", {1: 9, 181: 0.125}),
+            quotes("INR/USD", {0: 0.5, 182: 0.25}),
+        ),
         [
             ("EUR/USD", day(1), 3.0, "quoted", 2.0),
             ("EUR/USD", day(181), 8.0, "inverse", 4.0),
@@ -105,7 +109,9 @@ EXAMPLES = {
         [(day(1), "A", 4.0, None, None), (day(2), "A", 2.0, None, 5.0), (day(6), "A", 8.0, None, None)],
     ),
     conversion.rebased_rates: (
-        raw(quotes("EUR/GBP", {1: 2}), quotes("EUR/A", {1: 6, 2: 6}), quotes("USD/GBP", {1: 4}), quotes("USD/A", {1: 4})),
+        raw(
+            quotes("EUR/GBP", {1: 2}), quotes("EUR/A", {1: 6, 2: 6}), quotes("USD/GBP", {1: 4}), quotes("USD/A", {1: 4})
+        ),
         [(day(1), "A", "EUR", 3.0), (day(1), "EUR", "EUR", 0.5), (day(1), "USD", "USD", 0.25)],
     ),
     conversion.calendar_filled_rates: (
@@ -114,7 +120,12 @@ EXAMPLES = {
         + [("EUR", "A", day(2 + age), 2.0, day(2), age) for age in range(4)],
     ),
     conversion.convert_amounts_asof: (
-        raw(quotes("USD/EUR", {1: 3}), quotes("EUR/USD", {1: 2}), quotes("INR/USD", {5: 0.25}), quotes("USD/GBP", {6: 1}))
+        raw(
+            quotes("USD/EUR", {1: 3}),
+            quotes("EUR/USD", {1: 2}),
+            quotes("INR/USD", {5: 0.25}),
+            quotes("USD/GBP", {6: 1}),
+        )
         | {"events": [(1, at(5, 0), 10.0)]},
         [
             (1, at(5, 0), 10.0, "EUR", day(1), 3.0, 30.0),
@@ -173,11 +184,20 @@ EXAMPLES = {
         [("EUR", "A", day(101), 100, LN2, LN2 * 6 / 5)],
     ),
     risk.benchmark_beta: (
-        raw(daily("EUR", "USD", [1, 2] * 10 + [1]), daily("EUR", "A", [4, 1] * 11), daily("EUR", "GAP", [1, 0] + [1] * 19)),
+        raw(
+            daily("EUR", "USD", [1, 2] * 10 + [1]),
+            daily("EUR", "A", [4, 1] * 11),
+            daily("EUR", "GAP", [1, 0] + [1] * 19),
+        ),
         [("EUR", "USD", 2025, 20, 1.0, 1.0), ("EUR", "A", 2025, 20, -2.0, -1.0)],
     ),
     network.conversion_routes: (
-        raw(*(quotes(pair, {1: rate}) for pair, rate in {"EUR/A": 2, "A/EUR": 9, "B/EUR": 4, "C/A": 8, "B/C": 1, "X/Y": 1}.items())),
+        raw(
+            *(
+                quotes(pair, {1: rate})
+                for pair, rate in {"EUR/A": 2, "A/EUR": 9, "B/EUR": 4, "C/A": 8, "B/C": 1, "X/Y": 1}.items()
+            )
+        ),
         [
             (day(1), "EUR", 0, None, 1.0),
             (day(1), "A", 1, "EUR", 2.0),
@@ -206,7 +226,11 @@ EXAMPLES = {
         [(day(9), "EUR", "A", 2.0, 1.0, 2.0)],
     ),
     plausibility.triangular_consistency: (
-        raw(quotes("EUR/USD", {1: 2, 2: 2}), quotes("USD/A", {1: 500, 2: 500, 3: 1}), quotes("EUR/A", {1: 1001, 2: 998, 3: 7})),
+        raw(
+            quotes("EUR/USD", {1: 2, 2: 2}),
+            quotes("USD/A", {1: 500, 2: 500, 3: 1}),
+            quotes("EUR/A", {1: 1001, 2: 998, 3: 7}),
+        ),
         [(day(2), "EUR", "A", 998.0, 1000.0, 0.998)],
     ),
     fetch_history.intraday_rolling_measures: (
@@ -234,7 +258,18 @@ EXAMPLES = {
         ],
     ),
     intraday.stream_hourly_bars: (
-        feed(fetches("EUR/A", 1, (at(1, 9), 3), (at(1, 9), 2), (at(1, 9), 2), (at(1, 9, 59), 1), (at(1, 10), 5), (at(2, 9), 7))),
+        feed(
+            fetches(
+                "EUR/A",
+                1,
+                (at(1, 9), 3),
+                (at(1, 9), 2),
+                (at(1, 9), 2),
+                (at(1, 9, 59), 1),
+                (at(1, 10), 5),
+                (at(2, 9), 7),
+            )
+        ),
         [("EUR", "A", at(1, 9), 2.0, 3.0, 1.0, 1.0, 3), ("EUR", "A", at(1, 10), 5.0, 5.0, 5.0, 5.0, 1)],
     ),
     intraday.stream_cross_rates: (
@@ -262,7 +297,10 @@ EXAMPLES = {
         ],
     ),
     alerts.stream_range_breakouts: (
-        feed(fetches("EUR/A", 9, (at(9, 1), 105), (at(9, 2), 106), (at(9, 2), 106), (at(9, 3), 18)), quotes("EUR/A", {1: 1}))
+        feed(
+            fetches("EUR/A", 9, (at(9, 1), 105), (at(9, 2), 106), (at(9, 2), 106), (at(9, 3), 18)),
+            quotes("EUR/A", {1: 1}),
+        )
         | raw(quotes("EUR/A", {1: 100, 2: 20, 9: 500})),
         [
             (day(9), "EUR", "A", 106.0, at(9, 2), "above", 20.0, 100.0),

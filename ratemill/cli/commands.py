@@ -84,6 +84,7 @@ def daily(warehouse: Warehouse, arguments: Namespace) -> int | None:
         incremental=arguments.incremental,
         reload_all=arguments.all,
     )
+    print(f"Runs by outcome: {report.load.runs_per_outcome}")
     print(f"Success notice: {report.notice}" if report.notice else f"Failed tests: {', '.join(report.tests.failed)}")
     return None if report.notice else BAD_DATA
 

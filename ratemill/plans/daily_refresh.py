@@ -51,8 +51,9 @@ def run_daily_refresh(
 ) -> RefreshReport:
     """Run the stages in order. One that breaks is tried twice more, and then the job stops.
 
-    Every stage replaces its output in one step, so the job can simply be started again. Failing data tests are a
-    result, not a breakage: they withhold the notice and undo nothing. `build_gated` keeps such marts unpublished.
+    Every stage replaces its output in one step, so the job can simply be started again. Failing data tests, or
+    new runs that are all refused, are a result and not a breakage: they withhold the notice and undo nothing.
+    `build_gated` keeps failing marts unpublished.
 
     It loads the runs that no earlier load has handled, or those for a `requested_date`, or with `reload_all` all that
     have landed. A requested date whose runs are all refused does break the first stage, which gives a new run time to
@@ -93,7 +94,8 @@ def run_daily_refresh(
     stage("load currencies", lambda: load_currencies(warehouse, currency_lines()))
     stage("build marts", build_marts)
     tests = stage("test", lambda: run_suite(warehouse, published_tables(warehouse, target)))
-    notice = stage("notify", lambda: _write_notice(warehouse, space, load)) if tests.passed else None
+    is_sound = tests.passed and not load.is_refused
+    notice = stage("notify", lambda: _write_notice(warehouse, space, load)) if is_sound else None
     return RefreshReport(load, tests, notice)
 
 

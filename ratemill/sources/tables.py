@@ -47,7 +47,7 @@ class Partitioning:
         """What holds for every row. Stating it lets Spark turn a later filter on one date into one on its partition."""
         if self.column == self.dated_by:
             return F.lit(True)
-        return F.col(self.column) == period_start(self.dated_by, self.grain)
+        return F.col(self.column).eqNullSafe(period_start(self.dated_by, self.grain))
 
     def periods(self, dates: Collection[date]) -> list[date]:
         """The first days of the partitions in which the dates lie."""
@@ -124,10 +124,6 @@ class Table:
             return self._read(lambda by: is_among(by.column, by.periods(dates)))
         return self._read(Partitioning.invariant)
 
-    def read_others(self, dates: Collection[date]) -> DataFrame:
-        """Read the partitions that `read(dates)` leaves out."""
-        return self._read(lambda by: ~is_among(by.column, by.periods(dates)), unpartitioned=False)
-
     def read_from(self, start: date) -> DataFrame:
         """Read the rows dated `start` or later."""
         later = self._read(lambda by: F.expr(f"{by.column} >= DATE '{by.periods([start])[0]}'"))
@@ -212,11 +208,11 @@ class Table:
     def _dates_in(self, rows: DataFrame) -> list[date] | None:
         return distinct_dates(rows, self._dated_by) if self._wanted else None
 
-    def _read(self, choose: Callable[[Partitioning], Column], unpartitioned: bool = True) -> DataFrame:
+    def _read(self, choose: Callable[[Partitioning], Column]) -> DataFrame:
         entries = self._entries()
         by = self._stored(entries)
         if not entries or not by:
-            return self.scan(self._folder if entries and unpartitioned else None)
+            return self.scan(self._folder if entries else None)
         schema = StructType([column for column in self.schema if column.name != by.column]).add(by.column, "date")
         return self.spark.read.schema(schema).parquet(self.path).where(choose(by)).selectExpr(*self.schema.names)
 

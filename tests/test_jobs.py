@@ -254,6 +254,13 @@ def test_a_stage_is_retried_and_failing_tests_withhold_the_notice(spark, loaded,
     assert loaded.mart("prod_marts", "fct_exchange_rates").read().count() == 8
 
 
+def test_new_runs_that_are_all_refused_withhold_the_notice(loaded, tmp_path):
+    sources = landing.sources()
+    failed_only = write_sources(tmp_path / "landing", **{**sources, "load_runs": sources["load_runs"][3:4]})
+    report = daily_refresh.run_daily_refresh(loaded, failed_only, retry_delay=0)
+    assert report.tests.passed and report.load.runs_per_outcome == {"failed": 1} and report.notice is None
+
+
 def test_the_weekday_job_gives_up_after_three_attempts(loaded, landing_dir, monkeypatch):
     attempts = []
 

@@ -81,7 +81,7 @@ def test_other_tools_read_exactly_the_current_rows_and_no_copies_pile_up(spark,
     assert_same_rows(duckdb.sql(f"SELECT {', '.join(columns)} FROM '{table.path}/**/*.parquet'").fetchall(), expected)
     assert data_files(tmp_path) == data_files(table.path)
     table.read().where(f"rate_date = DATE '{FEBRUARY_1}'").explain()
-    assert re.search(r"PartitionFilters: \[[^]]*= 2025-02-01", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: \[[^]]*=>? 2025-02-01", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("renames", range(1, 6))

@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 
 from ratemill.llm.arrays import lengths_of, lists, offsets_of, sums
 from ratemill.llm.corpus import id_and_text
-from ratemill.llm.tasks import SLICE_BYTES, Columns, WordMemo, map_batches, map_texts, per_worker
+from ratemill.llm.tasks import Columns, WordMemo, map_batches, map_texts, per_worker
 
 # Splits text into contractions, words, numbers, punctuation and white space, each of which is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 2**18
+# Encoding and decoding often share a task, each with a worker of its own, so both keep their memory small.
+_SLICE_SIZE = 2**20
+_REMEMBERED_MATCHES = 2**19
+_REMEMBERED_PAIRS = 2**17
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -42,7 +45,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PAT
         counts = sums(lengths_of(by_match), offsets_of([len(matches) for matches in split]))
         return {"doc_id": batch["doc_id"], "ids": lists(by_match.flatten(), offsets_of(counts))}
 
-    return map_texts(id_and_text(docs).drop("text_hash"), encode, "doc_id bigint, ids array<int>")
+    return map_texts(id_and_text(docs).drop("text_hash"), encode, "doc_id bigint, ids array<int>", _SLICE_SIZE)
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -60,7 +63,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     rows = encoded.selectExpr("CAST(doc_id AS BIGINT)", "CAST(ids AS ARRAY<INT>)")
     schema = "doc_id bigint, ids array<int>, decoded binary"
-    return map_batches(rows, decode, schema, lambda batch: lengths_of(batch["ids"]), SLICE_BYTES // 4)
+    return map_batches(rows, decode, schema, lambda batch: lengths_of(batch["ids"]), _SLICE_SIZE // 4)
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -123,7 +126,7 @@ def _memoised_encoder(rank_file: bytes) -> WordMemo:
         spellings = matches.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return pa.array(map(encoder.encode, spellings), pa.list_(pa.int32()))
 
-    return WordMemo(encode)
+    return WordMemo(encode, _REMEMBERED_MATCHES)
 
 
 def _token_table(rank_file: bytes) -> pa.RecordBatch:

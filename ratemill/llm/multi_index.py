@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import dense, flat, lengths_of, owners_of
 from ratemill.llm.corpus import settle
+from ratemill.llm.selection import fixed_sample
 from ratemill.llm.tasks import Columns, arrow_schema, map_batches
 
 SAMPLE_VECTORS = 32_768
@@ -98,7 +99,7 @@ class MultiIndex:
         They are chosen by a hash of their ids and compared with every entry, block by block.
         """
         dimensions = self.dimensions
-        asked = self.entries.orderBy(F.xxhash64("vec_id", F.lit("calibration"))).limit(queries).toArrow()
+        asked = fixed_sample(self.entries, "vec_id", queries, seed=1).toArrow()
 
         def brute_force(entries: pa.RecordBatch) -> Columns:
             scores = _units(_matrix(asked, dimensions)) @ _units(_matrix(entries, dimensions)).T
@@ -125,7 +126,7 @@ def build_index(vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS) -> Mul
     """
     dimensions = _finite(vectors).agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     usable = settle(_usable(vectors, dimensions))
-    sample = _units(_matrix(usable.orderBy(F.xxhash64("vec_id")).limit(sample_vectors).toArrow(), dimensions))
+    sample = _units(_matrix(fixed_sample(usable, "vec_id", sample_vectors).toArrow(), dimensions))
     # Cells and their entries then grow alike, which balances the walk against the reranking.
     centroids = min(math.ceil(usable.count() ** (1 / 3)), MAX_CENTROIDS)
     quantizer = Quantizer(*(_k_means(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))

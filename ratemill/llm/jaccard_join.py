@@ -105,9 +105,10 @@ class JaccardJoin:
 
     def _verify(self, members: DataFrame, texts: DataFrame, every_link: bool = False) -> DataFrame:
         """Compare the members that lead with all of their neighbourhood. Returns links between their components."""
+        width, threshold = self.width, self._fraction
 
         def link(tiles: pa.RecordBatch) -> Columns:
-            return _link_tiles(tiles["members"], self.width, self._fraction, every_link)
+            return _link_tiles(tiles["members"], width, threshold, every_link)
 
         def sizes(tiles: pa.RecordBatch) -> np.ndarray:
             held = tiles["members"]

@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that its links form.
 
 Equal texts are reduced to one original. Among the originals, `pigeonhole` names the inverted lists in which similar
-texts meet. Each probed list has a pivot, the most central text that probes it, and the lists of one pivot form a
+texts meet. Each probed list has a pivot, the text in it whose probes cost most, and the lists of one pivot form a
 neighbourhood. Pairs are never listed. A neighbourhood is cut into tiles of bounded size, and a tile is verified by one
 matrix product on the shingles themselves.
 
@@ -119,11 +119,12 @@ class JaccardJoin:
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """For each doc_id and each of its pivots: how many `lists` they share, and whether it `probes` any."""
-    probes = originals.selectExpr("doc_id", "cost", "explode(probed) AS list")
-    pivots = probes.groupBy("list").agg(F.min_by("doc_id", F.struct(-F.col("cost"), "doc_id")).alias("pivot"))
     every_list = "posexplode(concat(probed, listed)) AS (at, list)"
-    entries = originals.selectExpr("doc_id", "size(probed) AS probed", every_list)
-    joined = salted_join(entries.selectExpr("list", "doc_id", "at < probed AS probes"), pivots, ["list"], ["doc_id"])
+    entries = originals.selectExpr("doc_id", "cost", "size(probed) AS probed", every_list)
+    entries = entries.selectExpr("list", "doc_id", "cost", "at < probed AS probes")
+    most_central = F.min_by("doc_id", F.struct(-F.col("cost"), "doc_id"))
+    lists = entries.where("cost > 0").groupBy("list").agg(F.when(F.max("probes"), most_central).alias("pivot"))
+    joined = salted_join(entries, lists.where("pivot IS NOT NULL"), ["list"], ["doc_id"])
     members = joined.groupBy("pivot", "doc_id").agg(F.count("*").alias("lists"), F.max("probes").alias("probes"))
     return members.groupBy("doc_id").agg(F.collect_list(F.struct("lists", "pivot", "probes")).alias("neighbourhoods"))
 

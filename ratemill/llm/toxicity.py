@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import dense, flat, is_first, lists, mix, sums
 from ratemill.llm.corpus import id_and_text, settle
+from ratemill.llm.selection import fixed_sample, largest
 from ratemill.llm.tasks import Columns, WordMemo, map_texts, per_worker, text_function
 from ratemill.llm.words import Words
 
@@ -96,7 +97,7 @@ def fit_toxicity(
     """
     rows = id_and_text(docs)
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = known.join(rows, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = fixed_sample(settle(known.join(rows, "doc_id", "left_semi")), "doc_id", max_examples)
     examples = rows.join(F.broadcast(chosen), "doc_id").distinct()
     examples = settle(examples.select(F.pmod("text_hash", F.lit(FOLDS)).alias("fold"), "toxic", "text"))
     *trials, final = _train_dictionaries(examples, window_words)
@@ -131,11 +132,11 @@ def _train_dictionaries(examples: DataFrame, window_words: int) -> list[Dictiona
     tallies = tallies.where(F.octet_length("window") <= _LONGEST_ENTRY)
     evidence = [_evidence(F.col("fold") != fold, base_share) for fold in range(FOLDS + 1)]
     windows = tallies.groupBy("window").agg(F.array(*evidence).alias("evidence"), F.sum("ordinary").alias("ordinary"))
-    windows = settle(windows.withColumn("best", F.array_max("evidence")))
+    windows = settle(windows)
 
-    telling = windows.where(F.col("best") >= MIN_EVIDENCE).orderBy(F.desc("best"), "window")
-    usual = windows.where("ordinary > 0").orderBy(F.desc("ordinary"), "window")
-    telling, usual = (rows.limit(DICTIONARY_WINDOWS).collect() for rows in (telling, usual))
+    best = F.array_max("evidence")
+    telling = largest(windows.where(best >= MIN_EVIDENCE), best, DICTIONARY_WINDOWS, "window").collect()
+    usual = largest(windows, F.col("ordinary"), DICTIONARY_WINDOWS, "window").collect()
     return [
         Dictionaries(
             _content([row.window for row in telling if row.evidence[fold] >= MIN_EVIDENCE]),

@@ -3,6 +3,9 @@
 They take DataFrames of documents with a `doc_id` and a `text`. Spark partitions, shuffles, joins and aggregates;
 within a task, NumPy and Arrow work on a few megabytes of text at a time. Nothing else in the library depends on this
 package.
+
+Spark does not check that a string is UTF-8. All operators read bytes that are not as U+FFFD, so a damaged page stops no
+job. A text that an operator rebuilds holds that character, and one that it only passes on keeps its bytes.
 """
 
 import sys

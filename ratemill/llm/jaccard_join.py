@@ -24,7 +24,7 @@ from ratemill.llm.arrays import distinct, lengths_of, offsets_of, sums
 from ratemill.llm.corpus import boxed, id_and_text, settle
 from ratemill.llm.pigeonhole import candidate_lists, shingle_starts
 from ratemill.llm.shards import SHARD_BYTES, Shards
-from ratemill.llm.tasks import Columns, byte_lengths, map_batches
+from ratemill.llm.tasks import Columns, byte_lengths, map_batches, readable
 from ratemill.llm.words import Words
 from ratemill.operators.graphs import connected_components
 from ratemill.operators.skew import salted_join
@@ -93,7 +93,7 @@ class JaccardJoin:
         copies = salted_join(linkable.select("digest", "doc_id"), named, ["digest"], ["doc_id"])
 
         texts = id_and_text(docs).where("text IS NOT NULL").join(settle(_neighbourhoods(originals)), "doc_id")
-        texts = texts.dropDuplicates(["doc_id", "text_hash"])
+        texts = texts.dropDuplicates(["doc_id", "text_hash"]).withColumn("text", readable("text"))
         texts = texts.withColumn("weight", F.octet_length("text") + _TEXT_WEIGHT)
         return sets, copies.where("doc_id <> original").select("doc_id", "original"), settle(texts)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.corpus import id_and_text
-from ratemill.llm.tasks import Columns, arrow_schema
+from ratemill.llm.tasks import Columns, arrow_schema, readable
 
 # A task needs some sixty times a shard's text in memory. Larger shards shuffle fewer and longer rows.
 SHARD_BYTES = 3 * 2**20
@@ -28,7 +28,7 @@ class Shards:
     """The documents in shards. A step sees a shard's doc_id, text_hash and text, always in that order of rows."""
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        rows = id_and_text(docs).withColumn("text", F.coalesce("text", F.lit("")))
+        rows = id_and_text(docs).withColumn("text", readable("text"))
         size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         self.count = size // shard_bytes + 1
         shard = F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash")), F.lit(self.count))

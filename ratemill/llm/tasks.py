@@ -42,16 +42,21 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
+def readable(text: Column | str) -> Column:
+    """A text as tasks get it: empty if it is null, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function of a text and perhaps more columns. `compute` gets slices in which null text is empty."""
+    """A column function of a text and perhaps more columns. `compute` gets slices of `readable` texts."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(texts))
-        results = (compute(texts[part].fill_null(""), *(other[part] for other in others)) for part in parts)
+        results = (compute(texts[part], *(other[part] for other in others)) for part in parts)
         return pa.concat_arrays([result.cast(kind) for result in results])
 
-    return F.arrow_udf(run, returns)
+    return lambda text, *others: F.arrow_udf(run, returns)(readable(text), *others)
 
 
 def map_batches(
@@ -75,8 +80,8 @@ def map_batches(
 def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
-    """Like `map_batches`, for rows with a `text`. Null text is handed over as empty."""
-    filled = rows.withColumn("text", F.coalesce("text", F.lit("")))
+    """Like `map_batches`, for rows with a `text`. It is handed over in `readable` form."""
+    filled = rows.withColumn("text", readable("text"))
     return map_batches(filled, compute, schema, lambda batch: byte_lengths(batch["text"]), limit)
 
 

@@ -29,6 +29,12 @@ SYMBOLS = "#*$%&|<>"
 COMMON_WORDS = 32
 LANGUAGES = 200
 
+# The ISO 639 code for several languages. It names the reference that all rarer languages share.
+RARER_LANGUAGES = "mul"
+
+# Shares are rounded to so many steps, which bounds the histogram behind an exact median.
+_SHARE_STEPS = 10_000
+
 _MEASURES = {
     "n_words": "bigint",
     "word_chars": "bigint",
@@ -72,15 +78,19 @@ def language_references(
 ) -> list[Reference]:
     """References for the `languages` values of `lang` with the most documents, from all their documents with any words.
 
+    The documents of all rarer languages make one more reference. Rows without a language are in none.
+
     Each document weighs the same, however long it is. The share of a class is a median, so that junk does not shape the
-    reference that is to expose it. Common words are those that the most documents hold; ties go by spelling. Rows
-    without a language are in no reference.
+    reference that is to expose it. Common words are those that the most documents hold; ties go by spelling.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    leading = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    is_leading = F.col("lang").isin([row.lang for row in leading])
+    labelled = labelled.withColumn("lang", F.when(is_leading, F.col("lang")).otherwise(RARER_LANGUAGES))
     shares = map_texts(labelled, _class_shares, ", ".join(["lang string", *(f"{name} double" for name in CLASSES)]))
-    medians = F.array(*(F.percentile_approx(name, 0.5) for name in CLASSES))
+    medians = F.array(*(F.median(F.rint(F.col(name) * _SHARE_STEPS)) for name in CLASSES))
     typical = shares.groupBy("lang").agg(F.count("*").alias("documents"), medians.alias("shares"))
-    typical = typical.orderBy(F.desc("documents"), "lang").limit(languages).collect()
+    typical = sorted(typical.collect(), key=lambda row: (-row.documents, row.lang))
 
     words = word_frequencies(labelled.where(F.col("lang").isin([row.lang for row in typical])), F.col("lang"))
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("documents"), "word"))

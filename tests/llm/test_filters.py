@@ -51,6 +51,23 @@ def test_random_strings_near_sensitive_words_are_novel():
     assert np.mean([spans == [key] for spans, key in zip(found, keys)]) >= 0.97
 
 
+@pytest.mark.parametrize(
+    ("before", "joint"),
+    [
+        ("Authorization: Bearer ", "."),
+        ("-----BEGIN PRIVATE KEY-----\n", "\n"),
+        ("private_key: |\r\n    ", "\r\n    "),
+        ('{"private_key": "', "\\n"),
+        ('SIGNING_KEY := "', '\\n" +\n\t"'),
+    ],
+)
+def test_every_part_of_a_long_credential_is_found_and_nothing_after_it(before, joint):
+    chance = random.Random(7)
+    *parts, harmless = ("".join(chance.choices(string.ascii_letters + string.digits, k=64)) for _ in range(13))
+    found = [secret for _, secret in scanned(f"{before}{joint.join(parts)}\nYour order number is {harmless}")]
+    assert [secret[-64:] for secret in found] == parts
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -160,6 +177,17 @@ def test_junk_is_far_from_every_reference_and_the_base_counts_are_exact(spark):
     assert kept >= {-5, *dict(clean)} and kept.isdisjoint(dict(junk + failing))
 
 
+def test_rarer_languages_share_a_reference_and_partitions_change_no_median(spark):
+    chance, cyrillic = random.Random(14), str.maketrans(string.ascii_lowercase, "абцдефгхийклмнопярстувшжыз")
+    common = [(number, " ".join(prose(chance, 200))) for number in range(40)]
+    rare = [(40 + number, text.translate(cyrillic)) for number, text in common[:10]]
+    docs = documents(spark, common, "xx").union(documents(spark, rare, "yy"))
+    references, again = (language_references(docs.repartition(count), languages=1) for count in (1, 7))
+    assert [each.class_shares for each in references] == [each.class_shares for each in again]
+    verdicts = judge_quality(docs, references).select("lang", "nearest_lang", "kept")
+    assert set(rows_of(verdicts)) == {("xx", "xx", True), ("yy", "mul", True)}
+
+
 def test_without_references_the_base_rules_decide(spark):
     assert language_references(documents(spark, [])) == language_references(documents(spark, odd_rows(10))) == []
     found = judge_quality(documents(spark, odd_rows(60)), []).select("base_failed", "kept", "char_distance")

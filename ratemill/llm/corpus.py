@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.sources.scratch import materialize
+from ratemill.sources.files import Location
+from ratemill.sources.scratch import materialize, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,10 +57,29 @@ def unboxed(rows: DataFrame, text: Column, **added: Column) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them, which nothing needs again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
+
+
+def written_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, which is computed only if it is not there. It takes that name only when it is complete.
+
+    The intermediate tables and shuffle files of the computation are freed as soon as the table is written.
+    """
+    table = Location(spark, path)
+    if not table.exists():
+        unfinished = Location(spark, f"{table.path}.unfinished-{uuid.uuid4().hex[:12]}")
+        with scratch_scope(spark), _freeing_shuffle_files(spark):
+            compute().write.parquet(unfinished.path)
+        unfinished.rename_to(table)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

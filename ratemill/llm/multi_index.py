@@ -40,6 +40,7 @@ Rows = pa.Table | pa.RecordBatch
 
 _WALKS_AT_ONCE = 64
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_CENTROIDS = "firsts array<array<double>>, seconds array<array<double>>"
 
 # Scores from a matrix product may be off in their last digits, so all within this of a place are scored again.
 _SLACK = 1e-9
@@ -132,11 +133,21 @@ def build_index(vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS) -> Mul
     quantizer = Quantizer(*(_k_means(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))
     schema = "vec_id bigint, embedding array<double>, first int, second int"
     assign = partial(_assign, dimensions, quantizer)
-    entries = settle(map_batches(usable, assign, schema, _one_each, TILE_ENTRIES))
-    firsts, seconds, counts = (each.to_numpy() for each in entries.groupBy("first", "second").count().toArrow().columns)
-    cell_sizes = np.zeros((len(quantizer.firsts), len(quantizer.seconds)), np.int64)
-    cell_sizes[firsts, seconds] = counts
-    return MultiIndex(entries, dimensions, quantizer, cell_sizes)
+    return _index_of(settle(map_batches(usable, assign, schema, _one_each, TILE_ENTRIES)), quantizer)
+
+
+def save_index(index: MultiIndex, path: str) -> None:
+    """Write an index as the new Parquet tables `entries` and, last, `centroids`, so that later jobs can search it."""
+    index.entries.write.parquet(f"{path}/entries")
+    halves = [[index.quantizer.firsts.tolist()], [index.quantizer.seconds.tolist()]]
+    centroids = index.entries.sparkSession.createDataFrame(pa.table(halves, schema=arrow_schema(_CENTROIDS)))
+    centroids.write.parquet(f"{path}/centroids")
+
+
+def load_index(spark: SparkSession, path: str) -> MultiIndex:
+    """Open what `save_index` wrote. The entries stay where they are."""
+    quantizer = Quantizer(*map(np.array, spark.read.schema(_CENTROIDS).parquet(f"{path}/centroids").first()))
+    return _index_of(spark.read.parquet(f"{path}/entries"), quantizer)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
@@ -159,6 +170,13 @@ def walk_cells(to_firsts: np.ndarray, to_seconds: np.ndarray) -> Iterator[tuple[
             heapq.heappush(heap, (left[row + 1] + right[0], row + 1, 0))
 
 
+def _index_of(entries: DataFrame, quantizer: Quantizer) -> MultiIndex:
+    firsts, seconds, counts = (each.to_numpy() for each in entries.groupBy("first", "second").count().toArrow().columns)
+    cell_sizes = np.zeros((len(quantizer.firsts), len(quantizer.seconds)), np.int64)
+    cell_sizes[firsts, seconds] = counts
+    return MultiIndex(entries, quantizer.firsts.shape[1] + quantizer.seconds.shape[1], quantizer, cell_sizes)
+
+
 def _shares(rows_by_first: list[int], rows_per_share: int) -> Column:
     """Into how many shares the rows of a row's first centroid are cut."""
     counts = ", ".join(f"{rows // rows_per_share + 1}L" for rows in rows_by_first)

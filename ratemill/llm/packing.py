@@ -93,6 +93,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return parts.toDF("sequence_id", "parts").selectExpr("sequence_id", *columns)
 
 
+def pack_documents(docs: DataFrame, tokenizer_json: bytes, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+    """The training sequences of the documents: `cut_pieces`, `pack_pieces` and `assemble_sequences` in one."""
+    return assemble_sequences(pack_pieces(cut_pieces(docs, tokenizer_json, capacity, end_id, with_ids=True), capacity))
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0. Shares are numbered apart, so a common length burdens no task."""
     by_share = Window.partitionBy("length").orderBy("share")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ratemill.llm.arrays import dense, flat, is_first, lists, mix, sums
 from ratemill.llm.corpus import id_and_text, settle
 from ratemill.llm.selection import fixed_sample, largest
-from ratemill.llm.tasks import Columns, WordMemo, map_texts, per_worker, text_function
+from ratemill.llm.tasks import Columns, WordMemo, arrow_schema, map_texts, per_worker, text_function
 from ratemill.llm.words import Words
 
 MAX_EXAMPLES = 20_000
@@ -50,6 +50,10 @@ _FILLER = b"\x00" * 24
 _LONGEST_ENTRY = 256
 _RIDGE = 0.03
 _TALLIES = "window string, fold bigint, toxic bigint, ordinary bigint, toxic_contexts bigint, ordinary_contexts bigint"
+_MODEL = """
+    dictionaries struct<toxic: binary, ordinary: binary>, window_words int, most_bytes double, fewest_saved int,
+    weights array<double>
+"""
 
 
 @dataclass(frozen=True)
@@ -124,6 +128,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs.sparkSession, "text") < threshold)
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model as a new Parquet table of one row, so that later jobs can score texts without any labels."""
+    spark.createDataFrame(pa.Table.from_pylist([asdict(model)], arrow_schema(_MODEL))).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """Read what `save_model` wrote."""
+    dictionaries, *settings, weights = spark.read.schema(_MODEL).parquet(path).first()
+    return ToxicityModel(Dictionaries(*map(bytes, dictionaries)), *settings, tuple(weights))
+
+
 def _train_dictionaries(examples: DataFrame, window_words: int) -> list[Dictionaries]:
     """One pair of dictionaries without each fold, and at last one from all folds."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()

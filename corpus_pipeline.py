@@ -4,22 +4,27 @@
 
 The data folder holds documents.parquet and labels.parquet. Each stage works on all that the one before has kept, and is
 written as Parquet before the next one reads it. All but the last return the columns that they were given.
+
+The command runs `prepare`, which keeps every stage and the token ids, and continues after a stop. `run` keeps nothing
+and tells where each piece would go.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.llm.corpus import read_documents, read_labels, settle
+from ratemill.llm.corpus import read_documents, read_labels, settle, written_once
 from ratemill.llm.jaccard_join import JaccardJoin
 from ratemill.llm.line_dedup import drop_common_lines
-from ratemill.llm.packing import cut_pieces, pack_pieces
+from ratemill.llm.packing import cut_pieces, pack_documents, pack_pieces
 from ratemill.llm.secret_scan import identifier_words, redact_secrets
 from ratemill.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
 from ratemill.llm.vocabularies import WORD_BPE, read_vocabulary
 from ratemill.session import build_session
+from ratemill.sources.files import Location
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +69,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def prepare(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the training `sequences` of a data folder, and return the `report` of what each stage left.
+
+    The documents that a stage keeps are written under its name, so `secret_scan` is the clean corpus, and the tables
+    before it still hold secrets. A job that was stopped continues with the first table that is missing. An output
+    folder serves one data folder, whose tables must not change in between.
+    """
+    origin = Location(spark, output_dir) / "_origin"
+    if not origin.exists():
+        origin.create_text(data_dir)
+    if origin.read_text() != data_dir:
+        raise ValueError(f"{output_dir} holds the results of {origin.read_text()}")
+
+    docs = read_documents(spark, data_dir)
+    sizes = [_size(0, "input", docs, "octet_length(text)", "bytes")]
+    for name, stage in STAGES[:-1]:
+        docs = written_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, data_dir))
+        sizes.append(_size(len(sizes), name, docs, "octet_length(text)", "bytes"))
+    sequences = written_once(spark, f"{output_dir}/sequences", lambda: pack_documents(docs, read_vocabulary(WORD_BPE)))
+    sizes.append(_size(len(sizes), "sequences", sequences, "size(ids)", "tokens"))
+    return written_once(spark, f"{output_dir}/report", lambda: reduce(DataFrame.union, sizes)).orderBy("step")
+
+
+def _size(step: int, name: str, rows: DataFrame, size: str, unit: str) -> DataFrame:
+    totals = ["count(*) AS row_count", f"ifnull(sum({size}), 0) AS size"]
+    return rows.selectExpr(f"{step} AS step", f"'{name}' AS table_name", *totals, f"'{unit}' AS unit")
+
+
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser = argparse.ArgumentParser(description=prepare.__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    prepare(build_session(), arguments.data_dir, arguments.output_dir).show()

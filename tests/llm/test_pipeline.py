@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, prepare, run
 from ratemill.llm.corpus import settle
 from tests.llm.support import DOCUMENTS, assert_columns_survive, assert_equal_rows, documents, odd_rows, prose
 from tests.llm.test_filters import LABELS, insulting
 from tests.llm.test_tokens import assert_tightly_packed, expected_pieces
-from tests.support import arrow_table, rows_of
+from tests.support import Stop, arrow_table, rows_of
 
 NOTICE = "All rights to this notice are reserved by nobody at all."
 
@@ -47,3 +48,25 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
     assert rows_of(run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_preparation_continues_with_the_first_missing_table(spark, tmp_path, monkeypatch):
+    def stopping(*_):
+        raise Stop
+
+    rows = [(1, "one two three"), (2, "One two three"), (3, "password=hunter2hunter2"), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(arrow_table(LABELS, []), tmp_path / "labels.parquet")
+    output, stopped = tmp_path / "output", [(name, stopping) for name, _ in STAGES]
+    monkeypatch.setattr("corpus_pipeline.STAGES", STAGES[:2] + stopped[2:])
+    with pytest.raises(Stop):
+        prepare(spark, str(tmp_path), str(output))
+    monkeypatch.setattr("corpus_pipeline.STAGES", stopped[:2] + STAGES[2:])
+    report = rows_of(prepare(spark, str(tmp_path), str(output)).select("row_count", "size"))
+
+    clean = [rows[0], (3, "password=[SECRET]"), rows[3]]
+    tokens = sum(length for _, _, _, length, _ in expected_pieces(clean, 4096))
+    assert_equal_rows(pq.read_table(output / "secret_scan").select(["doc_id", "text"]), clean)
+    assert report == [(4, 49), (4, 49), (4, 49), (3, 36), (3, 30), (1, tokens)]
+    with pytest.raises(ValueError, match="holds the results of"):
+        prepare(spark, str(tmp_path / "other"), str(output))

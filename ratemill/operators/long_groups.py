@@ -18,6 +18,10 @@ from ratemill.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 100_000
 
+# A double doubles about 2,100 times from the smallest to the largest, which bounds a key's histogram.
+_LEVELS_PER_DOUBLING = 64
+_DOUBLINGS_BELOW_ONE = 1075
+
 
 def in_blocks(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], lookback: int, block_rows: int = BLOCK_ROWS
@@ -60,9 +64,13 @@ def in_blocks(
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each key's `median`: the middle value, or the mean of the two. Keys and values are not null.
 
-    Spark's own exact percentile holds all of a group's distinct values in the memory of one task.
+    Spark's own exact percentile holds all of a group's distinct values in the memory of one task. Here a histogram
+    first brackets the middle. Moving all other values onto the ends of the bracket changes no median, and leaves only
+    the few values within it to be shuffled and ranked. The rows are read twice.
     """
-    counted = _in_slices(rows.groupBy(*key, value).agg(F.count("*").alias("copies")), [*key, value])
+    bracketed = rows.join(materialize(_middle_brackets(rows, key, value)), list(key))
+    clamped = F.least(F.greatest(value, "low"), "high").alias(value)
+    counted = _in_slices(bracketed.groupBy(*key, clamped).agg(F.count("*").alias("copies")), [*key, value])
     slices = counted.groupBy(*key, "slice").agg(F.sum("copies").alias("size"))
     slices = slices.withColumns({"before": _rows_before(key), "total": F.sum("size").over(Window.partitionBy(*key))})
     middles = slices.withColumn("middle", F.expr("explode(array((total + 1) div 2, total div 2 + 1))"))
@@ -79,6 +87,17 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return found.groupBy(*key).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
+def _middle_brackets(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """For each key, the `low` and `high` ends of the levels of magnitude that hold its middle values."""
+    magnitude = F.rint((F.log2(F.abs(value)) + _DOUBLINGS_BELOW_ONE) * _LEVELS_PER_DOUBLING)
+    levels = rows.groupBy(*key, F.zeroifnull(F.signum(value) * magnitude).alias("level"))
+    histogram = levels.agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+    whole = Window.partitionBy(*key)
+    sums = {"reached": F.sum("size").over(whole.orderBy("level")), "total": F.sum("size").over(whole)}
+    middle = histogram.withColumns(sums).where("2 * reached >= total AND 2 * (reached - size) <= total")
+    return middle.groupBy(*key).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def _number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `seq_no` to rows that are unique in key and order."""
     sliced = _in_slices(rows, [*key, *order])

@@ -48,6 +48,8 @@ def test_exact_median(spark):
     chance = random.Random(4)
     groups = {str(size): [chance.random() for _ in range(size)] for size in (1, 2, 3, 1000, 1001)}
     groups |= {"copies": [5.0] * 900 + [1.0, 9.0], "two halves": [1.0] * 400 + [2.0] * 400}
+    groups |= {"signs": [-3.0, -1e-320, 0.0, 5e-324, 2.0], "negative": [-9.0, -4.0, -2.0, 1e300]}
+    groups |= {"one level": [7 + chance.random() / 1e6 for _ in range(500)], "far": [-1e308, 1.0, 3e200, float("inf")]}
     rows = frame(spark, "key string, x double", [(key, value) for key, values in groups.items() for value in values])
     with settings(spark, PARTITIONS_STAY_APART):
         medians = dict(rows_of(exact_median(rows, ["key"], "x")))

@@ -101,7 +101,7 @@ def base_secrets(text):
     """kind, start and end, by start."""
     names = "|".join(re.sub("[a-z]", lambda m: f"[{m[0]}{m[0].upper()}]", name) for name in _SECRET_NAMES)
     assigned = re.finditer(f"({names})[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", text or "")
-    spans = [("assign", *match.span(2)) for match in assigned if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in assigned if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

@@ -40,6 +40,12 @@ def test_the_fixed_patterns_equal_their_definition(spark):
     assert {span[0] for _, spans in fixed for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_reported_from_its_name_on():
+    value = "ab12" * 6
+    found = scanned(f'é my_API_key" : "{value}", token=short')
+    assert found == [("assign", f'API_key" : "{value}'), ("hex", value)]
+
+
 def test_random_strings_near_sensitive_words_are_novel():
     chance, scanner = random.Random(5), SecretScanner()
     settings = ["Authorization: Bearer {}", "signing_key := '{}'", "db://admin:{}@host/db", "my passphrase is {} today"]

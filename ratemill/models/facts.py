@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratemill.domain import BY_PAIR
 from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import nearly_equal, percent_change, round_half_away
 from ratemill.functions.rates import pair_label, trend_label
 from ratemill.models.enriched import enrich_rates
 from ratemill.models.staging import read_staged
+from ratemill.operators.spread import spread
 from ratemill.sources import schemas
 from ratemill.sources.warehouse import scratch_warehouse
 
 
 def build_facts(staged: DataFrame) -> DataFrame:
-    """Build the fact rows of staged rates, with one shuffle by pair."""
-    return with_fact_columns(staged).selectExpr(*StructType.fromDDL(schemas.FACTS).names)
+    """Build the fact rows of staged rates, with one shuffle by pair. The rates are counted first to size its tasks."""
+    by_pair = spread(staged, BY_PAIR, staged.count())
+    return with_fact_columns(by_pair).selectExpr(*StructType.fromDDL(schemas.FACTS).names)
 
 
 def with_fact_columns(staged: DataFrame) -> DataFrame:

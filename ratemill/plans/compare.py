@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numeric import nearly_equal
 from ratemill.ingest.currency_list import load_currencies
+from ratemill.operators.spread import spread
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.daily_load import run_daily_load
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
+from ratemill.sources.scratch import materialize_measured
 from ratemill.sources.warehouse import Warehouse, copy_currency_list, working_copy
 
 ROW_KEYS = {
@@ -26,6 +28,13 @@ ROW_KEYS = {
 APPROXIMATE = ("rolling_7d_avg", "rolling_30d_avg")
 TOLERANCE = 1e-9
 
+# The marts whose keys begin with a date.
+_DATED = ("fct_exchange_rates", "kpi_monthly_summary")
+_SLICES_PER_DATE = 16
+
+# A row that is being paired off takes about as much memory as this many rates.
+_ROW_WEIGHT = 4
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -44,31 +53,33 @@ def compare_marts(warehouse: Warehouse, dev: str = "dev_marts", prod: str = "pro
 
     def of_mart(name: str) -> DataFrame:
         sides = (warehouse.mart(space, name).required().read() for space in (dev, prod))
-        return differing_keys(*sides, F.expr(ROW_KEYS[name])).select(F.lit(name).alias("table_name"), "*")
+        keys = differing_keys(*sides, F.expr(ROW_KEYS[name]), name in _DATED)
+        return keys.select(F.lit(name).alias("table_name"), "*")
 
     differences = warehouse.store("audit", "mart_differences", reduce(DataFrame.union, map(of_mart, ROW_KEYS)))
     return Comparison(differences, dict(sorted(differences.groupBy("table_name").count().collect())))
 
 
-def differing_keys(dev: DataFrame, prod: DataFrame, key: Column) -> DataFrame:
+def differing_keys(dev: DataFrame, prod: DataFrame, key: Column, dated: bool = False) -> DataFrame:
     """The keys whose rows cannot be paired off as equal, with their counts and, for single rows, the changed columns.
 
-    Null equals null and NaN equals NaN. Both sides share one shuffle by key, in which the rows of a repeated key are
-    sorted and paired in order.
+    Null equals null and NaN equals NaN. The keys are cut into slices, by date too if they are `dated` and so begin with
+    one. A slice with the same count and 128-bit checksum on both sides is settled without moving its rows. The others
+    share one shuffle, in which the rows of a repeated key are sorted and paired in order. Both sides are read twice.
     """
     names = sorted(dev.columns)
     exact_first = [F.col("row")[name] for name in sorted(names, key=lambda name: name in APPROXIMATE)]
-    place = F.row_number().over(Window.partitionBy("row_key", "is_dev").orderBy(*exact_first))
+    place = F.row_number().over(Window.partitionBy("series", "row_key", "is_dev").orderBy(*exact_first))
     dev, prod = (rows.select(key.alias("row_key"), F.struct(*names).alias("row")) for rows in (dev, prod))
     both = dev.withColumn("is_dev", F.lit(True)).union(prod.withColumn("is_dev", F.lit(False)))
-    numbered = both.repartition("row_key").withColumn("place", place)
-    pairs = numbered.groupBy("row_key", "place").agg(
+    numbered = _in_unequal_slices(both, names, len("yyyy-mm-dd") if dated else 0).withColumn("place", place)
+    pairs = numbered.groupBy("series", "row_key", "place").agg(
         F.expr("any_value(IF(is_dev, row, NULL), true) AS dev"), F.expr(
             "any_value(IF(is_dev, NULL, row), true) AS prod"
         )
     )
     changed = F.concat_ws(",", *(F.when(~_is_same(name), name) for name in names))
-    keys = pairs.groupBy("row_key").agg(
+    keys = pairs.groupBy("series", "row_key").agg(
         F.count("dev").alias("dev_rows"), F.count("prod").alias("prod_rows"), F.max(changed).alias("changed")
     )
     return keys.where("dev_rows <> prod_rows OR changed <> ''").selectExpr(
@@ -80,6 +91,22 @@ def differing_keys(dev: DataFrame, prod: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def _in_unequal_slices(both: DataFrame, names: list[str], date_length: int) -> DataFrame:
+    """The rows of the slices that differ, partitioned by `series`: the key without its date, whose rows look alike."""
+    day, bucket = F.substring("row_key", 1, date_length), F.pmod(F.xxhash64("series"), F.lit(_SLICES_PER_DATE))
+    sliced = both.withColumn("series", F.substr("row_key", F.lit(date_length + 1)))
+    sliced = sliced.withColumn("slice", F.xxhash64(day, bucket))
+    # A hash skips nulls, so it is also told where they are. Its halves are summed apart, which cannot overflow.
+    values = [F.col("row")[name] for name in names]
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in range(2)}
+    halves = [F.shiftright(name, shift).bitwiseAND(2**32 - 1) for name in hashes for shift in (0, 32)]
+    sign = F.when(F.col("is_dev"), 1).otherwise(-1)
+    differs = F.greatest(*(F.sum(sign * part) != 0 for part in (F.lit(1), *halves)))
+    slices = sliced.withColumns(hashes).groupBy("slice").agg(differs.alias("differs"), F.count("*").alias("size"))
+    unequal, row_count = materialize_measured(slices.where("differs"), F.sum("size"))
+    return spread(sliced.join(unequal, "slice", "left_semi"), ["series"], row_count or 0, _ROW_WEIGHT)
+
+
 def _is_same(name: str) -> Column:
     dev, prod = F.col("dev")[name], F.col("prod")[name]
     is_close = nearly_equal(dev, prod, TOLERANCE).eqNullSafe(True) if name in APPROXIMATE else F.lit(False)

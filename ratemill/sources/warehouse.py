@@ -53,11 +53,14 @@ class Warehouse:
 
     def mart(self, space: str, name: str, by_month: bool = False) -> Table:
         """One of the three marts. The summary's files are sorted by month; a refresh also splits it `by_month`."""
-        schema = schemas.MARTS[name]
+        path, schema = f"{self.root}/{space}/{name}", schemas.MARTS[name]
         if name == "kpi_monthly_summary":
-            path, order = f"{self.root}/{space}/{name}", ("rate_month", "currency_pair")
+            order = ("rate_month", "currency_pair")
             return Table(self.spark, path, schema, "rate_month", "month" if by_month else None, order)
-        return self.table(space, name, schema, "rate_date" if name == "fct_exchange_rates" else None)
+        if name == "fct_exchange_rates":
+            # Shuffling the wide rows costs more than storing them, so each task writes a file for each of its months.
+            return Table(self.spark, path, schema, "rate_date", self.grain, regroup=self.grain == "day")
+        return self.table(space, name, schema)
 
     def store(self, space: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, such as a report, and return it as written."""

@@ -22,6 +22,7 @@ from ratemill.sources.publish import Swap, finish_swap
 GRAINS = ("day", "month")
 
 _BOOKMARK = "_bookmark-"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
 
 def distinct_dates(rows: DataFrame, name: str) -> list[date]:
@@ -80,7 +81,8 @@ class Table:
 
     Rows are shuffled by period before they are written, so that not every task leaves a file in every partition. A
     table whose writes span only a few periods can do without and not `regroup`. A table that is derived from a log
-    keeps a `bookmark` of how far it has got, which changes together with its rows.
+    keeps a `bookmark` of how far it has got, which changes together with its rows. Columns whose values are too
+    `varied` for a dictionary are written without one.
     """
 
     def __init__(
@@ -92,6 +94,7 @@ class Table:
         grain: str | None = None,
         ordered_by: Sequence[str] = (),
         regroup: bool = True,
+        varied: Sequence[str] = (),
     ):
         if grain is not None and (grain not in GRAINS or not dated_by):
             raise ValueError(f"a table is partitioned by the day or month of a column, not the {grain} of {dated_by}")
@@ -102,6 +105,7 @@ class Table:
         self._wanted = Partitioning(dated_by, grain) if grain else None
         self._ordered_by = ordered_by
         self._regroup = regroup
+        self._varied = varied
         self._folder = Location(spark, path)
 
     def exists(self) -> bool:
@@ -226,6 +230,7 @@ class Table:
         elif by and self._regroup:
             # Rebalancing gives each period few files, and still splits a large period over many tasks.
             rows = rows.hint("rebalance", by.column)
-        rows.write.parquet(folder.path, partitionBy=by and by.column)
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in self._varied}
+        rows.write.options(**_COMPRESSION, **plain).parquet(folder.path, partitionBy=by and by.column)
         if bookmark:
             (folder / f"{_BOOKMARK}{bookmark}").create_text("")

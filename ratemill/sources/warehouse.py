@@ -22,6 +22,16 @@ DEFAULT_GRAIN = "month"
 
 _RAW_RATES = ("raw", "raw_fx_rates")
 _CHANGES = "change_no bigint, target_currency string, base_currency string, rate_date date"
+_VARIED_FACTS = (
+    "rate_key",
+    "exchange_rate",
+    "prev_day_rate",
+    "rolling_7d_avg",
+    "rolling_30d_avg",
+    "rolling_30d_max",
+    "rolling_30d_min",
+    "volatility_30d_range",
+)
 
 
 def namespace(target: str, layer: str) -> str:
@@ -59,7 +69,8 @@ class Warehouse:
             return Table(self.spark, path, schema, "rate_month", "month" if by_month else None, order)
         if name == "fct_exchange_rates":
             # Shuffling the wide rows costs more than storing them, so each task writes a file for each of its months.
-            return Table(self.spark, path, schema, "rate_date", self.grain, regroup=self.grain == "day")
+            regroup = self.grain == "day"
+            return Table(self.spark, path, schema, "rate_date", self.grain, regroup=regroup, varied=_VARIED_FACTS)
         return self.table(space, name, schema)
 
     def store(self, space: str, name: str, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -62,3 +63,8 @@ def test_a_comparison_shuffles_only_the_slices_that_differ(spark, monkeypatch):
     found = rows_of(compare.differing_keys(dev, prod, F.col("key"), dated=True))
     assert (found, shuffled) == ([("2025-01-31_EUR_USD", "changed", 1, 1, "high,low")], [2])
     assert compare.differing_keys(dev, dev, F.col("key"), dated=True).isEmpty()
+
+
+def test_stored_tables_are_compressed_with_zstandard(stored):
+    files = Path(stored.raw_rates().path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

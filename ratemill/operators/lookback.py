@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.domain import BY_PAIR, BY_RATE
+from ratemill.operators.sieve import sift
+from ratemill.operators.spread import spread
 from ratemill.session import together
 from ratemill.sources.scratch import materialize, materialize_counted, materialize_measured
 from ratemill.sources.tables import Table, distinct_dates
@@ -90,12 +92,13 @@ def restate(
 
     `rates` holds the changed pairs as they are now, with their lookback. `measure` adds the table's other columns.
     """
-    marked = materialize(mark_affected(rates, changes, depth))
+    marked, row_count = materialize_counted(mark_affected(rates, changes, depth))
     keys = marked.where("is_affected").select(*BY_RATE).union(changes.select(*BY_RATE))
     # With one row per pair, this side is small enough far more often for the wide stored rows to stay where they are.
     per_pair = keys.groupBy(*BY_PAIR).agg(F.sort_array(F.collect_set("rate_date")).alias("outdated"))
     outdated, dates = together(table.spark, lambda: materialize(per_pair), lambda: distinct_dates(keys, "rate_date"))
     is_outdated = F.array_contains("outdated", F.col("rate_date")).eqNullSafe(True)
-    kept = table.read(dates).join(outdated, list(BY_PAIR), "left").where(~is_outdated).drop("outdated")
-    restated = measure(marked).where("is_affected").select(*kept.columns)
+    candidates, others = sift(table.read(dates), outdated.withColumn("rate_date", F.explode("outdated")))
+    kept = others.unionByName(candidates.join(outdated, list(BY_PAIR), "left").where(~is_outdated).drop("outdated"))
+    restated = measure(spread(marked, BY_PAIR, row_count)).where("is_affected").select(*kept.columns)
     table.replace(kept.union(restated), dates, bookmark)

@@ -21,6 +21,7 @@ from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly
 from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates
 from ratemill.operators.lookback import first_dates, mark_affected, read_with_lookback, restate
+from ratemill.operators.sieve import sift
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import run_daily_load
@@ -145,7 +146,10 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, facts = _with_mart(spark, data_dir, "fct_exchange_rates", read_facts(spark, data_dir))
     merge_corrections(warehouse, read_source(spark, data_dir, "incoming_rates"))
     starts = materialize(first_dates(refresh_facts(warehouse, "prod")))
-    return facts.read().join(starts, list(BY_PAIR)).where("rate_date >= start").select(*facts.schema.names)
+    months = F.lit(facts.dates_from(date.min)).cast("array<date>")
+    wanted = starts.withColumn("rate_date", F.explode(months)).where("last_day(rate_date) >= start")
+    candidates, _ = sift(facts.read(), wanted)
+    return candidates.join(starts, list(BY_PAIR)).where("rate_date >= start").select(*facts.schema.names)
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

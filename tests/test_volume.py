@@ -12,13 +12,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ratemill.operators.spread import spread
+from ratemill.operators.sieve import sift
+from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare
 from ratemill.plans.build import rebuild_marts
+from ratemill.plans.incremental import refresh_facts
 from ratemill.sources.warehouse import Warehouse
-from tests.support import daily, frame, rates, rows_of
+from tests.support import assert_same_rows, daily, frame, rates, rows_of, settings
 
 HISTORY = [row for number in range(200) for row in daily("EUR", f"C{number}", range(1, 9), date(2025, 1, 28))]
+SMALL_TASKS = {ROWS_PER_TASK[0]: "50"}
 
 
 @pytest.fixture
@@ -68,3 +71,20 @@ def test_a_comparison_shuffles_only_the_slices_that_differ(spark, monkeypatch):
 def test_stored_tables_are_compressed_with_zstandard(stored):
     files = Path(stored.raw_rates().path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_sieve_passes_the_months_of_its_keys_and_loses_no_row(spark):
+    rows = HISTORY + daily("EUR", None, [1])
+    candidates, others = map(rows_of, sift(rates(spark, rows), rates(spark, daily("EUR", "C7", [1, 1]))))
+    assert_same_rows(candidates, daily("EUR", "C7", range(1, 5), date(2025, 1, 28)))
+    assert_same_rows(candidates + others, rows)
+
+
+def test_restated_facts_are_built_in_sized_tasks_and_not_shuffled_again(spark, stored, written_plans):
+    rebuild_marts(stored, "prod")
+    stored.announce(stored.raw_rates().read())
+    with settings(spark, SMALL_TASKS):
+        refresh_facts(stored, "prod")
+    _, plan = written_plans["fct_exchange_rates"]
+    assert "rate_month" not in shuffle_keys(plan)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= len(HISTORY) / 50

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.domain import ACCEPTED_BASES, BY_RATE, PAIR, RATE_KEY
-from ratemill.functions.rates import clean_code, is_misspelled
+from ratemill.domain import ACCEPTED_BASES, BY_PAIR, BY_RATE, RATE_KEY
+from ratemill.functions.rates import cleaned_pair, is_misspelled
 from ratemill.ingest.responses import range_rates, read_daily_responses, read_range_responses
 from ratemill.models.staging import is_staged
 from ratemill.operators.extremes import last_per_key
+from ratemill.operators.spread import spread
 from ratemill.sources.inputs import read_source
 
 
@@ -53,17 +54,29 @@ def audit_runs(runs: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def count_loaded_rows(raw: DataFrame) -> DataFrame:
-    """Per date, account for every raw row on its way to staging: dropped or staged, and respelled or not."""
-    staged = is_staged()
-    per_date = raw.groupBy("rate_date").agg(
+    """Per date, account for every raw row on its way to staging: dropped or staged, and respelled or not.
+
+    Pairs are told apart after their shuffle. Before it, a task would have to remember every row of the files it scans.
+    """
+    staged, total_rows = is_staged(), raw.count()
+    judged = raw.withColumns({"is_staged": staged, "is_respelled": staged & is_misspelled()})
+    per_key = spread(judged.withColumns(cleaned_pair()), BY_PAIR, total_rows).groupBy(*BY_RATE)
+    per_key = per_key.agg(
         F.count("*").alias("raw_rows"),
-        (F.count("*") - F.count_if(staged)).alias("dropped_rows"),
-        F.count_if(staged).alias("staged_rows"),
-        F.count_if(staged & is_misspelled()).alias("respelled_rows"),
-        F.count_distinct(*[F.when(staged, clean_code(name)) for name in PAIR]).alias("distinct_pairs"),
+        F.count_if("is_staged").alias("staged_rows"),
+        F.count_if("is_respelled").alias("respelled_rows"),
+        F.max("loaded_at").alias("loaded_at"),
+    )
+    is_staged_pair = F.expr("staged_rows > 0 AND base_currency IS NOT NULL AND target_currency IS NOT NULL")
+    per_date = per_key.groupBy("rate_date").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        (F.sum("raw_rows") - F.sum("staged_rows")).alias("dropped_rows"),
+        F.sum("staged_rows").alias("staged_rows"),
+        F.sum("respelled_rows").alias("respelled_rows"),
+        F.count_if(is_staged_pair).alias("distinct_pairs"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return per_date.withColumn("total_rows", raw.select(F.count("*")).scalar())
+    return per_date.withColumn("total_rows", F.lit(total_rows).cast("bigint"))
 
 
 def reconcile(fetched: DataFrame, raw: DataFrame) -> DataFrame:

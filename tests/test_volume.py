@@ -17,8 +17,9 @@ from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.incremental import refresh_facts
+from ratemill.quality.audits import count_loaded_rows
 from ratemill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, daily, frame, rates, rows_of, settings
+from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, settings
 
 HISTORY = [row for number in range(200) for row in daily("EUR", f"C{number}", range(1, 9), date(2025, 1, 28))]
 SMALL_TASKS = {ROWS_PER_TASK[0]: "50"}
@@ -88,3 +89,14 @@ def test_restated_facts_are_built_in_sized_tasks_and_not_shuffled_again(spark, s
     _, plan = written_plans["fct_exchange_rates"]
     assert "rate_month" not in shuffle_keys(plan)
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= len(HISTORY) / 50
+
+
+def test_pairs_are_counted_only_after_a_sized_shuffle(spark, capsys):
+    codes = [("EUR", "USD", 1), ("eur", "USD", 2), ("EUR", None, 1), ("EUR", "INR", 0)]
+    untidy = [row for base, target, rate in codes for row in daily(base, target, [rate])]
+    with settings(spark, SMALL_TASKS):
+        counts = count_loaded_rows(rates(spark, HISTORY + untidy))
+    counts.explain()
+    _, sized_shuffle, before_it = capsys.readouterr().out.partition("REPARTITION_BY_NUM")
+    assert sized_shuffle and "Aggregate" not in before_it
+    assert min(rows_of(counts)) == (date(2025, 1, 1), 4, 1, 3, 1, 1, LOADED, len(HISTORY) + 4)

@@ -14,6 +14,7 @@ from ratemill.functions.caching import built_once
 from ratemill.functions.numeric import is_usable_rate, log_ratio
 from ratemill.functions.rates import cleaned_pair
 from ratemill.models.enriched import pair_rows
+from ratemill.operators.spread import spread
 from ratemill.sources.inputs import read_source
 
 
@@ -38,8 +39,8 @@ def one_per_day(rates: DataFrame) -> DataFrame:
 
 
 def daily_series(raw: DataFrame) -> DataFrame:
-    """One usable rate per pair and date of the raw table."""
-    return one_per_day(usable_rates(raw))
+    """One usable rate per pair and date of the raw table, which is counted first to size the tasks."""
+    return one_per_day(spread(usable_rates(raw), BY_PAIR, raw.count()))
 
 
 def with_previous(series: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ratemill.analytics.trends import find_streaks
+from ratemill.models.series import daily_series
 from ratemill.operators.sieve import sift
 from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare
@@ -100,3 +102,13 @@ def test_pairs_are_counted_only_after_a_sized_shuffle(spark, capsys):
     _, sized_shuffle, before_it = capsys.readouterr().out.partition("REPARTITION_BY_NUM")
     assert sized_shuffle and "Aggregate" not in before_it
     assert min(rows_of(counts)) == (date(2025, 1, 1), 4, 1, 3, 1, 1, LOADED, len(HISTORY) + 4)
+
+
+def largest_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_streaks_are_found_in_as_many_tasks_as_the_rates_need(spark):
+    with settings(spark, SMALL_TASKS):
+        assert largest_share(find_streaks(daily_series(rates(spark, HISTORY)))) < 0.1

@@ -20,6 +20,7 @@ from ratemill.plans import compare
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.incremental import refresh_facts
 from ratemill.quality.audits import count_loaded_rows
+from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.warehouse import Warehouse
 from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, settings
 
@@ -112,3 +113,9 @@ def largest_share(rows):
 def test_streaks_are_found_in_as_many_tasks_as_the_rates_need(spark):
     with settings(spark, SMALL_TASKS):
         assert largest_share(find_streaks(daily_series(rates(spark, HISTORY)))) < 0.1
+
+
+def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    path = write_csv(spark.range(0, 300_000, 1, 1), str(tmp_path), "numbers")
+    per_file = read_csv(spark, path, "id bigint").groupBy(F.input_file_name()).agg(F.count("id"))
+    assert sorted(size for _, size in per_file.collect()) == [50_000, 250_000]

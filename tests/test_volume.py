@@ -18,7 +18,7 @@ from ratemill.operators.sieve import sift
 from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare
 from ratemill.plans.build import rebuild_marts
-from ratemill.plans.incremental import refresh_facts
+from ratemill.plans.incremental import purge_and_refresh, refresh_facts
 from ratemill.quality.audits import count_loaded_rows
 from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.warehouse import Warehouse
@@ -119,3 +119,12 @@ def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
     path = write_csv(spark.range(0, 300_000, 1, 1), str(tmp_path), "numbers")
     per_file = read_csv(spark, path, "id bigint").groupBy(F.input_file_name()).agg(F.count("id"))
     assert sorted(size for _, size in per_file.collect()) == [50_000, 250_000]
+
+
+def test_the_facts_that_survive_a_purge_are_not_shuffled_by_month(spark, stored, written_plans):
+    stored.raw_rates().append(rates(spark, daily("GBP", "C1", [1, 2], date(2025, 1, 31))))
+    rebuild_marts(stored, "prod")
+    purge_and_refresh(stored, "GBP", "prod")
+    _, plan = written_plans["fct_exchange_rates"]
+    assert "rate_month" not in shuffle_keys(plan)
+    assert stored.mart("prod_marts", "fct_exchange_rates").read().count() == len(HISTORY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.domain import BY_PAIR
+from ratemill.domain import BY_PAIR, BY_RATE
 
 # Bounds the broadcast at a million words. More keys only let more rows pass as candidates.
 _BITS = 2**26
@@ -22,3 +22,9 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_candidate = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     return marked.where(is_candidate).select(*rows.columns), marked.where(~is_candidate).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose pair and date is not among the keys. Both are read twice."""
+    candidates, others = sift(rows, keys)
+    return others.unionByName(candidates.join(keys, list(BY_RATE), "left_anti"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.domain import BY_RATE, RATE_KEY
 from ratemill.ingest.feed import accepted_fetches, daily_closes
 from ratemill.ingest.quarantine import set_fetches_aside
+from ratemill.operators.sieve import sift, without_keys
 from ratemill.session import together
 from ratemill.sources.inputs import read_source
 from ratemill.sources.scratch import materialize_measured
@@ -36,17 +37,18 @@ def merge_corrections(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Merge fetched rows into the raw table and return the whole table with each row's `merge_action`.
 
     Invalid rows are set aside. The inserted and updated keys are announced to the marts, and only the partitions that
-    hold one are rewritten.
+    hold one are rewritten. Stored rates are sifted before each join, so most of them take no part in it.
     """
     raw, fetches = warehouse.raw_rates(), accepted_fetches(incoming)
 
     def merge() -> DataFrame:
-        merged = merge_rates(raw.read(distinct_dates(fetches, "rate_date")), fetches)
+        candidates, _ = sift(raw.read(distinct_dates(fetches, "rate_date")), fetches)
+        merged = merge_rates(candidates, fetches)
         changes, dates = materialize_measured(merged.where("merge_action <> 'kept'"), F.collect_set("rate_date"))
         if dates:
             warehouse.announce(changes)
-            raw.upsert(changes.drop("merge_action"), BY_RATE)
-        kept = raw.read().join(changes, list(RATE_KEY), "left_anti")
+            raw.merge(changes.drop("merge_action"), lambda stored, new: without_keys(stored, new).unionByName(new))
+        kept = without_keys(raw.read(), changes)
         return changes.unionByName(kept.withColumn("merge_action", F.lit("kept")))
 
     merged, _ = together(warehouse.spark, merge, lambda: set_fetches_aside(warehouse, incoming))

@@ -16,7 +16,7 @@ from ratemill.analytics.trends import find_streaks
 from ratemill.models.series import daily_series
 from ratemill.operators.sieve import sift
 from ratemill.operators.spread import ROWS_PER_TASK, spread
-from ratemill.plans import compare
+from ratemill.plans import compare, corrections
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.incremental import purge_and_refresh, refresh_facts
 from ratemill.quality.audits import count_loaded_rows
@@ -128,3 +128,18 @@ def test_the_facts_that_survive_a_purge_are_not_shuffled_by_month(spark, stored,
     _, plan = written_plans["fct_exchange_rates"]
     assert "rate_month" not in shuffle_keys(plan)
     assert stored.mart("prod_marts", "fct_exchange_rates").read().count() == len(HISTORY)
+
+
+def test_a_merge_joins_only_the_stored_months_of_the_fetched_pairs(spark, stored, monkeypatch):
+    merge_rates, joined, new = corrections.merge_rates, [], daily("EUR", "NEW", [1], date(2025, 2, 20))
+    corrected = (*HISTORY[0][:3], 9.0, LOADED.replace(hour=9))
+
+    def measured(held, fetches):
+        joined.append(held.count())
+        return merge_rates(held, fetches)
+
+    monkeypatch.setattr(corrections, "merge_rates", measured)
+    merged = corrections.merge_corrections(stored, rates(spark, [corrected, *new]))
+    assert joined == [4]
+    assert_same_rows(merged, [(*corrected, "updated"), (*new[0], "inserted"), *((*row, "kept") for row in HISTORY[1:])])
+    assert_same_rows(stored.raw_rates().read(), [corrected, *new, *HISTORY[1:]])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import HOME_BASE, PAIR
@@ -51,23 +51,28 @@ def best_round_trips(series: DataFrame, origin: str) -> DataFrame:
 
     Loops are never listed. For each currency only the best way there and the best way back in a given number of steps
     is kept, and the two halves meet in the middle. That takes two joins with the quotes, whatever the hubs' sizes.
+    The halves of five conversions meet at the base of the middle quote, whichever way it is used. So the third step
+    only leads from targets to bases, where most of its rows fall together before they are shuffled.
     """
     edges = conversions(materialize(series.where("base_currency <> target_currency").drop("loaded_at")))
 
-    def best(arrivals: DataFrame) -> DataFrame:
+    def best(arrivals: DataFrame, *others: Column) -> DataFrame:
         there, back = F.expr("max(there * multiplier / divisor)"), F.expr("max(back * divisor / multiplier)")
-        return arrivals.groupBy("rate_date", F.col("dst").alias("src")).agg(there.alias("there"), back.alias("back"))
+        places = arrivals.groupBy(F.col("dst").alias("src"), "rate_date")
+        return places.agg(there.alias("there"), back.alias("back"), *others)
 
     one = materialize(best(edges.where(F.col("src") == origin).selectExpr("*", "1D AS there", "1D AS back")))
-    two = materialize(best(salted_join(edges, one, ["src", "rate_date"], ["dst"])))
-    three = best(salted_join(edges, two, ["src", "rate_date"], ["dst"]))
-    halves = (
-        two.join(one.selectExpr("rate_date", "src", "there AS there_in_one"), ["src", "rate_date"], "left")
-        .join(three.selectExpr("rate_date", "src", "there AS there_in_three"), ["src", "rate_date"], "left")
-        .selectExpr("rate_date", "back", "stack(3, 3, there_in_one, 4, there, 5, there_in_three) AS (legs, outward)")
+    direct = one.selectExpr("rate_date", "src AS dst", "there AS there_in_one")
+    arrivals = salted_join(edges, one, ["src", "rate_date"], ["dst"]).unionByName(direct, allowMissingColumns=True)
+    two = materialize(best(arrivals, F.max("there_in_one").alias("there_in_one")).where("there IS NOT NULL"))
+    three = best(salted_join(edges.where("preference = 1"), two, ["src", "rate_date"], ["dst"]))
+    three = three.withColumnsRenamed({"there": "there_in_three", "back": "back_in_three"})
+    short = two.selectExpr("rate_date", "stack(2, 3, there_in_one, back, 4, there, back) AS (legs, outward, home)")
+    long = two.join(three, ["src", "rate_date"]).selectExpr(
+        "rate_date", "stack(2, 5, there_in_three, back, 5, there, back_in_three) AS (legs, outward, home)"
     )
-    trips = halves.dropna(subset="outward").groupBy("rate_date", "legs")
-    return trips.agg(F.expr("max(outward * back) AS best_factor"))
+    trips = short.union(long).dropna(subset="outward").groupBy("rate_date", "legs")
+    return trips.agg(F.expr("max(outward * home) AS best_factor"))
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:

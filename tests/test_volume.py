@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from datetime import date
+from itertools import combinations, pairwise, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +14,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ratemill.analytics import network
 from ratemill.analytics.trends import find_streaks
 from ratemill.models.series import daily_series
 from ratemill.operators.sieve import sift
+from ratemill.operators.skew import salted_join
 from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare, corrections
 from ratemill.plans.build import rebuild_marts
@@ -143,3 +147,22 @@ def test_a_merge_joins_only_the_stored_months_of_the_fetched_pairs(spark, stored
     assert joined == [4]
     assert_same_rows(merged, [(*corrected, "updated"), (*new[0], "inserted"), *((*row, "kept") for row in HISTORY[1:])])
     assert_same_rows(stored.raw_rates().read(), [corrected, *new, *HISTORY[1:]])
+
+
+def test_round_trips_take_each_quote_once_for_their_third_step(spark, monkeypatch):
+    quotes = dict(zip(combinations(["EUR", "A", "B", "C", "D"], 2), [2, 3, 0.5, 7, 0.1, 5, 1.5, 0.3, 4, 9]))
+    factors, joined = {**quotes, **{(target, base): 1 / rate for (base, target), rate in quotes.items()}}, []
+
+    def best_loop(legs):
+        loops = (pairwise(["EUR", *stops, "EUR"]) for stops in product(["EUR", *"ABCD"], repeat=legs - 1))
+        return float(max(math.prod(factors.get(step, 0) for step in loop) for loop in loops))
+
+    def measured(rows, *arguments):
+        joined.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(network, "salted_join", measured)
+    series = rates(spark, [row for pair, rate in quotes.items() for row in daily(*pair, [rate])])
+    expected = [(date(2025, 1, 1), legs, best_loop(legs)) for legs in (3, 4, 5)]
+    assert_same_rows(network.best_round_trips(series, "EUR"), expected)
+    assert joined == [2 * len(quotes), len(quotes)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratemill.analytics import network
+from ratemill.analytics.periods import resample
 from ratemill.analytics.trends import find_streaks
 from ratemill.models.series import daily_series
 from ratemill.operators.sieve import sift
@@ -166,3 +167,8 @@ def test_round_trips_take_each_quote_once_for_their_third_step(spark, monkeypatc
     expected = [(date(2025, 1, 1), legs, best_loop(legs)) for legs in (3, 4, 5)]
     assert_same_rows(network.best_round_trips(series, "EUR"), expected)
     assert joined == [2 * len(quotes), len(quotes)]
+
+
+def test_bars_are_built_in_as_many_tasks_as_the_rates_need(spark):
+    with settings(spark, SMALL_TASKS):
+        assert largest_share(resample(daily_series(rates(spark, HISTORY)))) < 0.1

@@ -23,6 +23,7 @@ from ratemill.operators.skew import salted_join
 from ratemill.operators.spread import ROWS_PER_TASK, spread
 from ratemill.plans import compare, corrections
 from ratemill.plans.build import rebuild_marts
+from ratemill.plans.daily_refresh import run_daily_refresh
 from ratemill.plans.incremental import purge_and_refresh, refresh_facts
 from ratemill.quality.audits import count_loaded_rows
 from ratemill.sources.csv_files import read_csv, write_csv
@@ -172,3 +173,8 @@ def test_round_trips_take_each_quote_once_for_their_third_step(spark, monkeypatc
 def test_bars_are_built_in_as_many_tasks_as_the_rates_need(spark):
     with settings(spark, SMALL_TASKS):
         assert largest_share(resample(daily_series(rates(spark, HISTORY)))) < 0.1
+
+
+def test_the_weekday_job_shuffles_its_facts_only_by_pair(stored, written_plans, landing_dir):
+    run_daily_refresh(stored, landing_dir, retry_delay=0, reload_all=True)
+    assert [shuffle_keys(plan) for plan in written_plans["fct_exchange_rates"]] == [["target_currency"]]

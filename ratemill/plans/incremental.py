@@ -17,7 +17,7 @@ from ratemill.domain import BY_PAIR, BY_RATE, LONG_FRAME, RETIRED_BASE
 from ratemill.functions.dates import days_of_months, is_among, period_start
 from ratemill.models.currencies import build_currencies
 from ratemill.models.facts import read_facts, with_fact_columns
-from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly_summary, read_monthly_summary
+from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly_summary, read_summary_to_store
 from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates
 from ratemill.operators.lookback import first_dates, mark_affected, read_with_lookback, restate
@@ -154,7 +154,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a data folder's monthly summary, load its daily runs, refresh the summary and return the changes."""
-    warehouse, _ = _with_mart(spark, data_dir, "kpi_monthly_summary", read_monthly_summary(spark, data_dir))
+    warehouse, _ = _with_mart(spark, data_dir, "kpi_monthly_summary", read_summary_to_store(spark, data_dir))
     run_daily_load(warehouse, data_dir)
     return refresh_monthly_summary(warehouse, "prod")
 

@@ -178,3 +178,12 @@ def test_bars_are_built_in_as_many_tasks_as_the_rates_need(spark):
 def test_the_weekday_job_shuffles_its_facts_only_by_pair(stored, written_plans, landing_dir):
     run_daily_refresh(stored, landing_dir, retry_delay=0, reload_all=True)
     assert [shuffle_keys(plan) for plan in written_plans["fct_exchange_rates"]] == [["target_currency"]]
+
+
+def test_a_summary_of_stored_facts_is_shuffled_only_to_group_and_to_sort_it(stored, written_plans):
+    rebuild_marts(stored, "prod")
+    (plan,) = written_plans["kpi_monthly_summary"]
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]
+    files = sorted(Path(stored.mart("prod_marts", "kpi_monthly_summary").path).glob("*.parquet"))
+    keys = [row for file in files for row in rows_of(pq.read_table(file, columns=["rate_month", "currency_pair"]))]
+    assert keys == sorted({(day.replace(day=1), f"{base}/{target}") for day, base, target, *_ in HISTORY})

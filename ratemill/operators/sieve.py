@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.domain import BY_PAIR, BY_RATE
+from ratemill.domain import BY_PAIR
 
 # Bounds the broadcast at a million words. More keys only let more rows pass as candidates.
 _BITS = 2**26
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, dated_by: str = "rate_date") -> tuple[DataFrame, DataFrame]:
     """Split rows, without shuffling them, into those whose pair and month may occur in `keys`, and the others.
 
     Each pair and month sets one bit of a broadcast bitmap. No match is missed, but the candidates need an exact join.
     """
-    place = F.pmod(F.xxhash64(*BY_PAIR, F.trunc("rate_date", "month")), F.lit(_BITS))
+    place = F.pmod(F.xxhash64(*BY_PAIR, F.trunc(dated_by, "month")), F.lit(_BITS))
     word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
@@ -24,7 +24,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(is_candidate).select(*rows.columns), marked.where(~is_candidate).select(*rows.columns)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, dated_by: str = "rate_date") -> DataFrame:
     """The rows whose pair and date is not among the keys. Both are read twice."""
-    candidates, others = sift(rows, keys)
-    return others.unionByName(candidates.join(keys, list(BY_RATE), "left_anti"))
+    candidates, others = sift(rows, keys, dated_by)
+    return others.unionByName(candidates.join(keys, [*BY_PAIR, dated_by], "left_anti"))

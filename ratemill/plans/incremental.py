@@ -21,7 +21,7 @@ from ratemill.models.monthly import SUMMARY_KEY, SUMMARY_MEASURES, build_monthly
 from ratemill.models.series import pair_days
 from ratemill.models.staging import stage_rates
 from ratemill.operators.lookback import first_dates, mark_affected, read_with_lookback, restate
-from ratemill.operators.sieve import sift
+from ratemill.operators.sieve import sift, without_keys
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.corrections import merge_corrections
 from ratemill.plans.daily_load import run_daily_load
@@ -87,7 +87,7 @@ def refresh_monthly_summary(warehouse: Warehouse, target: str) -> DataFrame:
     old, new = _affected_summary_rows(raw, summary, {day.replace(day=1) for day in distinct_dates(keys, "rate_date")})
     changes = warehouse.store("audit", "summary_changes", summary_changes(old, new))
     months = distinct_dates(changes, "rate_month")
-    kept = summary.read(months).join(changes, _BY_MONTH, "left_anti")
+    kept = without_keys(summary.read(months), changes, "rate_month")
     renewed = changes.where("change_type <> 'deleted'").drop("change_type")
     summary.replace(kept.unionByName(renewed), months, last_change)
     return changes.select(*SUMMARY_KEY, "change_type", *SUMMARY_MEASURES)
@@ -174,5 +174,5 @@ def _with_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -
     """A scratch warehouse with a copy of a data folder's raw table and one prod mart."""
     warehouse, raw = scratch_warehouse(spark), read_source(spark, data_dir, "raw_fx_rates")
     mart = warehouse.mart("prod_marts", name, by_month=True)
-    together(spark, lambda: warehouse.raw_rates().replace(raw), lambda: mart.replace(rows))
+    together(spark, lambda: warehouse.raw_rates().replace(raw, scanned=True), lambda: mart.replace(rows))
     return warehouse, mart

@@ -24,7 +24,7 @@ def purge_base(warehouse: Warehouse, base: str) -> DataFrame:
     dates = distinct_dates(raw.read().where(is_retired), "rate_date")
     if dates:
         warehouse.announce(raw.read(dates).where(is_retired))
-        raw.replace(raw.read(dates).where(~is_retired), dates)
+        raw.replace(raw.read(dates).where(~is_retired), dates, scanned=True)
     log.info("Deleted base %r from %d dates", base, len(dates))
     return audit_bases(warehouse.raw_rates().read())
 

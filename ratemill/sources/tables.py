@@ -7,7 +7,8 @@ be read again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,12 +25,30 @@ GRAINS = ("day", "month")
 _BOOKMARK = "_bookmark-"
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
+# A task that writes its months side by side keeps a file open for each, so their buffers are small.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "48")
+_SMALL_BUFFERS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size": str(2**18)}
+
 
 def distinct_dates(rows: DataFrame, name: str) -> list[date]:
     """The days that occur in a column. The calendar bounds their number, however many rows there are."""
     return sorted(row[0] for row in rows.select(F.col(name).cast("date")).dropna().distinct().collect())
 
 
+@contextmanager
+def _side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let a task write several partitions at once, and sort only the rows of any more. A session's own limit holds."""
+    name, limit = _OPEN_FILES
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, limit)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Folders by the day or month of a column that is never null, such as `rate_date=` or `rate_month=`."""
@@ -139,19 +158,22 @@ class Table:
         periods = [date.fromisoformat(name.partition("=")[2]) for name in entries if "=" in name]
         return [period for period in periods if period >= self._stored(entries).periods([start])[0]]
 
-    def draft(self, rows: DataFrame, replacing: Collection[date] | None = None, bookmark: int = 0) -> Draft:
+    def draft(
+        self, rows: DataFrame, replacing: Collection[date] | None = None, bookmark: int = 0, scanned: bool = False
+    ) -> Draft:
         """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all.
 
         The stored grain holds until everything is replaced. A table without partitions counts as a single one.
+        Rows that are `scanned` straight from files come in large tasks, and go to their months unshuffled and unsorted.
         """
         entries, swap, table = self._entries(), Swap(self._folder), self._folder
         stored = self._stored(entries)
         if replacing is None or not table.exists() or (replacing and not stored):
-            self._write(rows, swap.staged, self._wanted, bookmark)
+            self._write(rows, swap.staged, self._wanted, bookmark, scanned)
             return Draft(self, swap, [table] if table.exists() else [], [(swap.staged, table)])
 
         marks = [name for name in entries if name.startswith(_BOOKMARK)]
-        self._write(rows, swap.staged, stored, 0 if marks else bookmark)
+        self._write(rows, swap.staged, stored, 0 if marks else bookmark, scanned)
         outdated = {f"{stored.column}={period}" for period in stored.periods(replacing)} if replacing else set()
         moves = [(table / name, table / f"{_BOOKMARK}{bookmark}") for name in marks if bookmark]
         for name in swap.staged.names():
@@ -160,9 +182,11 @@ class Table:
             moves += [(swap.staged / path, table / path) for path in paths]
         return Draft(self, swap, [table / name for name in entries if name in outdated], moves)
 
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None, bookmark: int = 0) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, dates: Collection[date] | None = None, bookmark: int = 0, scanned: bool = False
+    ) -> DataFrame:
         """Replace the whole table, or the partitions that `read(dates)` returns. Returns the rows as written."""
-        return self.draft(rows, dates if self._stored(self._entries()) else None, bookmark).publish()
+        return self.draft(rows, dates if self._stored(self._entries()) else None, bookmark, scanned).publish()
 
     def append(self, rows: DataFrame, bookmark: int = 0) -> DataFrame:
         """Add rows without touching a stored file. Returns the added rows. Adding none changes nothing."""
@@ -220,17 +244,19 @@ class Table:
         schema = StructType([column for column in self.schema if column.name != by.column]).add(by.column, "date")
         return self.spark.read.schema(schema).parquet(self.path).where(choose(by)).selectExpr(*self.schema.names)
 
-    def _write(self, rows: DataFrame, folder: Location, by: Partitioning | None, bookmark: int) -> None:
-        rows = rows.selectExpr(*self.schema.names)
+    def _write(self, rows: DataFrame, folder: Location, by: Partitioning | None, bookmark: int, scanned: bool) -> None:
+        rows, is_direct = rows.selectExpr(*self.schema.names), scanned and by and by.grain == "month"
         if by and by.column not in rows.columns:
             rows = rows.withColumn(by.column, period_start(by.dated_by, by.grain))
         if self._ordered_by:
             # A sort reads its input twice, first to sample it. Only the work after the last shuffle is repeated.
             rows = rows.orderBy(*self._ordered_by)
-        elif by and self._regroup:
+        elif by and self._regroup and not is_direct:
             # Rebalancing gives each period few files, and still splits a large period over many tasks.
             rows = rows.hint("rebalance", by.column)
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in self._varied}
-        rows.write.options(**_COMPRESSION, **plain).parquet(folder.path, partitionBy=by and by.column)
+        buffers = _SMALL_BUFFERS if is_direct else {}
+        with _side_by_side(self.spark) if is_direct else nullcontext():
+            rows.write.options(**_COMPRESSION, **plain, **buffers).parquet(folder.path, partitionBy=by and by.column)
         if bookmark:
             (folder / f"{_BOOKMARK}{bookmark}").create_text("")

@@ -124,7 +124,7 @@ def scratch_warehouse(spark: SparkSession, grain: str = DEFAULT_GRAIN) -> Wareho
 def working_copy(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> Warehouse:
     """A scratch warehouse with a copy of the data folder's raw rates, for jobs that change the raw table."""
     warehouse = scratch_warehouse(spark, grain)
-    warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"))
+    warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"), scanned=True)
     return warehouse
 
 

@@ -25,10 +25,11 @@ from ratemill.plans import compare, corrections
 from ratemill.plans.build import rebuild_marts
 from ratemill.plans.daily_refresh import run_daily_refresh
 from ratemill.plans.incremental import purge_and_refresh, refresh_facts
+from ratemill.plans.purge import purge_base
 from ratemill.quality.audits import count_loaded_rows
 from ratemill.sources.csv_files import read_csv, write_csv
-from ratemill.sources.warehouse import Warehouse
-from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, settings
+from ratemill.sources.warehouse import Warehouse, working_copy
+from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, settings, write_sources
 
 HISTORY = [row for number in range(200) for row in daily("EUR", f"C{number}", range(1, 9), date(2025, 1, 28))]
 SMALL_TASKS = {ROWS_PER_TASK[0]: "50"}
@@ -187,3 +188,25 @@ def test_a_summary_of_stored_facts_is_shuffled_only_to_group_and_to_sort_it(stor
     files = sorted(Path(stored.mart("prod_marts", "kpi_monthly_summary").path).glob("*.parquet"))
     keys = [row for file in files for row in rows_of(pq.read_table(file, columns=["rate_month", "currency_pair"]))]
     assert keys == sorted({(day.replace(day=1), f"{base}/{target}") for day, base, target, *_ in HISTORY})
+
+
+def test_raw_rates_are_copied_and_purged_without_a_shuffle(spark, tmp_path, written_plans):
+    retired = daily("GBP", "C1", [1, 2], date(2025, 1, 31))
+    many_months = [row for year in range(1950, 2025) for row in daily("gbp", "C1", [1], date(year, 6, 1))]
+    warehouse = working_copy(spark, write_sources(tmp_path, raw_fx_rates=retired + many_months + HISTORY))
+    purge_base(warehouse, "GBP")
+    assert [shuffle_keys(plan) for plan in written_plans["raw_fx_rates"]] == [[], []]
+    assert_same_rows(warehouse.raw_rates().read(), many_months + HISTORY)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_stored_summary_is_sifted_before_it_meets_its_changes(spark, stored, written_plans):
+    stored.raw_rates().append(rates(spark, daily("GBP", "C1", [1, 2], date(2025, 1, 31))))
+    rebuild_marts(stored, "prod")
+    summary = stored.mart("prod_marts", "kpi_monthly_summary")
+    expected = rows_of(summary.read().where("base_currency = 'EUR'"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        purge_and_refresh(stored, "GBP", "prod")
+    _, exact_join, before_it = written_plans["kpi_monthly_summary"][-1].partition("LeftAnti")
+    assert exact_join and "BroadcastHashJoin" in before_it
+    assert_same_rows(summary.read(), expected)

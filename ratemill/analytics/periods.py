@@ -12,8 +12,10 @@ from ratemill.functions.dates import each_period
 from ratemill.functions.numeric import percent_change
 from ratemill.models.series import read_series
 
+BAR_GRAINS = ("week", "month", "quarter", "year")
 
-def resample(series: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")) -> DataFrame:
+
+def resample(series: DataFrame, grains: Sequence[str] = BAR_GRAINS) -> DataFrame:
     """Opening, high, low, closing and mean rate for each pair, grain and period. Incomplete periods are included."""
     return (
         series.select("*", each_period("rate_date", grains))
@@ -51,7 +53,8 @@ def month_end_changes(series: DataFrame) -> DataFrame:
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly, quarterly and yearly bars of every pair in a data folder."""
-    return resample(read_series(spark, data_dir))
+    # A task holds all of its bars at once, and a rate of a rarely quoted pair opens one in every grain.
+    return resample(read_series(spark, data_dir, weight=len(BAR_GRAINS)))
 
 
 def month_end_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ class Inputs:
     def staged(self) -> DataFrame:
         return stage_rates(self.raw())
 
-    def series(self) -> DataFrame:
-        return daily_series(self.raw())
+    def series(self, weight: int = 1) -> DataFrame:
+        return daily_series(self.raw(), weight)
 
     def currency_list(self) -> DataFrame:
         return self.warehouse.currency_list().required().read()
@@ -100,7 +100,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "refetch_requests": lambda data: upkeep.requests_for_gaps(data.raw()),
     "currency_list_coverage": lambda data: upkeep.list_coverage(data.staged(), data.currency_list()),
     # Analyses of the daily series
-    "period_bars": lambda data: periods.resample(data.series()),
+    "period_bars": lambda data: periods.resample(data.series(weight=len(periods.BAR_GRAINS))),
     "month_end_performance": lambda data: periods.month_end_changes(data.series()),
     "trend_streaks": lambda data: trends.find_streaks(data.series()),
     "moving_average_crossovers": lambda data: trends.find_crossovers(data.series()),

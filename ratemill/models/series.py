@@ -38,9 +38,12 @@ def one_per_day(rates: DataFrame) -> DataFrame:
     return rates.withColumn("is_last", is_last).where("is_last").drop("is_last")
 
 
-def daily_series(raw: DataFrame) -> DataFrame:
-    """One usable rate per pair and date of the raw table, which is counted first to size the tasks."""
-    return one_per_day(spread(usable_rates(raw), BY_PAIR, raw.count()))
+def daily_series(raw: DataFrame, weight: int = 1) -> DataFrame:
+    """One usable rate per pair and date of the raw table, which is counted first to size the tasks.
+
+    An analysis that holds up to `weight` rows in memory for each rate gets tasks that are smaller by as much.
+    """
+    return one_per_day(spread(usable_rates(raw), BY_PAIR, raw.count(), weight))
 
 
 def with_previous(series: DataFrame) -> DataFrame:
@@ -53,6 +56,6 @@ def with_previous(series: DataFrame) -> DataFrame:
     return series.withColumns(previous).withColumn("log_return", log_return)
 
 
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_series(spark: SparkSession, data_dir: str, weight: int = 1) -> DataFrame:
     """The daily series of a data folder."""
-    return daily_series(read_source(spark, data_dir, "raw_fx_rates"))
+    return daily_series(read_source(spark, data_dir, "raw_fx_rates"), weight)

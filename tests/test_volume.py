@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratemill.analytics import network
-from ratemill.analytics.periods import resample
+from ratemill.analytics.periods import period_bars, resample
 from ratemill.analytics.trends import find_streaks
 from ratemill.models.series import daily_series
 from ratemill.operators.sieve import sift
@@ -210,3 +210,11 @@ def test_the_stored_summary_is_sifted_before_it_meets_its_changes(spark, stored,
     _, exact_join, before_it = written_plans["kpi_monthly_summary"][-1].partition("LeftAnti")
     assert exact_join and "BroadcastHashJoin" in before_it
     assert_same_rows(summary.read(), expected)
+
+
+def test_tasks_are_sized_for_the_bars_of_rarely_quoted_pairs(spark, tmp_path):
+    once = [row for number in range(4000) for row in daily("EUR", f"C{number}", [2])]
+    with settings(spark, {ROWS_PER_TASK[0]: "250"}):
+        bars = period_bars(spark, write_sources(tmp_path, raw_fx_rates=once))
+    sizes = [size for _, size in bars.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4 * len(once) and max(sizes) < 2 * 250

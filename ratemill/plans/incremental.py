@@ -31,7 +31,14 @@ from ratemill.sources.inputs import read_source
 from ratemill.sources.schemas import MARTS
 from ratemill.sources.scratch import materialize, materialize_measured
 from ratemill.sources.tables import Table, distinct_dates
-from ratemill.sources.warehouse import Warehouse, copy_currency_list, namespace, scratch_warehouse, working_copy
+from ratemill.sources.warehouse import (
+    Warehouse,
+    copy_currency_list,
+    copy_raw_rates,
+    namespace,
+    scratch_warehouse,
+    working_copy,
+)
 
 _BY_MONTH = [*BY_PAIR, "rate_month"]
 
@@ -172,7 +179,7 @@ def refresh_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> tuple[Warehouse, Table]:
     """A scratch warehouse with a copy of a data folder's raw table and one prod mart."""
-    warehouse, raw = scratch_warehouse(spark), read_source(spark, data_dir, "raw_fx_rates")
+    warehouse = scratch_warehouse(spark)
     mart = warehouse.mart("prod_marts", name, by_month=True)
-    together(spark, lambda: warehouse.raw_rates().replace(raw, scanned=True), lambda: mart.replace(rows))
+    together(spark, lambda: copy_raw_rates(warehouse, data_dir), lambda: mart.replace(rows))
     return warehouse, mart

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.domain import RETIRED_BASE
-from ratemill.sources.tables import distinct_dates
+from ratemill.sources.tables import copying_session, distinct_dates
 from ratemill.sources.warehouse import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ def purge_base(warehouse: Warehouse, base: str) -> DataFrame:
     dates = distinct_dates(raw.read().where(is_retired), "rate_date")
     if dates:
         warehouse.announce(raw.read(dates).where(is_retired))
-        raw.replace(raw.read(dates).where(~is_retired), dates, scanned=True)
+        source = Warehouse(copying_session(warehouse.spark), warehouse.root, warehouse.grain).raw_rates()
+        raw.replace(source.read(dates).where(~is_retired), dates, scanned=True)
     log.info("Deleted base %r from %d dates", base, len(dates))
     return audit_bases(warehouse.raw_rates().read())
 

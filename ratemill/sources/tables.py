@@ -7,8 +7,7 @@ be read again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,18 +34,17 @@ def distinct_dates(rows: DataFrame, name: str) -> list[date]:
     return sorted(row[0] for row in rows.select(F.col(name).cast("date")).dropna().distinct().collect())
 
 
-@contextmanager
-def _side_by_side(spark: SparkSession) -> Iterator[None]:
-    """Let a task write several partitions at once, and sort only the rows of any more. A session's own limit holds."""
-    name, limit = _OPEN_FILES
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, limit)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def copying_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose tasks write several partitions at once instead of sorting their rows.
+
+    It is a separate one because a write fails if this setting changes under it, and other jobs may be writing.
+    """
+    own = spark.newSession()
+    own.conf.set(*_OPEN_FILES)
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    return own
 
 
 @dataclass(frozen=True)
@@ -164,7 +162,7 @@ class Table:
         """Write rows that will take the place of the partitions in which the dates `replacing` lie, or of all.
 
         The stored grain holds until everything is replaced. A table without partitions counts as a single one.
-        Rows that are `scanned` straight from files come in large tasks, and go to their months unshuffled and unsorted.
+        Rows that a `copying_session` has `scanned` straight from files go to their months unshuffled and unsorted.
         """
         entries, swap, table = self._entries(), Swap(self._folder), self._folder
         stored = self._stored(entries)
@@ -256,7 +254,6 @@ class Table:
             rows = rows.hint("rebalance", by.column)
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in self._varied}
         buffers = _SMALL_BUFFERS if is_direct else {}
-        with _side_by_side(self.spark) if is_direct else nullcontext():
-            rows.write.options(**_COMPRESSION, **plain, **buffers).parquet(folder.path, partitionBy=by and by.column)
+        rows.write.options(**_COMPRESSION, **plain, **buffers).parquet(folder.path, partitionBy=by and by.column)
         if bookmark:
             (folder / f"{_BOOKMARK}{bookmark}").create_text("")

@@ -15,7 +15,7 @@ from ratemill.sources.files import Location
 from ratemill.sources.inputs import read_source
 from ratemill.sources.publish import REPLACED, STAGED, finish_swap
 from ratemill.sources.scratch import scratch_folder
-from ratemill.sources.tables import Table
+from ratemill.sources.tables import Table, copying_session
 
 TARGETS = ("dev", "prod")
 DEFAULT_GRAIN = "month"
@@ -124,10 +124,15 @@ def scratch_warehouse(spark: SparkSession, grain: str = DEFAULT_GRAIN) -> Wareho
 def working_copy(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> Warehouse:
     """A scratch warehouse with a copy of the data folder's raw rates, for jobs that change the raw table."""
     warehouse = scratch_warehouse(spark, grain)
-    warehouse.raw_rates().replace(read_source(spark, data_dir, "raw_fx_rates"), scanned=True)
+    copy_raw_rates(warehouse, data_dir)
     return warehouse
 
 
+def copy_raw_rates(warehouse: Warehouse, data_dir: str) -> None:
+    """Take over the raw rates of a data folder as they are."""
+    warehouse.raw_rates().replace(read_source(copying_session(warehouse.spark), data_dir, "raw_fx_rates"), scanned=True)
+
+
 def copy_currency_list(warehouse: Warehouse, data_dir: str) -> None:
     """Take over the currency list of a data folder as it is. Its rows come from no line of a file."""
     listed = read_source(warehouse.spark, data_dir, "currency_meta")

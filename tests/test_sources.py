@@ -18,6 +18,7 @@ from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.files import Location
 from ratemill.sources.inputs import read_source
 from ratemill.sources.scratch import materialize, scratch_folder, scratch_scope
+from ratemill.sources.tables import copying_session
 from ratemill.sources.warehouse import Warehouse
 from tests.support import Stop, assert_same_rows, daily, frame, rates, rows_of, settings
 
@@ -151,3 +152,11 @@ def test_csv_reads_back_unchanged(spark, tmp_path):
     rows = [(number, text(), chance.choice(numbers), chance.choice(moments), text()) for number in range(600)]
     path = write_csv(frame(spark, schema, rows), str(tmp_path), "rows")
     assert repr(rows_of(read_csv(spark, path, schema).orderBy("id"))) == repr(rows)
+
+
+def test_a_copying_session_takes_over_the_settings_and_changes_none_for_other_jobs(spark):
+    given = {"spark.sql.files.maxRecordsPerFile": "7", "fs.example.region": "north"}
+    with settings(spark, given):
+        own = copying_session(spark)
+    assert {name: own.conf.get(name) for name in given} == given
+    assert [session.conf.get("spark.sql.maxConcurrentOutputFileWriters") for session in (spark, own)] == ["0", "48"]

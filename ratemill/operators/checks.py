@@ -1,7 +1,7 @@
 """Data tests on a column. None stops another.
 
-A test of uniqueness shuffles its one column. All other tests of a table share a scan that each task reduces to a few
-counts, and the counts of all tables are summed up together.
+A test of uniqueness shuffles its one column, and dated values as one row for each month. All other tests of a table
+share a scan that each task reduces to a few counts, and the counts of all tables are summed up together.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from ratemill.sources.scratch import materialize
 
 _TEST = ("table_name", "column_name", "test_name")
 
+# Where the two digits of the day stand in a text that starts with a date.
+_DAY_AT = len("yyyy-mm-") + 1
+_LAST_DAY = 31
+
 
 class Counts(Enum):
     """What a test takes for one failure among its suspect rows."""
@@ -35,6 +39,7 @@ class Check:
     column: str
     suspect: Column
     counts: Counts = Counts.ROWS
+    dated: bool = False
 
 
 # Tables by name, each with its checks.
@@ -46,9 +51,12 @@ def not_null(column: str) -> Check:
     return Check("not_null", column, F.isnull(column))
 
 
-def unique(column: str) -> Check:
-    """Fails once for each value that occurs repeatedly. Nulls pass."""
-    return Check("unique", column, F.isnotnull(column), Counts.REPEATED_VALUES)
+def unique(column: str, dated: bool = False) -> Check:
+    """Fails once for each value that occurs repeatedly. Nulls pass.
+
+    `dated` makes the test cheaper for texts that mostly start with a date. The result is the same for any texts.
+    """
+    return Check("unique", column, F.isnotnull(column), Counts.REPEATED_VALUES, dated)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
@@ -112,10 +120,30 @@ def _findings(tables: CheckedTables) -> DataFrame:
 
 
 def _repeats(rows: DataFrame, place: int, check: Check) -> DataFrame:
-    counted = rows.groupBy(F.when(check.suspect, F.col(check.column)).alias("value")).count()
+    values = rows.select(F.when(check.suspect, F.col(check.column)).alias("value"))
+    counted = _count_by_month(values) if check.dated else values.groupBy("value").count()
     return counted.selectExpr(str(place), "if(count > 1, string(value), NULL)", "count", "0L")
 
 
+def _count_by_month(values: DataFrame) -> DataFrame:
+    """The `count` of each `value`. Texts that differ only in their day are shuffled as one row, with a count per day.
+
+    Unique values would not shrink at all before their shuffle. A text without a day stays whole, and counts as day 0.
+    """
+    digits = f"substring(value, {_DAY_AT}, 2)"
+    days = ", ".join(f"'{day:02}'" for day in range(1, _LAST_DAY + 1))
+    counts = ", ".join(f"count_if(day = {day})" for day in range(_LAST_DAY + 1))
+    restored = f"if(day = 0, stem, overlay(stem, lpad(string(day), 2, '0'), {_DAY_AT}))"
+    return (
+        values.selectExpr("value", f"if({digits} IN ({days}), try_cast({digits} AS INT), 0) AS day")
+        .groupBy(F.expr(f"if(day = 0, value, overlay(value, '00', {_DAY_AT}))").alias("stem"))
+        .agg(F.expr(f"array({counts})").alias("counts"))
+        .selectExpr("stem", "posexplode(counts) AS (day, count)")
+        .where("count > 0")
+        .selectExpr(f"{restored} AS value", "count")
+    )
+
+
 def _tallies(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """Group by the suspect values and count the suspect rows. All sound rows fall into one group."""
     values, counts, lines = [], [F.count("*").alias("row_count")], []

@@ -66,10 +66,10 @@ def checks_of(table_name: str) -> Sequence[Check]:
         case "raw_fx_rates":
             return [not_null("rate_date"), *_base_checks(), not_null("target_currency"), not_null("exchange_rate")]
         case "stg_fx_rates":
-            return [unique("rate_key"), not_null("rate_key"), not_null("rate_date"), *_base_checks()]
+            return [unique("rate_key", dated=True), not_null("rate_key"), not_null("rate_date"), *_base_checks()]
         case "fct_exchange_rates":
             return [
-                unique("rate_key"),
+                unique("rate_key", dated=True),
                 not_null("rate_key"),
                 not_null("exchange_rate"),
                 *_base_checks(),

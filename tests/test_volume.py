@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations, pairwise, product
 from pathlib import Path
@@ -18,6 +18,8 @@ from ratemill.analytics import network
 from ratemill.analytics.periods import period_bars, resample
 from ratemill.analytics.trends import find_streaks
 from ratemill.models.series import daily_series
+from ratemill.models.staging import stage_rates
+from ratemill.operators.checks import check_results, failing_values, unique
 from ratemill.operators.sieve import sift
 from ratemill.operators.skew import salted_join
 from ratemill.operators.spread import ROWS_PER_TASK, spread
@@ -27,6 +29,7 @@ from ratemill.plans.daily_refresh import run_daily_refresh
 from ratemill.plans.incremental import purge_and_refresh, refresh_facts
 from ratemill.plans.purge import purge_base
 from ratemill.quality.audits import count_loaded_rows
+from ratemill.quality.suite import checks_of
 from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.warehouse import Warehouse, working_copy
 from tests.support import LOADED, assert_same_rows, daily, frame, rates, rows_of, settings, write_sources
@@ -218,3 +221,31 @@ def test_tasks_are_sized_for_the_bars_of_rarely_quoted_pairs(spark, tmp_path):
         bars = period_bars(spark, write_sources(tmp_path, raw_fx_rates=once))
     sizes = [size for _, size in bars.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4 * len(once) and max(sizes) < 2 * 250
+
+
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize("table", ["stg_fx_rates", "fct_exchange_rates"])
+def test_the_keys_of_a_pair_are_tested_in_one_shuffled_row_a_month(spark, table):
+    january = [row for number in range(20) for row in daily("EUR", f"C{number}", range(1, 32))]
+    staged = stage_rates(rates(spark, january + daily("eur", "C3", [1])))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        results = check_results({table: (staged, [check for check in checks_of(table) if check.name == "unique"])})
+        assert results.collect() == [(table, "rate_key", "unique", len(january) + 1, 1, False)]
+    assert 20 <= shuffled_rows(results._jdf.queryExecution().executedPlan()) < len(january) / 10
+
+
+def test_counting_by_month_finds_exactly_the_repeats_of_any_texts(spark):
+    # The malformed keys are made up for the test.
+    days = ["00", "01", "02", "31", "32", " 1", "1 ", "+1", "1", "", "é1"]
+    texts = [None, "", "EUR", "+10000-01-02_EUR_USD", "ééééé-1-05", *(f"2025-01-{day}" for day in days)]
+    texts += [f"2025-01-{day}_EUR_USD" for day in days]
+    keys = [text for copies, text in enumerate(texts, 2) for _ in range(copies)] + ["2025-01-03_EUR_USD"]
+    tables = {"keys": (frame(spark, "key string", [(key,) for key in keys]), [unique("key", dated=True)])}
+    repeated = [(key, count) for key, count in Counter(keys).items() if count > 1 and key is not None]
+    assert_same_rows(failing_values(tables).select("failing_value", "row_count"), repeated)
+    assert rows_of(check_results(tables)) == [("keys", "key", "unique", len(keys), len(repeated), False)]
